@@ -41,6 +41,13 @@ _NAMED_CONSTRAINT = rf"(?i:{word_start('CONSTRAINT')})\s++{_OBJECT_NAME}"
 _ADDED_CONSTRAINT = rf"(?i:{word_start('ADD')})\s++(?={_NAMED_CONSTRAINT})"
 _NAMED_INDEX = rf"(?i:(?<head>{_CREATE_INDEX}\s++){_INDEX_MODIFIERS}){_OBJECT_NAME}"
 
+# How a table is found and written, as formats of its schema and name: quoted, bare, and quoted on its own.
+_TABLE_SPELLINGS = {
+    r'(?iu)"%1$s"\."%2$s"': '"%1$s"."%2$s"',
+    rf"(?iu)(?<!{WORD_CHAR})%1$s\.%2$s{WORD_END}": "%1$s.%2$s",
+    r'(?iu)"%2$s"': '"%2$s"',
+}
+
 
 def creates_table(statement: Column) -> Column:
     return statement.rlike(r"(?i)\ACREATE\s++TABLE\s")
@@ -142,14 +149,9 @@ def with_live_name(sql: Column, schema: Column, backup: Column, live: Column) ->
 
     The text is unchanged if a name is null or the two names are the same.
     """
-    spellings = (
-        ('"%1$s"."%2$s"', "", ""),
-        ("%1$s.%2$s", f"(?<!{WORD_CHAR})", WORD_END),
-        ('"%2$s"', "", ""),
-    )
     schema_text, old_text, new_text = (regex_literal(name) for name in (schema, backup, live))
     renamed = sql
-    for spelling, before, after in spellings:
-        pattern = F.format_string(f"(?iu){before}{spelling}{after}", schema_text, old_text)
-        renamed = F.regexp_replace(renamed, pattern, F.format_string(spelling, schema_text, new_text))
+    for pattern, spelling in _TABLE_SPELLINGS.items():
+        old, new = F.format_string(pattern, schema_text, old_text), F.format_string(spelling, schema_text, new_text)
+        renamed = F.regexp_replace(renamed, old, new)
     return F.when(schema.isNotNull() & (backup != live), renamed).otherwise(sql)

@@ -135,6 +135,8 @@ class Migration:
             if move.state() == State.HALF_DONE:
                 move.restore()
                 self._done("restore", move.table)
+            else:
+                move.discard_shell()
         self.end()
 
     @contextmanager

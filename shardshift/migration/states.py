@@ -54,7 +54,7 @@ class TableMove:
         original = self.table.describe()
         properties = {**original.properties, UNFINISHED_PROPERTY: str(self.backup)}
         properties.pop(PROFILE_PROPERTY, None)
-        self._discard_shell()
+        self.discard_shell()
         self._shell.create(
             self.table.read().schema, layout, properties, original.partition_columns, original.details.get("comment")
         )
@@ -78,17 +78,18 @@ class TableMove:
         if self.table.exists():
             self.table.rename_to(self._shell)
         self.backup.rename_to(self.table)
-        self._discard_shell()
+        self.discard_shell()
+
+    def discard_shell(self) -> None:
+        """Drop a replacement that a stopped swap or restore left beside a ready table."""
+        if _is_unfinished(self._shell.describe()):
+            self._shell.drop()
 
     @property
     def _shell(self) -> Table:
         """Where the replacement is while it does not have the table's name."""
         return self.table.sibling(f"{self.backup.name}_shell")
 
-    def _discard_shell(self) -> None:
-        if _is_unfinished(self._shell.describe()):
-            self._shell.drop()
-
 
 def batch_state(states: Mapping[str, State]) -> State:
     """The state of a run, from those of its tables in load order.

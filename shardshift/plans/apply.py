@@ -1,0 +1,125 @@
+"""Running the captured scripts of all runs against their databases."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
+from functools import reduce
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import Any
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from shardshift.functions import scripts
+from shardshift.plans import capture
+from shardshift.plans.manifests import EarlierManifests
+from shardshift.plans.task_log import ALREADY_EXISTS_CODES
+from shardshift.sources.fleet import Fleet
+from shardshift.workspace import materialize, spread
+
+# Tasks carry this code with them, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Opens a DB-API connection to a run's database, given its host, port and db_id.
+Connect = Callable[[str, int, int], Any]
+
+PHASES = ("create", "post_create", "saved_view", "view")
+
+_OUTCOMES = """
+    run_id bigint, step_no int, phase string, schema_name string, object_name string, stmt string,
+    outcome string, error_code string, error_text string"""
+
+
+def captured_statements(fleet: Fleet) -> DataFrame:
+    """Every captured statement of the runs that are to be executed; ``place`` sorts those of one run.
+
+    A run creates its tables, adds their indexes and constraints, and then recreates views: first
+    those that an interrupted attempt saved, if it resumes one, and then those of its own exports.
+    """
+    runs = fleet.runs.where("do_execute")
+
+    def dumps(kind: str) -> DataFrame:
+        chosen = spread(fleet.dumps.where(F.col("kind") == kind))
+        return chosen.join(runs.select("run_id", "capture_mode", "split_tablets"), "run_id")
+
+    def steps(objects: DataFrame, name: str, **phases: Column) -> DataFrame:
+        by_phase = F.create_map(*(part for phase, found in phases.items() for part in (F.lit(phase), found)))
+        phase_no = F.array_position(F.lit(list(PHASES)), F.col("phase"))
+        return (
+            objects.select("*", F.explode(by_phase).alias("phase", "statements"))
+            .select("*", F.posexplode("statements").alias("pos", "stmt"))
+            .withColumns({"place": F.array(phase_no, "dump_id", "object_no", "pos"), "object_name": F.col(name)})
+            .select("run_id", "place", "phase", "schema_name", "object_name", "stmt")
+        )
+
+    resuming = runs.join(fleet.dumps.where("kind = 'backup'"), "run_id", "semi")
+    saved = (
+        EarlierManifests(resuming, fleet.files)
+        .views()
+        .join(fleet.files.withColumnRenamed("file_path", "ddl_path"), ["run_id", "ddl_path"])
+        .withColumns({"dump_id": F.lit(0), "object_no": F.col("create_order")})
+    )
+    create, post_create = (scripts.statements(F.col(script)) for script in ("create_sql", "post_sql"))
+    parts = (
+        steps(capture.captured_tables(dumps("table")), "rel_name", create=create, post_create=post_create),
+        steps(capture.captured_backups(dumps("backup")), "live_name", post_create=post_create),
+        steps(saved, "view_name", saved_view=capture.view_statements(F.col("body"))),
+        steps(capture.captured_views(dumps("view")), "view_name", view=capture.view_statements(F.col("view_sql"))),
+    )
+    return reduce(DataFrame.union, parts).join(runs.select("run_id", "host", "port", "db_id"), "run_id")
+
+
+def apply_statements(statements: DataFrame, connect: Connect) -> DataFrame:
+    """Execute ``captured_statements`` and return the stored ``outcome`` of each.
+
+    Runs go side by side, each streaming its statements through one connection and committing them one
+    by one. A statement is ``applied``, or ``skipped`` if its object exists already, which also makes a
+    retried task harmless. Any other error is ``failed`` and leaves the rest of that run ``not_run``.
+    """
+    schema = StructType.fromDDL(_OUTCOMES)
+    arrow_schema = to_arrow_schema(schema)
+
+    def execute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        runs = groupby(rows, itemgetter("run_id", "host", "port", "db_id"))
+        outcomes = (outcome for (_, *address), steps in runs for outcome in _apply_run(steps, connect, address))
+        while chunk := list(islice(outcomes, 10_000)):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+    ordered = statements.repartition("run_id").sortWithinPartitions("run_id", "place").drop("place")
+    return materialize(ordered.mapInArrow(execute, schema), "applied")
+
+
+def _apply_run(steps: Iterable[dict], connect: Connect, address: list) -> Iterator[dict]:
+    numbered = ({**step, "step_no": step_no} for step_no, step in enumerate(steps, 1))
+    step = next(numbered)
+    try:
+        with closing(connect(*address)) as connection:
+            while step:
+                yield {**step, "outcome": _attempt(connection, step["stmt"])}
+                step = next(numbered, None)
+    except Exception as error:
+        if step is None:
+            raise
+        yield {**step, "outcome": "failed", "error_code": getattr(error, "sqlstate", None), "error_text": str(error)}
+        yield from ({**later, "outcome": "not_run"} for later in numbered)
+
+
+def _attempt(connection: Any, statement: str) -> str:
+    try:
+        with closing(connection.cursor()) as cursor:
+            cursor.execute(statement)
+    except Exception as error:
+        if getattr(error, "sqlstate", None) not in ALREADY_EXISTS_CODES:
+            raise
+        connection.rollback()
+        return "skipped"
+    connection.commit()
+    return "applied"

@@ -6,23 +6,17 @@ cleaned, split, attributed and joined again where it was read.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardshift.functions import ddl, scripts
-from shardshift.functions.names import quoted_name, script_file_name
 from shardshift.functions.owners import table_owner, view_owner
 from shardshift.functions.text import once
-from shardshift.sources.files import write_files
-from shardshift.workspace import store
-
-log = logging.getLogger(__name__)
 
 _IS_PER_OBJECT = "capture_mode <=> 'per-object'"
-_CREATION_SKIPPED = "-- The replacement for %s exists already, so its creation is skipped."
+_OBJECT_KEY = ("run_id", "dump_id", "object_no", "schema_name")
 
 
 def with_run_options(dumps: DataFrame, runs: DataFrame) -> DataFrame:
@@ -81,11 +75,11 @@ def with_live_names(script: Column, objects: Column) -> Column:
     )
 
 
-def capture_tables(dumps: DataFrame, folder: str) -> DataFrame:
-    """Store each table's create script for the new layout, and the script to run after its load.
+def captured_tables(dumps: DataFrame) -> DataFrame:
+    """Each table's ``create_sql`` for the new layout, and the ``post_sql`` to run after its load.
 
-    ``dumps`` are exports of tables ``with_run_options``. A table that its export leaves out gets no
-    scripts. It has the status ``missing`` and is listed under ``errors``, since its run cannot go on.
+    ``dumps`` are exports of tables ``with_run_options``. A table that its export leaves out has the
+    ``status`` ``missing``.
     """
 
     def recreated(statement: Column) -> Column:
@@ -93,30 +87,20 @@ def capture_tables(dumps: DataFrame, folder: str) -> DataFrame:
         return ddl.with_new_object_names(rewritten)
 
     create_sql = scripts.join_statements(F.transform(F.filter("statements", ddl.creates_table), recreated))
-    captured = _statements_per_object(dumps, table_owner, whole=F.expr(_IS_PER_OBJECT)).select(
-        "run_id",
-        "dump_id",
-        "schema_name",
+    return _statements_per_object(dumps, table_owner, whole=F.expr(_IS_PER_OBJECT)).select(
+        *_OBJECT_KEY,
         "rel_name",
         F.expr("IF(size(statements) = 0, 'missing', 'ok') AS status"),
         create_sql.alias("create_sql"),
         scripts.join_statements(F.transform(_after_load(), ddl.with_new_object_names)).alias("post_sql"),
     )
-    captured = store(captured, f"{folder}/captured")
-    files = {"_create.sql": F.col("create_sql"), "_post_create.sql": F.col("post_sql")}
-    _write_scripts(captured.where("status = 'ok'"), folder, "table", F.col("rel_name"), files)
 
-    missing = captured.where("status = 'missing'").select("run_id", "dump_id", "schema_name", "rel_name")
-    if count := store(missing, f"{folder}/errors").count():
-        log.error("%d tables are missing from their exports; their runs are listed in %s/errors", count, folder)
-    return captured
 
-
-def capture_resumed_tables(dumps: DataFrame, folder: str) -> DataFrame:
-    """Store the post-load script of each resuming table, rebuilt from the export of its backup.
+def captured_backups(dumps: DataFrame) -> DataFrame:
+    """The ``post_sql`` of each resuming table, rebuilt from the export of its backup.
 
     Indexes and constraints stayed with the backup when it was renamed, so their statements are
-    pointed back at the live table. The replacement exists already; its create script only says so.
+    pointed back at the live table.
     """
     schema, backup = F.col("schema_name"), F.col("rel_name")
 
@@ -124,41 +108,29 @@ def capture_resumed_tables(dumps: DataFrame, folder: str) -> DataFrame:
         return ddl.with_new_object_names(ddl.with_live_name(statement, schema, backup, F.col("live_name")))
 
     entries = F.filter("objects", lambda item: item.schema_name.eqNullSafe(schema) & item.rel_name.eqNullSafe(backup))
-    captured = (
+    return (
         _statements_per_object(dumps, table_owner, whole=F.expr(_IS_PER_OBJECT))
         .withColumns({"live_name": entries[0]["live_name"], "statements": _after_load()})
         .select(
-            "run_id",
-            "dump_id",
-            "schema_name",
+            *_OBJECT_KEY,
             backup.alias("backup_name"),
             "live_name",
             scripts.join_statements(F.transform("statements", retargeted)).alias("post_sql"),
             F.size("statements").alias("statement_count"),
         )
     )
-    captured = store(captured, f"{folder}/captured")
-    table = F.coalesce("live_name", "backup_name")
-    note = F.format_string(_CREATION_SKIPPED, F.translate(quoted_name(schema, table), "\r\n", "  "))
-    _write_scripts(captured, folder, "table", table, {"_create.sql": note, "_post_create.sql": F.col("post_sql")})
-    return captured
 
 
-def capture_views(dumps: DataFrame, folder: str) -> DataFrame:
-    """Store the definition of each view. An export of a single object is kept whole, only cleaned."""
+def captured_views(dumps: DataFrame) -> DataFrame:
+    """The ``view_sql`` that defines each view. An export of a single object is kept whole, only cleaned."""
     whole_export = scripts.without_noise(F.coalesce("sql_text", F.lit("")))
     view_sql = F.when(F.expr(_IS_PER_OBJECT), whole_export).otherwise(scripts.join_statements(F.col("statements")))
-    captured = _statements_per_object(dumps, view_owner).select(
-        "run_id",
-        "dump_id",
-        "schema_name",
+    return _statements_per_object(dumps, view_owner).select(
+        *_OBJECT_KEY,
         F.expr("rel_name AS view_name"),
         F.size("statements").alias("statement_count"),
         view_sql.alias("view_sql"),
     )
-    captured = store(captured, f"{folder}/captured")
-    _write_scripts(captured, folder, "view", F.col("view_name"), {".sql": F.col("view_sql")})
-    return captured
 
 
 def view_statements(script: Column) -> Column:
@@ -201,7 +173,7 @@ def _statements_per_object(
     statements: Column | None = None,
     whole: Column | None = None,
 ) -> DataFrame:
-    """One row per export and distinct listed object, adding ``schema_name``, ``rel_name`` and ``statements``.
+    """One row per export and distinct listed object, with its name, ``object_no`` and ``statements``.
 
     Where ``whole`` is true, an object gets all of the export's statements instead of those that it owns.
     """
@@ -216,22 +188,10 @@ def _statements_per_object(
         def deal(tagged: Column) -> Column:
             def share(item: Column, index: Column) -> Column:
                 own = F.filter(tagged, lambda statement: whole | (statement.object_no == index + 1))
-                return item.withField("statements", own["text"])
+                return item.withField("object_no", index + 1).withField("statements", own["text"])
 
             return F.transform(objects, share)
 
         return once(F.transform(statements, tag), deal)
 
     return dumps.select("*", F.inline(once(_objects(), shares)))
-
-
-def _write_scripts(captured: DataFrame, folder: str, kind: str, name: Column, texts: dict[str, Column]) -> None:
-    """Write ``scripts/DUMP_ID/FILE`` for every row and every file ending in ``texts``."""
-    files = [
-        F.struct(
-            F.concat_ws("/", "dump_id", script_file_name(kind, F.col("schema_name"), name, ending)).alias("path"),
-            F.when(text == "", text).otherwise(F.concat(text, F.lit("\n"))).alias("content"),
-        )
-        for ending, text in texts.items()
-    ]
-    write_files(captured.select(F.inline(F.array(*files))), f"{folder}/scripts")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shardshift.migration import ForeignKey, TableDefinition, plan_migration
+from shardshift.migration import ForeignKey, TableDefinition, migrate
 from shardshift.plans import manifests, schedule
 from shardshift.plans.fleet_plan import FleetPlan
 from shardshift.plans.requests import planned_tables, resolve_requests
@@ -37,8 +37,8 @@ def warehouse_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the move of the sales warehouse: load order, row count, copy method and backup name per table."""
     schema = Schema.scratch(spark, "warehouse")
     side_by_side(spark, lambda name: schema[name].attach(table_path(data_dir, name)), WAREHOUSE_TABLES)
-    work_dir = new_folder(spark, "work")
-    return plan_migration(spark, list(WAREHOUSE_TABLES), work_dir, WAREHOUSE_TABLES, schema=schema.name).summary(spark)
+    dry_run = migrate(spark, list(WAREHOUSE_TABLES), new_folder(spark, "work"), WAREHOUSE_TABLES, schema=schema.name)
+    return dry_run.plan.summary(spark)
 
 
 def migration_preflight(spark: SparkSession, data_dir: str) -> DataFrame:

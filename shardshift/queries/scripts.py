@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardshift.functions import ddl, scripts
 from shardshift.functions.text import squeeze
-from shardshift.plans import capture
+from shardshift.plans import capture, script_files
 from shardshift.sources.fleet import Fleet
 from shardshift.workspace import new_folder, spread
 
@@ -119,23 +119,23 @@ def rename_backup_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_table_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each table's create script for the new layout and its post-load script."""
-    dumps = _dumps_with_options(spark, data_dir, "kind = 'table'")
+    captured = capture.captured_tables(_dumps_with_options(spark, data_dir, "kind = 'table'"))
     compact = squeeze(F.col("create_sql")).alias("create_compact")
-    return capture.capture_tables(dumps, new_folder(spark, "ddl")).select(
+    return script_files.store_tables(captured, new_folder(spark, "ddl")).select(
         "dump_id", "schema_name", "rel_name", "status", "create_sql", compact, "post_sql"
     )
 
 
 def capture_resume_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each resuming table's post-load script, rebuilt from the export of its backup."""
-    dumps = _dumps_with_options(spark, data_dir, "kind = 'backup'")
-    return capture.capture_resumed_tables(dumps, new_folder(spark, "ddl")).drop("run_id")
+    captured = capture.captured_backups(_dumps_with_options(spark, data_dir, "kind = 'backup'"))
+    return script_files.store_backups(captured, new_folder(spark, "ddl")).drop("run_id", "object_no")
 
 
 def capture_view_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one definition script per view."""
-    dumps = _dumps_with_options(spark, data_dir, "kind = 'view'")
-    return capture.capture_views(dumps, new_folder(spark, "ddl")).drop("run_id")
+    captured = capture.captured_views(_dumps_with_options(spark, data_dir, "kind = 'view'"))
+    return script_files.store_views(captured, new_folder(spark, "ddl")).drop("run_id", "object_no")
 
 
 def view_recreate_statements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,6 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_CONCURRENT_JOBS = 8
-
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -41,8 +39,10 @@ def local_rows(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> D
     return spark.createDataFrame(pa.table({name: [row[i] for row in rows] for i, name in enumerate(schema.names)}), schema)
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> list[Result]:
     """Run independent Spark jobs at the same time, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [outcome.result() for outcome in started]
