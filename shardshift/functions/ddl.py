@@ -24,7 +24,7 @@ _STRAY_COMMA = r"(?<=[(,])\s*+,|,\s*+(?=[,\s]*+\))"
 
 _ASCENDING = rf"\s++ASC{WORD_END}"
 _KEY_COLUMN = rf'(?:"[^"]++"|[{WORD_CHAR}.]++)(?={_ASCENDING}|\s*+[,)])'
-_KEY_GROUP = rf"\([^)]++\)(?={_ASCENDING})"
+_KEY_GROUP = rf"\([^()]++\)(?={_ASCENDING})"
 _RANGE_KEY = rf"(?i)({word_start('PRIMARY')}\s++KEY\s*+\(\s*+(?:{_KEY_COLUMN}|{_KEY_GROUP}))(?:{_ASCENDING})?"
 
 _CREATE_INDEX = rf"{word_start('CREATE')}\s++(?:UNIQUE\s++)?INDEX"

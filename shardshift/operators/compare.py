@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from shardshift.errors import ROW_COUNT_MESSAGE, RowCountMismatch
 from shardshift.functions.digests import rows_checksum
 from shardshift.functions.names import DEFAULT_SCHEMA, backup_name
 from shardshift.operators.copying import append_by_name
+from shardshift.session import union_all
 from shardshift.sources.warehouse import Table, identifier, identifiers, literal
 from shardshift.workspace import materialize
 
@@ -22,8 +22,8 @@ log = logging.getLogger(__name__)
 
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The exact number of rows of each table, all counted in one query."""
-    counts = (rows.selectExpr(literal(name), "count(*)") for name, rows in tables.items())
-    return dict(reduce(DataFrame.union, counts).collect()) if tables else {}
+    counts = (rows.selectExpr(f"{literal(name)} AS name", "count(*) AS row_count") for name, rows in tables.items())
+    return dict(union_all(counts).collect()) if tables else {}
 
 
 def compare_row_counts(target: DataFrame, backup: DataFrame, name: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:

@@ -1,13 +1,13 @@
 """Predicting how long a load takes, to size the window in which writes must pause.
 
-A load has a fixed cost and a cost per byte, so its time is not a straight line in its size on any
-scale. The model is therefore a curve per kind of task: the mean log-duration in each band of
-log-size, joined by straight lines. It has a few dozen points however long the task log is.
+A load has a fixed cost, a cost per row and a cost per byte, so its time is not a straight line in
+its size on any scale. The model is therefore a curve per kind of task: the mean log-duration in each
+band of log-size, joined by straight lines. It has a few dozen points however long the task log is.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -19,8 +19,10 @@ from shardshift.operators.intervals import seconds_between
 from shardshift.sources.fleet import HAS_ERROR, IS_COPYABLE
 from shardshift.workspace import materialize
 
-# Bytes assumed for a row's header, and for a value or table of which nothing is known.
-_ROW_OVERHEAD = 24
+# Candidates for how many bytes of payload take as long as handling one row does.
+_ROW_COSTS = tuple(2**power for power in range(4, 13))
+
+# Bytes assumed for a column, or a table, of which nothing is known.
 _UNKNOWN_WIDTH = 32
 
 
@@ -35,44 +37,64 @@ class DurationModel:
     """Log-seconds by log-size. The kind ``None`` stands for all kinds together.
 
     :param type_widths: ``(type_name, type_width)``, for the columns that have no statistics.
+    :param row_cost: the bytes that each row adds to a task's size, beyond its columns.
     :param curves: each kind's ``(log_size, log_seconds)`` points, by ascending size.
     :param typical: each kind's mean log-seconds, for tasks of unknown size.
     """
 
     type_widths: DataFrame
+    row_cost: int
     curves: Mapping[str | None, Sequence[tuple[float, float]]]
     typical: Mapping[str | None, float]
 
     @classmethod
     def fit(cls, loads: DataFrame, attributes: DataFrame) -> DurationModel:
-        """Learn from ``finished_loads``. Sums are exact, so the order of the rows has no effect."""
+        """Learn from ``finished_loads``, taking the row cost that leaves the least spread within the bands.
+
+        One aggregation tries all row costs. Its sums are exact, so the order of the rows has no effect.
+        """
         loaded_columns = attributes.join(loads.selectExpr("rel_oid AS attrelid").distinct(), "attrelid", "semi")
         type_widths = loaded_columns.groupBy("type_name").agg(F.expr("bigint(avg(stats.avg_width)) AS type_width"))
         type_widths = materialize(type_widths, "widths")
         bands = (
-            _with_log_size(loads, attributes, type_widths)
-            .withColumn("band", F.floor("log_size"))
-            .cube("kind", "band")
+            _with_width(loads, attributes, type_widths)
+            .withColumn("row_cost", F.explode(F.lit(list(_ROW_COSTS))))
+            .withColumn("x", _log_size(F.col("row_cost")).cast("decimal(9, 6)"))
+            .withColumn("y", F.ln("actual_seconds").cast("decimal(9, 6)"))
+            .withColumn("band", F.floor("x"))
+            .groupingSets(
+                [("row_cost", "kind", "band"), ("row_cost", "kind"), ("row_cost", "band"), ("row_cost",)],
+                *("row_cost", "kind", "band"),
+            )
             .agg(
                 F.expr("grouping(band) = 1 AS all_sizes"),
-                F.expr("double(avg(CAST(log_size AS decimal(18, 9)))) AS log_size"),
-                F.expr("double(avg(CAST(ln(actual_seconds) AS decimal(18, 9)))) AS log_seconds"),
+                F.expr("double(avg(x)) AS log_size"),
+                F.expr("double(avg(y)) AS log_seconds"),
+                F.expr("sum(y * y) - sum(y) * avg(y) AS spread"),
             )
+            .collect()
         )
+        spread = Counter()
+        for band in bands:
+            spread[band.row_cost] += band.spread
+        row_cost = min(_ROW_COSTS, key=lambda cost: spread[cost])
+
         points, typical = defaultdict(dict), {}
-        for band in bands.collect():
+        for band in (band for band in bands if band.row_cost == row_cost):
             if band.all_sizes:
                 typical[band.kind] = band.log_seconds
             elif band.log_size is not None:
                 points[band.kind][band.log_size] = band.log_seconds
-        return cls(type_widths, {kind: sorted(curve.items()) for kind, curve in points.items()}, typical)
+        return cls(type_widths, row_cost, {kind: sorted(curve.items()) for kind, curve in points.items()}, typical)
 
     def predict(self, tasks: DataFrame, attributes: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``: positive whatever is unknown about a task, and 1 if nothing was learned."""
         own = (F.when(F.col("kind") == kind, self._log_seconds(kind)) for kind in self.typical if kind is not None)
-        seconds = F.exp(F.coalesce(*own, self._log_seconds(None)))
-        sized = _with_log_size(tasks, attributes, self.type_widths)
-        return sized.withColumn("predicted_seconds", seconds).drop("log_size")
+        return (
+            _with_width(tasks, attributes, self.type_widths)
+            .withColumn("log_size", _log_size(F.lit(self.row_cost)))
+            .select(*tasks.columns, F.exp(F.coalesce(*own, self._log_seconds(None))).alias("predicted_seconds"))
+        )
 
     def _log_seconds(self, kind: str | None) -> Column:
         """Level below the smallest size seen; above the largest, time grows in step with size."""
@@ -83,18 +105,21 @@ class DurationModel:
             for (x0, y0), (x1, y1) in pairwise(points):
                 cases.append(f"WHEN log_size <= {x1}D THEN {y0}D + {(y1 - y0) / (x1 - x0)}D * (log_size - {x0}D)")
             cases.append(f"WHEN log_size > {largest}D THEN {slowest}D + log_size - {largest}D")
-        typical = f"{self.typical.get(kind) or 0.0}D"
+        typical = f"{self.typical.get(kind, 0.0)}D"
         return F.expr(f"CASE {' '.join(cases)} ELSE {typical} END" if cases else typical)
 
 
-def _with_log_size(tasks: DataFrame, attributes: DataFrame, type_widths: DataFrame) -> DataFrame:
-    """Add the logarithm of the bytes that each task moves; null if its row count is unknown."""
+def _with_width(tasks: DataFrame, attributes: DataFrame, type_widths: DataFrame) -> DataFrame:
+    """Add the bytes of one row of each task's table."""
     widths = (
         attributes.where(IS_COPYABLE)
         .join(type_widths, "type_name", "left")
         .groupBy(F.col("attrelid").alias("rel_oid"))
         .agg(F.expr(f"sum(coalesce(stats.avg_width, type_width, {_UNKNOWN_WIDTH})) AS width"))
     )
-    row_bytes = f"{_ROW_OVERHEAD} + coalesce(width, {_UNKNOWN_WIDTH})"
-    log_size = F.expr(f"log1p(total_rows / greatest(num_buckets, 1) * ({row_bytes}))")
-    return tasks.join(widths, "rel_oid", "left").withColumn("log_size", log_size).drop("width")
+    return tasks.join(widths, "rel_oid", "left").fillna({"width": _UNKNOWN_WIDTH})
+
+
+def _log_size(row_cost: Column) -> Column:
+    """The logarithm of the bytes that a task moves; null if its row count is unknown."""
+    return F.log1p(F.expr("total_rows / greatest(num_buckets, 1)") * (row_cost + F.col("width")))

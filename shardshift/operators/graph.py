@@ -10,53 +10,89 @@ the end, and Spark joins only what crosses between blocks (Tian et al., "From 'T
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardshift.operators import graph_blocks
 from shardshift.operators.numbering import number_rows
+from shardshift.session import union_all
 from shardshift.workspace import materialize
 
 # Nodes and edges that one task holds in memory at a time.
 BLOCK_ROWS = 500_000
 
 
+@dataclass(frozen=True)
 class Graph:
-    """A directed graph, stored in blocks.
+    """A directed graph in blocks; see ``build``.
 
-    :param nodes: one row per ``node`` (bigint), with the ``near`` columns.
-    :param edges: ``(parent, node)`` pairs. Edges with an end outside ``nodes`` are ignored, and so
-        are self references and repeats.
-    :param near: columns that neighbours tend to share, coarsest first.
-    :param scope: a bigint column of both inputs that separates independent graphs, such as one per run.
+    :param nodes: ``(scope, node, block)``.
+    :param edges: distinct ``(scope, parent, node, parent_block, block)``.
     """
 
-    def __init__(
-        self,
+    nodes: DataFrame
+    edges: DataFrame
+    has_crossings: bool
+    is_scoped: bool
+    block_rows: int
+
+    @classmethod
+    def build(
+        cls,
         nodes: DataFrame,
         edges: DataFrame,
         near: Sequence[str],
         scope: str | None = None,
         block_rows: int = BLOCK_ROWS,
-    ):
-        self._block_rows = block_rows
-        self._is_scoped = scope is not None
-        scope_id = (F.col(scope) if scope else F.lit(0)).cast("long").alias("scope")
-        homes = F.array(*(F.xxhash64(column) for column in [*near[1:], "node"]))
-        placed = nodes.select(scope_id, "node", F.xxhash64(near[0]).alias("block"), homes.alias("homes"))
-        edges = edges.where("parent != node").select(scope_id, "parent", "node").distinct()
-
-        largest = self._store(placed, edges)
-        for finer in range(len(near)):
-            if largest > block_rows:
-                largest = self._store(self._split_large_blocks(F.col("homes")[finer]), self.edges)
-
-    @property
-    def edges(self) -> DataFrame:
-        """The distinct edges between the graph's nodes: ``(scope, parent, node)``."""
-        return self._edges.select("scope", "parent", "node")
+    ) -> Graph:
+        """Cut a graph into blocks and store it.
+
+        :param nodes: one row per ``node`` (bigint), with the ``near`` columns.
+        :param edges: ``(parent, node)`` pairs. Edges with an end outside ``nodes`` are ignored, and so
+            are self references and repeats.
+        :param near: columns that neighbours tend to share, coarsest first. The first gives the blocks;
+            one of more than ``block_rows`` is split by the next, and in the end by node.
+        :param scope: a bigint column of both inputs that separates independent graphs, such as one per run.
+        """
+        scope_id = f"bigint({scope or 0}) AS scope"
+        homes = ", ".join(f"xxhash64({column})" for column in [*near[1:], "node"])
+        placed = nodes.selectExpr(scope_id, "node", f"xxhash64({near[0]}) AS block", f"array({homes}) AS homes")
+        edges = edges.where("parent != node").selectExpr(scope_id, "parent", "node").distinct()
+
+        for depth in range(len(near) + 1):
+            rows = materialize(union_all([placed, _between(placed, edges)]), "graph")
+            placed = rows.where("parent IS NULL").select("scope", "node", "block", "homes")
+            edges = rows.where("parent IS NOT NULL").drop("homes")
+            sizes = rows.groupBy("block").agg(
+                F.expr("count_if(parent IS NULL OR block = parent_block) AS size"),
+                F.expr("any(block != parent_block) AS is_open"),
+            )
+            largest, has_crossings = sizes.selectExpr("coalesce(max(size), 0)", "any(is_open) IS TRUE").first()
+            if largest <= block_rows or depth == len(near):
+                break
+            placed = _split_large_blocks(placed, sizes, depth, block_rows)
+        return cls(placed.drop("homes"), edges, has_crossings, scope is not None, block_rows)
+
+    def reversed(self) -> Graph:
+        """The same graph with every edge turned around."""
+        turned = ("scope", "node AS parent", "parent AS node", "block AS parent_block", "parent_block AS block")
+        return replace(self, edges=self.edges.selectExpr(*turned))
+
+    def per_origin(self, reached: DataFrame) -> Graph:
+        """The part of the graph that each origin of ``reach`` leads to, with the origin as its scope.
+
+        Each origin gets its own copy of the blocks, which can only be smaller than they are here.
+        """
+        own_block = "xxhash64(origin, block) AS block"
+        nodes = reached.join(self.nodes, "node").selectExpr("origin AS scope", "node", own_block)
+        edges = reached.selectExpr("origin", "node AS parent").join(self.edges, "parent")
+        edges = edges.selectExpr(
+            "origin AS scope", "parent", "node", "xxhash64(origin, parent_block) AS parent_block", own_block
+        )
+        return replace(self, nodes=nodes, edges=edges, is_scoped=True)
 
     def reach(self, starts: DataFrame) -> DataFrame:
         """``(origin, node, hops)`` for every node that each origin leads to, by its shortest path.
@@ -64,25 +100,24 @@ class Graph:
         ``starts`` holds the ``(origin, node)`` pairs that are one hop away. Cycles end by themselves.
         """
         self._require_one_graph()
-        entries = starts.join(self._nodes, "node").selectExpr("origin", "node", "block", "1 AS hops").distinct()
-        if not self._has_crossings:
-            return materialize(self._walk(entries), "reached")
-
+        entries = starts.join(self.nodes, "node").selectExpr("origin", "node", "block", "1 AS hops")
         entries = tried = materialize(entries, "entries")
         found = []
         while True:
             found.append(materialize(self._walk(entries), "reached"))
+            if not self.has_crossings:
+                return found[0]
             offers = (
                 found[-1]
                 .selectExpr("origin", "node AS parent", "hops + 1 AS hops")
-                .join(self._edges.where("crossing"), "parent")
+                .join(self.edges.where("block != parent_block"), "parent")
                 .groupBy("origin", "node", "block")
                 .agg(F.min("hops").alias("hops"))
             )
             no_shorter = F.expr("old.origin = new.origin AND old.node = new.node AND old.hops <= new.hops")
             entries = materialize(offers.alias("new").join(tried.alias("old"), no_shorter, "anti"), "entries")
             if entries.isEmpty():
-                shortest = _union(found).groupBy("origin", "node").agg(F.min("hops").alias("hops"))
+                shortest = union_all(found).groupBy("origin", "node").agg(F.min("hops").alias("hops"))
                 return materialize(shortest, "reached")
             tried = tried.unionByName(entries)
 
@@ -105,12 +140,12 @@ class Graph:
     def components(self) -> DataFrame:
         """``(node, component)``, the least id among the nodes connected to it in either direction."""
         self._require_one_graph()
-        inner = self._rows.where("NOT crossing").select("block", "node", "parent")
+        inner = union_all([self.nodes, self.edges.where("block = parent_block")]).select("block", "node", "parent")
         local = materialize(_per_block(inner, graph_blocks.label, "node long, component long"), "labels")
-        if not self._has_crossings:
+        if not self.has_crossings:
             return local
         links = (
-            self._edges.where("crossing")
+            self.edges.where("block != parent_block")
             .join(local, "node")
             .join(local.toDF("parent", "other"), "parent")
             .selectExpr("greatest(component, other) AS high", "least(component, other) AS low")
@@ -118,83 +153,65 @@ class Graph:
         merged = local.join(_contract_to_stars(links).toDF("component", "low"), "component", "left")
         return materialize(merged.selectExpr("node", "coalesce(low, component) AS component"), "labels")
 
-    def _store(self, placed: DataFrame, edges: DataFrame) -> int:
-        """Store nodes and edges, each edge in the block of its child; return the largest block's size."""
-        parents = placed.selectExpr("scope", "node AS parent", "block AS parent_block")
-        linked = (
-            edges.join(placed, ["scope", "node"])
-            .join(parents, ["scope", "parent"])
-            .selectExpr("scope", "node", "block", "parent", "block != parent_block AS crossing")
-        )
-        rows = placed.withColumn("crossing", F.lit(False)).unionByName(linked, allowMissingColumns=True)
-        self._rows = materialize(rows, "graph")
-        self._nodes = self._rows.where("parent IS NULL").select("scope", "node", "block", "homes")
-        self._edges = self._rows.where("parent IS NOT NULL").drop("homes")
-        largest, self._has_crossings = self._block_sizes().selectExpr("max(size)", "any(is_open)").first()
-        return largest or 0
-
-    def _block_sizes(self) -> DataFrame:
-        size, is_open = F.expr("count_if(NOT crossing) AS size"), F.expr("any(crossing) AS is_open")
-        return self._rows.groupBy("block").agg(size, is_open)
-
-    def _split_large_blocks(self, home: Column) -> DataFrame:
-        # Bounded by the graph's size over block_rows, like the list of a job's partitions.
-        large = F.broadcast(self._block_sizes().where(F.col("size") > self._block_rows))
-        piece = F.pmod(home, F.ceil(2 * F.col("size") / self._block_rows))
-        block = F.when(piece.isNotNull(), F.xxhash64("block", piece)).otherwise(F.col("block"))
-        return self._nodes.join(large, "block", "left").select("scope", "node", block.alias("block"), "homes")
-
     def _walk(self, entries: DataFrame) -> DataFrame:
         """Follow inner edges from ``entries``. A block with many entries is copied into several lanes."""
-        lanes = entries.groupBy("block").agg(F.ceil(F.count("*") / self._block_rows).alias("lanes"))
-        starts = entries.join(lanes, "block").withColumn("lane", F.expr("pmod(xxhash64(origin), lanes)"))
-        inner = self._edges.where("NOT crossing").join(lanes, "block")
-        inner = inner.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
-        rows = starts.unionByName(inner, allowMissingColumns=True)
-        rows = rows.selectExpr("xxhash64(block, lane) AS block", "origin", "node", "parent", "hops")
+        lanes = entries.groupBy("block").agg(F.expr(f"ceil(count(*) / {self.block_rows}) AS lanes"))
+        rows = union_all([entries, self.edges.where("block = parent_block")]).join(lanes, "block")
+        lane = "explode(IF(parent IS NULL, array(pmod(xxhash64(origin), lanes)), sequence(0, lanes - 1))) AS lane"
+        rows = rows.selectExpr("*", lane).selectExpr("xxhash64(block, lane) AS block", "origin", "node", "parent", "hops")
         return _per_block(rows, graph_blocks.walk, "origin long, node long, hops int")
 
     def _ranked(self, with_trail: bool) -> DataFrame:
         task = partial(graph_blocks.rank, with_trail=with_trail)
         schema = "scope long, node long, block long, rank array<long>, settled boolean"
-        nodes = self._nodes.selectExpr("scope", "node", "block", "CAST(NULL AS array<long>) AS rank")
-        edges, finished = self._edges, []
+        nodes = self.nodes.selectExpr("*", "CAST(NULL AS array<long>) AS rank")
+        edges, finished = self.edges, []
         while True:
-            local = edges.where("NOT crossing").select("scope", "node", "block", "parent")
-            if self._has_crossings:
+            rows = [nodes, edges.where("block = parent_block").drop("parent_block")]
+            if self.has_crossings:
                 # A node that waits for another block is held back by an edge to itself.
-                held = edges.where("crossing").selectExpr("scope", "node", "block", "node AS parent")
-                local = local.union(held.distinct())
-            rows = nodes.unionByName(local, allowMissingColumns=True)
-            ranked = materialize(_per_block(rows, task, schema), "ranks")
-            if not self._has_crossings:
+                held = edges.where("block != parent_block").selectExpr("scope", "node", "block", "node AS parent")
+                rows.append(held.distinct())
+            ranked = materialize(_per_block(union_all(rows), task, schema), "ranks")
+            if not self.has_crossings:
                 break
             parents = ranked.where("settled").selectExpr("scope", "node AS parent", "rank")
             edges = materialize(edges.join(parents, ["scope", "parent"], "left"), "edges")
-            released = edges.where("crossing AND rank IS NOT NULL")
+            released = edges.where("block != parent_block AND rank IS NOT NULL")
             if released.isEmpty():
                 break
             finished.append(ranked.where("settled"))
-            pending = ranked.where("NOT settled").unionByName(released, allowMissingColumns=True)
+            pending = union_all([ranked.where("NOT settled"), released])
             nodes = pending.groupBy("scope", "node", "block").agg(F.max("rank").alias("rank"))
             edges = edges.where("rank IS NULL").drop("rank")
-        return _union([*finished, ranked]).selectExpr(
+        return union_all([*finished, ranked]).selectExpr(
             "scope", "node", "IF(settled, int(rank[0]), NULL) AS level", "IF(settled, rank, NULL) AS rank"
         )
 
     def _require_one_graph(self) -> None:
-        if self._is_scoped:
+        if self.is_scoped:
             raise ValueError("This operation needs a graph without scopes")
 
 
-def cyclic_scopes(ranks: DataFrame) -> DataFrame:
-    """The distinct ``scope`` values of ``Graph.ranks`` that hold a cycle."""
-    return ranks.where("level IS NULL").select("scope").distinct()
-
-
 def queue_order(ranks: DataFrame) -> DataFrame:
     """Number ``Graph.ranks``: ``(scope, node, level, position, total)``. A scope with a cycle has no rows."""
-    return number_rows(ranks, ["scope"], ["rank"]).join(cyclic_scopes(ranks), "scope", "anti").drop("rank")
+    cyclic = ranks.where("level IS NULL").select("scope").distinct()
+    return number_rows(ranks, ["scope"], ["rank"]).join(cyclic, "scope", "anti").drop("rank")
+
+
+def _between(placed: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges between placed nodes, with the blocks of both ends."""
+    parents = placed.selectExpr("scope", "node AS parent", "block AS parent_block")
+    pairs = edges.select("scope", "parent", "node")
+    return pairs.join(placed.drop("homes"), ["scope", "node"]).join(parents, ["scope", "parent"])
+
+
+def _split_large_blocks(placed: DataFrame, sizes: DataFrame, depth: int, block_rows: int) -> DataFrame:
+    # Bounded by the graph's size over block_rows, like the list of a job's partitions.
+    large = F.broadcast(sizes.where(f"size > {block_rows}"))
+    piece = f"pmod(homes[{depth}], ceil(2 * size / {block_rows}))"
+    block = f"IF(size IS NULL, block, xxhash64(block, {piece})) AS block"
+    return placed.join(large, "block", "left").selectExpr("scope", "node", block, "homes")
 
 
 def _per_block(rows: DataFrame, task: Callable, schema: str) -> DataFrame:
@@ -226,7 +243,3 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
 def _is_star_forest(links: DataFrame) -> bool:
     roles = links.select("high").union(links.select("low").distinct())
     return roles.groupBy("high").count().where("count > 1").isEmpty()
-
-
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)

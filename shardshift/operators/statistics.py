@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shardshift.session import union_all
 from shardshift.sources.warehouse import PROFILE_PROPERTY, Table, identifier, identifiers, literal
 from shardshift.workspace import store
 
@@ -135,7 +135,7 @@ def key_skew(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
             "sum(key_rows) div max(key_rows) AS max_even_tablets",
         )
 
-    return reduce(DataFrame.union, map(measure, keys)).where("key_count > 0")
+    return union_all(map(measure, keys)).where("key_count > 0")
 
 
 def _one_row_each(rows: DataFrame, aggregates: Iterable[str]) -> DataFrame:

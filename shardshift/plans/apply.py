@@ -5,7 +5,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
-from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import Any
@@ -21,6 +20,7 @@ from shardshift.functions import scripts
 from shardshift.plans import capture
 from shardshift.plans.manifests import EarlierManifests
 from shardshift.plans.task_log import ALREADY_EXISTS_CODES
+from shardshift.session import union_all
 from shardshift.sources.fleet import Fleet
 from shardshift.workspace import materialize, spread
 
@@ -73,7 +73,7 @@ def captured_statements(fleet: Fleet) -> DataFrame:
         steps(saved, "view_name", saved_view=capture.view_statements(F.col("body"))),
         steps(capture.captured_views(dumps("view")), "view_name", view=capture.view_statements(F.col("view_sql"))),
     )
-    return reduce(DataFrame.union, parts).join(runs.select("run_id", "host", "port", "db_id"), "run_id")
+    return union_all(parts).join(runs.select("run_id", "host", "port", "db_id"), "run_id")
 
 
 def apply_statements(statements: DataFrame, connect: Connect) -> DataFrame:

@@ -3,64 +3,69 @@
 from __future__ import annotations
 
 import logging
-from functools import cached_property, reduce
+from functools import cached_property
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardshift.functions.buckets import copy_method
 from shardshift.functions.names import script_file_name
-from shardshift.operators.graph import cyclic_scopes
+from shardshift.operators.graph import Graph
 from shardshift.operators.numbering import number_rows
-from shardshift.plans.foreign_keys import LoadOrder, runs_with_inbound_keys
+from shardshift.plans.foreign_keys import LoadOrder, foreign_keys, keys_among
 from shardshift.plans.manifests import EarlierManifests
 from shardshift.plans.requests import FAULTS, planned_tables, resolve_requests, run_sources
-from shardshift.plans.views import DependentViews, runs_under_matviews
+from shardshift.plans.views import DependentViews, read_by_cycles, reads, view_graph
+from shardshift.session import side_by_side, union_all
 from shardshift.sources.fleet import Fleet
 from shardshift.workspace import materialize, store
 
 log = logging.getLogger(__name__)
 
-# The gates, in the order in which they apply. The first group needs no graph search.
-_QUICK_GATES = """
+# The gates, in the order in which they apply.
+_VERDICT = """
     CASE WHEN requested_tables = 0 THEN 'no_tables'
          WHEN db_colocated IS NOT TRUE THEN 'database_not_colocated'
          WHEN first_fault IS NOT NULL THEN first_fault
          WHEN planned_tables = 0 THEN 'nothing_to_migrate'
-         WHEN inbound_fk THEN 'inbound_fk'
-         WHEN materialized_view THEN 'materialized_view' END"""
-_REMAINING_GATES = """
-    CASE WHEN refusal IS NOT NULL THEN refusal
+         WHEN inbound_keys > 0 THEN 'inbound_fk'
+         WHEN materialized_view THEN 'materialized_view'
          WHEN view_cycle THEN 'view_cycle'
          WHEN fk_cycle THEN 'fk_cycle'
          WHEN copy_threads < 1 OR batch_size < 1 THEN 'bad_option'
          ELSE 'ok' END"""
 
-_RUN_OPTIONS = ("do_execute", "copy_threads", "batch_size", "no_analyze", "work_dir")
+# How obstacles add up, first for each relation and then for each run.
+_OBSTACLES = (
+    "sum(inbound_keys) AS inbound_keys",
+    "any(materialized_view) AS materialized_view",
+    "any(view_cycle) AS view_cycle",
+)
 
 
 class FleetPlan:
     """Plans every run of a fleet together. No run affects another, and no table is changed.
 
-    Each stage is computed when it is first needed and then shared by the later ones.
+    Making the plan applies the gates: ``runs`` then holds every run with its options, its table counts
+    and its ``verdict``, which is ``ok`` or the first gate that stops it. The rest is computed on demand.
     """
 
     def __init__(self, fleet: Fleet):
-        self._fleet = fleet
+        def order_tables() -> tuple[DataFrame, LoadOrder]:
+            requests = materialize(resolve_requests(fleet), "requests")
+            return requests, LoadOrder(fleet, planned_tables(requests))
 
-    @cached_property
-    def runs(self) -> DataFrame:
-        """Every run with its options, table counts and ``verdict``: ``ok`` or the first gate that stops it."""
-        cycles = {"view_cycle": self._views.ranks, "fk_cycle": self._load_order.ranks}
-        runs = self._screened
-        for gate, ranks in cycles.items():
-            runs = runs.join(cyclic_scopes(ranks).selectExpr("scope AS run_id", f"true AS {gate}"), "run_id", "left")
-        verdicts = runs.withColumn("verdict", F.expr(_REMAINING_GATES)).drop("refusal", *cycles)
-        return materialize(verdicts, "verdicts")
-
-    @property
-    def accepted_runs(self) -> DataFrame:
-        return self.runs.where("verdict = 'ok'")
+        def search_views() -> tuple[Graph, DataFrame]:
+            graph = view_graph(fleet)
+            return graph, read_by_cycles(fleet, graph)
+
+        of_tables, of_views = side_by_side(fleet.runs.sparkSession, call, [order_tables, search_views])
+        self._fleet = fleet
+        self._requests, self._load_order = of_tables
+        self._view_graph, under_cycles = of_views
+        self.runs = materialize(self._verdicts(under_cycles), "verdicts")
+        self.accepted_runs = self.runs.where("verdict = 'ok'")
 
     @cached_property
     def tables(self) -> DataFrame:
@@ -98,29 +103,29 @@ class FleetPlan:
         A resuming run has dropped views that only its earlier manifest remembers. Those come first,
         and win over a view of the same name in the catalog.
         """
-        resuming = self.accepted_runs.where("resuming_tables > 0")
         # No level is negative, so these ranks sort before all of the catalog's.
         remembered = (
-            EarlierManifests(resuming, self._fleet.files)
+            EarlierManifests(self.accepted_runs.where("resumes"), self._fleet.files)
             .views()
             .selectExpr("*", "manifest_oid AS view_oid", "'manifest' AS origin", "array(-1L, create_order) AS rank")
         )
+        sources = run_sources(planned_tables(self._requests).join(self.accepted_runs, "run_id", "semi"))
+        dependents = DependentViews(self._fleet, sources, self._view_graph)
         file_name = script_file_name("view", F.col("schema_name"), F.col("view_name"))
         found = (
-            self._views.describe(self._views.ranks)
-            .join(self.accepted_runs.select("run_id", "work_dir"), "run_id")
+            dependents.describe(dependents.ranks)
+            .join(self.runs.select("run_id", "work_dir"), "run_id")
             .withColumns({"origin": F.lit("catalog"), "ddl_path": F.concat_ws("/", "work_dir", file_name)})
         )
-        first = F.min(F.struct("rank", "origin", "view_oid", "depends_on", "ddl_path"))
         merged = (
-            remembered.unionByName(found, allowMissingColumns=True)
+            union_all([remembered, found])
             .groupBy("run_id", "schema_name", "view_name")
-            .agg(first.alias("first"))
+            .agg(F.expr("min(struct(rank, origin, view_oid, depends_on, ddl_path)) AS first"))
             .select("run_id", "schema_name", "view_name", "first.*")
         )
         return (
             number_rows(materialize(merged, "views"), ["run_id"], ["rank"])
-            .withColumns({"create_order": F.col("position"), "drop_order": F.expr("total + 1 - position")})
+            .selectExpr("*", "position AS create_order", "total + 1 - position AS drop_order")
             .drop("rank", "position", "total")
         )
 
@@ -131,50 +136,43 @@ class FleetPlan:
 
     def warn_of_lost_views(self) -> DataFrame:
         """Log and return the resuming runs without any view: their manifest may have been lost."""
-        bare = self.accepted_runs.where("resuming_tables > 0").join(self.views, "run_id", "anti").select("run_id")
+        with_views = self.views.select("run_id").distinct()
+        bare = self.accepted_runs.where("resumes").join(with_views, "run_id", "anti").select("run_id")
         count, first = bare.selectExpr("count(*)", "min(run_id)").first()
         if count:
             log.warning("%d resuming runs have no views to recreate, run %d among them", count, first)
         return bare
 
-    @cached_property
-    def _requests(self) -> DataFrame:
-        return materialize(resolve_requests(self._fleet), "requests")
+    def _verdicts(self, under_cycles: DataFrame) -> DataFrame:
+        """Obstacles are found per relation and only then given to runs, so a table that many ask for costs no more.
 
-    @cached_property
-    def _screened(self) -> DataFrame:
-        """Every run with the ``refusal`` of the quick gates, null if it passes them."""
-        sources = run_sources(planned_tables(self._requests))
+        For the same reason inbound keys are counted, not listed: all keys into a run's sources, less
+        those that come from one of them.
+        """
+        fleet, sources = self._fleet, run_sources(planned_tables(self._requests))
+        obstacles = (
+            foreign_keys(fleet).selectExpr("parent_oid AS source_oid", "1 AS inbound_keys"),
+            reads(fleet, "m").selectExpr("read_oid AS source_oid", "true AS materialized_view"),
+            under_cycles.selectExpr("read_oid AS source_oid", "true AS view_cycle"),
+        )
         facts = (
-            self._requests.select("run_id", "list_no", "action", "source_oid"),
-            runs_with_inbound_keys(self._fleet, sources).withColumn("inbound_fk", F.lit(True)),
-            runs_under_matviews(self._fleet, sources).withColumn("materialized_view", F.lit(True)),
+            self._requests.select("run_id", "list_no", "action"),
+            sources.join(union_all(obstacles).groupBy("source_oid").agg(*map(F.expr, _OBSTACLES)), "source_oid"),
+            keys_among(fleet, sources).selectExpr("run_id", "-1 AS inbound_keys"),
+            self._load_order.ranks.where("level IS NULL").selectExpr("scope AS run_id", "true AS fk_cycle"),
         )
         findings = (
-            reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), facts)
+            union_all(facts)
             .groupBy("run_id")
             .agg(
                 F.expr("count(action) AS requested_tables"),
-                F.expr("count(source_oid) AS planned_tables"),
-                F.expr("count_if(action = 'resume') AS resuming_tables"),
-                F.min_by("action", F.when(F.col("action").isin(*FAULTS), F.col("list_no"))).alias("first_fault"),
-                F.expr("any(inbound_fk) AS inbound_fk"),
-                F.expr("any(materialized_view) AS materialized_view"),
+                F.expr("count_if(action IN ('migrate', 'resume')) AS planned_tables"),
+                F.expr("any(action = 'resume') AS resumes"),
+                F.expr(f"min_by(action, list_no) FILTER (WHERE action IN {FAULTS}) AS first_fault"),
+                F.expr("any(fk_cycle) AS fk_cycle"),
+                *map(F.expr, _OBSTACLES),
             )
         )
-        counts = ["requested_tables", "planned_tables", "resuming_tables"]
-        runs = self._fleet.runs.join(findings, "run_id", "left").fillna(0, counts)
-        return materialize(runs.selectExpr("run_id", *_RUN_OPTIONS, *counts, f"{_QUICK_GATES} AS refusal"), "runs")
-
-    @cached_property
-    def _candidates(self) -> DataFrame:
-        """The planned tables of the runs that pass the quick gates; only their graphs are searched."""
-        return planned_tables(self._requests).join(self._screened.where("refusal IS NULL"), "run_id", "semi")
-
-    @cached_property
-    def _views(self) -> DependentViews:
-        return DependentViews(self._fleet, run_sources(self._candidates))
-
-    @cached_property
-    def _load_order(self) -> LoadOrder:
-        return LoadOrder(self._fleet, self._candidates)
+        counts, options = ["requested_tables", "planned_tables"], ["do_execute", "copy_threads", "no_analyze", "work_dir"]
+        runs = fleet.runs.join(findings, "run_id", "left").fillna(0, counts)
+        return runs.selectExpr("run_id", *options, *counts, "resumes", f"{_VERDICT} AS verdict")

@@ -6,8 +6,6 @@ That is why everything here starts from ``sources``, the distinct ``(run_id, sou
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,21 +35,10 @@ def inbound_keys(fleet: Fleet, sources: DataFrame) -> DataFrame:
     )
 
 
-def runs_with_inbound_keys(fleet: Fleet, sources: DataFrame) -> DataFrame:
-    """The ``run_id`` of each run that has ``inbound_keys``.
-
-    Those are the runs with more keys into their sources than among them. Counting avoids pairing a
-    much-referenced table's children with every run that asks for it.
-    """
-    keys = foreign_keys(fleet).groupBy("child_oid", "parent_oid").count()
-    into = _as(sources, "parent_oid").join(foreign_keys(fleet).groupBy("parent_oid").count(), "parent_oid")
-    among = (
-        _as(sources, "child_oid")
-        .join(keys, "child_oid")
-        .join(_as(sources, "parent_oid"), ["run_id", "parent_oid"], "semi")
-    )
-    balance = into.select("run_id", "count").union(among.selectExpr("run_id", "-count"))
-    return balance.groupBy("run_id").agg(F.sum("count").alias("inbound")).where("inbound > 0").select("run_id")
+def keys_among(fleet: Fleet, sources: DataFrame) -> DataFrame:
+    """The keys that lead from one of a run's sources to one of its sources."""
+    keys_out = _as(sources, "child_oid").join(foreign_keys(fleet), "child_oid")
+    return keys_out.join(_as(sources, "parent_oid"), ["run_id", "parent_oid"], "semi")
 
 
 def required_tables(fleet: Fleet, sources: DataFrame) -> DataFrame:
@@ -65,7 +52,7 @@ def required_tables(fleet: Fleet, sources: DataFrame) -> DataFrame:
     )
     starts = _keys_into(fleet, sources).selectExpr("run_id AS origin", "child_oid AS node")
     return (
-        Graph(children, edges, near=["db_id", "schema"])
+        Graph.build(children, edges, near=["db_id", "schema"])
         .reach(starts)
         .join(sources.toDF("origin", "node"), ["origin", "node"], "anti")
         .join(relations, "node", "left")
@@ -76,7 +63,7 @@ def required_tables(fleet: Fleet, sources: DataFrame) -> DataFrame:
 def migration_groups(fleet: Fleet) -> DataFrame:
     """The colocated tables in groups that share no key, with each group's tables and rows."""
     tables = fleet.tables.where("is_colocated").selectExpr("rel_oid AS node", "db_id", "schema_name", "live_rows")
-    members = Graph(tables, _edges(fleet), near=["db_id", "schema_name"]).components()
+    members = Graph.build(tables, _edges(fleet), near=["db_id", "schema_name"]).components()
     totals = (
         members.join(tables, "node")
         .groupBy("component")
@@ -94,15 +81,11 @@ class LoadOrder:
     def __init__(self, fleet: Fleet, planned: DataFrame):
         children = planned.selectExpr("run_id", "source_oid AS child_oid", "rel_oid AS node")
         parents = planned.selectExpr("run_id", "source_oid AS parent_oid", "rel_oid AS parent")
-        keys = foreign_keys(fleet).where("child_oid != parent_oid").select("child_oid", "parent_oid").distinct()
+        keys = foreign_keys(fleet).where("child_oid != parent_oid")
         edges = children.join(keys, "child_oid").join(parents, ["run_id", "parent_oid"])
         nodes = planned.selectExpr("run_id", "rel_oid AS node", "schema_name")
-        self._graph = Graph(nodes, edges, near=["run_id", "schema_name"], scope="run_id")
-
-    @cached_property
-    def ranks(self) -> DataFrame:
-        """``Graph.ranks`` of the tables, with the run as scope."""
-        return self._graph.ranks()
+        self._graph = Graph.build(nodes, edges, near=["run_id", "schema_name"], scope="run_id")
+        self.ranks = self._graph.ranks()
 
     def tables(self) -> DataFrame:
         """Each run's tables numbered from 1. A run whose keys form a cycle has no rows."""

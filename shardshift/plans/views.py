@@ -33,13 +33,22 @@ def reads(fleet: Fleet, relkind: str) -> DataFrame:
 
 def view_graph(fleet: Fleet) -> Graph:
     """All views of the fleet, with an edge from each view to those that read it."""
-    return Graph(
+    return Graph.build(
         fleet.views.selectExpr("rel_oid AS node", "db_id", "schema_name"),
         reads(fleet, "v").selectExpr("read_oid AS parent", "reader_oid AS node"),
         near=["db_id", "schema_name"],
     )
 
 
+def read_by_cycles(fleet: Fleet, graph: Graph) -> DataFrame:
+    """The ``read_oid`` of every relation that has a cycle among its dependent views.
+
+    With the edges turned around, the views that lead to a cycle are those that get no level.
+    """
+    stuck = graph.reversed().levels().where("level IS NULL").selectExpr("node AS reader_oid")
+    return reads(fleet, "v").join(stuck, "reader_oid", "semi").select("read_oid")
+
+
 def direct_dependents(fleet: Fleet) -> DataFrame:
     """One row per table and view that reads it, with the number of its columns that the view uses."""
     return (
@@ -88,12 +97,6 @@ def blocking_matviews(fleet: Fleet, sources: DataFrame) -> DataFrame:
     )
 
 
-def runs_under_matviews(fleet: Fleet, sources: DataFrame) -> DataFrame:
-    """The ``run_id`` of each source that a materialized view reads, without pairing runs and readers."""
-    read = reads(fleet, "m").selectExpr("read_oid AS source_oid")
-    return sources.join(read.distinct(), "source_oid", "semi").select("run_id")
-
-
 def _matview_reads(fleet: Fleet) -> DataFrame:
     return reads(fleet, "m").drop("column_no").distinct()
 
@@ -102,12 +105,18 @@ class DependentViews:
     """The views that each run takes down: those that read one of its sources or another such view.
 
     :param sources: distinct ``(run_id, source_oid)``.
+    :param graph: the fleet's ``view_graph``, if it has been built already.
     """
 
-    def __init__(self, fleet: Fleet, sources: DataFrame):
+    def __init__(self, fleet: Fleet, sources: DataFrame, graph: Graph | None = None):
+        graph = graph or view_graph(fleet)
+        readers = reads(fleet, "v").selectExpr("read_oid AS source_oid", "reader_oid AS node").distinct()
+        reached = graph.reach(sources.join(readers, "source_oid").selectExpr("run_id AS origin", "node"))
         self._fleet = fleet
         self._sources = sources
         self._names = fleet.views.selectExpr("rel_oid AS view_oid", "schema_name", "rel_name AS view_name")
+        self._members = reached.toDF("run_id", "view_oid", "hops")
+        self._run_graph = graph.per_origin(reached)
 
     def closure(self) -> DataFrame:
         """Each run's dependent views, with the length of the shortest chain to a source."""
@@ -174,20 +183,3 @@ class DependentViews:
             )
             .where("views_read > 0")
         )
-
-    @cached_property
-    def _fleet_graph(self) -> Graph:
-        return view_graph(self._fleet)
-
-    @cached_property
-    def _members(self) -> DataFrame:
-        readers = reads(self._fleet, "v").selectExpr("read_oid AS source_oid", "reader_oid AS node").distinct()
-        starts = self._sources.join(readers, "source_oid").selectExpr("run_id AS origin", "node")
-        return self._fleet_graph.reach(starts).toDF("run_id", "view_oid", "hops")
-
-    @cached_property
-    def _run_graph(self) -> Graph:
-        nodes = self.closure().selectExpr("run_id", "view_oid AS node", "schema_name")
-        parents = self._members.selectExpr("run_id", "view_oid AS parent")
-        edges = parents.join(self._fleet_graph.edges.drop("scope"), "parent")
-        return Graph(nodes, edges, near=["run_id", "schema_name"], scope="run_id")

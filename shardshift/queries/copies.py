@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardshift.operators import copying, layout
 from shardshift.operators.copying import CopyOptions
-from shardshift.session import side_by_side
+from shardshift.session import side_by_side, union_all
 from shardshift.sources import copy_text
 from shardshift.sources.fleet import read_table
 from shardshift.sources.warehouse import Layout, Schema, computed_columns
@@ -42,7 +41,7 @@ def copy_by_size(spark: SparkSession, data_dir: str, options: CopyOptions = Copy
             F.count_distinct(*key).alias("distinct_keys"),
         )
 
-    return reduce(DataFrame.union, side_by_side(spark, copy, _COPIED_TABLES))
+    return union_all(side_by_side(spark, copy, _COPIED_TABLES))
 
 
 def parallel_bucket_copy(spark: SparkSession, data_dir: str, options: CopyOptions = CopyOptions()) -> DataFrame:

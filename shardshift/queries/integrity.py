@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cache, partial, reduce
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardshift.operators import compare, constraints
+from shardshift.session import union_all
 from shardshift.sources.fleet import read_table
 
 _ROW_IDS = {"ledger_entries": "entry_id", "ledger_accounts": "account_id"}
@@ -66,7 +67,7 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, (table, key) in _UNIQUE_KEYS.items()
     )
-    return reduce(DataFrame.union, found)
+    return union_all(found)
 
 
 def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for table, checks in _CHECKS.items()
     )
-    return reduce(DataFrame.union, found)
+    return union_all(found)
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for table, columns in _REQUIRED_COLUMNS.items()
     )
-    return reduce(DataFrame.union, found).withColumn("passes", F.col("null_rows") == 0)
+    return union_all(found).withColumn("passes", F.col("null_rows") == 0)
 
 
 def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +103,4 @@ def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, (child, column, parent) in _FOREIGN_KEYS.items()
     )
-    return reduce(DataFrame.union, found)
+    return union_all(found)

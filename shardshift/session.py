@@ -1,9 +1,10 @@
-"""The Spark settings that the jobs are tuned for."""
+"""The Spark settings that the jobs are tuned for, and small helpers for working with a session."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -33,6 +34,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def local_rows(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:
     """A few rows of a report as a DataFrame. Going through Arrow spares starting Python workers for them."""
     schema = StructType.fromDDL(columns)

@@ -33,7 +33,7 @@ def random_graph(seed: int, cycles: int = 0) -> tuple[list[int], list[tuple[int,
 def build(spark, graphs: dict[int, tuple], block_rows: int, scoped: bool = False) -> Graph:
     nodes = [(scope, node, node % 3) for scope, (members, _) in graphs.items() for node in members]
     edges = [(scope, *edge) for scope, (_, pairs) in graphs.items() for edge in pairs]
-    return Graph(
+    return Graph.build(
         frame(spark, "run long, node long, district long", nodes),
         frame(spark, "run long, parent long, node long", edges),
         near=["run", "district"],
@@ -92,6 +92,19 @@ def test_queue_order_equals_a_played_queue_and_skips_cyclic_scopes(spark, block_
     assert_rows(queue_order(build(spark, graphs, block_rows, scoped=True).ranks()), expected)
 
 
+@BLOCK_SIZES
+def test_each_origin_orders_only_what_it_reaches(spark, block_rows):
+    nodes, edges = random_graph(6)
+    turned = [(child, parent) for parent, child in edges]
+    graph = build(spark, {0: (nodes, turned)}, block_rows).reversed()
+    reached = graph.reach(frame(spark, "origin long, node long", enumerate(nodes[:3])))
+    expected = []
+    for origin, start in enumerate(nodes[:3]):
+        members = distances([start], parents_of(nodes, edges))
+        expected += [(origin, node, n) for n, node in enumerate(played_queue(parents_of(members, edges)), 1)]
+    assert_rows(queue_order(graph.per_origin(reached).ranks()).select("scope", "node", "position"), expected)
+
+
 @BLOCK_SIZES
 def test_components_join_long_chains(spark, block_rows):
     ids = random.Random(5).sample(range(-100, 1000), 200)
