@@ -1,25 +1,36 @@
-"""Checksums of rows that tell apart everything that SQL equality does."""
+"""Digests of values and of sets of rows, for comparing tables without moving them.
+
+Values that SQL holds equal get the same 64-bit digest. Two that differ in any way, be it only by a
+null in a list, get the same one with a chance of one in 2^64.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StructField, StructType
+
+from shardshift.functions.sql import identifier
+
+# Digests are summed in pieces of this many bits, which leaves room for two million million rows per sum.
+_PIECE_BITS = 22
 
-from shardshift.sources.warehouse import identifier
 
-# Two differently seeded 64-bit hashes make a chance match of two sums negligible.
-_SEEDS = (1, 2)
+def digest(fields: Iterable[StructField]) -> Column:
+    """One bigint for a row's values in these columns."""
+    parts = (part for field in fields for part in _parts(F.col(identifier(field.name)), field.dataType))
+    return F.xxhash64(*parts)
 
 
-def rows_checksum(schema: StructType) -> Column:
-    """An aggregate that digests a group's rows in any order, as 32 hex digits.
+def checksum(digests: Column) -> Column:
+    """An aggregate of a group's row digests, as 32 hex digits, that ignores their order.
 
-    Row hashes are added, not XORed, so equal rows do not cancel; sums also combine on the map side.
+    The digests are added, not XORed, so equal rows do not cancel out. Sums combine on the map side.
     """
-    parts = [part for field in schema for part in _parts(F.col(identifier(field.name)), field.dataType)]
-    sums = (F.sum(F.xxhash64(F.lit(seed), *parts).cast("decimal(28, 0)")) for seed in _SEEDS)
-    return F.md5(F.concat_ws(":", F.count("*"), *sums))
+    pieces = (F.shiftright(digests, low).bitwiseAND(2**_PIECE_BITS - 1) for low in range(0, 64, _PIECE_BITS))
+    return F.md5(F.concat_ws(":", F.count("*"), *map(F.sum, pieces)))
 
 
 def _parts(value: Column, kind: DataType) -> list[Column]:
@@ -29,6 +40,9 @@ def _parts(value: Column, kind: DataType) -> list[Column]:
         return _parts(F.sort_array(F.map_entries(value)), ArrayType(entry))
     if isinstance(kind, StructType):
         return [value.isNull(), *(part for field in kind for part in _parts(value[field.name], field.dataType))]
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, AtomicType):
+        # The two texts differ exactly where the nulls are. Unlike a lambda, this keeps the stage compiled.
+        return [value.isNull(), value, *(F.array_join(value.cast("array<string>"), ",", mark) for mark in "01")]
     if isinstance(kind, ArrayType):
         items = F.transform(value, lambda item: F.xxhash64(*_parts(item, kind.elementType)))
         return [value.isNull(), F.array_size(value), items]

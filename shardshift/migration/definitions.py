@@ -6,9 +6,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
+from shardshift.functions.sql import identifier
 from shardshift.operators import constraints
 from shardshift.operators.compare import row_counts
-from shardshift.sources.warehouse import Table, identifier
+from shardshift.sources.warehouse import Table
 
 
 @dataclass(frozen=True)

@@ -11,9 +11,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from shardshift.errors import MigrationError, PlanRefused
+from shardshift.functions.sql import identifier
 from shardshift.migration.plan import PlannedView
 from shardshift.sources.files import read_text, write_text
-from shardshift.sources.warehouse import Table, identifier
+from shardshift.sources.warehouse import Table
 
 log = logging.getLogger(__name__)
 

@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardshift.errors import ROW_COUNT_MESSAGE, RowCountMismatch
-from shardshift.functions.digests import rows_checksum
+from shardshift.functions.digests import checksum, digest
 from shardshift.functions.names import DEFAULT_SCHEMA, backup_name
+from shardshift.functions.sql import identifier, identifiers, literal
 from shardshift.operators.copying import append_by_name
 from shardshift.session import union_all
-from shardshift.sources.warehouse import Table, identifier, identifiers, literal
+from shardshift.sources.warehouse import Table
 from shardshift.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_DIGEST, _IN_TARGET = "__digest", "__in_target"
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The exact number of rows of each table, all counted in one query."""
@@ -54,8 +57,10 @@ def verify_row_counts(target: Table, source: DataFrame, source_name: str) -> int
 
 def key_checksums(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``row_count`` and ``checksum`` per key. It needs one side only, so it can run where that side lives."""
-    aggregates = F.count("*").alias("row_count"), rows_checksum(rows.schema).alias("checksum")
-    return rows.groupBy(*identifiers(key)).agg(*aggregates)
+    digests = rows.select(*identifiers(key), digest(rows.schema).alias(_DIGEST))
+    return digests.groupBy(*identifiers(key)).agg(
+        F.count("*").alias("row_count"), checksum(F.col(_DIGEST)).alias("checksum")
+    )
 
 
 def compare_checksums(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -63,9 +68,8 @@ def compare_checksums(source: DataFrame, target: DataFrame, key: Sequence[str])
 
     Only a few bytes per key are shuffled, never the rows.
     """
-    target = target.select(*identifiers(source.columns))
     source_sums = key_checksums(source, key).toDF(*key, "source_rows", "source_checksum")
-    target_sums = key_checksums(target, key).toDF(*key, "target_rows", "target_checksum")
+    target_sums = key_checksums(_shaped_like(source, target), key).toDF(*key, "target_rows", "target_checksum")
     return source_sums.join(target_sums, list(key), "full").selectExpr(
         *identifiers(key),
         "coalesce(source_rows, 0) AS source_rows",
@@ -76,37 +80,47 @@ def compare_checksums(source: DataFrame, target: DataFrame, key: Sequence[str])
     )
 
 
-def content_diff(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key with a ``problem``: ``missing``, ``extra``, ``changed`` or ``repeated``.
+def key_problems(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key with a ``problem`` (missing, extra, changed or repeated), and its ``target_copies``.
 
-    The key must be unique in the source and never null. In the target it may repeat without limit:
-    its copies are reduced on the map side to each column's least and greatest value, which both equal
-    the source's exactly when all copies do.
+    The key must be unique in the source and never null; in the target it may repeat without limit.
+    Only keys and row digests are shuffled, and there is no join for a repeated key to skew.
     """
-    values = sorted(set(source.columns) - set(key))
-    ranges, changes = [], []
-    for i, name in enumerate(values):
-        column, wanted = identifier(name), f"wanted.{identifier(name)}"
-        ranges.append(F.expr(f"struct(min({column}) AS low, max({column}) AS high, count({column}) AS n) AS held{i}"))
-        filled = f"held{i}.n = IF({wanted} IS NULL, 0, copies)"
-        changes.append(f"IF({filled} AND held{i}.low <=> {wanted} AND held{i}.high <=> {wanted}, NULL, {literal(name)})")
-    changed = f"IF(wanted IS NULL OR copies IS NULL, array(), array_compact(array({', '.join([*changes, 'string(NULL)'])})))"
-    problem = """
-        CASE WHEN copies IS NULL THEN 'missing'
-             WHEN wanted IS NULL THEN 'extra'
-             WHEN size(changed_columns) > 0 THEN 'changed'
-             WHEN copies > 1 THEN 'repeated' END"""
-
-    held = target.groupBy(*identifiers(key)).agg(F.count("*").alias("copies"), *ranges)
+    problem = f"""
+        CASE WHEN NOT any({_IN_TARGET}) THEN 'missing'
+             WHEN every({_IN_TARGET}) THEN 'extra'
+             WHEN min({_DIGEST}) != max({_DIGEST}) THEN 'changed'
+             WHEN count_if({_IN_TARGET}) > 1 THEN 'repeated' END"""
     return (
-        source.select(*identifiers(key), F.struct(*identifiers(values)).alias("wanted"))
-        .join(held, list(key), "full")
-        .withColumn("changed_columns", F.expr(changed))
-        .selectExpr(*identifiers(key), f"{problem} AS problem", "coalesce(copies, 0) AS target_copies", "changed_columns")
+        _both_sides(source, target)
+        .select(*identifiers(key), _IN_TARGET, digest(source.schema).alias(_DIGEST))
+        .groupBy(*identifiers(key))
+        .agg(F.expr(f"{problem} AS problem"), F.count_if(_IN_TARGET).alias("target_copies"))
         .where("problem IS NOT NULL")
     )
 
 
+def content_diff(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``key_problems`` with the ``changed_columns`` of each key, for which only the changed rows are read again."""
+    problems = materialize(key_problems(source, target, key), "problems")
+    fields = sorted(source.schema, key=lambda field: field.name)
+    differing = ", ".join(
+        f"IF(min({_DIGEST}{i}) != max({_DIGEST}{i}), {literal(field.name)}, NULL)" for i, field in enumerate(fields)
+    )
+    changed = (
+        _both_sides(source, target)
+        .join(materialize(problems.where("problem = 'changed'"), "changed"), list(key), "semi")
+        .select(*identifiers(key), _IN_TARGET, *(digest([f]).alias(f"{_DIGEST}{i}") for i, f in enumerate(fields)))
+        .groupBy(*identifiers(key))
+        .agg(
+            F.lit("changed").alias("problem"),
+            F.count_if(_IN_TARGET).alias("target_copies"),
+            F.expr(f"array_compact(array({differing})) AS changed_columns"),
+        )
+    )
+    return changed.union(problems.where("problem != 'changed'").withColumn("changed_columns", F.array()))
+
+
 @dataclass(frozen=True)
 class Repair:
     """What ``repair`` did: the ``action`` of each key that it touched, and the number of keys per action."""
@@ -122,7 +136,7 @@ def repair(source: DataFrame, target: Table, key: Sequence[str]) -> Repair:
     running it again.
     """
     action = "CASE problem WHEN 'missing' THEN 'inserted' WHEN 'extra' THEN 'deleted' ELSE 'replaced' END AS action"
-    actions = materialize(content_diff(source, target.scan(), key).selectExpr(*identifiers(key), action), "repair")
+    actions = materialize(key_problems(source, target.scan(), key).selectExpr(*identifiers(key), action), "repair")
     counts = dict.fromkeys(("inserted", "replaced", "deleted"), 0) | dict(actions.groupBy("action").count().collect())
 
     if counts["replaced"] or counts["deleted"]:
@@ -136,3 +150,13 @@ def repair(source: DataFrame, target: Table, key: Sequence[str]) -> Repair:
     counts["kept"] = verify_row_counts(target, source, "of the repair") - counts["inserted"] - counts["replaced"]
     log.info("Repaired %s: %s", target, counts)
     return Repair(actions, counts)
+
+
+def _shaped_like(source: DataFrame, target: DataFrame) -> DataFrame:
+    """The target in the source's column order and types, since digests depend on both."""
+    return target.to(source.schema.toNullable())
+
+
+def _both_sides(source: DataFrame, target: DataFrame) -> DataFrame:
+    copies = _shaped_like(source, target).withColumn(_IN_TARGET, F.lit(True))
+    return source.withColumn(_IN_TARGET, F.lit(False)).union(copies)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardshift.sources.warehouse import identifier, identifiers, literal
+from shardshift.functions.sql import identifier, identifiers, literal
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from shardshift.errors import PlanRefused
 from shardshift.functions.buckets import DEFAULT_WORKERS, PARALLEL_COPY_ROWS, hash_bucket
-from shardshift.sources.warehouse import Table, identifier, identifiers
+from shardshift.functions.sql import identifier, identifiers
+from shardshift.sources.warehouse import Table
 
 BUCKET_ROWS_PROPERTY = "shardshift.rows_per_bucket"
 

@@ -7,12 +7,13 @@ band of log-size, joined by straight lines. It has a few dozen points however lo
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from math import fsum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shardshift.operators.intervals import seconds_between
@@ -25,6 +26,9 @@ _ROW_COSTS = tuple(2**power for power in range(4, 13))
 # Bytes assumed for a column, or a table, of which nothing is known.
 _UNKNOWN_WIDTH = 32
 
+# Logarithms are summed as whole numbers of thousandths.
+_UNIT = 1000
+
 
 def finished_loads(tasks: DataFrame) -> DataFrame:
     """The copy and insert tasks that ended well, with their ``actual_seconds``."""
@@ -58,34 +62,21 @@ class DurationModel:
         type_widths = materialize(type_widths, "widths")
         bands = (
             _with_width(loads, attributes, type_widths)
+            .withColumn("y", F.expr(f"bigint(ln(actual_seconds) * {_UNIT})"))
             .withColumn("row_cost", F.explode(F.lit(list(_ROW_COSTS))))
-            .withColumn("x", _log_size(F.col("row_cost")).cast("decimal(9, 6)"))
-            .withColumn("y", F.ln("actual_seconds").cast("decimal(9, 6)"))
-            .withColumn("band", F.floor("x"))
-            .groupingSets(
-                [("row_cost", "kind", "band"), ("row_cost", "kind"), ("row_cost", "band"), ("row_cost",)],
-                *("row_cost", "kind", "band"),
-            )
-            .agg(
-                F.expr("grouping(band) = 1 AS all_sizes"),
-                F.expr("double(avg(x)) AS log_size"),
-                F.expr("double(avg(y)) AS log_seconds"),
-                F.expr("sum(y * y) - sum(y) * avg(y) AS spread"),
-            )
+            .withColumn("x", (_log_size(F.col("row_cost")) * _UNIT).cast("long"))
+            .groupBy("row_cost", "kind", F.expr(f"x div {_UNIT} AS band"))
+            .agg(*map(F.expr, ("count(*) AS n", "sum(x) AS x", "sum(y) AS y", "sum(y * y) AS yy")))
             .collect()
         )
-        spread = Counter()
+        row_cost = min(_ROW_COSTS, key=lambda cost: fsum(b.yy - b.y**2 / b.n for b in bands if b.row_cost == cost))
+        by_kind = defaultdict(list)
         for band in bands:
-            spread[band.row_cost] += band.spread
-        row_cost = min(_ROW_COSTS, key=lambda cost: spread[cost])
-
-        points, typical = defaultdict(dict), {}
-        for band in (band for band in bands if band.row_cost == row_cost):
-            if band.all_sizes:
-                typical[band.kind] = band.log_seconds
-            elif band.log_size is not None:
-                points[band.kind][band.log_size] = band.log_seconds
-        return cls(type_widths, row_cost, {kind: sorted(curve.items()) for kind, curve in points.items()}, typical)
+            if band.row_cost == row_cost:
+                by_kind[band.kind].append(band)
+                by_kind[None].append(band)
+        curves = {kind: _curve(own) for kind, own in by_kind.items()}
+        return cls(type_widths, row_cost, curves, {kind: _mean(own, "y") for kind, own in by_kind.items()})
 
     def predict(self, tasks: DataFrame, attributes: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``: positive whatever is unknown about a task, and 1 if nothing was learned."""
@@ -109,6 +100,16 @@ class DurationModel:
         return F.expr(f"CASE {' '.join(cases)} ELSE {typical} END" if cases else typical)
 
 
+def _curve(bands: Sequence[Row]) -> list[tuple[float, float]]:
+    numbers = sorted({band.band for band in bands} - {None})
+    pooled = ([band for band in bands if band.band == number] for number in numbers)
+    return [(_mean(same, "x"), _mean(same, "y")) for same in pooled]
+
+
+def _mean(bands: Sequence[Row], total: str) -> float:
+    return sum(band[total] for band in bands) / sum(band.n for band in bands) / _UNIT
+
+
 def _with_width(tasks: DataFrame, attributes: DataFrame, type_widths: DataFrame) -> DataFrame:
     """Add the bytes of one row of each task's table."""
     widths = (

@@ -6,7 +6,6 @@ A block arrives as rows: an edge has a ``parent``, a node or starting point has
 from __future__ import annotations
 
 import sys
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -49,39 +48,47 @@ def walk(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         distance = np.full(len(node), hops, np.int32)
         yield pa.record_batch({"origin": origins[origin], "node": ids[node], "hops": distance})
 
-        degree = first_edge[node + 1] - first_edge[node]
-        edge = np.arange(degree.sum()) + np.repeat(first_edge[node + 1] - degree.cumsum(), degree)
-        frontier = np.repeat(origin, degree) * len(ids) + child[edge]
+        source, edge = _edges_out(first_edge, node)
+        frontier = origin[source] * len(ids) + child[edge]
         hops += 1
 
 
 def rank(rows: pa.Table, with_trail: bool) -> Iterator[pa.RecordBatch]:
     """Settle every node whose parents all settle; yields ``(scope, node, block, rank, settled)``.
 
-    A node's rank extends the greatest rank among its parents. A node that cannot settle yet keeps
-    the greatest rank seen so far, to continue from in the next pass.
+    Level by level, settled nodes offer their ranks to their children, and a node with all its offers
+    in extends the greatest. A node that must wait for another block leaves with its greatest offer so
+    far, and brings it back as its ``rank`` in the next pass.
     """
-    nodes, edges = _nodes_and_edges(rows)
-    best = {key: floor or [-1] for key, floor in zip(_keys(nodes, "node"), nodes["rank"].to_pylist())}
-    waiting, children = Counter(), defaultdict(list)
-    for parent, child in zip(_keys(edges, "parent"), _keys(edges, "node")):
-        children[parent].append(child)
-        waiting[child] += 1
-
-    free = [key for key in best if not waiting[key]]
-    while free:
-        key = free.pop()
-        level, *trail = best[key]
-        best[key] = [level + 1, *trail, key[1]] if with_trail else [level + 1]
-        for child in children.get(key, ()):
-            best[child] = max(best[child], best[key])
-            waiting[child] -= 1
-            if not waiting[child]:
-                free.append(child)
-
-    result = nodes.select(["scope", "node", "block"])
-    result = result.append_column("rank", pa.array(list(best.values()), pa.list_(pa.int64())))
-    yield from result.append_column("settled", pa.array([not waiting[key] for key in best])).to_batches()
+    nodes, edges = _nodes_and_edges(rows.sort_by([(name, "ascending") for name in ("scope", "parent", "node")]))
+    parent, child = _positions_of_ends(nodes, edges)
+    first_edge = np.searchsorted(parent, np.arange(len(nodes) + 1))
+    ids, brought = nodes["node"].to_numpy(), nodes["rank"].fill_null([-1]).combine_chunks()
+    values, starts = brought.values.to_numpy(), brought.offsets.to_numpy()[:-1]
+    brought_level = values[starts]
+    waiting = np.bincount(child, minlength=len(nodes)) + 1
+
+    history, receivers, offers = [], np.empty(0, np.int64), np.empty(0, np.int64)
+    level, last_brought = brought_level.min(), brought_level.max()
+    while receivers.size or level <= last_brought:
+        width = level + 2 if with_trail else 1
+        bringers = np.flatnonzero(brought_level == level)
+        receivers = np.concatenate([receivers, bringers])
+        offers = np.concatenate([offers.reshape(-1, width), values[starts[bringers, None] + np.arange(width)]])
+        node, received = np.unique(receivers, return_counts=True)
+        best = offers[np.lexsort([*offers.T[::-1], receivers])[received.cumsum() - 1]]
+        waiting[node] -= received
+
+        level += 1
+        free = waiting[node] == 0
+        ranks = np.column_stack([best[free], ids[node[free]]]) if with_trail else best[free]
+        ranks[:, 0] = level
+        history += [(node[~free], best[~free]), (node[free], ranks)]
+        source, edge = _edges_out(first_edge, node[free])
+        receivers, offers = child[edge], ranks[source]
+
+    result = nodes.select(["scope", "node", "block"]).append_column("rank", _last_rank_of_each(history))
+    yield from result.append_column("settled", pa.array(waiting == 0)).to_batches()
 
 
 def label(rows: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -101,8 +108,28 @@ def _nodes_and_edges(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
     return rows.filter(rows["parent"].is_null()), rows.filter(rows["parent"].is_valid())
 
 
-def _keys(rows: pa.Table, column: str) -> Iterator[tuple[int, int]]:
-    return zip(rows["scope"].to_numpy().tolist(), rows[column].to_numpy().tolist())
+def _edges_out(first_edge: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every edge that leaves one of ``nodes``: that node's place in ``nodes``, and the edge's number."""
+    degree = first_edge[nodes + 1] - first_edge[nodes]
+    source = np.repeat(np.arange(len(nodes)), degree)
+    return source, np.arange(len(source)) + (first_edge[nodes + 1] - degree.cumsum())[source]
+
+
+def _positions_of_ends(nodes: pa.Table, edges: pa.Table) -> list[np.ndarray]:
+    """Each edge's parent and child as row numbers of ``nodes``, which are sorted by scope and id."""
+    _, (node_scope, edge_scope) = _dense_ids(nodes["scope"], edges["scope"])
+    ids, (own, *ends) = _dense_ids(nodes["node"], edges["parent"], edges["node"])
+    return [np.searchsorted(node_scope * len(ids) + own, edge_scope * len(ids) + end) for end in ends]
+
+
+def _last_rank_of_each(history: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """From ``(nodes, matrix of their ranks)`` records, each node's latest rank, in the order of the nodes."""
+    nodes = np.concatenate([nodes for nodes, _ in reversed(history)])
+    lists = [
+        pa.ListArray.from_arrays(np.arange(len(ranks) + 1) * ranks.shape[1], ranks.ravel())
+        for _, ranks in reversed(history)
+    ]
+    return pa.concat_arrays(lists).take(np.unique(nodes, return_index=True)[1])
 
 
 def _dense_ids(*columns: pa.ChunkedArray) -> tuple[np.ndarray, list[np.ndarray]]:

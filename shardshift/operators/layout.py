@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardshift.functions.buckets import even_share, portable_hash
+from shardshift.functions.sql import identifier
 from shardshift.operators.copying import append_by_name
-from shardshift.sources.warehouse import Layout, Table, identifier
+from shardshift.sources.warehouse import Layout, Table
 
 # Rows of a file whose order one window checks.
 STRETCH_ROWS = 100_000

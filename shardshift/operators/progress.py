@@ -119,10 +119,11 @@ def copy_rates(tasks: DataFrame, polls: DataFrame) -> DataFrame:
     carried = _until_success(ends.withColumn("carried", F.last("last_counted", True).over(_earlier_slots())))
     steps = "inline(transform(counted, (now, i) -> struct(now, IF(i = 0, carried, counted[i - 1]) AS before)))"
     rows_gained = F.expr("now.tuples_processed - before.tuples_processed")
+    seconds_passed = seconds_between(F.col("before.polled_at"), F.col("now.polled_at"))
     return (
         slots.join(carried.select("task_id", "side", "slot", "carried"), ["task_id", "side", "slot"])
         .selectExpr("task_id", "estimated_rows", steps)
-        .withColumn("rate", rows_gained / seconds_between(F.col("before.polled_at"), F.col("now.polled_at")))
+        .withColumn("rate", F.try_divide(rows_gained, seconds_passed))
         .selectExpr(
             "task_id",
             "now.polled_at",

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shardshift.functions.sql import identifier, identifiers, literal
 from shardshift.session import union_all
-from shardshift.sources.warehouse import PROFILE_PROPERTY, Table, identifier, identifiers, literal
+from shardshift.sources.warehouse import PROFILE_PROPERTY, Table
 from shardshift.workspace import store
 
 # 2^16 registers give a standard error of 0.4% in 64 KB per column.
@@ -37,48 +39,49 @@ def save_profile(table: Table, columns: Sequence[str], path: str) -> DataFrame:
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact null and distinct counts, extremes as text, and mean text size of each column.
 
-    The table is read once. Each value goes to the slot of its type, so it keeps its own order, and
-    equal values are counted on the map side before the one large shuffle.
+    Each column is read once, together with the others of its type so that it keeps its own order.
+    Equal values are counted on the map side before they are shuffled.
     """
-    kinds = {name: rows.schema[name].dataType for name in columns}
-    slots = {kind: f"slot{i}" for i, kind in enumerate(dict.fromkeys([T.StringType(), *kinds.values()]))}
-    cells = (
-        ", ".join([str(i), *(identifier(name) if kind == kinds[name] else "NULL" for kind in slots)])
-        for i, name in enumerate(columns)
-    )
-    values = rows.selectExpr(f"stack({len(columns)}, {', '.join(cells)}) AS (column_no, {', '.join(slots.values())})")
-    counted = values.withColumn("slot0", F.col("slot0").cast("string")).groupBy(*values.columns).count()
-    # A zero count for every column keeps it in the result when the table is empty.
-    every_column = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS column_no", "0L AS count")
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
+    by_type = defaultdict(list)
+    for name in columns:
+        by_type[rows.schema[name].dataType].append(name)
+    return union_all(_profile_of_type(rows, names, kind) for kind, names in by_type.items())
 
-    def extreme(function: str) -> str:
-        return f"coalesce({', '.join(_as_text(f'{function}({slot})', kind) for kind, slot in slots.items())})"
 
+def _profile_of_type(rows: DataFrame, columns: Sequence[str], kind: T.DataType) -> DataFrame:
+    values = rows.selectExpr(f"posexplode(array({', '.join(identifiers(columns))})) AS (column_no, value)")
+    # A zero count for every column keeps it in the result when the table is empty.
+    every_column = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "0L")
+    size = "octet_length(value)" if isinstance(kind, T.StringType) else "int(NULL)"
     return (
-        counted.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(F.expr(f"{_name_of('column_no', columns)} AS column_name"))
+        values.groupBy("column_no", "value")
+        .count()
+        .union(every_column)
+        .groupBy("column_no")
         .agg(
+            F.expr(f"array({', '.join(map(literal, columns))})[column_no] AS column_name"),
             F.expr("sum(count) AS row_count"),
-            F.expr(f"sum(IF({is_null}, count, 0)) AS null_count"),
-            F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
-            F.expr(f"{extreme('min')} AS min_value"),
-            F.expr(f"{extreme('max')} AS max_value"),
-            F.expr("sum(octet_length(slot0) * count) / sum(IF(slot0 IS NULL, NULL, count)) AS avg_bytes"),
+            F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
+            F.expr("count(value) AS distinct_count"),
+            F.expr(f"{_as_text('min(value)', kind)} AS min_value"),
+            F.expr(f"{_as_text('max(value)', kind)} AS max_value"),
+            F.expr(f"sum({size} * count) / sum(IF(value IS NULL, NULL, count)) AS avg_bytes"),
         )
+        .drop("column_no")
     )
 
 
 def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact ``non_null_count`` and a ``distinct_estimate``; only sketches are shuffled."""
+    hashes = rows.selectExpr(*(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in identifiers(columns)))
 
     def entry(name: str) -> str:
         column = identifier(name)
-        sketch = f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_LOG_REGISTERS})"
+        estimate = f"hll_sketch_estimate(hll_sketch_agg({column}, {_SKETCH_LOG_REGISTERS}))"
         return f"""struct({literal(name)} AS column_name, count({column}) AS non_null_count,
-                          least(hll_sketch_estimate({sketch}), count({column})) AS distinct_estimate)"""
+                          least({estimate}, count({column})) AS distinct_estimate)"""
 
-    return _one_row_each(rows, map(entry, columns))
+    return _one_row_each(hashes, map(entry, columns))
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bars: int = 100) -> DataFrame:
@@ -143,10 +146,6 @@ def _one_row_each(rows: DataFrame, aggregates: Iterable[str]) -> DataFrame:
     return rows.selectExpr(f"array({', '.join(aggregates)}) AS entries").select(F.inline("entries"))
 
 
-def _name_of(position: str, columns: Sequence[str]) -> str:
-    return f"array({', '.join(map(literal, columns))})[{position}]"
-
-
 def _as_text(value: str, kind: T.DataType) -> str:
     if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
         # Padding the plain cast keeps a local time as it is, where formatting would pass it through a zone.

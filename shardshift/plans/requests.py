@@ -82,7 +82,7 @@ def resolve_requests(fleet: Fleet) -> DataFrame:
 
 def planned_tables(requests: DataFrame) -> DataFrame:
     """The resolved requests that have rows to move."""
-    return requests.where("action IN ('migrate', 'resume')").selectExpr(
+    return requests.where("source_oid IS NOT NULL").selectExpr(
         "run_id",
         "rel_oid",
         "schema_name",

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shardshift.functions.sql import identifier
 from shardshift.functions.text import replace
 from shardshift.operators.compare import verify_row_counts
 from shardshift.operators.copying import append_by_name
-from shardshift.sources.warehouse import Table, identifier
+from shardshift.sources.warehouse import Table
 
 NULL_MARKER = r"\N"
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardshift.errors import LayoutMismatch
+from shardshift.functions.sql import identifier, identifiers, literal
 from shardshift.workspace import full_path, new_folder
 
 # The table property that names the folder with a table's exact column statistics.
@@ -21,20 +22,6 @@ PROFILE_PROPERTY = "shardshift.column_profile"
 COMPUTED_PROPERTY = "shardshift.computed_columns"
 
 
-def identifier(name: str) -> str:
-    """``name`` quoted for Spark SQL."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def identifiers(names: Iterable[str]) -> list[str]:
-    return [identifier(name) for name in names]
-
-
-def literal(text: str) -> str:
-    """``text`` as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def computed_columns(expressions: Mapping[str, str]) -> dict[str, str]:
     """Table properties that make every load compute these columns from the given SQL expressions."""
     return {COMPUTED_PROPERTY: json.dumps(dict(expressions))}

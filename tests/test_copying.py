@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardshift.errors import LayoutMismatch, PlanRefused
+from shardshift.functions.digests import checksum, digest
 from shardshift.operators import compare, copying, layout
 from shardshift.operators.copying import CopyOptions
 from shardshift.queries import copies, integrity
@@ -108,12 +109,12 @@ def test_checksums_match_exactly_when_the_rows_do(spark, data_dir):
 def test_checksums_tell_near_rows_apart(spark):
     columns = "k int, a string, b string, tags array<string>, origin struct<x: int, y: int>, labels map<int, int>"
     variants = [{}, {"a": ""}, {"b": ""}, {"a": "ab"}, {"a": "a", "b": "b"}, {"a": "AB"}, {"labels": [(1, None)]}]
-    variants += [{"tags": tags} for tags in ([], [None], [None, None], ["a", None], [None, "a"], [""])]
+    variants += [{"tags": tags} for tags in ([], [None], [None, None], ["0", None], [None, "0"], [""], ["", ""], [","])]
     variants += [{"origin": origin} for origin in ((None, None), (1, None), (None, 1))]
     groups = [[row] for row in variants] + [[{"a": "x"}] * 2, [{"a": "y"}] * 2]
     rows = frame(spark, columns, [{**row, "k": k} for k, group in enumerate(groups) for row in group])
-    checksum = compare.rows_checksum(rows.drop("k").schema)
-    assert rows.groupBy("k").agg(checksum).drop("k").distinct().count() == len(groups)
+    sums = rows.groupBy("k").agg(checksum(digest(rows.drop("k").schema)))
+    assert sums.drop("k").distinct().count() == len(groups)
 
 
 def test_a_table_of_only_keys_can_be_compared(spark):
