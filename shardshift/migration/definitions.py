@@ -54,10 +54,12 @@ class TableDefinition:
         """The number of offending rows or key values for each constraint that the stored table breaks."""
         rows = table.scan()
         unique = {"primary key": self.primary_key, **self.unique}
-        required = {f"{name} not null": f"{identifier(name)} IS NOT NULL" for name in (*self.primary_key, *self.not_null)}
+        filled = (*self.primary_key, *self.not_null)
+        required = {f"{name} not null": f"{identifier(name)} IS NOT NULL" for name in filled}
         offenders = {name: constraints.duplicate_keys(rows, key) for name, key in unique.items() if key}
         offenders |= {name: rows.where(f"NOT ({check})") for name, check in {**required, **self.checks}.items()}
         for name, key in self.foreign_keys.items():
             if key.enforced:
-                offenders[name] = constraints.orphans(rows, key.columns, key.parent_of(table).scan(), key.parent_columns)
+                parents = key.parent_of(table).scan()
+                offenders[name] = constraints.orphans(rows, key.columns, parents, key.parent_columns)
         return {name: count for name, count in row_counts(offenders).items() if count}

@@ -101,8 +101,8 @@ class Migration:
         def committed(buckets: range) -> None:
             self._done("commit_buckets", move.table, f"{buckets[0]} to {buckets[-1]}")
 
-        key = table.layout.sort_columns
-        self._done("load", move.table, copy_rows(rows, move.table, key, rows.count(), self.plan.options.copy, committed))
+        method = copy_rows(rows, move.table, table.layout.sort_columns, rows.count(), self.plan.options.copy, committed)
+        self._done("load", move.table, method)
 
     def finalize(self, table: PlannedTable) -> None:
         """Check the replacement's row count, layout and constraints, and only then drop the backup."""

@@ -36,7 +36,11 @@ def parents_first(parents: Mapping[str, Collection[str]]) -> list[str]:
 
 
 def capture_views(
-    spark: SparkSession, tables: Collection[str], schemas: Iterable[str], work_dir: str, known: Iterable[PlannedView] = ()
+    spark: SparkSession,
+    tables: Collection[str],
+    schemas: Iterable[str],
+    work_dir: str,
+    known: Iterable[PlannedView] = (),
 ) -> list[PlannedView]:
     """Save the definition of each view in ``schemas`` that reads one of ``tables``; return them in create order.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shardshift.errors import ROW_COUNT_MESSAGE, RowCountMismatch
 from shardshift.functions.digests import checksum, digest
 from shardshift.functions.names import DEFAULT_SCHEMA, backup_name
-from shardshift.functions.sql import identifier, identifiers, literal
+from shardshift.functions.sql import identifiers, literal
 from shardshift.operators.copying import append_by_name
 from shardshift.session import union_all
 from shardshift.sources.warehouse import Table

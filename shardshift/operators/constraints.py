@@ -21,7 +21,8 @@ def failed_checks(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
     verdicts = ", ".join(f"IF(NOT ({condition}), {literal(name)}, NULL)" for name, condition in checks.items())
     # Stating the filter first lets it reach the scan, which then skips clean row groups.
     failing = rows.where(" OR ".join(f"NOT ({condition})" for condition in checks.values()))
-    return failing.selectExpr(f"explode(array({verdicts})) AS constraint_name", "*").where("constraint_name IS NOT NULL")
+    labelled = failing.selectExpr(f"explode(array({verdicts})) AS constraint_name", "*")
+    return labelled.where("constraint_name IS NOT NULL")
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:

@@ -156,9 +156,13 @@ class Graph:
     def _walk(self, entries: DataFrame) -> DataFrame:
         """Follow inner edges from ``entries``. A block with many entries is copied into several lanes."""
         lanes = entries.groupBy("block").agg(F.expr(f"ceil(count(*) / {self.block_rows}) AS lanes"))
-        rows = union_all([entries, self.edges.where("block = parent_block")]).join(lanes, "block")
         lane = "explode(IF(parent IS NULL, array(pmod(xxhash64(origin), lanes)), sequence(0, lanes - 1))) AS lane"
-        rows = rows.selectExpr("*", lane).selectExpr("xxhash64(block, lane) AS block", "origin", "node", "parent", "hops")
+        rows = (
+            union_all([entries, self.edges.where("block = parent_block")])
+            .join(lanes, "block")
+            .selectExpr("*", lane)
+            .selectExpr("xxhash64(block, lane) AS block", "origin", "node", "parent", "hops")
+        )
         return _per_block(rows, graph_blocks.walk, "origin long, node long, hops int")
 
     def _ranked(self, with_trail: bool) -> DataFrame:

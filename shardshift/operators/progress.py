@@ -40,7 +40,8 @@ def task_polls(
     processes = ", ".join(f"'{side}', {side}_pid" for side in sides)
     spans = (
         tasks.where(F.col("kind") == kind)
-        .selectExpr("task_id", "run_id", "started_at", "ended_at", *keep, f"stack({len(sides)}, {processes}) AS (side, pid)")
+        .selectExpr("*", f"stack({len(sides)}, {processes}) AS (side, pid)")
+        .select("task_id", "side", "run_id", "pid", "started_at", "ended_at", *keep)
         .where("pid IS NOT NULL")
     )
     return join_within(polls, spans, ["run_id", "pid"], at="polled_at", start="started_at", end="ended_at")

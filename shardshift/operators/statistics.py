@@ -19,7 +19,8 @@ _SKETCH_LOG_REGISTERS = 16
 # A histogram bound is off by at most one part in this many of the values.
 _QUANTILE_ACCURACY = 2_000
 
-_ANALYZABLE = (T.NumericType, T.StringType, T.BinaryType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+_MOMENTS = (T.TimestampType, T.TimestampNTZType)
+_ANALYZABLE = (T.NumericType, T.StringType, T.BinaryType, T.BooleanType, T.DateType, *_MOMENTS)
 
 
 def refresh_statistics(table: Table) -> None:
@@ -147,7 +148,7 @@ def _one_row_each(rows: DataFrame, aggregates: Iterable[str]) -> DataFrame:
 
 
 def _as_text(value: str, kind: T.DataType) -> str:
-    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(kind, _MOMENTS):
         # Padding the plain cast keeps a local time as it is, where formatting would pass it through a zone.
         return f"rpad(rpad(string({value}), greatest(length(string({value})), 20), '.'), 26, '0')"
     return f"string({value})"

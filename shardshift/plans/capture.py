@@ -58,6 +58,7 @@ def index_builds(dumps: DataFrame) -> DataFrame:
     """The CREATE INDEX statements of each table, numbered and named for progress reports."""
     per_table = _statements_per_object(dumps, table_owner, F.filter(_statements(), ddl.creates_index))
     return per_table.select("*", F.size("statements").alias("index_total"), F.posexplode("statements")).select(
+        "run_id",
         "dump_id",
         "schema_name",
         "rel_name",
@@ -68,6 +69,18 @@ def index_builds(dumps: DataFrame) -> DataFrame:
     )
 
 
+def defined_objects(dumps: DataFrame) -> DataFrame:
+    """Each export's listed objects, and whether it holds the statement that creates them (``is_defined``)."""
+
+    def creator(statement: Column, objects: Column) -> Column:
+        of_table = F.when(ddl.creates_table(statement), table_owner(statement, objects))
+        return F.when(F.col("kind") == "view", view_owner(statement, objects)).otherwise(of_table)
+
+    return _statements_per_object(dumps, creator).selectExpr(
+        "run_id", "kind", "schema_name", "rel_name", "size(statements) > 0 AS is_defined"
+    )
+
+
 def with_live_names(script: Column, objects: Column) -> Column:
     """Point an export of backups at their live tables, one listed object after the other."""
     return F.aggregate(

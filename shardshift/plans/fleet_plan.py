@@ -173,6 +173,7 @@ class FleetPlan:
                 *map(F.expr, _OBSTACLES),
             )
         )
-        counts, options = ["requested_tables", "planned_tables"], ["do_execute", "copy_threads", "no_analyze", "work_dir"]
+        counts = ["requested_tables", "planned_tables"]
+        options = ["do_execute", "copy_threads", "no_analyze", "work_dir"]
         runs = fleet.runs.join(findings, "run_id", "left").fillna(0, counts)
         return runs.selectExpr("run_id", *options, *counts, "resumes", f"{_VERDICT} AS verdict")

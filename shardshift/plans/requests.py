@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shardshift.functions.names import backup_name, dotted_name, table_list
 from shardshift.sources.fleet import Fleet
+from shardshift.workspace import materialize
 
 # The actions of a requested name that stop its run.
 FAULTS = ("missing", "not_table", "unknown_layout")
@@ -96,6 +97,11 @@ def planned_tables(requests: DataFrame) -> DataFrame:
     )
 
 
+def stored_planned_tables(fleet: Fleet) -> DataFrame:
+    """The fleet's ``planned_tables``, computed once for a job that reads them several times."""
+    return materialize(planned_tables(resolve_requests(fleet)), "planned")
+
+
 def run_sources(planned: DataFrame) -> DataFrame:
     """Distinct ``(run_id, source_oid)``. A backup is a source twice if it was requested as well as its table."""
     return planned.select("run_id", "source_oid").distinct()

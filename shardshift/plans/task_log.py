@@ -1,10 +1,11 @@
-"""What the task log says went wrong in executed runs."""
+"""What the task log says about executed runs: what went wrong, and what took long."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardshift.operators.intervals import seconds_between
 from shardshift.sources.fleet import HAS_ERROR
 
 # SQLSTATE codes for "already exists". A repeated step ends with one of them, and that is harmless.
@@ -49,6 +50,24 @@ def ddl_outcomes(tasks: DataFrame) -> DataFrame:
     )
 
 
+def step_times(tasks: DataFrame) -> DataFrame:
+    """Where each run spent its time, per kind of ``step`` and in ``total``.
+
+    ``busy_seconds`` adds up the finished tasks, so it exceeds ``elapsed_seconds`` where they overlap.
+    """
+    return (
+        tasks.groupingSets([("run_id", "kind"), ("run_id",)], "run_id", "kind")
+        .agg(
+            F.expr("IF(grouping(kind) = 1, 'total', kind) AS step"),
+            F.expr("count(*) AS tasks"),
+            F.expr("count_if(ended_at IS NULL) AS unfinished_tasks"),
+            F.expr("coalesce(double(sum(CAST(ended_at - started_at AS decimal(20, 6)))), 0) AS busy_seconds"),
+            seconds_between(F.min("started_at"), F.max("ended_at")).alias("elapsed_seconds"),
+        )
+        .drop("kind")
+    )
+
+
 def views_left_dropped(tasks: DataFrame, runs: DataFrame) -> DataFrame:
     """The views that a run dropped and never recreated, and whether its rollback would restore them."""
     succeeded = f"ended_at IS NOT NULL AND {_OUTCOME} IN ('applied', 'skipped')"

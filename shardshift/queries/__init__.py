@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shardshift.queries import catalog, copies, dependencies, integrity, planning, progress, scripts, statistics
+from shardshift.queries import catalog, copies, dependencies, integrity, planning, progress, risks, scripts, statistics
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -16,7 +16,7 @@ def all_queries() -> dict[str, Query]:
     """Every query of this package by name."""
     return {
         name: function
-        for module in (planning, catalog, dependencies, scripts, copies, integrity, statistics, progress)
+        for module in (planning, risks, catalog, dependencies, scripts, copies, integrity, statistics, progress)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

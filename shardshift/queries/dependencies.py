@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shardshift.plans import foreign_keys, views
-from shardshift.plans.requests import planned_tables, resolve_requests, run_sources
+from shardshift.plans.requests import planned_tables, resolve_requests, run_sources, stored_planned_tables
 from shardshift.plans.views import DependentViews
 from shardshift.sources.fleet import Fleet
-from shardshift.workspace import materialize
 
 
 def _fleet_and_sources(spark: SparkSession, data_dir: str) -> tuple[Fleet, DataFrame]:
@@ -53,24 +52,26 @@ def blocking_matviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indirect_matviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The materialized views that read a run's dependent views, which its gates do not notice."""
-    return DependentViews(*_fleet_and_sources(spark, data_dir)).matviews_above()
+    fleet = Fleet.read(spark, data_dir)
+    return DependentViews(fleet, run_sources(stored_planned_tables(fleet))).matviews_above()
 
 
 def inbound_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign keys from other tables that stop a run."""
-    return foreign_keys.inbound_keys(*_fleet_and_sources(spark, data_dir))
+    fleet = Fleet.read(spark, data_dir)
+    return foreign_keys.inbound_keys(fleet, run_sources(stored_planned_tables(fleet)))
 
 
 def fk_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's tables numbered so that parents are moved first."""
     fleet = Fleet.read(spark, data_dir)
-    planned = materialize(planned_tables(resolve_requests(fleet)), "planned")
-    return foreign_keys.LoadOrder(fleet, planned).tables().drop("table_total")
+    return foreign_keys.LoadOrder(fleet, stored_planned_tables(fleet)).tables().drop("table_total")
 
 
 def fk_required_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that a run would have to add so that no foreign key points at it from outside."""
-    return foreign_keys.required_tables(*_fleet_and_sources(spark, data_dir))
+    fleet = Fleet.read(spark, data_dir)
+    return foreign_keys.required_tables(fleet, run_sources(stored_planned_tables(fleet)))
 
 
 def fk_migration_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shardshift.migration import ForeignKey, TableDefinition, migrate
 from shardshift.plans import manifests, schedule
 from shardshift.plans.fleet_plan import FleetPlan
-from shardshift.plans.requests import planned_tables, resolve_requests
+from shardshift.plans.requests import stored_planned_tables
 from shardshift.session import side_by_side
 from shardshift.sources.fleet import Fleet, table_path
 from shardshift.sources.warehouse import Schema
-from shardshift.workspace import materialize, new_folder
+from shardshift.workspace import new_folder
 
 
 def _refers_to(**parents: tuple[str, str]) -> TableDefinition:
@@ -83,4 +83,4 @@ def execution_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists of tables, backups and views whose definitions each run exports together."""
     fleet = Fleet.read(spark, data_dir)
-    return schedule.export_batches(fleet, materialize(planned_tables(resolve_requests(fleet)), "planned"))
+    return schedule.export_batches(fleet, stored_planned_tables(fleet))

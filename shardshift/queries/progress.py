@@ -46,6 +46,11 @@ def ddl_error_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     return task_log.ddl_outcomes(Fleet.read(spark, data_dir).tasks)
 
 
+def run_step_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time that each run spent on each kind of step, and in all."""
+    return task_log.step_times(Fleet.read(spark, data_dir).tasks)
+
+
 def views_left_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views that a rollback or a resume still has to recreate."""
     fleet = Fleet.read(spark, data_dir)

@@ -77,7 +77,7 @@ def partition_table_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexes that each table needs built after its load."""
-    return capture.index_builds(_dumps(spark, data_dir, _OF_TABLES))
+    return capture.index_builds(_dumps(spark, data_dir, _OF_TABLES)).drop("run_id")
 
 
 def rewrite_storage_options(spark: SparkSession, data_dir: str) -> DataFrame:

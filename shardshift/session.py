@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when a later aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets longer methods, which is slower than splitting the stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -42,7 +44,8 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def local_rows(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:
     """A few rows of a report as a DataFrame. Going through Arrow spares starting Python workers for them."""
     schema = StructType.fromDDL(columns)
-    return spark.createDataFrame(pa.table({name: [row[i] for row in rows] for i, name in enumerate(schema.names)}), schema)
+    table = pa.table({name: [row[i] for row in rows] for i, name in enumerate(schema.names)})
+    return spark.createDataFrame(table, schema)
 
 
 def side_by_side(

@@ -17,8 +17,6 @@ NULL_MARKER = r"\N"
 # The control characters that the format writes as a backslash and a letter.
 ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\b": r"\b", "\f": r"\f", "\v": r"\v"}
 
-# No field holds a raw line feed, so this can stand for a literal backslash while the rest is decoded.
-_PARKED_BACKSLASH = "\\\n"
 # Octal and hex escapes give single bytes. Exports never hold them, and they are refused rather than misread.
 _BYTE_ESCAPE = r"\\(?:[0-7]|x\p{XDigit})"
 _BINARY_PREFIX = r"\x"
@@ -88,13 +86,19 @@ def _decode(text: Column, field: T.StructField) -> Column:
 
 
 def _unescape(text: Column) -> Column:
-    """The text that an escaped field stands for; null if it holds a byte escape."""
-    decoded = parked = replace(text, "\\\\", _PARKED_BACKSLASH)
-    for character, escape in ESCAPES.items():
-        decoded = replace(decoded, escape, character)
-    # Any other character stands for itself after a backslash.
-    decoded = F.regexp_replace(decoded, r"(\\)\n|\\", "$1")
-    return F.when(~parked.rlike(_BYTE_ESCAPE), decoded)
+    """The text that an escaped field stands for; null if it holds a byte escape.
+
+    Between two doubled backslashes, every backslash starts an escape, so those stretches decode on their own.
+    """
+
+    def decode(stretch: Column) -> Column:
+        for character, escape in ESCAPES.items():
+            stretch = replace(stretch, escape, character)
+        # Any other character stands for itself after a backslash.
+        return replace(stretch, "\\", "")
+
+    decoded = F.array_join(F.transform(F.split(text, r"\\\\"), decode), "\\")
+    return F.when(~replace(text, "\\\\", "").rlike(_BYTE_ESCAPE), decoded)
 
 
 def _require_scalar(kind: T.DataType) -> None:

@@ -51,10 +51,11 @@ COLUMNS = {
 START = datetime(2025, 3, 9, 1, 30)
 TEXTS = ["", " ", "a", "A", "a ", "NULL", r"\N", "tab\there", "two\r\nlines", "end\\", r"\\t", "\b\f\v", "倉庫", "😀"]
 
+_COUNTERS = (
+    "tuples_processed bytes_processed bytes_total tuples_total tuples_done partitions_total partitions_done"
+).split()
 _SCHEMA_NAMES = ["public", "Public", "a_b", "a"]
 _ODD_NAMES = ["T", "b_c", "c", "b.c", 'say "hi"', "two words", "x$1", "a" * 49, "a" * 50, "a" * 38 + "é" * 8, "倉" * 21]
-_CYCLIC_TABLES = [(oid, 0, "public", name, "r", True, 1, 1, None) for oid, name in ((3000, "hen"), (3001, "egg"))]
-_KEY_CYCLE = [(3000, "k", "f", 3000, 3001, [1]), (3001, "k", "f", 3001, 3000, [1])]
 _SCRIPT_TABLES = [("s", "t"), ("s", "t2"), ("s", "T"), ("S", "a.b$"), ("s", "größe"), ("s", 'q"q'), ("s", r"x\E")]
 _SCRIPT_LINES = r"""
 CREATE TABLE @ (id int, CONSTRAINT pk PRIMARY KEY (id ASC, v DESC));
@@ -66,7 +67,8 @@ CREATE TABLE @ (asc_no int, PRIMARY KEY (asc_no ascending), PRIMARY KEY ((a)), P
 ALTER TABLE ONLY @~    add~ constraint "K ""1"" _n" FOREIGN KEY (a) REFERENCES @(id) ON DELETE CASCADE;
 ALTER TABLE @ ADD CONSTRAINT k_N CHECK (a > 0), DROP CONSTRAINT "k_n""x", ADD  CONSTRAINT (;
 CREATE UNIQUE INDEX CONCURRENTLY IF NOT EXISTS größe_ix ON ONLY @ (a);
-create index "I x" on @ (a);
+create index "I x" on @ (a); create index "I x_n" on @ (a);
+CREATE INDEX an_index_whose_name_takes_all_of_the_sixty_three_bytes_that_fit ON @ (a);
 CREATE INDEX ON @ (a); CREATE INDEX 'ix' ON @ (b);; CREATE INDEX "" ON @ (c); CREATE INDEX s.i_n ON @ (d);
 CREATE TRIGGER g AFTER INSERT ON @ FOR EACH ROW EXECUTE FUNCTION f();
 COMMENT ON COLUMN @.a IS 'it''s; here~-- not a comment~end';
@@ -106,44 +108,53 @@ def backup_name(name: str) -> str:
 
 
 def write(folder: Path, seed: int | None) -> str:
-    """Write all tables to ``folder``; without a seed they are empty."""
+    """Write all tables to ``folder``; without a seed they are empty. Columns that a row leaves out are null."""
     tables = {} if seed is None else _Maker(seed).tables()
     for name, columns in COLUMNS.items():
         schema = to_arrow_schema(StructType.fromDDL(columns))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
 class _Maker(random.Random):
-    def tables(self) -> dict[str, list[tuple]]:
+    def tables(self) -> dict[str, list[dict]]:
         relations = self.relations()
+        constraints = [self.constraint(con_oid, relations) for con_oid in range(260)]
         runs = [self.run(run_id, relations) for run_id in range(1, 251)]
+        readers = [relation for relation in relations if relation["rule_oid"]]
         entries = [self.entry(2 * n) for n in range(300)]
-        return {
-            "cat_relations": relations + _CYCLIC_TABLES,
-            "cat_attributes": [self.attribute(r[0], n) for r in relations for n in range(-1, self.randint(-1, 5))],
-            "cat_constraints": [self.constraint(con_oid, relations) for con_oid in range(260)] + _KEY_CYCLE,
-            "cat_depends": [self.dependency(r, relations) for r in relations if r[8] for _ in range(self.randint(1, 4))],
-            "migration_runs": runs + [(0, 0, START, True, ["hen,egg"], *runs[0][5:])],
+        tables = {
+            "cat_relations": relations,
+            "cat_attributes": [self.attribute(r, n) for r in relations for n in range(-1, self.randint(-1, 5))],
+            "cat_constraints": constraints,
+            "cat_depends": [self.dependency(r, relations) for r in readers for _ in range(self.randint(1, 4))],
+            "migration_runs": runs,
             "schema_dumps": [self.dump(dump_id) for dump_id in range(300)],
-            "work_files": [file for run in runs for file in self.files(run[0], relations)],
+            "work_files": [file for run in runs for file in self.files(run["run_id"], relations)],
             "run_tasks": [self.task(task_id) for task_id in range(400)],
             "progress_polls": self.polls(),
             "ledger_accounts": [self.account(account_id) for account_id in range(-5, 25)],
             "ledger_entries": entries,
             "ledger_entries_partial": [self.stale(self.choice(entries)) for _ in range(350)] + [self.entry(1)] * 2,
-            "lineitem": [(self.randint(1, 9), self.pick(1, 2, None)) for _ in range(30)],
-            **{table: [(n,) for n in range(size)] for size, table in enumerate(_KEY_ONLY_TABLES)},
+            "lineitem": [dict(l_orderkey=self.randint(1, 9), l_linenumber=self.pick(1, 2, None)) for _ in range(30)],
+            **{name: [{key: n} for n in range(size)] for size, (name, key) in enumerate(_KEY_ONLY_TABLES.items())},
         }
+        # Chance seldom gives a cycle of keys that passes all the earlier gates.
+        for oid, other, name in ((3000, 3001, "hen"), (3001, 3000, "egg")):
+            table = dict(rel_oid=oid, db_id=0, schema_name="public", rel_name=name, relkind="r", is_colocated=True)
+            relations.append(table)
+            constraints.append(dict(con_oid=oid, conname="k", contype="f", conrelid=oid, confrelid=other))
+        runs.append(runs[0] | dict(run_id=0, db_id=0, db_colocated=True, table_args=["hen,egg"]))
+        return tables
 
     def pick(self, *values):
         return self.choice(values)
 
     def mostly(self, usual, *others):
+        """``usual``, or now and then one of the ``others``; null if there are none."""
         return usual if self.random() < 0.93 else self.choice(others or [None])
 
-    def relations(self) -> list[tuple]:
+    def relations(self) -> list[dict]:
         kinds = {}
         for db_id in range(1, 13):
             for name in self.sample(_ODD_NAMES, 6) + [f"t{n}" for n in range(12)]:
@@ -151,44 +162,89 @@ class _Maker(random.Random):
                 kinds[db_id, schema, name] = self.mostly(self.pick("r", "v"), "m", "m", "p")
                 if self.random() < 0.3:
                     kinds[db_id, self.mostly(schema, "a"), backup_name(name)] = self.mostly("r", "v")
-        oids = self.sample(range(-20, 1000), len(kinds))
         return [
-            (oid, *key, kind, self.mostly(self.pick(True, True, False)), self.pick(None, -1, 0, 1, 2, 9))
-            + (self.pick(None, 0, 1, 99_999, 100_000, 2**40 + 1), oid + 5000 if kind != "r" or oid % 7 == 0 else None)
-            for oid, (key, kind) in zip(oids, kinds.items())
+            dict(
+                rel_oid=oid,
+                db_id=db_id,
+                schema_name=schema,
+                rel_name=name,
+                relkind=kind,
+                is_colocated=self.mostly(self.pick(True, True, False)),
+                num_hash_key_columns=self.pick(None, -1, 0, 1, 2, 9),
+                live_rows=self.pick(None, 0, 1, 99_999, 100_000, 2**40 + 1),
+                rule_oid=oid + 5000 if kind != "r" or oid % 7 == 0 else None,
+            )
+            for oid, ((db_id, schema, name), kind) in zip(self.sample(range(-20, 1000), len(kinds)), kinds.items())
         ]
 
-    def neighbour(self, relation: tuple, relations: list[tuple], kinds: str) -> int:
-        near = [other for other in relations if other[1] == relation[1] and other[4] in kinds]
-        return self.mostly(self.choice(near)[0], self.choice(relations)[0], 2000 + self.randint(0, 2))
-
-    def attribute(self, rel_oid: int, attnum: int) -> tuple:
-        name, stats = self.pick("id", 'a"b', "Col") + str(attnum), self.mostly(None, (None, None), (0.5, 8))
-        return rel_oid, attnum, name, self.pick("text", None), False, self.mostly(False, True), self.pick("", None, "s"), stats
+    def neighbour(self, relation: dict, relations: list[dict], kinds: str) -> int:
+        near = [other for other in relations if other["db_id"] == relation["db_id"] and other["relkind"] in kinds]
+        return self.mostly(self.choice(near)["rel_oid"], self.choice(relations)["rel_oid"], 2000 + self.randint(0, 2))
+
+    def attribute(self, relation: dict, attnum: int) -> dict:
+        return dict(
+            attrelid=relation["rel_oid"],
+            attnum=attnum,
+            attname=self.pick("id", 'a"b', "Col") + str(attnum),
+            type_name=self.pick("text", None),
+            attnotnull=False,
+            attisdropped=self.mostly(False, True),
+            attgenerated=self.pick("", None, "s"),
+            stats=self.mostly(None, (None, None), (0.5, 8)),
+        )
 
-    def constraint(self, con_oid: int, relations: list[tuple]) -> tuple:
-        child = self.choice([relation for relation in relations if relation[4] == "r"])
-        key = self.mostly([self.mostly(self.randint(1, 4)) for _ in range(self.randint(0, 3))])
-        parent = self.mostly(self.neighbour(child, relations, "r"))
-        return con_oid, "k", self.pick("p", "p", "f", "f", "u"), self.mostly(child[0], 2000, 2001), parent, key
+    def constraint(self, con_oid: int, relations: list[dict]) -> dict:
+        child = self.choice([relation for relation in relations if relation["relkind"] == "r"])
+        return dict(
+            con_oid=con_oid,
+            conname="k",
+            contype=self.pick("p", "p", "f", "f", "u"),
+            conrelid=self.mostly(child["rel_oid"], 2000, 2001),
+            confrelid=self.mostly(self.neighbour(child, relations, "r")),
+            conkey=self.mostly([self.mostly(self.randint(1, 4)) for _ in range(self.randint(0, 3))]),
+        )
 
-    def dependency(self, reader: tuple, relations: list[tuple]) -> tuple:
-        classes = self.mostly("pg_rewrite", "pg_class"), self.mostly("pg_class", "pg_proc")
-        read = self.neighbour(reader, relations, "rvm")
-        return self.mostly(reader[8], 1), classes[0], read, classes[1], self.randint(-1, 2), self.mostly("n", "i")
+    def dependency(self, reader: dict, relations: list[dict]) -> dict:
+        return dict(
+            objid=self.mostly(reader["rule_oid"], 1),
+            classid=self.mostly("pg_rewrite", "pg_class"),
+            refobjid=self.neighbour(reader, relations, "rvm"),
+            refclassid=self.mostly("pg_class", "pg_proc"),
+            refobjsubid=self.randint(-1, 2),
+            deptype=self.mostly("n", "i"),
+        )
 
-    def run(self, run_id: int, relations: list[tuple]) -> tuple:
+    def run(self, run_id: int, relations: list[dict]) -> dict:
         db_id = self.randint(1, 12)
-        tables = [r for r in relations if r[1] == db_id and self.mostly(r[4] == "r" and r[5] is not None, False, False, True)]
-        chosen = self.sample(tables, min(len(tables), self.pick(0, 1, 1, 1, 2, 3, 99, 99, 99)))
-        names = [self.typed_name(relation[2], relation[3]) for relation in chosen + chosen[:1]]
-        arguments = [",".join(names[:2]), None, " ;\t".join(names[2:]), self.mostly("", ".", '"', 'no.such, "".x')]
-        hosts = ("n1", " n1", "n2\t", "N1", " ", None)
-        servers = [(self.choice(hosts), self.pick(1, 2, None), self.mostly("primary", None, "replica")) for _ in range(5)]
-        options = (self.pick(True, True, False), self.mostly(self.pick(1, 3, 4), 0, -2), self.pick(1, 24))
-        options += (self.pick("batched", "per-object"), self.mostly(self.pick(2, 32), 0), self.mostly(False, True))
-        place = self.mostly(f"/w/{run_id}"), "gate", 9, self.mostly(servers + [None], [], None)
-        return run_id, db_id, START, self.mostly(True, False, None), arguments, *options, self.pick(True, False), *place
+        candidates = [relation for relation in relations if relation["db_id"] == db_id and self.may_ask_for(relation)]
+        chosen = self.sample(candidates, min(len(candidates), self.pick(0, 1, 1, 1, 2, 3, 99, 99, 99)))
+        names = [self.typed_name(relation["schema_name"], relation["rel_name"]) for relation in chosen + chosen[:1]]
+        return dict(
+            run_id=run_id,
+            db_id=db_id,
+            started_at=self.moment(),
+            db_colocated=self.mostly(True, False, None),
+            table_args=[",".join(names[:2]), None, " ;\t".join(names[2:]), self.mostly("", ".", '"', 'no.such, "".x')],
+            do_execute=self.pick(True, True, False),
+            copy_threads=self.mostly(self.pick(1, 3, 4), 0, -2),
+            split_tablets=self.pick(1, 24),
+            capture_mode=self.pick("batched", "per-object"),
+            batch_size=self.mostly(self.pick(2, 32), 0),
+            no_analyze=self.mostly(False, True),
+            no_rollback=self.pick(True, False),
+            work_dir=self.mostly(f"/w/{run_id}"),
+            host="gate",
+            port=9,
+            servers=self.mostly([self.server() for _ in range(5)] + [None], [], None),
+        )
+
+    def may_ask_for(self, relation: dict) -> bool:
+        is_sound = relation["relkind"] == "r" and relation["is_colocated"] is not None
+        return self.mostly(is_sound, False, False, True)
+
+    def server(self) -> tuple:
+        host = self.pick("n1", " n1", "n2\t", "N1", " ", None)
+        return host, self.pick(1, 2, None), self.mostly("primary", None, "replica")
 
     def typed_name(self, schema: str, name: str) -> str:
         quoted = '"' + name.replace('"', '""') + '"'
@@ -197,84 +253,114 @@ class _Maker(random.Random):
         return self.pick(f"{schema}.{name}", f'\n"{schema}" . {quoted} ')
 
     def script(self) -> str | None:
+        """Some of ``_SCRIPT_LINES``, in which ``@`` is any table and ``~`` a line break, often cut off."""
         text = ""
         for line in self.choices(_SCRIPT_LINES, k=self.randint(0, 14)):
             while "@" in line:
                 schema, name = self.choice(_SCRIPT_TABLES)
-                spellings = f"{schema}.{name}", f'"{schema}"."{name}"', f'{schema} . "{name}"', f"{schema}.{name.title()}"
-                line = line.replace("@", self.choice(spellings), 1)
-            text += self.mostly("", "\n ", "\v") + (line.replace("~", "\n") + "\n").replace("\n", self.mostly("\n", "\r\n"))
+                spelling = self.pick("{0}.{1}", '"{0}"."{1}"', '{0} . "{1}"', "{0}.{2}")
+                line = line.replace("@", spelling.format(schema, name, name.title()), 1)
+            text += self.mostly("", "\n ", "\v") + f"{line}~".replace("~", self.mostly("\n", "\r\n"))
         return self.mostly(text[: self.pick(None, None, -1, -self.randint(2, 40))], None, " \n")
 
-    def dump(self, dump_id: int) -> tuple:
+    def dump(self, dump_id: int) -> dict:
         objects = [
             (self.mostly(schema), name, self.pick("live", "li$1ve", "l\\v", name, None))
             for schema, name in self.choices(_SCRIPT_TABLES, k=self.randint(0, 5))
         ]
-        return dump_id, self.randint(1, 270), self.pick("table", "backup", "view"), self.script(), objects
+        kind = self.pick("table", "backup", "view")
+        return dict(dump_id=dump_id, run_id=self.randint(1, 270), kind=kind, sql_text=self.script(), objects=objects)
 
-    def files(self, run_id: int, relations: list[tuple]) -> list[tuple]:
+    def manifest(self, work_dir: str, relations: list[dict]) -> str | None:
         entries = []
         for relation in self.choices(relations, k=self.randint(0, 6)):
-            path = self.pick(f"/w/{run_id}/", "/old/", "/gone/", "") + f"view_{self.randint(0, 3)}.sql"
-            entry = {"schema": relation[2], "name": relation[3], "oid": 7, "depends_on": ["z", "a", "z"], "ddl_file": path}
-            entries += [{key: self.mostly(value) for key, value in entry.items() if self.mostly(True)}] * self.pick(1, 2)
-        text = json.dumps({"views_create_order": self.mostly(entries + [None, 5], None, {}), "tables": []}, indent=2)
-        broken = text[:-2], text + "}", text + text, f"[{text}]", text.replace('"', "'"), text.replace("],", "]"), "", None
-        files = {f"/w/{run_id}/manifest.json": self.pick(text, text, text + "\n", self.choice(broken)), "/x/manifest.json": text}
-        for path in (f"/w/{run_id}/view_0.sql", f"/w/{run_id}/view_1.sql", "/old/view_1.sql", "/view_2/a.sql", "/preview_.sql"):
-            files[path] = self.script() if run_id < 40 else None
-        return [(run_id, path, START, body) for path, body in files.items()]
+            entry = dict(schema=relation["schema_name"], name=relation["rel_name"], oid=7, depends_on=["z", "a", "z"])
+            entry["ddl_file"] = self.pick(f"{work_dir}/", "/old/", "/gone/", "") + f"view_{self.randint(0, 3)}.sql"
+            edited = {key: self.mostly(value) for key, value in entry.items() if self.mostly(True)}
+            entries += [edited] * self.pick(1, 2)
+        text = json.dumps(dict(views_create_order=self.mostly([*entries, None, 5], None, {}), tables=[]), indent=2)
+        broken = text[:-2], text + "}", text * 2, f"[{text}]", text.replace('"', "'"), text.replace("],", "]"), "", None
+        return self.pick(text, text, text + "\n", self.choice(broken))
+
+    def files(self, run_id: int, relations: list[dict]) -> list[dict]:
+        own = f"/w/{run_id}"
+        bodies = {f"{folder}/manifest.json": self.manifest(own, relations) for folder in (own, "/elsewhere")}
+        for path in (f"{own}/view_0.sql", f"{own}/view_1.sql", "/old/view_1.sql", "/view_2/a.sql", "/preview_.sql"):
+            bodies[path] = self.script() if run_id < 40 else None
+        return [dict(run_id=run_id, file_path=path, modified_at=START, body=body) for path, body in bodies.items()]
 
     def moment(self) -> datetime:
         return START + timedelta(seconds=20 * self.randint(0, 400), microseconds=self.pick(0, 0, 1))
 
-    def task(self, task_id: int) -> tuple:
-        kind = self.pick("copy", "copy", "copy", "index", "index", "ddl", "drop_view", "create_view", "insert")
-        sizes = self.mostly(self.pick(0, 10, 1001)), self.mostly(self.pick(3, 4), 0, None), self.mostly(self.randint(0, 11))
-        started = self.moment()
-        ended = self.mostly(started + timedelta(seconds=self.pick(-90, 0, 20, 200, 900, 5000)))
-        error = self.pick(None, None, None, None, "42710", "42P07", "57014"), self.mostly(None, "", "two\nlines")
-        pids = self.mostly(self.randint(1, 5)), self.mostly(self.randint(1, 5))
-        return task_id, self.pick(1, 2, 999), self.randint(1, 25), kind, None, *sizes, *pids, started, ended, *error
-
-    def polls(self) -> list[tuple]:
-        readings = {}
-        for _ in range(1500):
-            status = self.pick(*["IN PROGRESS"] * 12, "SUCCESS", "ERROR", "error", "", None)
-            counters = [self.pick(None, 0, self.randint(1, 2000), self.randint(1, 2000)) for _ in range(7)]
-            values = self.pick("COPY", " BUILD\t", " ", None), *counters[:3], status, self.pick("scan", "", None), *counters[3:]
-            readings[self.pick(1, 2, 999), self.randint(1, 4), self.moment()] = values
-        polls = [key + values for key, values in readings.items()]
-        return polls + self.choices(polls, k=200)
+    def task(self, task_id: int) -> dict:
+        started_at = self.moment()
+        return dict(
+            task_id=task_id,
+            run_id=self.pick(1, 2, 999),
+            rel_oid=self.randint(1, 25),
+            kind=self.pick("copy", "copy", "copy", "index", "index", "ddl", "drop_view", "create_view", "insert"),
+            total_rows=self.mostly(self.pick(0, 10, 1001)),
+            num_buckets=self.mostly(self.pick(3, 4), 0, None),
+            bucket_no=self.mostly(self.randint(0, 11)),
+            src_pid=self.mostly(self.randint(1, 5)),
+            dst_pid=self.mostly(self.randint(1, 5)),
+            started_at=started_at,
+            ended_at=self.mostly(started_at + timedelta(seconds=self.pick(-90, 0, 20, 200, 900, 5000))),
+            error_code=self.pick(None, None, None, None, "42710", "42P07", "57014"),
+            error_text=self.mostly(None, "", "two\nlines"),
+        )
+
+    def polls(self) -> list[dict]:
+        keys = sorted({(self.pick(1, 2, 999), self.randint(1, 4), self.moment()) for _ in range(1500)})
+        polls = [
+            dict(
+                run_id=run_id,
+                pid=pid,
+                polled_at=polled_at,
+                command=self.pick("COPY", " BUILD\t", " ", None),
+                status=self.pick(*["IN PROGRESS"] * 12, "SUCCESS", "ERROR", "error", "", None),
+                phase=self.pick("scan", "", None),
+                **{name: self.pick(None, 0, *self.sample(range(1, 2000), 2)) for name in _COUNTERS},
+            )
+            for run_id, pid, polled_at in keys
+        ]
+        return self.sample(polls, len(polls)) + self.choices(polls, k=200)
 
     def text(self) -> str | None:
         return self.pick(*TEXTS, None, None)
 
-    def account(self, account_id: int) -> tuple:
-        money = self.pick(None, Decimal("-0.50"), Decimal("0.00"), Decimal("999999999999.99"))
-        state = self.pick(None, date(2024, 2, 29)), self.pick(True, True, False, None)
-        return account_id, self.pick(None, 1, 99), self.text(), self.text(), self.pick(None, 9, 10), money, *state, self.text()
-
-    def entry(self, entry_id: int) -> tuple:
-        return (
-            entry_id,
-            self.pick(7, self.randint(-5, 200)),
-            self.mostly(self.moment()),
-            self.pick("fee", "Fee", "charge", "", None),
-            self.pick(None, -1, 0, 3, 2**31 - 1),
-            self.pick(None, Decimal("-1.00"), Decimal("0.05"), Decimal("9999999999.99")),
-            self.text(),
-            self.pick(None, float("nan"), float("inf"), 0.1 + 0.2, 1e-300, self.random()),
-            self.text(),
-            self.pick(None, entry_id, 3),
-            self.text(),
-            self.pick(None, [], [None], [""], ["a", None], [None, "a"], ["a", "b"], ["b", "a"]),
-            self.pick(None, (None, None), ("", None), ("web", 1)),
-            self.pick(None, b"", b"\x00\xff"),
+    def account(self, account_id: int) -> dict:
+        return dict(
+            account_id=account_id,
+            parent_id=self.pick(None, 1, 99),
+            handle=self.text(),
+            holder=self.text(),
+            tier=self.pick(None, 9, 10),
+            credit_limit=self.pick(None, Decimal("-0.50"), Decimal("0.00"), Decimal("999999999999.99")),
+            opened_on=self.pick(None, date(2024, 2, 29)),
+            is_active=self.pick(True, True, False, None),
+            note=self.text(),
+        )
+
+    def entry(self, entry_id: int) -> dict:
+        return dict(
+            entry_id=entry_id,
+            account_id=self.pick(7, self.randint(-5, 200)),
+            posted_at=self.mostly(self.moment()),
+            kind=self.pick("fee", "Fee", "charge", "", None),
+            quantity=self.pick(None, -1, 0, 3, 2**31 - 1),
+            unit_price=self.pick(None, Decimal("-1.00"), Decimal("0.05"), Decimal("9999999999.99")),
+            currency=self.text(),
+            fx_rate=self.pick(None, float("nan"), float("inf"), 0.1 + 0.2, 1e-300, self.random()),
+            external_ref=self.text(),
+            reverses_id=self.pick(None, entry_id, 3),
+            memo=self.text(),
+            tags=self.pick(None, [], [None], [""], ["a", None], [None, "a"], ["a", "b"], ["b", "a"]),
+            origin=self.pick(None, (None, None), ("", None), ("web", 1)),
+            seal=self.pick(None, b"", b"\x00\xff"),
         )
 
-    def stale(self, entry: tuple) -> tuple:
+    def stale(self, entry: dict) -> dict:
         """The entry, now and then with one column drawn anew."""
-        column = self.randrange(1, 4 * len(entry))
-        return entry[:column] + self.entry(entry[0])[column : column + 1] + entry[column + 1 :]
+        column = self.choice(list(entry))
+        return self.pick(entry, entry, entry | {column: self.entry(entry["entry_id"])[column]})

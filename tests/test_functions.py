@@ -12,8 +12,8 @@ from tests.support import frame, rows_of
 
 
 def apply(spark, function, *values, kind: str = "string") -> list:
-    result = frame(spark, f"value {kind}", [(value,) for value in values]).select(function(F.col("value")).alias("result"))
-    return [value for (value,) in rows_of(result)]
+    given = frame(spark, f"value {kind}", [(value,) for value in values])
+    return [result for (result,) in rows_of(given.select(function(F.col("value")).alias("result")))]
 
 
 def assert_rewrites(spark, function, cases: dict[str, str]) -> None:
@@ -35,7 +35,8 @@ def test_backup_names_never_split_a_character(spark):
 def test_table_lists(spark):
     arguments = ['s.b, a;;"My ""X""" .\t"Y"', None, "public.a,s.x.y,."]
     [parsed] = apply(spark, names.table_list, arguments, kind="array<string>")
-    assert [tuple(name.values()) for name in parsed] == [("s", "b"), ("public", "a"), ('My "X"', "Y"), ("s", "x.y"), ("", "")]
+    expected = [("s", "b"), ("public", "a"), ('My "X"', "Y"), ("s", "x.y"), ("", "")]
+    assert [tuple(name.values()) for name in parsed] == expected
 
 
 def test_even_shares_add_up(spark):

@@ -40,7 +40,8 @@ class Shop:
         schema["owners"].create("owner_id int, name string")
         schema["items"].create("owner_id int, item_id int, size int COMMENT 'cm', priority int DEFAULT 10")
         append_by_name(frame(self.spark, "owner_id int, name string", OWNERS), schema["owners"])
-        append_by_name(frame(self.spark, "owner_id int, item_id int, size int", [i[:3] for i in ITEMS]), schema["items"])
+        items = frame(self.spark, "owner_id int, item_id int, size int", [item[:3] for item in ITEMS])
+        append_by_name(items, schema["items"])
         session = self.spark.newSession()
         session.sql(f"USE {schema.name}")
         session.sql("CREATE VIEW sizes AS SELECT item_id, size FROM items")

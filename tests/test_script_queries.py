@@ -3,36 +3,40 @@
 from __future__ import annotations
 
 from functools import cache
-from types import SimpleNamespace
 
-from shardshift.queries import scripts
+from shardshift.queries import risks, scripts
+from shardshift.queries.sql import expand_subqueries
 from tests import script_rules as rules
-from tests.support import assert_rows, physical_plan, records, rows_of
+from tests.support import assert_rows, duck, physical_plan, records, rows_of
 
 OF_TABLES = ("table", "backup")
 
 
+class Export:
+    """One schema export, with its statements and their owners worked out by hand."""
+
+    def __init__(self, dump: dict, run: dict):
+        self.id, self.run_id, self.kind = dump["dump_id"], dump["run_id"], dump["kind"]
+        self.text = dump["sql_text"] or ""
+        self.tablets = run.get("split_tablets", 1)
+        self.per_object = run.get("capture_mode") == "per-object"
+        self.entries = [tuple(item.values()) for item in dump["objects"]]
+        self.names = list(dict.fromkeys(entry[:2] for entry in self.entries))
+        self.statements = rules.runnable(self.text, keep_views=self.kind == "view")
+        self.owners = [rules.table_of(statement, self.names) for statement in self.statements]
+
+
 @cache
-def exports(data_dir: str) -> list[SimpleNamespace]:
+def exports(data_dir: str) -> list[Export]:
     runs = {run["run_id"]: run for run in records(data_dir, "migration_runs")}
-    found = []
-    for dump in records(data_dir, "schema_dumps"):
-        run = runs.get(dump["run_id"], {})
-        names = list(dict.fromkeys((item["schema_name"], item["rel_name"]) for item in dump["objects"]))
-        statements = rules.runnable(dump["sql_text"], keep_views=dump["kind"] == "view")
-        export = SimpleNamespace(id=dump["dump_id"], kind=dump["kind"], text=dump["sql_text"] or "", names=names)
-        export.entries = [tuple(item.values()) for item in dump["objects"]]
-        export.tablets, export.per_object = run.get("split_tablets", 1), run.get("capture_mode") == "per-object"
-        export.statements, export.owners = statements, [rules.table_of(statement, names) for statement in statements]
-        found.append(export)
-    return found
-
-
-def of_kind(data_dir: str, *kinds: str) -> list[SimpleNamespace]:
+    return [Export(dump, runs.get(dump["run_id"], {})) for dump in records(data_dir, "schema_dumps")]
+
+
+def of_kind(data_dir: str, *kinds: str) -> list[Export]:
     return [export for export in exports(data_dir) if export.kind in kinds]
 
 
-def owned(export: SimpleNamespace, name: tuple, whole: bool = False) -> list[str]:
+def owned(export: Export, name: tuple, whole: bool = False) -> list[str]:
     return [statement for statement, (_, owner) in zip(export.statements, export.owners) if whole or owner == name]
 
 
@@ -89,6 +93,40 @@ def test_index_statements(spark, data_dir):
     assert_rows(scripts.index_statements(spark, data_dir), expected)
 
 
+def test_index_name_clashes(spark, data_dir):
+    indexes = {
+        (e.run_id, *name, rules.index_label(s))
+        for e in of_kind(data_dir, *OF_TABLES)
+        for name in e.names
+        for s in owned(e, name)
+        if rules.starts(s, "CREATE INDEX>", "CREATE UNIQUE INDEX>")
+    }
+    held, expected = {(run_id, schema, name) for run_id, schema, _, name in indexes}, []
+    for run_id, schema, table, name in indexes:
+        new_name = (name.removesuffix("_n") + "_n").encode()[: max(63, len(name.encode()))].decode()
+        if (run_id, schema, new_name) in held:
+            reason = "taken" if new_name != name else "already_suffixed" if name.endswith("_n") else "too_long"
+            expected.append((run_id, schema, table, name, new_name, reason))
+    assert expected
+    assert_rows(risks.index_name_clashes(spark, data_dir), expected)
+
+
+def test_export_gaps(spark, data_dir):
+    def defines(e, name) -> bool:
+        return name in map(rules.view_of, e.statements) if e.kind == "view" else any(map(creates_table, owned(e, name)))
+
+    listed = {(e.run_id, e.kind, *name) for e in exports(data_dir) for name in e.names}
+    defined = {(e.run_id, e.kind, *name) for e in exports(data_dir) for name in e.names if defines(e, name)}
+    needed = """
+        FROM (SELECT run_id, IF(resuming, 'backup', 'table'), schema_name, source_name FROM {{_planned}}
+              UNION ALL SELECT run_id, 'view', schema_name, view_name FROM {{dependent_view_closure}})
+        SEMI JOIN schema_dumps USING (run_id)"""
+    gaps = set(duck(data_dir).sql(expand_subqueries(needed)).fetchall()) - defined
+    assert gaps
+    expected = [(*gap, "not_in_script" if gap in listed else "not_requested") for gap in gaps]
+    assert_rows(risks.export_gaps(spark, data_dir), expected)
+
+
 def test_rewrite_storage_options(spark, data_dir):
     expected = [
         (e.id, n, rules.squeeze(rules.own_storage(definition, e.tablets)))

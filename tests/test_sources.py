@@ -104,7 +104,8 @@ def test_manifest_problems_are_reported(spark, caplog):
         work_files=[(run_id, "/w/manifest.json", None, body) for run_id, body in bodies.items()],
     )
     earlier = manifests.EarlierManifests(fleet.runs, fleet.files)
-    assert_rows(earlier.problems(), [(1, "unreadable_manifest", "/w/manifest.json"), (2, "missing_view_file", "/w/v.sql")])
+    expected = [(1, "unreadable_manifest", "/w/manifest.json"), (2, "missing_view_file", "/w/v.sql")]
+    assert_rows(earlier.problems(), expected)
     earlier.warn_of_problems()
     assert "missing_view_file: 1" in caplog.text
 
@@ -184,10 +185,11 @@ def test_statements_skip_what_exists_and_a_failure_stops_only_its_run(spark, tmp
     scripts = {1: [table, table, index], 2: [table, "NONSENSE", index], 3: [table, index]}
     hosts = {1: str(tmp_path), 2: str(tmp_path), 3: str(tmp_path / "unreachable")}
     rows = [(run, [n], stmt, hosts[run], 0, run) for run, script in scripts.items() for n, stmt in enumerate(script)]
-    statements = frame(spark, "run_id long, place array<long>, stmt string, host string, port int, db_id long", rows[::-1])
+    columns = "run_id long, place array<long>, stmt string, host string, port int, db_id long"
 
     def outcomes() -> str:
-        return " ".join(row.outcome for row in apply_statements(statements, connect).orderBy("run_id", "step_no").collect())
+        applied = apply_statements(frame(spark, columns, reversed(rows)), connect)
+        return " ".join(row.outcome for row in applied.orderBy("run_id", "step_no").collect())
 
     assert outcomes() == "applied skipped applied applied failed not_run failed not_run"
     assert outcomes() == "skipped skipped skipped skipped failed not_run failed not_run"

@@ -10,7 +10,10 @@ import pytest
 
 from shardshift.operators import statistics as operators
 from shardshift.operators.durations import DurationModel, finished_loads
+from shardshift.plans.fleet_plan import FleetPlan
+from shardshift.plans.risks import load_forecast
 from shardshift.queries import statistics
+from shardshift.queries.sql import expand_subqueries
 from shardshift.sources.fleet import Fleet
 from tests.support import assert_matches_sql, assert_rows, duck, frame, records, rows_of
 
@@ -60,7 +63,8 @@ def test_columns_without_values(spark, size):
 
 
 def test_a_value_at_the_threshold_is_found_among_rare_ones_in_any_split(spark):
-    rows = spark.range(0, 100_000, 1, 16).selectExpr("IF(id % 100 = 0, -1, id) AS even", "IF(id < 1000, -1, id) AS early")
+    ids = spark.range(0, 100_000, 1, 16)
+    rows = ids.selectExpr("IF(id % 100 = 0, -1, id) AS even", "IF(id < 1000, -1, id) AS early")
     assert_rows(operators.common_values(rows, ["even", "early"]), [("even", "-1", 0.01), ("early", "-1", 0.01)])
 
 
@@ -82,6 +86,24 @@ def test_predictions_beat_the_median_on_held_out_tasks(spark, sample_dir):
 def test_the_model_ignores_row_order_and_predicts_one_without_training(spark, sample_dir):
     fleet = Fleet.read(spark, sample_dir)
     loads = finished_loads(fleet.tasks)
-    first, shuffled, blank = (DurationModel.fit(rows, fleet.attributes) for rows in (loads, loads.repartition(7), loads.limit(0)))
+    variants = loads, loads.repartition(7), loads.limit(0)
+    first, shuffled, blank = (DurationModel.fit(rows, fleet.attributes) for rows in variants)
     assert (first.curves, first.typical) == (shuffled.curves, shuffled.typical)
     assert rows_of(blank.predict(loads, fleet.attributes).select("predicted_seconds").distinct()) == [(1.0,)]
+
+
+def test_the_forecast_adds_up_the_predictions_for_a_runs_tables(spark, awkward_dir):
+    fleet = Fleet.read(spark, awkward_dir)
+    # By this model, a load of n bytes takes n + 1 seconds and a row without known columns has 40 bytes.
+    no_widths = frame(spark, "type_name string, type_width long", [])
+    model = DurationModel(no_widths, row_cost=8, curves={None: [(0.0, 0.0)]}, typical={None: math.log(5)})
+    expected = """
+        SELECT run_id, count(*) AS tables, count(*) - count(row_count) AS unsized_tables,
+               coalesce(sum(row_count), 0) AS rows_to_move, sum(seconds) AS load_seconds,
+               max(seconds) AS longest_load_seconds
+        FROM (SELECT *, CASE copy_method WHEN 'skip' THEN 0 WHEN 'insert' THEN 1 + 40 * row_count
+                                         WHEN 'copy' THEN 1 + 40 * row_count / copy_threads ELSE 5 END AS seconds
+              FROM {{migration_plan}} JOIN migration_runs USING (run_id))
+        GROUP BY run_id"""
+    forecast = load_forecast(FleetPlan(fleet), model, fleet.attributes.limit(0))
+    assert_matches_sql(forecast, awkward_dir, expand_subqueries(expected))

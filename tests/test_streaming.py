@@ -76,9 +76,10 @@ def test_a_job_removes_only_the_replaced_versions_that_it_wrote(feed, monkeypatc
 
 def test_index_progress_from_the_command_line(feed):
     folders = {"data": feed.data_dir, "polls": feed.inbox, "output": feed.output, "checkpoint": feed.checkpoint}
+    command = ["watch", "indexes", "--once", *(f"--{name}={path}" for name, path in folders.items())]
     for quarters in ((2, 1), (0, 3)):
         feed.deliver(*quarters)
-        assert main(["watch", "indexes", "--once", *(f"--{name}={path}" for name, path in folders.items())], feed.spark) == 0
+        assert main(command, feed.spark) == 0
     batch = """
         SELECT task_id, rows_done, rows_total
         FROM {{index_build_progress}} SEMI JOIN (FROM {{_task_polls}} WHERE side = 'dst') USING (task_id)"""
