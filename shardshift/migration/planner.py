@@ -53,7 +53,7 @@ def plan_migration(
     def planned(name: str) -> PlannedTable:
         move, before = moves[name], remembered.get(name)
         definition = definitions.get(name) or (before.definition if before else TableDefinition())
-        had_statistics = sources[name].describe().has_statistics or bool(before and before.had_statistics)
+        had_statistics = sources[name].has_statistics() or bool(before and before.had_statistics)
         return PlannedTable(
             move.table.schema,
             move.table.name,

@@ -50,7 +50,8 @@ class Migration:
         with self.undoing_failures():
             if State.READY in states:
                 self.drop_views()
-            for table, state in zip(self.plan.tables, states):
+            for position, (table, state) in enumerate(zip(self.plan.tables, states), 1):
+                log.info("Table %d of %d: %s.%s", position, len(states), table.schema, table.name)
                 if state == State.COMPLETE:
                     self.skip(table)
                 else:
@@ -118,7 +119,7 @@ class Migration:
     def analyze(self, table: PlannedTable) -> None:
         """Give the new table statistics if the old one had some and an earlier attempt has not done so."""
         moved = self.move(table).table
-        if table.will_analyze and not moved.describe().has_statistics:
+        if table.will_analyze and not moved.has_statistics():
             refresh_statistics(moved)
             self._done("analyze", moved)
 

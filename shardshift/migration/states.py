@@ -55,9 +55,8 @@ class TableMove:
         properties = {**original.properties, UNFINISHED_PROPERTY: str(self.backup)}
         properties.pop(PROFILE_PROPERTY, None)
         self.discard_shell()
-        self._shell.create(
-            self.table.read().schema, layout, properties, original.partition_columns, original.details.get("comment")
-        )
+        comment = original.details.get("comment")
+        self._shell.create(self.table.declared_columns(), layout, properties, original.partition_columns, comment)
         self.table.rename_to(self.backup)
         self._shell.rename_to(self.table)
 

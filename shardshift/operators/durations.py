@@ -89,15 +89,17 @@ class DurationModel:
 
     def _log_seconds(self, kind: str | None) -> Column:
         """Level below the smallest size seen; above the largest, time grows in step with size."""
-        cases = []
-        if points := self.curves.get(kind):
-            (smallest, quickest), (largest, slowest) = points[0], points[-1]
-            cases.append(f"WHEN log_size <= {smallest}D THEN {quickest}D")
-            for (x0, y0), (x1, y1) in pairwise(points):
-                cases.append(f"WHEN log_size <= {x1}D THEN {y0}D + {(y1 - y0) / (x1 - x0)}D * (log_size - {x0}D)")
-            cases.append(f"WHEN log_size > {largest}D THEN {slowest}D + log_size - {largest}D")
-        typical = f"{self.typical.get(kind, 0.0)}D"
-        return F.expr(f"CASE {' '.join(cases)} ELSE {typical} END" if cases else typical)
+        typical = F.lit(self.typical.get(kind, 0.0))
+        points = self.curves.get(kind)
+        if not points:
+            return typical
+        # Each line is (x, y, slope) through its right-hand point, and holds up to that point.
+        lines = [(*points[0], 0.0), *((x1, y1, (y1 - y0) / (x1 - x0)) for (x0, y0), (x1, y1) in pairwise(points))]
+        lines.append((*points[-1], 1.0))
+        *inner, beyond = (f"struct({x}D AS x, {y}D AS y, {slope}D AS slope)" for x, y, slope in lines)
+        holding = f"array_append(filter(array({', '.join(inner)}), line -> log_size <= line.x), {beyond})"
+        on_first = f"transform({holding}, line -> line.y + line.slope * (log_size - line.x))[0]"
+        return F.coalesce(F.expr(on_first), typical)
 
 
 def _curve(bands: Sequence[Row]) -> list[tuple[float, float]]:

@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from shardshift.errors import LayoutMismatch
 from shardshift.functions.sql import identifier, identifiers, literal
@@ -21,6 +21,8 @@ PROFILE_PROPERTY = "shardshift.column_profile"
 # Parquet tables cannot declare computed columns, so this table property keeps their expressions.
 COMPUTED_PROPERTY = "shardshift.computed_columns"
 
+_DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
+
 
 def computed_columns(expressions: Mapping[str, str]) -> dict[str, str]:
     """Table properties that make every load compute these columns from the given SQL expressions."""
@@ -74,10 +76,6 @@ class Description:
         hashed, ordered = self.details["bucket_columns"], self.details.get("sort_columns", ())
         return Layout(self.details["num_buckets"], tuple(hashed), tuple(ordered))
 
-    @property
-    def has_statistics(self) -> bool:
-        return "num_rows" in self.details.get("statistics", {}) or PROFILE_PROPERTY in self.properties
-
 
 @dataclass(frozen=True)
 class Table:
@@ -107,6 +105,21 @@ class Table:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.sql)
 
+    def has_statistics(self) -> bool:
+        """Whether the table has been analyzed or profiled."""
+        description = self.describe()
+        # A catalog that knows only a table's size reports no rows, so zero counts only if it is true.
+        rows = description.details.get("statistics", {}).get("num_rows")
+        return PROFILE_PROPERTY in description.properties or bool(rows) or (rows == 0 and self.read().isEmpty())
+
+    def declared_columns(self) -> StructType:
+        """The columns as they were created. Reading shows ``char`` and ``varchar`` as plain strings."""
+        columns = self.read().schema
+        for column in columns:
+            if declared := column.metadata.get(_DECLARED_TYPE):
+                column.dataType = DataType.fromDDL(declared)
+        return columns
+
     def read(self) -> DataFrame:
         return self.spark.table(self.sql)
 

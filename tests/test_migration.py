@@ -16,6 +16,7 @@ from shardshift.migration import ForeignKey, Migration, Options, Plan, State, Ta
 from shardshift.migration.states import TableMove, batch_state
 from shardshift.migration.views import parents_first
 from shardshift.operators.copying import CopyOptions, append_by_name
+from shardshift.operators.statistics import save_profile
 from shardshift.sources.warehouse import Layout, Schema, computed_columns
 from tests.support import assert_rows, frame, rows_of, settings
 
@@ -122,6 +123,21 @@ def test_a_move_keeps_rows_views_defaults_and_statistics(shop):
     ]
 
 
+def test_a_known_size_is_no_reason_to_analyze_but_a_stored_profile_is(shop, tmp_path):
+    shop.spark.sql(f"ANALYZE TABLE {shop.schema['owners'].sql} COMPUTE STATISTICS NOSCAN")
+    save_profile(shop.schema["items"], ["size"], str(tmp_path / "profile"))
+    assert [table.will_analyze for table in shop.migrate(execute=False).plan.tables] == [False, True]
+    assert [table.will_analyze for table in shop.migrate(execute=False, analyze=False).plan.tables] == [False, False]
+
+
+def test_declared_lengths_survive(spark, schema, tmp_path):
+    codes = schema["codes"].create("id int, code varchar(3) COMMENT 'short', flag char(2), more array<varchar(2)>")
+    spark.sql(f"INSERT INTO {codes.sql} VALUES (1, 'a', 'b', array('c'))")
+    columns, rows = codes.describe().details["columns"], rows_of(codes.read())
+    migrate(spark, [str(codes)], str(tmp_path), execute=True)
+    assert (codes.describe().details["columns"], rows_of(codes.scan())) == (columns, rows)
+
+
 def test_a_finished_move_rewrites_nothing_when_run_again(shop):
     shop.migrate()
     files = shop.schema["items"].read().inputFiles()
@@ -139,7 +155,8 @@ def test_a_move_killed_before_any_statement_resumes(shop, change):
     shop.migrate("items", {})
     shop.assert_whole()
     moved = shop.schema["items"].describe()
-    assert (moved.layout.sort_columns, moved.has_statistics, moved.properties) == (tuple(ITEM_KEY), True, {})
+    assert (moved.layout.sort_columns, moved.properties) == (tuple(ITEM_KEY), {})
+    assert shop.schema["items"].has_statistics()
 
 
 @pytest.mark.parametrize("change", range(4))
