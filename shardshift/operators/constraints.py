@@ -36,7 +36,10 @@ def null_counts(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFra
 
 
 def orphans(children: DataFrame, key: Sequence[str], parents: DataFrame, parent_key: Sequence[str]) -> DataFrame:
-    """The children whose ``key`` is filled and matches no parent."""
+    """The children whose ``key`` is filled and matches no parent.
+
+    The parents' keys are joined as they are, not made distinct, so that Spark can split a hot child key.
+    """
     return children.where(_all_filled(key)).join(parents.select(*identifiers(parent_key)).toDF(*key), list(key), "anti")
 
 

@@ -63,16 +63,18 @@ def copy_rows(
     """Copy ``row_count`` rows into a table of the same columns; return the method that was used."""
     method = options.method(row_count)
     if method == "insert":
-        insert_by_position(rows.drop(*target.describe().computed_columns), target)
+        insert_by_position(rows, target)
     elif method == "copy":
         copy_in_buckets(rows, target, key, options, on_commit=on_commit)
     return method
 
 
 def insert_by_position(rows: DataFrame, target: Table) -> None:
-    """Append rows whose columns are the target's, computed ones aside, in the target's order."""
-    computed = target.describe().computed_columns
-    names = [name for name in target.read().columns if name not in computed]
+    """Append rows whose columns are in the target's order. They may leave out its computed columns."""
+    names = target.read().columns
+    if len(rows.columns) < len(names):
+        computed = target.describe().computed_columns
+        names = [name for name in names if name not in computed]
     if len(names) != len(rows.columns):
         raise PlanRefused(f"{target} takes {len(names)} columns by position, not {len(rows.columns)}")
     _append(rows.toDF(*names), target)

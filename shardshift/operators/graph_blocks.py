@@ -15,6 +15,9 @@ from pyspark import cloudpickle
 # Tasks carry this code with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The most pairs of origin and edge that one search could meet, which bounds its memory.
+_SEARCH_PAIRS = 20_000_000
+
 
 def whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by block so that no block is cut in two."""
@@ -31,26 +34,29 @@ def whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def walk(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Search breadth-first from all starting points at once; yields ``(origin, node, hops)``."""
-    starts, edges = _nodes_and_edges(rows.sort_by("parent"))
+    """Search breadth-first from the starting points of many origins at once; yields ``(origin, node, hops)``."""
+    starts, edges = _nodes_and_edges(rows.sort_by([("parent", "ascending"), ("origin", "ascending")]))
     ids, (start_node, parent, child) = _dense_ids(starts["node"], edges["parent"], edges["node"])
     origins, (start_origin,) = _dense_ids(starts["origin"])
-    start_pair, start_hops = start_origin * len(ids) + start_node, starts["hops"].to_numpy()
     first_edge = np.searchsorted(parent, np.arange(len(ids) + 1))
-
-    seen = frontier = np.empty(0, np.int64)
-    hops, last_start = start_hops.min(), start_hops.max()
-    while frontier.size or hops <= last_start:
-        frontier = np.union1d(frontier, start_pair[start_hops == hops])
-        frontier = np.setdiff1d(frontier, seen, assume_unique=True)
-        seen = np.concatenate([seen, frontier])
-        origin, node = np.divmod(frontier, len(ids))
-        distance = np.full(len(node), hops, np.int32)
-        yield pa.record_batch({"origin": origins[origin], "node": ids[node], "hops": distance})
-
-        source, edge = _edges_out(first_edge, node)
-        frontier = origin[source] * len(ids) + child[edge]
-        hops += 1
+    at_once = max(1, _SEARCH_PAIRS // (len(edges) + 1))
+    cuts = np.searchsorted(start_origin, np.arange(at_once, len(origins), at_once))
+
+    # A pair of origin and node is kept as one number.
+    start_pairs, start_hops = start_origin * len(ids) + start_node, starts["hops"].to_numpy()
+    for pairs, pair_hops in zip(np.split(start_pairs, cuts), np.split(start_hops, cuts)):
+        seen = frontier = np.empty(0, np.int64)
+        hops, last_start = pair_hops.min(), pair_hops.max()
+        while frontier.size or hops <= last_start:
+            frontier = np.setdiff1d(np.union1d(frontier, pairs[pair_hops == hops]), seen, assume_unique=True)
+            seen = np.concatenate([seen, frontier])
+            origin, node = np.divmod(frontier, len(ids))
+            distance = np.full(len(node), hops, np.int32)
+            yield pa.record_batch({"origin": origins[origin], "node": ids[node], "hops": distance})
+
+            source, edge = _edges_out(first_edge, node)
+            frontier = origin[source] * len(ids) + child[edge]
+            hops += 1
 
 
 def rank(rows: pa.Table, with_trail: bool) -> Iterator[pa.RecordBatch]:

@@ -15,8 +15,8 @@ from shardshift.sources.warehouse import Layout, Table
 # Rows of a file whose order one window checks.
 STRETCH_ROWS = 100_000
 
-# Spark puts the number of a file's bucket in its name.
-_TABLET_IN_FILE_NAME = r"_(\d+)(?:\.[^_]*)?\z"
+# Spark names a bucket's files like part-00000-ID_00003.c000.parquet, where 3 is the bucket.
+_TABLET_OF_FILE = "int(substring_index(substring_index(_metadata.file_name, '_', -1), '.', 1))"
 
 
 def store_hash_split(rows: DataFrame, target: Table, layout: Layout) -> None:
@@ -34,7 +34,7 @@ def key_placement(table: Table, key: str, order: str, stretch_rows: int = STRETC
     stored = table.scan().select(
         F.col(identifier(key)).alias("key"),
         F.col(identifier(order)).alias("value"),
-        F.regexp_extract("_metadata.file_name", _TABLET_IN_FILE_NAME, 1).cast("int").alias("tablet_no"),
+        F.expr(f"{_TABLET_OF_FILE} AS tablet_no"),
         F.expr("xxhash64(_metadata.file_path) AS file"),
         F.expr("_metadata.row_index AS row_no"),
         F.expr(f"_metadata.row_index div {stretch_rows} AS stretch"),

@@ -1,7 +1,7 @@
 """From raw schema exports to one clean, rewritten script per table and view.
 
-An export is one row and all that it needs is in that row, so the text is never shuffled: it is
-cleaned, split, attributed and joined again where it was read.
+An export is one row that lists its own objects, so it is cleaned, split, attributed and put together
+again inside that row, without a shuffle. Only its run's options come from a join.
 """
 
 from __future__ import annotations
@@ -136,9 +136,9 @@ def captured_backups(dumps: DataFrame) -> DataFrame:
 
 def captured_views(dumps: DataFrame) -> DataFrame:
     """The ``view_sql`` that defines each view. An export of a single object is kept whole, only cleaned."""
-    whole_export = scripts.without_noise(F.coalesce("sql_text", F.lit("")))
-    view_sql = F.when(F.expr(_IS_PER_OBJECT), whole_export).otherwise(scripts.join_statements(F.col("statements")))
-    return _statements_per_object(dumps, view_owner).select(
+    whole_export = F.when(F.expr(_IS_PER_OBJECT), scripts.without_noise(F.col("sql_text")))
+    view_sql = F.coalesce("whole_export", scripts.join_statements(F.col("statements")))
+    return _statements_per_object(dumps.withColumn("whole_export", whole_export), view_owner).select(
         *_OBJECT_KEY,
         F.expr("rel_name AS view_name"),
         F.size("statements").alias("statement_count"),

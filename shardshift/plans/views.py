@@ -16,18 +16,20 @@ _RULE_READS_RELATION = "classid = 'pg_rewrite' AND refclassid = 'pg_class' AND d
 
 
 def reads(fleet: Fleet, relkind: str) -> DataFrame:
-    """``(reader_oid, schema_name, rel_name, read_oid, column_no)`` for the readers of one kind.
+    """One row per reader of this kind and relation that it reads, with the reader's name and its ``columns_used``.
 
-    The names are the reader's. A pair appears once for every dependency row that links it.
+    The many dependency rows of a pair are folded into one before anything is joined.
     """
     readers = fleet.relations.where(F.col("relkind") == relkind).selectExpr(
         "rule_oid AS objid", "rel_oid AS reader_oid", "schema_name", "rel_name"
     )
     return (
         fleet.depends.where(_RULE_READS_RELATION)
+        .groupBy("objid", F.expr("refobjid AS read_oid"))
+        .agg(F.expr("count(DISTINCT IF(refobjsubid > 0, refobjsubid, NULL)) AS columns_used"))
         .join(readers, "objid")
-        .selectExpr("reader_oid", "schema_name", "rel_name", "refobjid AS read_oid", "refobjsubid AS column_no")
         .where("reader_oid != read_oid")
+        .drop("objid")
     )
 
 
@@ -54,8 +56,7 @@ def direct_dependents(fleet: Fleet) -> DataFrame:
     return (
         reads(fleet, "v")
         .join(fleet.tables.selectExpr("rel_oid AS read_oid"), "read_oid", "semi")
-        .groupBy("read_oid", "reader_oid", "schema_name", "rel_name")
-        .agg(F.expr("count(DISTINCT IF(column_no > 0, column_no, NULL))"))
+        .select("read_oid", "reader_oid", "schema_name", "rel_name", "columns_used")
         .toDF("table_oid", "view_oid", "view_schema", "view_name", "columns_used")
     )
 
@@ -90,17 +91,13 @@ def table_view_impact(fleet: Fleet) -> DataFrame:
 def blocking_matviews(fleet: Fleet, sources: DataFrame) -> DataFrame:
     """The materialized views that read a run's ``(run_id, source_oid)`` directly."""
     return (
-        sources.join(_matview_reads(fleet).withColumnRenamed("read_oid", "source_oid"), "source_oid")
+        sources.join(reads(fleet, "m").withColumnRenamed("read_oid", "source_oid"), "source_oid")
         .groupBy("run_id", "reader_oid", "schema_name", "rel_name")
         .count()
         .toDF("run_id", "matview_oid", "schema_name", "matview_name", "sources_read")
     )
 
 
-def _matview_reads(fleet: Fleet) -> DataFrame:
-    return reads(fleet, "m").drop("column_no").distinct()
-
-
 class DependentViews:
     """The views that each run takes down: those that read one of its sources or another such view.
 
@@ -110,7 +107,7 @@ class DependentViews:
 
     def __init__(self, fleet: Fleet, sources: DataFrame, graph: Graph | None = None):
         graph = graph or view_graph(fleet)
-        readers = reads(fleet, "v").selectExpr("read_oid AS source_oid", "reader_oid AS node").distinct()
+        readers = reads(fleet, "v").selectExpr("read_oid AS source_oid", "reader_oid AS node")
         reached = graph.reach(sources.join(readers, "source_oid").selectExpr("run_id AS origin", "node"))
         self._fleet = fleet
         self._sources = sources
@@ -174,7 +171,7 @@ class DependentViews:
         sources = self._sources.selectExpr("run_id", "source_oid AS read_oid", "NULL AS view_oid")
         return (
             views.union(sources)
-            .join(_matview_reads(self._fleet), "read_oid")
+            .join(reads(self._fleet, "m"), "read_oid")
             .groupBy("run_id", F.col("reader_oid").alias("matview_oid"))
             .agg(
                 F.expr("count(view_oid) AS views_read"),

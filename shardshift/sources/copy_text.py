@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructField, StructType
 
 from shardshift.functions.sql import identifier
 from shardshift.functions.text import replace
+from shardshift.functions.value_text import from_text, is_plain, to_text, unreadable
 from shardshift.operators.compare import verify_row_counts
 from shardshift.operators.copying import append_by_name
 from shardshift.sources.warehouse import Table
@@ -19,13 +20,11 @@ ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\b": r"\b", "\f": r"\f", "\v"
 
 # Octal and hex escapes give single bytes. Exports never hold them, and they are refused rather than misread.
 _BYTE_ESCAPE = r"\\(?:[0-7]|x\p{XDigit})"
-_BINARY_PREFIX = r"\x"
 
 
-def copy_line(schema: T.StructType) -> Column:
+def copy_line(schema: StructType) -> Column:
     """The columns of ``schema`` as one line, without its line feed."""
-    fields = (_encode(F.col(identifier(field.name)), field.dataType) for field in schema)
-    return F.concat_ws("\t", *(F.coalesce(text, F.lit(NULL_MARKER)) for text in fields))
+    return F.concat_ws("\t", *(F.coalesce(_encode(field), F.lit(NULL_MARKER)) for field in schema))
 
 
 def write_copy_text(rows: DataFrame, path: str) -> None:
@@ -38,55 +37,35 @@ def read_copy_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("copy_line")
 
 
-def parse_copy_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+def parse_copy_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Typed rows from ``copy_line``. A wrong field count or an unreadable value fails the job."""
     fields = F.split("copy_line", "\t")
     complaint = F.format_string(f"Expected {len(schema)} fields but found %d in: %.200s", F.size(fields), "copy_line")
     checked = F.when(F.size(fields) == len(schema), fields).otherwise(F.raise_error(complaint))
-    return lines.select(checked.alias("fields")).select(
-        *(_decode(F.col("fields")[i], field).alias(field.name) for i, field in enumerate(schema))
+    return (
+        lines.select(checked.alias("fields"))
+        .select(*(_unescape(F.col("fields")[i], field).alias(field.name) for i, field in enumerate(schema)))
+        .select(*(from_text(F.col(identifier(f.name)), f.dataType, f.name).alias(f.name) for f in schema))
     )
 
 
-def load_copy_text(path: str, schema: T.StructType, target: Table) -> int:
+def load_copy_text(path: str, schema: StructType, target: Table) -> int:
     """Load files with the columns of ``schema`` into an empty table; return the rows, checked against the lines."""
     lines = read_copy_lines(target.spark, path)
     append_by_name(parse_copy_lines(lines, schema), target)
     return verify_row_counts(target, lines, path)
 
 
-def _encode(value: Column, kind: T.DataType) -> Column:
-    _require_scalar(kind)
-    if isinstance(kind, T.BooleanType):
-        return F.when(value, "t").when(~value, "f")
-    if isinstance(kind, T.BinaryType):
-        return F.concat(F.lit("\\" + _BINARY_PREFIX), F.hex(value))
-    if isinstance(kind, T.StringType):
-        value = replace(value, "\\", "\\\\")
-        for character, escape in ESCAPES.items():
-            value = replace(value, character, escape)
-        return value
-    if isinstance(kind, T.TimestampType):
-        return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSSxxxxx")
-    return value.cast("string")
-
-
-def _decode(text: Column, field: T.StructField) -> Column:
-    kind = field.dataType
-    _require_scalar(kind)
-    if isinstance(kind, T.StringType):
-        value = F.when(text.contains("\\"), _unescape(text)).otherwise(text)
-    elif isinstance(kind, T.BinaryType):
-        prefix = "\\" + _BINARY_PREFIX
-        value = F.when(text.startswith(prefix), F.unhex(F.substr(text, F.lit(len(prefix) + 1))))
-    else:
-        value = text.try_cast(kind)
-    complaint = F.format_string("Cannot read %s from: %.200s", F.lit(f"{field.name} {kind.simpleString()}"), text)
-    return F.when(text != NULL_MARKER, F.coalesce(value, F.raise_error(complaint)))
-
-
-def _unescape(text: Column) -> Column:
-    """The text that an escaped field stands for; null if it holds a byte escape.
+def _encode(field: StructField) -> Column:
+    text = to_text(F.col(identifier(field.name)), field.dataType)
+    if not is_plain(field.dataType):
+        for character, escape in {"\\": "\\\\", **ESCAPES}.items():
+            text = replace(text, character, escape)
+    return text
+
+
+def _unescape(text: Column, field: StructField) -> Column:
+    """The text that a field stands for, or null.
 
     Between two doubled backslashes, every backslash starts an escape, so those stretches decode on their own.
     """
@@ -97,10 +76,11 @@ def _unescape(text: Column) -> Column:
         # Any other character stands for itself after a backslash.
         return replace(stretch, "\\", "")
 
-    decoded = F.array_join(F.transform(F.split(text, r"\\\\"), decode), "\\")
-    return F.when(~replace(text, "\\\\", "").rlike(_BYTE_ESCAPE), decoded)
-
-
-def _require_scalar(kind: T.DataType) -> None:
-    if not isinstance(kind, T.AtomicType):
-        raise ValueError(f"COPY text is supported for scalar columns, not for {kind.simpleString()}")
+    if is_plain(field.dataType):
+        return F.when(text != NULL_MARKER, text)
+    return (
+        F.when(~text.contains("\\"), text)
+        .when(text == NULL_MARKER, None)
+        .when(replace(text, "\\\\", "").rlike(_BYTE_ESCAPE), unreadable(text, field.name))
+        .otherwise(F.array_join(F.transform(F.split(text, r"\\\\"), decode), "\\"))
+    )

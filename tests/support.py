@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shardshift.sources.fleet import SCHEMAS, Fleet
+
 
 @cache
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -36,6 +38,11 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[tuple | Mapping]) ->
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
+def fleet_of(spark: SparkSession, **tables: Iterable[tuple | Mapping]) -> Fleet:
+    """A fleet of the given rows; the tables that are left out are empty."""
+    return Fleet(lambda name: frame(spark, SCHEMAS[name], tables.get(name, ())))
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in result.toArrow().to_pylist()]
 

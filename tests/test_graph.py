@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from shardshift.operators import graph_blocks
 from shardshift.operators.graph import BLOCK_ROWS, Graph, queue_order
 from shardshift.operators.numbering import number_rows
 from tests.support import assert_rows, frame, rows_of, settings
@@ -14,8 +15,9 @@ BLOCK_SIZES = pytest.mark.parametrize("block_rows", [BLOCK_ROWS, 25])
 
 
 @pytest.fixture(autouse=True)
-def small_batches(spark):
-    """Make blocks span several Arrow batches."""
+def small_batches(spark, monkeypatch):
+    """Make blocks span several Arrow batches, and searches take their origins a few at a time."""
+    monkeypatch.setattr(graph_blocks, "_SEARCH_PAIRS", 500)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         yield
 

@@ -14,13 +14,10 @@ from shardshift.errors import PlanRefused
 from shardshift.plans import capture, manifests, script_files
 from shardshift.plans.apply import apply_statements, captured_statements
 from shardshift.sources import copy_text, files, script_archive
-from shardshift.sources.fleet import SCHEMAS, Fleet, read_table
+from shardshift.sources.fleet import read_table
 from shardshift.sources.jdbc import Database, copy_table
-from tests.support import assert_rows, frame, rows_of
-
-
-def fleet_of(spark, **tables) -> Fleet:
-    return Fleet(lambda name: frame(spark, SCHEMAS[name], tables.get(name, ())))
+from tests.awkward_fleet import TEXTS
+from tests.support import assert_rows, fleet_of, frame, rows_of
 
 
 def parse(spark, columns: str, *lines: str):
@@ -30,7 +27,7 @@ def parse(spark, columns: str, *lines: str):
 
 @pytest.mark.parametrize("table", ["ledger_accounts", "ledger_entries"])
 def test_copy_text_comes_back_unchanged(spark, awkward_dir, schema, tmp_path, table):
-    rows = read_table(spark, awkward_dir, table).drop("tags", "origin")
+    rows = read_table(spark, awkward_dir, table)
     copy_text.write_copy_text(rows, str(tmp_path / "text"))
     target = schema["t"].create(rows.schema)
     assert copy_text.load_copy_text(str(tmp_path / "text"), rows.schema, target) == rows.count()
@@ -48,14 +45,38 @@ def test_escapes_are_read_from_left_to_right(spark):
     assert parse(spark, "text string", *lines) == [("\\n",), ("\\\n",), ("\\N",), (None,), ("aqb",), ("",)]
 
 
+def test_lists_and_records_are_read_as_the_database_writes_them(spark):
+    columns = "tags array<string>, origin struct<channel: string, terminal: int>"
+    lines = '{a,NULL,"NULL","b,c",""}\t("say ""hi""",7)', "{}\t(,)", '\\N\t("",)'
+    assert [(tags, *origin.values()) for tags, origin in parse(spark, columns, *lines)] == [
+        (["a", None, "NULL", "b,c", ""], 'say "hi"', 7),
+        ([], None, None),
+        (None, "", None),
+    ]
+
+
+def test_awkward_text_survives_nesting(spark):
+    texts = [*TEXTS, '"', '""', ",", "{}", "()", None]
+    nested = frame(spark, "v array<struct<a: string, b: array<string>>>", [([(t, [t, t]), None],) for t in texts])
+    lines = nested.select(copy_text.copy_line(nested.schema).alias("copy_line"))
+    assert_rows(copy_text.parse_copy_lines(lines, nested.schema), rows_of(nested))
+
+
 # These lines are corrupted on purpose.
 @pytest.mark.parametrize(
-    "line, complaint",
-    [("1", "Expected 2"), ("1\ta\tb", "Expected 2"), ("x\ta", "Cannot read n"), ("1\t\\101", "Cannot read text")],
+    "columns, line, complaint",
+    [
+        ("n int, text string", "1", "Expected 2 fields"),
+        ("n int, text string", "1\ta\tb", "Expected 2 fields"),
+        ("n int", "x", "Cannot read n"),
+        ("text string", r"\101", "Cannot read text"),
+        ("tags array<int>", "{1,,2}", "Cannot read tags"),
+        ("origin struct<a: int>", "(1,2)", "Cannot read origin"),
+    ],
 )
-def test_a_broken_line_fails_the_load(spark, line, complaint):
+def test_a_broken_line_fails_the_load(spark, columns, line, complaint):
     with pytest.raises(Exception, match=complaint):
-        parse(spark, "n int, text string", line)
+        parse(spark, columns, line)
 
 
 def test_an_archive_keeps_every_byte(spark, tmp_path):
