@@ -43,9 +43,9 @@ _NAMED_INDEX = rf"(?i:(?<head>{_CREATE_INDEX}\s++){_INDEX_MODIFIERS}){_OBJECT_NA
 
 # How a table is found and written, as formats of its schema and name: quoted, bare, and quoted on its own.
 _TABLE_SPELLINGS = {
-    r'(?iu)"%1$s"\."%2$s"': '"%1$s"."%2$s"',
-    rf"(?iu)(?<!{WORD_CHAR})%1$s\.%2$s{WORD_END}": "%1$s.%2$s",
-    r'(?iu)"%2$s"': '"%2$s"',
+    r'"(?iu)%1$s"\."%2$s"': '"%1$s"."%2$s"',
+    rf"(?iu)(?=%1$s\.)(?<!{WORD_CHAR})%1$s\.%2$s{WORD_END}": "%1$s.%2$s",
+    r'"(?iu)%2$s"': '"%2$s"',
 }
 
 

@@ -1,7 +1,7 @@
 """Deciding which of an export's objects a statement belongs to.
 
-``objects`` is always an array of distinct ``struct<schema_name, rel_name>``: the list that one export
-was asked for, whose length the run's batch size limits.
+An export lists at most its run's batch size of objects. ``directory`` spells them once, so that
+looking a statement up costs only plain string comparisons.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shardshift.functions.names import dotted_name
 from shardshift.functions.text import WORD_CHAR, once, word_start
 
-_IDENTIFIER = rf'(?:"[^"]++"|[A-Za-z_][{WORD_CHAR}$]*+)'
-_QUALIFIED_NAME = rf"({_IDENTIFIER})\s*+\.\s*+({_IDENTIFIER})"
+_IDENTIFIER = rf'(?:"([^"]++)"|([A-Za-z_][{WORD_CHAR}$]*+))'
+_QUALIFIED_NAME = rf"{_IDENTIFIER}\s*+\.\s*+{_IDENTIFIER}"
 _ONLY = r"(?:ONLY\s++)?+"
 
 # The keywords after which a statement names its table, strongest evidence first.
@@ -25,19 +25,29 @@ _TABLE_RULES = {
 _VIEW_RULE = r"CREATE\s++(?:OR\s++REPLACE\s++)?VIEW\s++"
 
 
-def table_owner(statement: Column, objects: Column) -> Column:
+def directory(objects: Column) -> Column:
+    """For an array of distinct ``(schema_name, rel_name)``: their spellings ``in_quotes`` and ``lowered``."""
+
+    def in_quotes(item: Column) -> Column:
+        return F.concat(F.lit('"'), item.schema_name, F.lit('"."'), item.rel_name, F.lit('"'))
+
+    lowered = F.transform(objects, lambda item: F.lower(dotted_name(item.schema_name, item.rel_name)))
+    return F.struct(F.transform(objects, in_quotes).alias("in_quotes"), lowered.alias("lowered"))
+
+
+def table_owner(statement: Column, listed: Column) -> Column:
     """``struct<matched_by, object_no>`` for the table that owns the statement, or null.
 
-    ``object_no`` is the position in ``objects``, from 1. When no keyword leads to a listed table, the
-    statement goes to the table that it mentions, provided that it mentions exactly one.
+    ``object_no`` is its position in the directory ``listed``, from 1. When no keyword leads to a listed
+    table, the statement goes to the table that it mentions, provided that it mentions exactly one.
     """
-    named = [_owner(rule, _named_after(lead, statement, objects)) for rule, lead in _TABLE_RULES.items()]
-    return F.coalesce(*named, _owner("mention", _only_mentioned(statement, objects)))
+    named = [_owner(rule, _named_after(lead, statement, listed)) for rule, lead in _TABLE_RULES.items()]
+    return F.coalesce(*named, _owner("mention", _only_mentioned(statement, listed)))
 
 
-def view_owner(statement: Column, objects: Column) -> Column:
+def view_owner(statement: Column, listed: Column) -> Column:
     """Like ``table_owner``, for the view that the statement creates."""
-    return _owner("create", _named_after(_VIEW_RULE, statement, objects))
+    return _owner("create", _named_after(_VIEW_RULE, statement, listed))
 
 
 def _owner(rule: str, object_no: Column) -> Column:
@@ -47,23 +57,21 @@ def _owner(rule: str, object_no: Column) -> Column:
     return once(object_no.cast("int"), found)
 
 
-def _named_after(lead: str, statement: Column, objects: Column) -> Column:
+def _named_after(lead: str, statement: Column, listed: Column) -> Column:
     """Position of the object whose name directly follows the first occurrence of ``lead``."""
+    name = F.regexp_extract(statement, rf"(?i){lead}({_QUALIFIED_NAME})?", 1)
+    in_quotes = F.regexp_replace(name, _QUALIFIED_NAME, '"$1$2"."$3$4"')
+    return once(in_quotes, lambda wanted: F.when(wanted != "", F.array_position(listed.in_quotes, wanted)))
 
-    def position(name: Column) -> Column:
-        schema, relation = (F.btrim(F.regexp_extract(name, _QUALIFIED_NAME, i), F.lit('"')) for i in (1, 2))
-        wanted = F.struct(schema.alias("schema_name"), relation.alias("rel_name"))
-        return F.when(name != "", F.array_position(objects, wanted))
 
-    return once(F.regexp_extract(statement, rf"(?i){lead}({_QUALIFIED_NAME})?", 1), position)
+def _only_mentioned(statement: Column, listed: Column) -> Column:
+    def mentions(lowered: Column) -> Column:
+        def either(exact: Column, any_case: Column) -> Column:
+            return statement.contains(exact) | lowered.contains(any_case)
 
+        return F.zip_with(listed.in_quotes, listed.lowered, either)
 
-def _only_mentioned(statement: Column, objects: Column) -> Column:
-    def is_mentioned(item: Column, lowered: Column) -> Column:
-        schema, relation = item["schema_name"], item["rel_name"]
-        in_quotes = F.concat(F.lit('"'), schema, F.lit('"."'), relation, F.lit('"'))
-        return statement.contains(in_quotes) | lowered.contains(F.lower(dotted_name(schema, relation)))
+    def the_only(hits: Column) -> Column:
+        return F.when(F.size(hits) - F.size(F.array_remove(hits, True)) == 1, F.array_position(hits, True))
 
-    mentioned = once(F.lower(statement), lambda text: F.filter(objects, lambda item: is_mentioned(item, text)))
-    position = once(mentioned, lambda found: F.when(F.size(found) == 1, F.array_position(objects, found[0])))
-    return F.when(statement.contains("."), position)
+    return F.when(statement.contains("."), once(once(F.lower(statement), mentions), the_only))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardshift.functions import ddl, scripts
-from shardshift.functions.owners import table_owner, view_owner
+from shardshift.functions.owners import directory, table_owner, view_owner
 from shardshift.functions.text import once
 
 _IS_PER_OBJECT = "capture_mode <=> 'per-object'"
@@ -33,13 +33,12 @@ def executable_statements(dumps: DataFrame) -> DataFrame:
 
 def statement_owners(dumps: DataFrame) -> DataFrame:
     """The table that owns each executable statement, and the rule that found it."""
-
-    def owners(objects: Column) -> Column:
-        found = F.transform(_statements(), lambda statement: table_owner(statement, objects))
-        return F.transform(found, lambda owner: owner.withField("object", F.element_at(objects, owner.object_no)))
-
-    return dumps.select("dump_id", F.posexplode(once(_objects(), owners))).selectExpr(
-        "dump_id", "pos + 1 AS stmt_no", "coalesce(col.matched_by, 'none') AS matched_by", "col.object.*"
+    owners = F.transform(_statements(), lambda statement: table_owner(statement, F.col("listed")))
+    named = F.transform(owners, lambda owner: owner.withField("object", F.element_at("names", owner.object_no)))
+    return (
+        _with_directory(dumps)
+        .select("dump_id", F.posexplode(named))
+        .selectExpr("dump_id", "pos + 1 AS stmt_no", "coalesce(col.matched_by, 'none') AS matched_by", "col.object.*")
     )
 
 
@@ -72,9 +71,9 @@ def index_builds(dumps: DataFrame) -> DataFrame:
 def defined_objects(dumps: DataFrame) -> DataFrame:
     """Each export's listed objects, and whether it holds the statement that creates them (``is_defined``)."""
 
-    def creator(statement: Column, objects: Column) -> Column:
-        of_table = F.when(ddl.creates_table(statement), table_owner(statement, objects))
-        return F.when(F.col("kind") == "view", view_owner(statement, objects)).otherwise(of_table)
+    def creator(statement: Column, listed: Column) -> Column:
+        of_table = F.when(ddl.creates_table(statement), table_owner(statement, listed))
+        return F.when(F.col("kind") == "view", view_owner(statement, listed)).otherwise(of_table)
 
     return _statements_per_object(dumps, creator).selectExpr(
         "run_id", "kind", "schema_name", "rel_name", "size(statements) > 0 AS is_defined"
@@ -172,8 +171,10 @@ def _statements() -> Column:
     return scripts.executable_statements(script)
 
 
-def _objects() -> Column:
-    return F.expr("array_distinct(transform(objects, o -> struct(o.schema_name, o.rel_name)))")
+def _with_directory(dumps: DataFrame) -> DataFrame:
+    """Add the distinct ``names`` of each export's objects and their directory, ``listed``."""
+    names = F.expr("array_distinct(transform(objects, o -> struct(o.schema_name, o.rel_name)))")
+    return dumps.withColumn("names", names).withColumn("listed", directory(F.col("names")))
 
 
 def _after_load() -> Column:
@@ -193,18 +194,24 @@ def _statements_per_object(
     statements = _statements() if statements is None else statements
     whole = F.lit(False) if whole is None else whole
 
-    def shares(objects: Column) -> Column:
-        def tag(statement: Column) -> Column:
-            object_no = F.when(~whole, owner(statement, objects).object_no)
-            return F.struct(statement.alias("text"), object_no.alias("object_no"))
+    def tag(statement: Column, position: Column) -> Column:
+        object_no = F.coalesce(F.when(~whole, owner(statement, F.col("listed")).object_no), F.lit(0))
+        return F.struct(object_no.alias("object_no"), position.alias("position"), statement.alias("text"))
+
+    def columns(tagged: Column) -> Column:
+        numbers = tagged.object_no
+        return F.struct(tagged.text.alias("texts"), numbers.alias("forward"), F.reverse(numbers).alias("backward"))
 
-        def deal(tagged: Column) -> Column:
-            def share(item: Column, index: Column) -> Column:
-                own = F.filter(tagged, lambda statement: whole | (statement.object_no == index + 1))
-                return item.withField("object_no", index + 1).withField("statements", own["text"])
+    def deal(ordered: Column) -> Column:
+        """Sorted by owner, an object's statements run from the first to the last place of its number."""
 
-            return F.transform(objects, share)
+        def share(name: Column, index: Column) -> Column:
+            number = F.when(whole, 0).otherwise(index + 1)
+            first, from_end = (F.array_position(ordered[way], number).cast("int") for way in ("forward", "backward"))
+            own = F.when(first > 0, F.slice(ordered.texts, first, F.size(ordered.texts) + 2 - first - from_end))
+            return name.withField("object_no", index + 1).withField("statements", own.otherwise(F.array()))
 
-        return once(F.transform(statements, tag), deal)
+        return F.transform("names", share)
 
-    return dumps.select("*", F.inline(once(_objects(), shares)))
+    by_owner = once(F.sort_array(F.transform(statements, tag)), columns)
+    return _with_directory(dumps).select(*dumps.columns, F.inline(once(by_owner, deal)))
