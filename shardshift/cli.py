@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.command(spark or build_session(args.master, dict(item.split("=", 1) for item in args.conf)), args)
+        args.command(spark or build_session(args.master, dict(args.conf)), args)
     except (MigrationError, PySparkException, Py4JJavaError) as error:
         log.error("\n".join([str(error), *getattr(error, "__notes__", ())]))
         return 1
@@ -54,10 +54,13 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _read_definitions(spark: SparkSession, path: str) -> dict[str, TableDefinition]:
+    text = read_text(spark, path)
+    if text is None:
+        raise PlanRefused(f"There is no file {path}")
     try:
-        return {name: TableDefinition.from_json(fields) for name, fields in json.loads(read_text(spark, path)).items()}
+        return {name: TableDefinition.from_json(fields) for name, fields in json.loads(text).items()}
     except (AttributeError, TypeError, ValueError) as error:
-        raise PlanRefused(f"{path} is missing or does not hold table definitions: {error}") from error
+        raise PlanRefused(f"{path} does not hold table definitions: {error}") from error
 
 
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,10 +84,17 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     _STREAMS[args.what](tasks, polls, args.output, args.checkpoint).trigger(**trigger).start().awaitTermination()
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("shardshift", description="Move tables into hash-split storage with Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit chose")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     switch = {"action": argparse.BooleanOptionalAction, "default": True}
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-ROW_COUNT_MESSAGE = "Row count mismatch for {table}: target has {target} rows, backup {backup} has {source} rows"
+ROW_COUNT_MESSAGE = "Row count mismatch for %s: target has %s rows, %s has %s rows"
 
 
 class MigrationError(Exception):
@@ -22,11 +22,10 @@ class LayoutMismatch(MigrationError):
 class RowCountMismatch(MigrationError):
     """A copy does not have as many rows as the table that it was made from."""
 
-    def __init__(self, table: str, backup: str, target_rows: int, backup_rows: int):
-        counts = {"target": f"{target_rows:,}", "source": f"{backup_rows:,}"}
-        super().__init__(ROW_COUNT_MESSAGE.format(table=table, backup=backup, **counts))
+    def __init__(self, table: str, source: str, target_rows: int, source_rows: int):
+        super().__init__(ROW_COUNT_MESSAGE % (table, f"{target_rows:,}", source, f"{source_rows:,}"))
         self.target_rows = target_rows
-        self.backup_rows = backup_rows
+        self.source_rows = source_rows
 
 
 class ConstraintViolation(MigrationError):

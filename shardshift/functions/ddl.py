@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shardshift.functions.text import WHITE_SPACE, WORD_CHAR, WORD_END, once, regex_literal, word_start
+from shardshift.functions.arrays import once
+from shardshift.functions.text import WHITE_SPACE, WORD_CHAR, WORD_END, regex_literal, word_start
 
 # The storage option of a table that has its own tablets, and their number unless a run says otherwise.
 OWN_STORAGE_OPTION = "COLOCATION = false"

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shardshift.functions.arrays import once
 from shardshift.functions.names import dotted_name
-from shardshift.functions.text import WORD_CHAR, once, word_start
+from shardshift.functions.text import WORD_CHAR, word_start
 
 _IDENTIFIER = rf'(?:"([^"]++)"|([A-Za-z_][{WORD_CHAR}$]*+))'
 _QUALIFIED_NAME = rf"{_IDENTIFIER}\s*+\.\s*+{_IDENTIFIER}"

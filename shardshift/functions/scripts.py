@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shardshift.functions.text import WORD_CHAR, WORD_END, any_of, once, strip, word_start
+from shardshift.functions.arrays import once
+from shardshift.functions.text import WORD_CHAR, WORD_END, any_of, strip, word_start
 
 # Prefix of the server settings that only a superuser may change.
 SERVER_SETTING_PREFIX = "yb_"

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardshift.functions.text import once
+from shardshift.functions.arrays import once
 
 _BYTES_PREFIX = r"\x"
 _INSTANT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxxxx"

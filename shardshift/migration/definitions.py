@@ -34,6 +34,7 @@ class TableDefinition:
     """What a table's rows must satisfy before its backup may go.
 
     The primary key also gives the new layout: hash-split on its first column, sorted by all of them.
+    Without one, the table's first column is used.
 
     :param unique: key columns by constraint name.
     :param checks: SQL conditions by constraint name.
@@ -50,6 +51,11 @@ class TableDefinition:
         keys = {name: ForeignKey(**key) for name, key in fields.get("foreign_keys", {}).items()}
         return cls(**{**fields, "foreign_keys": keys})
 
+    def columns(self) -> set[str]:
+        """The table's own columns that the keys and NOT NULL constraints name."""
+        references = (key.columns for key in self.foreign_keys.values())
+        return set().union(self.primary_key, self.not_null, *self.unique.values(), *references)
+
     def violations(self, table: Table) -> dict[str, int]:
         """The number of offending rows or key values for each constraint that the stored table breaks."""
         rows = table.scan()

@@ -47,29 +47,15 @@ def plan_migration(
 
     earlier = _interrupted_plan(spark, work_dir, moves)
     remembered = {f"{table.schema}.{table.name}": table for table in (earlier.tables if earlier else ())}
-    sources = {name: moves[name].backup if states[name] == State.HALF_DONE else moves[name].table for name in order}
-    counts = row_counts({name: source.read() for name, source in sources.items()})
-
-    def planned(name: str) -> PlannedTable:
-        move, before = moves[name], remembered.get(name)
-        definition = definitions.get(name) or (before.definition if before else TableDefinition())
-        had_statistics = sources[name].has_statistics() or bool(before and before.had_statistics)
-        return PlannedTable(
-            move.table.schema,
-            move.table.name,
-            move.backup.name,
-            state=states[name].value,
-            row_count=counts[name],
-            data_copy_method=options.copy.method(counts[name]),
-            had_statistics=had_statistics,
-            will_analyze=had_statistics and options.analyze,
-            layout=move.layout() or _new_layout(sources[name], definition, counts[name], options),
-            definition=definition,
-        )
+    counts = row_counts({name: moves[name].source(states[name]).read() for name in order})
+    planned = [
+        _planned_table(moves[name], states[name], counts[name], definitions.get(name), remembered.get(name), options)
+        for name in order
+    ]
 
     schemas = sorted({move.table.schema for move in moves.values()} | {name.lower() for name in options.view_schemas})
     views = capture_views(spark, order, schemas, work_dir, earlier.views_create_order if earlier else ())
-    plan = Plan(work_dir, options, [planned(name) for name in order], views, in_progress=earlier is not None)
+    plan = Plan(work_dir, options, planned, views, in_progress=earlier is not None)
     plan.save(spark)
     return plan
 
@@ -88,8 +74,11 @@ def _load_order(
     spark: SparkSession, moves: Mapping[str, TableMove], definitions: Mapping[str, TableDefinition]
 ) -> list[str]:
     """The requested names, parents first. A table that stays behind must not refer to one that moves."""
+    defined = {name: Table(spark, *name.split(".", 1)) for name in definitions}
+    if unknown := sorted(name for name in defined.keys() - moves.keys() if not defined[name].exists()):
+        raise PlanRefused(f"There are definitions for {', '.join(unknown)}, but no such tables")
     parents = {
-        name: {str(key.parent_of(Table(spark, *name.split(".", 1)))) for key in definition.foreign_keys.values()}
+        name: {str(key.parent_of(defined[name])) for key in definition.foreign_keys.values()}
         for name, definition in definitions.items()
     }
     if outside := sorted(name for name in parents.keys() - moves.keys() if parents[name] & moves.keys()):
@@ -107,8 +96,35 @@ def _interrupted_plan(spark: SparkSession, work_dir: str, moves: Mapping[str, Ta
     return earlier
 
 
-def _new_layout(source: Table, definition: TableDefinition, row_count: int, options: Options) -> Layout:
-    """Split on the leading key column, or on the first column of a table without a key."""
-    key = tuple(definition.primary_key or source.read().columns[:1])
+def _planned_table(
+    move: TableMove,
+    state: State,
+    row_count: int,
+    definition: TableDefinition | None,
+    earlier: PlannedTable | None,
+    options: Options,
+) -> PlannedTable:
+    """One table's entry. What the ``earlier`` entry of an interrupted run knew about the table still holds."""
+    source = move.source(state)
+    definition = definition or (earlier.definition if earlier else TableDefinition())
+    columns = source.read().columns
+    if unknown := sorted(definition.columns() - set(columns)):
+        raise PlanRefused(f"{move.table} has no column {', '.join(unknown)}")
+    had_statistics = source.has_statistics() or bool(earlier and earlier.had_statistics)
+    return PlannedTable(
+        move.table.schema,
+        move.table.name,
+        move.backup.name,
+        state=state.value,
+        row_count=row_count,
+        data_copy_method=options.copy.method(row_count),
+        had_statistics=had_statistics,
+        will_analyze=had_statistics and options.analyze,
+        layout=move.layout() or _new_layout(tuple(definition.primary_key or columns[:1]), row_count, options),
+        definition=definition,
+    )
+
+
+def _new_layout(key: tuple[str, ...], row_count: int, options: Options) -> Layout:
     power_of_two = 1 << (row_count // ROWS_PER_TABLET).bit_length()
     return Layout(options.tablets or min(max(power_of_two, MIN_TABLETS), MAX_TABLETS), key[:1], key)

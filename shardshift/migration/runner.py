@@ -108,7 +108,7 @@ class Migration:
     def finalize(self, table: PlannedTable) -> None:
         """Check the replacement's row count, layout and constraints, and only then drop the backup."""
         move = self.move(table)
-        row_count = verify_row_counts(move.table, move.backup.read(), move.backup.name)
+        row_count = verify_row_counts(move.table, move.backup.read(), f"backup {move.backup.name}")
         move.table.verify_layout(table.layout)
         if violations := table.definition.violations(move.table):
             raise ConstraintViolation(str(move.table), violations)

@@ -45,6 +45,10 @@ class TableMove:
             raise PlanRefused(f"There is no table {self.table}")
         return State.COMPLETE if described.layout else State.READY
 
+    def source(self, state: State) -> Table:
+        """The table that holds all of the rows in this state."""
+        return self.backup if state == State.HALF_DONE else self.table
+
     def layout(self) -> Layout | None:
         """The layout that the table or its unfinished replacement has; None while it is ready."""
         return (self.table.describe() or self._shell.describe()).layout

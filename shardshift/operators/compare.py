@@ -31,9 +31,9 @@ def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
 def compare_row_counts(target: DataFrame, backup: DataFrame, name: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """One row with both counts of the table ``name``, and a ``message`` that names them if they differ."""
-    template = ROW_COUNT_MESSAGE.format(table="%1$s", backup="%2$s", target="%3$,d", source="%4$,d")
-    table = F.lit(f"{schema}.{name}")
-    message = F.format_string(template, table, backup_name(F.lit(name)), "target_rows", "backup_rows")
+    target_rows, backup_rows = (F.format_number(count, 0) for count in ("target_rows", "backup_rows"))
+    source = F.concat(F.lit("backup "), backup_name(F.lit(name)))
+    message = F.format_string(ROW_COUNT_MESSAGE, F.lit(f"{schema}.{name}"), target_rows, source, backup_rows)
     return (
         target.selectExpr("true AS in_target")
         .union(backup.selectExpr("false"))
@@ -101,7 +101,7 @@ def key_problems(source: DataFrame, target: DataFrame, key: Sequence[str]) -> Da
 
 
 def content_diff(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``key_problems`` with the ``changed_columns`` of each key, for which only the changed rows are read again."""
+    """``key_problems`` with the ``changed_columns`` of each key, from a second scan that keeps changed keys."""
     problems = materialize(key_problems(source, target, key), "problems")
     fields = sorted(source.schema, key=lambda field: field.name)
     differing = ", ".join(
@@ -147,7 +147,7 @@ def repair(source: DataFrame, target: Table, key: Sequence[str]) -> Repair:
     if counts["replaced"] or counts["inserted"]:
         append_by_name(source.join(actions, list(key), "semi"), target)
 
-    counts["kept"] = verify_row_counts(target, source, "of the repair") - counts["inserted"] - counts["replaced"]
+    counts["kept"] = verify_row_counts(target, source, "its source") - counts["inserted"] - counts["replaced"]
     log.info("Repaired %s: %s", target, counts)
     return Repair(actions, counts)
 

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardshift.functions import ddl, scripts
+from shardshift.functions.arrays import deal, once
 from shardshift.functions.owners import directory, table_owner, view_owner
-from shardshift.functions.text import once
 
 _IS_PER_OBJECT = "capture_mode <=> 'per-object'"
 _OBJECT_KEY = ("run_id", "dump_id", "object_no", "schema_name")
@@ -191,27 +191,12 @@ def _statements_per_object(
 
     Where ``whole`` is true, an object gets all of the export's statements instead of those that it owns.
     """
-    statements = _statements() if statements is None else statements
-    whole = F.lit(False) if whole is None else whole
 
-    def tag(statement: Column, position: Column) -> Column:
-        object_no = F.coalesce(F.when(~whole, owner(statement, F.col("listed")).object_no), F.lit(0))
-        return F.struct(object_no.alias("object_no"), position.alias("position"), statement.alias("text"))
+    def shares(found: Column) -> Column:
+        own = deal(found, lambda statement: owner(statement, F.col("listed")).object_no, F.col("names"))
+        return own if whole is None else F.when(whole, F.array_repeat(found, F.size("names"))).otherwise(own)
 
-    def columns(tagged: Column) -> Column:
-        numbers = tagged.object_no
-        return F.struct(tagged.text.alias("texts"), numbers.alias("forward"), F.reverse(numbers).alias("backward"))
-
-    def deal(ordered: Column) -> Column:
-        """Sorted by owner, an object's statements run from the first to the last place of its number."""
-
-        def share(name: Column, index: Column) -> Column:
-            number = F.when(whole, 0).otherwise(index + 1)
-            first, from_end = (F.array_position(ordered[way], number).cast("int") for way in ("forward", "backward"))
-            own = F.when(first > 0, F.slice(ordered.texts, first, F.size(ordered.texts) + 2 - first - from_end))
-            return name.withField("object_no", index + 1).withField("statements", own.otherwise(F.array()))
-
-        return F.transform("names", share)
-
-    by_owner = once(F.sort_array(F.transform(statements, tag)), columns)
-    return _with_directory(dumps).select(*dumps.columns, F.inline(once(by_owner, deal)))
+    lists = once(_statements() if statements is None else statements, shares)
+    objects = F.zip_with("names", lists, lambda name, own: name.withField("statements", own))
+    exploded = _with_directory(dumps).select(*dumps.columns, F.posexplode(objects))
+    return exploded.selectExpr(*dumps.columns, "pos + 1 AS object_no", "col.*")

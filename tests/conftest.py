@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows any place where local times are shifted by mistake.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -227,6 +227,15 @@ def test_unsafe_requests_are_refused(shop, tables, reason):
     assert not shop.work_dir.exists()
 
 
+@pytest.mark.parametrize(
+    "definitions, reason",
+    [({"items": TableDefinition(["id"])}, "has no column id"), ({"itmes": TableDefinition()}, "no such tables")],
+)
+def test_a_misspelt_definition_is_noticed_in_the_dry_run(shop, definitions, reason):
+    with pytest.raises(PlanRefused, match=reason):
+        shop.migrate("items", definitions, execute=False)
+
+
 def test_the_folder_of_an_unfinished_run_is_not_taken_over(shop):
     shop.stop_after("create_shell", "owners", Killed())
     with pytest.raises(PlanRefused, match="unfinished run"):
