@@ -120,7 +120,7 @@ def _with_width(tasks: DataFrame, attributes: DataFrame, type_widths: DataFrame)
         .groupBy(F.col("attrelid").alias("rel_oid"))
         .agg(F.expr(f"sum(coalesce(stats.avg_width, type_width, {_UNKNOWN_WIDTH})) AS width"))
     )
-    return tasks.join(widths, "rel_oid", "left").fillna({"width": _UNKNOWN_WIDTH})
+    return tasks.join(materialize(widths, "widths"), "rel_oid", "left").fillna({"width": _UNKNOWN_WIDTH})
 
 
 def _log_size(row_cost: Column) -> Column:

@@ -155,11 +155,16 @@ class Graph:
 
     def _walk(self, entries: DataFrame) -> DataFrame:
         """Follow inner edges from ``entries``. A block with many entries is copied into several lanes."""
-        lanes = entries.groupBy("block").agg(F.expr(f"ceil(count(*) / {self.block_rows}) AS lanes"))
+        entered = entries.groupBy("block").agg(F.expr(f"ceil(count(*) / {self.block_rows}) AS lanes"))
+        inner = self.edges.where("block = parent_block")
+        if self.has_crossings:
+            inner = inner.join(entered, "block", "semi")
         lane = "explode(IF(parent IS NULL, array(pmod(xxhash64(origin), lanes)), sequence(0, lanes - 1))) AS lane"
         rows = (
-            union_all([entries, self.edges.where("block = parent_block")])
-            .join(lanes, "block")
+            union_all([entries, inner])
+            # Bounded by the number of entries over block_rows.
+            .join(F.broadcast(entered.where("lanes > 1")), "block", "left")
+            .fillna({"lanes": 1})
             .selectExpr("*", lane)
             .selectExpr("xxhash64(block, lane) AS block", "origin", "node", "parent", "hops")
         )
@@ -199,7 +204,7 @@ class Graph:
 
 def queue_order(ranks: DataFrame) -> DataFrame:
     """Number ``Graph.ranks``: ``(scope, node, level, position, total)``. A scope with a cycle has no rows."""
-    cyclic = ranks.where("level IS NULL").select("scope").distinct()
+    cyclic = materialize(ranks.where("level IS NULL").select("scope").distinct(), "cyclic")
     return number_rows(ranks, ["scope"], ["rank"]).join(cyclic, "scope", "anti").drop("rank")
 
 
@@ -236,14 +241,18 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.distinct(), "links")
     while not _is_star_forest(links):
-        lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-        lifted = links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
-        lowest = lifted.groupBy("high").agg(F.min("low").alias("lowest"))
+        lifted = links.join(_lowest_links(links).toDF("low", "lowest"), "low", "left")
+        lifted = lifted.selectExpr("high", "coalesce(lowest, low) AS low")
+        lowest = _lowest_links(lifted)
         siblings = lifted.join(lowest, "high").where("low != lowest").select("low", "lowest")
         links = materialize(lowest.union(siblings).toDF("high", "low").distinct(), "links")
     return links
 
 
+def _lowest_links(links: DataFrame) -> DataFrame:
+    return materialize(links.groupBy("high").agg(F.min("low").alias("lowest")), "lowest")
+
+
 def _is_star_forest(links: DataFrame) -> bool:
     roles = links.select("high").union(links.select("low").distinct())
     return roles.groupBy("high").count().where("count > 1").isEmpty()

@@ -56,15 +56,15 @@ class FleetPlan:
             requests = materialize(resolve_requests(fleet), "requests")
             return requests, LoadOrder(fleet, planned_tables(requests))
 
-        def search_views() -> tuple[Graph, DataFrame]:
+        def search_catalog() -> tuple[Graph, DataFrame]:
             graph = view_graph(fleet)
-            return graph, read_by_cycles(fleet, graph)
+            return graph, materialize(_obstacles(fleet, graph), "obstacles")
 
-        of_tables, of_views = side_by_side(fleet.runs.sparkSession, call, [order_tables, search_views])
+        of_runs, of_catalog = side_by_side(fleet.runs.sparkSession, call, [order_tables, search_catalog])
         self._fleet = fleet
-        self._requests, self._load_order = of_tables
-        self._view_graph, under_cycles = of_views
-        self.runs = materialize(self._verdicts(under_cycles), "verdicts")
+        self._requests, self._load_order = of_runs
+        self._view_graph, obstacles = of_catalog
+        self.runs = materialize(self._verdicts(obstacles), "verdicts")
         self.accepted_runs = self.runs.where("verdict = 'ok'")
 
     @cached_property
@@ -77,7 +77,7 @@ class FleetPlan:
             planned_tables(self._requests)
             .join(self._load_order.tables(), ["run_id", "rel_oid"])
             .join(self.accepted_runs.select("run_id", "no_analyze"), "run_id")
-            .join(analyzed.distinct(), "source_oid", "left")
+            .join(materialize(analyzed.distinct(), "analyzed"), "source_oid", "left")
             .select(
                 "run_id",
                 "rel_oid",
@@ -143,21 +143,12 @@ class FleetPlan:
             log.warning("%d resuming runs have no views to recreate, run %d among them", count, first)
         return bare
 
-    def _verdicts(self, under_cycles: DataFrame) -> DataFrame:
-        """Obstacles are found per relation and only then given to runs, so a table that many ask for costs no more.
-
-        For the same reason inbound keys are counted, not listed: all keys into a run's sources, less
-        those that come from one of them.
-        """
+    def _verdicts(self, obstacles: DataFrame) -> DataFrame:
+        """A run's inbound keys are counted, not listed: all keys into its sources, less those from one of them."""
         fleet, sources = self._fleet, run_sources(planned_tables(self._requests))
-        obstacles = (
-            foreign_keys(fleet).selectExpr("parent_oid AS source_oid", "1 AS inbound_keys"),
-            reads(fleet, "m").selectExpr("read_oid AS source_oid", "true AS materialized_view"),
-            under_cycles.selectExpr("read_oid AS source_oid", "true AS view_cycle"),
-        )
         facts = (
             self._requests.select("run_id", "list_no", "action"),
-            sources.join(union_all(obstacles).groupBy("source_oid").agg(*map(F.expr, _OBSTACLES)), "source_oid"),
+            sources.join(obstacles, "source_oid"),
             keys_among(fleet, sources).selectExpr("run_id", "-1 AS inbound_keys"),
             self._load_order.ranks.where("level IS NULL").selectExpr("scope AS run_id", "true AS fk_cycle"),
         )
@@ -177,3 +168,13 @@ class FleetPlan:
         options = ["do_execute", "copy_threads", "no_analyze", "work_dir"]
         runs = fleet.runs.join(findings, "run_id", "left").fillna(0, counts)
         return runs.selectExpr("run_id", *options, *counts, "resumes", f"{_VERDICT} AS verdict")
+
+
+def _obstacles(fleet: Fleet, views: Graph) -> DataFrame:
+    """What could stop the move of each relation. It is found once, however many runs ask for that relation."""
+    found = (
+        foreign_keys(fleet).selectExpr("parent_oid AS source_oid", "1 AS inbound_keys"),
+        reads(fleet, "m").selectExpr("read_oid AS source_oid", "true AS materialized_view"),
+        read_by_cycles(fleet, views).selectExpr("read_oid AS source_oid", "true AS view_cycle"),
+    )
+    return union_all(found).groupBy("source_oid").agg(*map(F.expr, _OBSTACLES))

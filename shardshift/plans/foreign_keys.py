@@ -69,7 +69,6 @@ def migration_groups(fleet: Fleet) -> DataFrame:
         .groupBy("component")
         .agg(F.expr("count(*) AS group_tables"), F.expr("coalesce(sum(live_rows), 0) AS group_rows"))
     )
-    # Spark can split the join of one huge group only if the totals come from a plain scan.
     return members.join(materialize(totals, "groups"), "component").selectExpr(
         "node AS rel_oid", "component AS group_oid", "group_tables", "group_rows"
     )

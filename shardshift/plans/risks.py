@@ -96,7 +96,7 @@ def export_gaps(fleet: Fleet, planned: DataFrame) -> DataFrame:
     return (
         union_all(needed)
         .toDF(*key)
-        .join(fleet.dumps, "run_id", "semi")
+        .join(materialize(fleet.dumps.select("run_id").distinct(), "exporting"), "run_id", "semi")
         .join(exported, key, "left")
         .where("is_defined IS NOT TRUE")
         .selectExpr(*key, "IF(is_defined IS NULL, 'not_requested', 'not_in_script') AS gap")

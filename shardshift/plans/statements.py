@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shardshift.functions.buckets import copy_method
 from shardshift.functions.names import quoted, quoted_list, quoted_name
 from shardshift.sources.fleet import IS_COPYABLE, Fleet
+from shardshift.workspace import materialize
 
 # The statements, in the database's dialect.
 _BUCKET_FILTER = "mod(yb_hash_code(%s), %d) = %d"
@@ -17,38 +18,37 @@ _DROP_TABLE = "DROP TABLE IF EXISTS %s"
 _RENAME_TABLE = "ALTER TABLE %s RENAME TO %s"
 
 
-def copyable_columns(fleet: Fleet) -> DataFrame:
+def copyable_columns(tables: DataFrame, attributes: DataFrame) -> DataFrame:
     """Each table's ``column_names`` that a copy carries, in table order, and the same as a ``column_list``."""
-    columns = fleet.attributes.where(IS_COPYABLE)
-    return _names_per_table(fleet, columns, "attnum", "column_names").select(
+    return _names_per_table(tables, attributes.where(IS_COPYABLE), "attnum", "column_names").select(
         "*",
         quoted_list(F.col("column_names")).alias("column_list"),
         F.expr("IF(size(column_names) > 0, 'ok', 'no_columns') AS status"),
     )
 
 
-def hash_key_columns(fleet: Fleet) -> DataFrame:
+def hash_key_columns(tables: DataFrame, constraints: DataFrame, attributes: DataFrame) -> DataFrame:
     """Each table's ``key_columns``: the hashed start of its primary key, or the whole key if none is hashed."""
     keys = (
-        fleet.constraints.where("contype = 'p'")
+        constraints.where("contype = 'p'")
         .groupBy(F.col("conrelid").alias("rel_oid"))
         .agg(F.min_by("conkey", "con_oid").alias("conkey"))
     )
     hashed = F.expr("IF(num_hash_key_columns >= 1, slice(conkey, 1, num_hash_key_columns), conkey)")
     columns = (
-        fleet.tables.join(keys, "rel_oid")
+        tables.join(keys, "rel_oid")
         .select(F.col("rel_oid").alias("attrelid"), F.posexplode(hashed).alias("key_no", "attnum"))
-        .join(fleet.attributes.where("NOT attisdropped"), ["attrelid", "attnum"])
+        .join(attributes.where("NOT attisdropped"), ["attrelid", "attnum"])
     )
-    return _names_per_table(fleet, columns, "key_no", "key_columns").withColumn(
+    return _names_per_table(tables, columns, "key_no", "key_columns").withColumn(
         "status", F.expr("IF(size(key_columns) > 0, 'ok', 'no_key')")
     )
 
 
-def _names_per_table(fleet: Fleet, columns: DataFrame, order: str, name: str) -> DataFrame:
+def _names_per_table(tables: DataFrame, columns: DataFrame, order: str, name: str) -> DataFrame:
     names = F.sort_array(F.collect_list(F.struct(order, "attname")))["attname"]
     lists = columns.groupBy(F.col("attrelid").alias("rel_oid")).agg(names.alias(name))
-    return fleet.tables.join(lists, "rel_oid", "left").select("rel_oid", F.coalesce(name, F.array()).alias(name))
+    return tables.join(lists, "rel_oid", "left").select("rel_oid", F.coalesce(name, F.array()).alias(name))
 
 
 def bucket_numbers(workers: Column) -> Column:
@@ -65,11 +65,9 @@ def copy_statements(fleet: Fleet, planned: DataFrame) -> DataFrame:
     copy_in = F.format_string(_COPY_IN, target, "column_list")
     is_ok = F.col("status") == "ok"
     return (
-        planned.where(copy_method(F.col("source_rows")) == "copy")
-        .join(fleet.runs.select("run_id", "copy_threads"), "run_id")
-        .join(copyable_columns(fleet).toDF("source_oid", "column_names", "column_list", "column_status"), "source_oid")
-        .join(hash_key_columns(fleet).toDF("source_oid", "key_columns", "key_status"), "source_oid")
-        .select("*", F.expr("IF(column_status = 'ok', key_status, column_status) AS status"), bucket_numbers(workers))
+        planned.join(fleet.runs.select("run_id", "copy_threads"), "run_id")
+        .join(materialize(_large_tables(fleet), "large"), "source_oid")
+        .select("*", bucket_numbers(workers))
         .select(
             "run_id",
             "rel_oid",
@@ -81,6 +79,19 @@ def copy_statements(fleet: Fleet, planned: DataFrame) -> DataFrame:
     )
 
 
+def _large_tables(fleet: Fleet) -> DataFrame:
+    """The columns, key and ``status`` of each table that is large enough for a parallel copy."""
+    large = fleet.tables.where(copy_method(F.col("live_rows")) == "copy")
+    attributes = fleet.attributes.join(large.selectExpr("rel_oid AS attrelid"), "attrelid", "semi")
+    keys = hash_key_columns(large, fleet.constraints, attributes).withColumnRenamed("status", "key_status")
+    status = "IF(status = 'ok', key_status, status) AS status"
+    return (
+        copyable_columns(large, attributes)
+        .join(keys, "rel_oid")
+        .selectExpr("rel_oid AS source_oid", "column_list", "key_columns", status)
+    )
+
+
 def rollback_statements(fleet: Fleet, requests: DataFrame) -> DataFrame:
     """For each half-done table of a run that allows it: drop the replacement, rename the backup back."""
     schema, table = F.col("schema_name"), F.col("rel_name")

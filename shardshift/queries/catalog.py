@@ -58,12 +58,14 @@ def leftover_backups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copyable_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that a copy of each table carries."""
-    return statements.copyable_columns(Fleet.read(spark, data_dir))
+    fleet = Fleet.read(spark, data_dir)
+    return statements.copyable_columns(fleet.tables, fleet.attributes)
 
 
 def hash_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns by which each table's rows are split into copy buckets."""
-    return statements.hash_key_columns(Fleet.read(spark, data_dir))
+    fleet = Fleet.read(spark, data_dir)
+    return statements.hash_key_columns(fleet.tables, fleet.constraints, fleet.attributes)
 
 
 def copy_statements(spark: SparkSession, data_dir: str) -> DataFrame:

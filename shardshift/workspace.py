@@ -46,6 +46,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     A written table is preferred to a checkpoint because later steps read only the columns they
     need, and because Spark then picks join strategies from its true size instead of an estimate.
+
+    An aggregate that is joined back to rows with a hot key is also written first: Spark can split
+    that key over several tasks only if neither side of the join arrives already grouped by it.
     """
     return store(rows, new_folder(rows.sparkSession, label))
 

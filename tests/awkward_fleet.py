@@ -28,20 +28,20 @@ ENTRY_COLUMNS = """
     unit_price decimal(12, 2), currency string, fx_rate double, external_ref string, reverses_id bigint,
     memo string, tags array<string>, origin struct<channel: string, terminal: int>, seal binary"""
 _KEY_ONLY_TABLES = {
-    "region": "r_regionkey",
-    "nation": "n_nationkey",
-    "customer": "c_custkey",
-    "supplier": "s_suppkey",
-    "part": "p_partkey",
-    "orders": "o_orderkey",
-    "events": "event_id",
-    "documents": "doc_id",
-    "embeddings": "vec_id",
+    "region": ["r_regionkey"],
+    "nation": ["n_nationkey", "n_regionkey"],
+    "customer": ["c_custkey", "c_nationkey"],
+    "supplier": ["s_suppkey", "s_nationkey"],
+    "part": ["p_partkey"],
+    "orders": ["o_orderkey", "o_custkey"],
+    "events": ["event_id"],
+    "documents": ["doc_id"],
+    "embeddings": ["vec_id"],
 }
 COLUMNS = {
     **SCHEMAS,
-    **{table: f"{key} bigint" for table, key in _KEY_ONLY_TABLES.items()},
-    "lineitem": "l_orderkey bigint, l_linenumber int",
+    **{table: ", ".join(f"{key} bigint" for key in keys) for table, keys in _KEY_ONLY_TABLES.items()},
+    "lineitem": "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int",
     "ledger_accounts": ACCOUNT_COLUMNS,
     "ledger_entries": ENTRY_COLUMNS,
     "ledger_entries_partial": ENTRY_COLUMNS,
@@ -137,7 +137,7 @@ class _Maker(random.Random):
             "ledger_entries": entries,
             "ledger_entries_partial": [self.stale(self.choice(entries)) for _ in range(350)] + [self.entry(1)] * 2,
             "lineitem": [dict(l_orderkey=self.randint(1, 9), l_linenumber=self.pick(1, 2, None)) for _ in range(30)],
-            **{name: [{key: n} for n in range(size)] for size, (name, key) in enumerate(_KEY_ONLY_TABLES.items())},
+            **{name: [{keys[0]: n} for n in range(i)] for i, (name, keys) in enumerate(_KEY_ONLY_TABLES.items())},
         }
         # Chance seldom gives a cycle of keys that passes all the earlier gates.
         for oid, other, name in ((3000, 3001, "hen"), (3001, 3000, "egg")):
