@@ -98,7 +98,7 @@ def batch_state(states: Mapping[str, State]) -> State:
     """The state of a run, from those of its tables in load order.
 
     Tables are moved one by one, so a stopped run has its untouched tables after its half-done one.
-    The other way round they were not left by this plan, and the run is refused.
+    In any other order they were not left by this plan, and the run is refused.
     """
     pending = [state for state in states.values() if state != State.COMPLETE]
     if not pending:

@@ -150,7 +150,7 @@ class Graph:
             .join(local.toDF("parent", "other"), "parent")
             .selectExpr("greatest(component, other) AS high", "least(component, other) AS low")
         )
-        merged = local.join(_contract_to_stars(links).toDF("component", "low"), "component", "left")
+        merged = local.join(_rewire_into_stars(links).toDF("component", "low"), "component", "left")
         return materialize(merged.selectExpr("node", "coalesce(low, component) AS component"), "labels")
 
     def _walk(self, entries: DataFrame) -> DataFrame:
@@ -233,7 +233,7 @@ def _per_block(rows: DataFrame, task: Callable, schema: str) -> DataFrame:
     return rows.repartition("block").sortWithinPartitions("block").mapInArrow(run, schema)
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
+def _rewire_into_stars(links: DataFrame) -> DataFrame:
     """Rewire ``(high, low)`` links until every id points straight at the least id connected to it.
 
     These are the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce

@@ -36,6 +36,8 @@ def whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 def walk(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     """Search breadth-first from the starting points of many origins at once; yields ``(origin, node, hops)``."""
     starts, edges = _nodes_and_edges(rows.sort_by([("parent", "ascending"), ("origin", "ascending")]))
+    if not len(starts):
+        return
     ids, (start_node, parent, child) = _dense_ids(starts["node"], edges["parent"], edges["node"])
     origins, (start_origin,) = _dense_ids(starts["origin"])
     first_edge = np.searchsorted(parent, np.arange(len(ids) + 1))

@@ -123,6 +123,12 @@ def test_a_deep_chain_needs_no_pass_per_step(spark):
     assert rows_of(graph.reach(frame(spark, "origin long, node long", [(0, 3000)])).where("node = 1")) == [(0, 1, 3000)]
 
 
+@pytest.mark.parametrize("starts, expected", [([], []), ([(7, 31)], [(7, 31, 1), (7, 32, 2)])])
+def test_blocks_that_no_origin_enters_are_passed_over(spark, starts, expected):
+    chains = {n: ([n, n + 1, n + 2], [(n, n + 1), (n + 1, n + 2)]) for n in range(0, 200, 10)}
+    assert_rows(build(spark, chains, BLOCK_ROWS).reach(frame(spark, "origin long, node long", starts)), expected)
+
+
 def test_scoped_graphs_refuse_searches_that_would_mix_scopes(spark):
     with pytest.raises(ValueError, match="without scopes"):
         build(spark, {1: ([1], [])}, BLOCK_ROWS, scoped=True).components()

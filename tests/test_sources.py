@@ -151,6 +151,18 @@ def test_a_database_copy_is_the_same_for_any_number_of_workers_and_nodes(databas
         copy_table([database], "source_rows", "target_rows", '"k"')
 
 
+def test_a_resumed_database_copy_discards_the_half_made_one(spark, database):
+    database.write(frame(spark, "k long, v string", [(1, "stale")]), "target_rows")
+    copy_table([database], "source_rows", "target_rows", '"k"', resume=True)
+    assert_rows(database.read("target_rows").select("k", "v"), rows_of(database.read("source_rows")))
+
+
+@pytest.mark.parametrize("workers, nodes", [(0, 1), (1, 0)])
+def test_a_database_copy_needs_a_worker_and_a_node(database, workers, nodes):
+    with pytest.raises(PlanRefused, match="at least one"):
+        copy_table([database] * nodes, "source_rows", "target_rows", '"k"', workers)
+
+
 def test_a_bucket_that_was_sent_twice_does_not_stay_twice(database, monkeypatch):
     write, repeats = Database.write, [2, 1]
 

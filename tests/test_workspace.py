@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from types import SimpleNamespace
 
 import pytest
@@ -39,6 +40,15 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(cluster({}))
 
 
+def test_a_local_session_without_one_gets_a_temporary_folder_once(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert {workspace.shared_folder(session) for _ in range(2)} == set(map(str, tmp_path.iterdir()))
+    assert len(folders) == 2
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in physical_plan(workspace.spread(spark.range(0, 1000, 1, 2 * cores)))
