@@ -30,11 +30,11 @@ def write_files(files: DataFrame, folder: str) -> int:
     so a task that runs twice leaves the same result.
     """
     location = full_path(files.sparkSession, folder)
-    store, root = _open(location)
+    store, root = open_location(location)
     store.create_dir(root)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open(location)
+        store, root = open_location(location)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
                 if {"", ".."} & set(path.split("/")):
@@ -54,12 +54,12 @@ def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write or replace one small file in a single step."""
-    _put(*_open(full_path(spark, path)), text.encode())
+    _put(*open_location(full_path(spark, path)), text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The text of one small file; None if there is no such file."""
-    store, name = _open(full_path(spark, path))
+    store, name = open_location(full_path(spark, path))
     if not store.get_file_info(name).is_file:
         return None
     with store.open_input_stream(name, compression=None) as file:
@@ -68,11 +68,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job made itself."""
-    store, name = _open(full_path(spark, path))
+    store, name = open_location(full_path(spark, path))
     store.delete_dir(name)
 
 
-def _open(location: str) -> tuple[fs.FileSystem, str]:
+def open_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a full path as Spark spells it, and the path inside that file system."""
     scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", location).groups()
     if scheme == "file":
         return fs.LocalFileSystem(), path

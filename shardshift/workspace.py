@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -53,6 +54,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, label))
 
 
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, which is taken during the write instead of by another job."""
+    written = Observation()
+    table = materialize(rows.observe(written, F.count("*").alias("rows")), label)
+    return table, written.get["rows"]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. A large scan is left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
