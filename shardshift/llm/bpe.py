@@ -16,17 +16,17 @@ Odd rows:
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardshift.llm.batches import byte_slices, decoded
+from shardshift.llm.batches import byte_slices, decoded, pack
 from shardshift.llm.frames import utf8
 from shardshift.llm.merge_trees import Merger
 
@@ -80,31 +80,58 @@ class Encoder:
             yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
-    """Add the list of each text's token ids."""
+class Decoder:
+    """Looks up the bytes of many lists of ids at once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        by_id = {rank: token for token, rank in vocabulary.merger.ranks.items()}
+        self._unknown = vocabulary.merger.none
+        self._tokens = pa.array([by_id.get(rank, "\ufffd".encode()) for rank in range(self._unknown + 1)], pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids = np.minimum(lists.flatten().fill_null(self._unknown).to_numpy().view(np.uint32), self._unknown)
+        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(ids)), b"")
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """Add ``token_ids``, the list of each text's ids."""
 
     @F.arrow_udf("array<int>")
     def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for texts in columns:
-            yield from encoder.encode(texts)
+        return chain.from_iterable(map(Encoder(vocabulary).encode, columns))
 
-    # Otherwise the optimizer copies the call into every later expression that uses the ids.
-    return docs.withColumn(ids_col, token_ids.asNondeterministic()(utf8(text_col)))
+    return docs.withColumn("token_ids", _called_once(token_ids, text_col))
 
 
-def decode(
-    rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", bytes_col: str = "decoded"
-) -> DataFrame:
-    """Add the bytes that each list of ids stands for. Those of a whole text can be cast to a string."""
-    unknown = vocabulary.merger.none
-    by_id = {rank: token for token, rank in vocabulary.merger.ranks.items()}
-    tokens = pa.array([by_id.get(rank, "\ufffd".encode()) for rank in range(unknown + 1)], pa.binary())
+def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
+    """Add ``decoded``, the bytes that each list of ids stands for. Those of a whole text can be cast to a string."""
+    decoder = Decoder(vocabulary)
 
     @F.arrow_udf("binary")
     def token_bytes(lists: pa.Array) -> pa.Array:
-        ids = np.minimum(lists.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown)
-        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())])
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(ids)), b"")
+        return decoder.decode(lists)
+
+    return rows.withColumn("decoded", token_bytes(F.col(ids_col).cast("array<int>")))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two.
+
+    Also adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers.
+    """
+    decoder, names = Decoder(vocabulary), ["token_ids", "packed_ids", "decoded"]
+
+    @F.arrow_udf("token_ids array<int>, packed_ids binary, decoded binary")
+    def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in chain.from_iterable(map(Encoder(vocabulary).encode, columns)):
+            packed = pack(lists.values.to_numpy(), pc.list_value_length(lists).to_numpy())
+            yield pa.StructArray.from_arrays([lists, packed, decoder.decode(lists)], names)
+
+    both_ways = docs.withColumn("decoded", _called_once(token_ids, text_col))
+    return both_ways.withColumns({name: F.col("decoded")[name] for name in names})
+
 
-    return rows.withColumn(bytes_col, token_bytes(F.col(ids_col).cast("array<int>")))
+def _called_once(function: Callable[[Column], Column], text_col: str) -> Column:
+    # The optimizer may copy a deterministic call into every later expression that uses its result.
+    return function.asNondeterministic()(utf8(text_col))

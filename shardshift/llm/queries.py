@@ -9,13 +9,10 @@ from __future__ import annotations
 
 import os
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardshift.llm import bpe
-from shardshift.llm.batches import pack
 from shardshift.llm.exact_dedup import content_digest, exact_duplicates
 from shardshift.llm.html_extraction import extract_main_text, fit_block_classifier
 from shardshift.llm.jaccard_join import near_duplicate_groups
@@ -126,17 +123,12 @@ def corpus_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
 
 def with_token_digests(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Encode and decode the texts. Adds ``token_ids``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``."""
-
-    @F.arrow_udf("binary")
-    def little_endian(lists: pa.Array) -> pa.Array:
-        return pack(lists.flatten().to_numpy().astype("<u4"), pc.list_value_length(lists).to_numpy())
-
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": F.sha2(little_endian("token_ids"), 256),
+        "ids_sha256": F.sha2("packed_ids", 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).withColumns(digests).drop("decoded")
+    return bpe.encode_and_decode(docs, vocabulary).withColumns(digests).drop("packed_ids", "decoded")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
