@@ -18,25 +18,24 @@ Odd rows:
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shardshift.llm.batches import byte_slices, run_starts
-from shardshift.llm.frames import releasing_shuffles, row_identity, utf8, with_group_totals
-from shardshift.llm.suffixes import Sampling, SparseSuffixes, compare_neighbours
+from shardshift.llm.frames import releasing_shuffles, row_identity, utf8
+from shardshift.llm.suffixes import MARK_SCHEMA, Sampling, SparseSuffixes, compare_neighbours
 from shardshift.llm.words import Words
 from shardshift.operators.graph_blocks import whole_blocks
 from shardshift.workspace import materialize
 
 MIN_WORDS = 50
-# The most suffixes with one head that a single task sorts.
+# A head with more suffixes is dealt into pieces of about this size, which different tasks sort.
 BUCKET_SUFFIXES = 1_000
 
 _DOCUMENT = ["doc", "variant"]
@@ -68,11 +67,7 @@ def remove_repeated_passages(
 
     with releasing_shuffles(docs.sparkSession):
         unsettled = _suffixes_with_shared_heads(texts, sampling, bucket_suffixes)
-    marks = _sort_and_compare(_with_surroundings(texts, unsettled.where("NOT crowded"), sampling), sampling, place)
-    crowded = unsettled.where("crowded")
-    if not crowded.isEmpty():
-        marks = marks.unionByName(_compare_by_window(_with_surroundings(texts, crowded, sampling), sampling, place))
-
+    marks = _across_pieces(_sort_and_compare(_with_surroundings(texts, unsettled, sampling), sampling, place), place)
     marks = marks.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("position", "repeated", "later")).alias("marks"))
     marked_text = F.when(F.col("marks").isNotNull(), F.col("text"))
 
@@ -94,7 +89,7 @@ def remove_repeated_passages(
 
 
 def _suffixes_with_shared_heads(texts: DataFrame, sampling: Sampling, bucket_suffixes: int) -> DataFrame:
-    """``(doc, variant, crowded, positions)`` of the suffixes that sorting by head alone does not tell apart."""
+    """``(doc, variant, positions, pieces)`` of the suffixes that sorting by head alone does not tell apart."""
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,8 +100,9 @@ def _suffixes_with_shared_heads(texts: DataFrame, sampling: Sampling, bucket_suf
     suffixes = texts.drop("id").mapInArrow(sample, "doc long, variant long, position int, head long")
     suffixes = materialize(suffixes, "suffixes")
     heads = materialize(suffixes.groupBy("head").count().where("count > 1"), "heads")
-    shared = suffixes.join(heads, "head").groupBy(*_DOCUMENT, (F.col("count") > bucket_suffixes).alias("crowded"))
-    return materialize(shared.agg(F.collect_set("position").alias("positions")), "unsettled")
+    entry = F.struct("position", F.ceil(F.col("count") / bucket_suffixes).alias("pieces"))
+    shared = suffixes.join(heads, "head").groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(entry)).alias("own"))
+    return materialize(shared.selectExpr(*_DOCUMENT, "own.position AS positions", "own.pieces"), "unsettled")
 
 
 def _with_surroundings(texts: DataFrame, wanted: DataFrame, sampling: Sampling) -> DataFrame:
@@ -120,9 +116,10 @@ def _with_surroundings(texts: DataFrame, wanted: DataFrame, sampling: Sampling)
                 chosen = np.isin(found.text << 32 | found.position, asked)
                 before, after = found.surroundings(chosen)
                 rows = _suffix_rows(batch[part], found, chosen)
+                rows = rows.append_column("pieces", batch["pieces"][part].flatten())
                 yield rows.append_column("before", before).append_column("after", after)
 
-    schema = "doc long, variant long, position int, head long, before binary, after binary"
+    schema = "doc long, variant long, position int, head long, pieces long, before binary, after binary"
     return texts.join(wanted, _DOCUMENT).mapInArrow(fetch, schema)
 
 
@@ -132,28 +129,30 @@ def _suffix_rows(texts: pa.RecordBatch, found: SparseSuffixes, chosen: np.ndarra
 
 
 def _sort_and_compare(suffixes: DataFrame, sampling: Sampling, place: list[str]) -> DataFrame:
-    compare = partial(compare_neighbours, slack=sampling.slack, place_columns=place)
+    """The marks of ``compare_neighbours``. A block is one piece of one head."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for buckets in whole_blocks(batches):
-            yield from compare(buckets.rename_columns({"block": "head"})).to_batches()
-
-    in_order = suffixes.repartition("head").sortWithinPartitions("head", "after").withColumnRenamed("head", "block")
-    return in_order.mapInArrow(scan, "doc long, variant long, position int, repeated long, later long")
-
-
-def _compare_by_window(suffixes: DataFrame, sampling: Sampling, place: list[str]) -> DataFrame:
-    """The same marks for heads too common for one task: each extension to a whole window is a salted group."""
-    left, right = F.col("left"), sampling.slack - F.col("left")
-    windows = F.sequence(sampling.slack - F.expr("length(after) DIV 4"), F.expr("length(before) DIV 4"))
-    words = F.xxhash64("head", left, F.substring("before", 1, 4 * left), F.substring("after", 1, 4 * right))
-    extended = suffixes.withColumn("left", F.explode(windows.cast("array<int>")))
-    extended = extended.select(*_DOCUMENT, "position", "left", words.alias("words"))
-    here = F.struct(*place)
-    groups = with_group_totals(extended, ["words"], "doc", least=(F.min, here), greatest=(F.max, here))
-    bit = F.expr("shiftleft(1L, left)")
-    later = F.when(F.col("least") < here, bit).otherwise(0)
-    return groups.where("least < greatest").select(*_DOCUMENT, "position", bit.alias("repeated"), later.alias("later"))
+        for blocks in whole_blocks(batches):
+            for marks in compare_neighbours(blocks, sampling.slack, place):
+                yield from marks.to_batches()
+
+    dealt = suffixes.withColumn("block", F.xxhash64("head", F.pmod(F.xxhash64(*_DOCUMENT, "position"), "pieces")))
+    return dealt.repartition("block").sortWithinPartitions("block", "head", "after").mapInArrow(scan, MARK_SCHEMA)
+
+
+def _across_pieces(marks: DataFrame, place: list[str]) -> DataFrame:
+    """Settle the undecided windows. Of a common window, only the first place in each piece is left to meet here."""
+    meeting = F.when(F.col("undecided") != 0, F.col("words")).otherwise(F.xxhash64(*_DOCUMENT, "position"))
+    same_words = Window.partitionBy("meeting")
+    ends = {"least": F.min("here").over(same_words), "greatest": F.max("here").over(same_words)}
+    compared = marks.withColumns({"meeting": meeting, "here": F.struct(*place)}).withColumns(ends)
+    settled = compared.selectExpr(
+        *_DOCUMENT,
+        "position",
+        "repeated | IF(least < greatest, undecided, 0) AS repeated",
+        "later | IF(least < here, undecided, 0) AS later",
+    )
+    return settled.where("repeated != 0")
 
 
 def _cut(text: bytes | None, marks: pa.StructArray | None, sampling: Sampling) -> tuple:

@@ -8,6 +8,7 @@ number ``n`` is the one that starts ``n`` words before the head.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shardshift.llm.batches import pack, ragged_range, run_starts, unpack
-from shardshift.llm.words import Words, gram_codes
+from shardshift.llm.words import Words, gram_codes, scramble
+
+MARK_SCHEMA = "doc long, variant long, position int, repeated long, later long, undecided long, words long"
 
 _LOW_HALF = np.uint64(2**32 - 1)
 
@@ -66,34 +69,69 @@ class SparseSuffixes:
         return before, pack(short_codes[start[suffix] + self._sampling.head_words + step], right)
 
 
-def compare_neighbours(suffixes: pa.Table, slack: int, place_columns: list[str]) -> pa.Table:
-    """Find the repeated windows of suffixes that are sorted by ``head`` and ``after``, with whole head groups.
+def compare_neighbours(suffixes: pa.Table, slack: int, place_columns: list[str]) -> Iterator[pa.Table]:
+    """Find the repeated windows of suffixes that are sorted by ``block``, ``head`` and ``after``, in whole blocks.
 
     A match extends to the right as far as the words after the heads agree between neighbours in this order, and
     to the left as far as the words before them agree between neighbours in the mirrored order. Two suffixes share
-    a window if they lie in the same run of both. Returns the suffixes that share one with another place, with
-    two bit masks by window number: ``repeated``, and ``later`` where a lesser place has the window too.
+    a window if they lie in the same run of both.
+
+    Yields rows of ``MARK_SCHEMA``, whose masks have a bit per window number. A window is ``repeated`` if another
+    place has it too, and ``later`` if a lesser place does. Where a head has several ``pieces``, the first place of
+    each window in this piece is still ``undecided``. It gets a row of its own with a code of the window's ``words``.
     """
-    right_reach, right_match = _neighbour_matches(suffixes, "after", slack)
-    mirrored = pc.sort_indices(suffixes, [("head", "ascending"), ("before", "ascending")]).to_numpy()
-    left_reach, left_match = _neighbour_matches(suffixes.select(["head", "before"]).take(mirrored), "before", slack)
-    unmirror = np.argsort(mirrored)
-    left_reach, place = left_reach[unmirror], _dense_rank(suffixes.select(place_columns))
+    mirrored = pc.sort_indices(suffixes, [(name, "ascending") for name in ("block", "head", "before")]).to_numpy()
+    after, before = _Side(suffixes, "after", slack), _Side(suffixes.take(mirrored), "before", slack)
+    unmirror, place = np.argsort(mirrored), _dense_rank(suffixes.select(place_columns))
+    left_reach, is_split = before.reach[unmirror], suffixes["pieces"].to_numpy() > 1
+    heads = suffixes["head"].to_numpy().view(np.uint64)
 
     repeated, later = np.zeros((2, len(suffixes)), np.int64)
     for left in range(slack + 1):
         right = slack - left
-        rows = np.flatnonzero((left_reach >= left) & (right_reach >= right))
-        run_pair = np.cumsum(right_match < right)[rows] << 32 | np.cumsum(left_match < left)[unmirror[rows]]
+        rows = np.flatnonzero((left_reach >= left) & (after.reach >= right))
+        run_pair = after.runs(right)[rows] << 32 | before.runs(left)[unmirror[rows]]
         order = np.argsort(run_pair)
         rows, first = rows[order], run_starts(run_pair[order])
         sizes = np.diff(first, append=len(rows))
         least, greatest = (np.repeat(end.reduceat(place[rows], first), sizes) for end in (np.minimum, np.maximum))
         repeated[rows[least < greatest]] |= 1 << left
         later[rows[least < place[rows]]] |= 1 << left
-    marked = suffixes.select(["doc", "variant", "position"])
-    marked = marked.append_column("repeated", pa.array(repeated)).append_column("later", pa.array(later))
-    return marked.filter(repeated != 0)
+
+        leading = rows[is_split[rows] & (least == place[rows])]
+        if len(leading):
+            words = scramble(heads[leading] + before.code(unmirror[leading], left)) + after.code(leading, right)
+            yield _marks(suffixes, leading, 0, 0, 1 << left, words.view(np.int64))
+    marked = np.flatnonzero(repeated)
+    yield _marks(suffixes, marked, repeated[marked], later[marked], 0, 0)
+
+
+class _Side:
+    """The words on one side of the heads, for suffixes that are sorted by them. Each has ``reach`` words."""
+
+    def __init__(self, suffixes: pa.Table, side: str, slack: int):
+        codes, self.reach = unpack(suffixes[side], np.uint32)
+        self._words = np.zeros((len(suffixes), slack + 1), np.uint32)
+        self._words[np.arange(slack + 1) < self.reach[:, None]] = codes
+        differs = self._words[1:] != self._words[:-1]
+        differs[np.arange(len(differs)), np.minimum(self.reach[1:], self.reach[:-1])] = True
+        self._agreeing = np.concatenate([[0], differs.argmax(axis=1)])
+        for boundary in ("block", "head"):
+            self._agreeing[run_starts(suffixes[boundary].to_numpy())] = -1
+
+    def runs(self, words: int) -> np.ndarray:
+        """Number the runs of neighbours that agree in so many words."""
+        return np.cumsum(self._agreeing < words)
+
+    def code(self, rows: np.ndarray, words: int) -> np.ndarray:
+        """One code for the first ``words`` words of each of these rows."""
+        return scramble(self._words[rows, :words] | np.arange(1, words + 1, dtype=np.uint64) << np.uint64(32)).sum(1)
+
+
+def _marks(suffixes: pa.Table, rows: np.ndarray, *values: np.ndarray | int) -> pa.Table:
+    places = suffixes.select(["doc", "variant", "position"]).take(rows)
+    columns = [*places.columns, *(np.full(len(rows), value, np.int64) for value in values)]
+    return pa.table(columns, [*places.column_names, "repeated", "later", "undecided", "words"])
 
 
 def _sliding_argmin(codes: np.ndarray, width: int) -> np.ndarray:
@@ -107,18 +145,6 @@ def _sliding_argmin(codes: np.ndarray, width: int) -> np.ndarray:
     return (least & _LOW_HALF).view(np.int64)
 
 
-def _neighbour_matches(suffixes: pa.Table, side: str, slack: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's number of words on one side, and how many agree with the row above; -1 under another head."""
-    codes, reach = unpack(suffixes[side], np.uint32)
-    words = np.zeros((len(reach), slack + 1), np.uint32)
-    words[np.arange(slack + 1) < reach[:, None]] = codes
-    differs = words[1:] != words[:-1]
-    differs[np.arange(len(differs)), np.minimum(reach[1:], reach[:-1])] = True
-    matches = np.concatenate([[0], differs.argmax(axis=1)])
-    matches[run_starts(suffixes["head"].to_numpy())] = -1
-    return reach, matches
-
-
 def _dense_rank(rows: pa.Table) -> np.ndarray:
     values = np.array([column.to_numpy() for column in rows.columns])
     order = np.lexsort(values[::-1])

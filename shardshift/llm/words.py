@@ -37,14 +37,14 @@ class Words:
         """One code per word, from all its bytes, which are taken eight at a time."""
         loads = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         sizes = self.ends - self.starts
-        codes = _scramble(loads[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)])
+        codes = scramble(loads[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)])
 
         long_words = np.flatnonzero(sizes > 8)
         owner, step = ragged_range((sizes[long_words] - 1) // 8)
         word, offset = long_words[owner], 8 * (step + 1)
-        rest = _scramble(loads[self.starts[word] + offset] & _LOW_BYTES[np.minimum(sizes[word] - offset, 8)])
-        np.add.at(codes, word, _scramble(rest + offset.view(np.uint64)))
-        return _scramble(codes + sizes.view(np.uint64))
+        rest = scramble(loads[self.starts[word] + offset] & _LOW_BYTES[np.minimum(sizes[word] - offset, 8)])
+        np.add.at(codes, word, scramble(rest + offset.view(np.uint64)))
+        return scramble(codes + sizes.view(np.uint64))
 
 
 def gram_codes(codes: np.ndarray, length: int) -> np.ndarray:
@@ -53,7 +53,7 @@ def gram_codes(codes: np.ndarray, length: int) -> np.ndarray:
     while covered < length:
         step = min(covered, length - covered)
         covered += step
-        codes = _scramble(codes[:-step] * _GOLDEN + codes[step:] + np.uint64(covered))
+        codes = scramble(codes[:-step] * _GOLDEN + codes[step:] + np.uint64(covered))
     return codes
 
 
@@ -75,7 +75,8 @@ def shingle_sets(texts: Sequence[bytes], length: int) -> list[np.ndarray]:
     return sets
 
 
-def _scramble(values: np.ndarray) -> np.ndarray:
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Mix the bits of unsigned 64-bit integers, one to one."""
     values = (values ^ (values >> np.uint64(30))) * _FIRST
     values ^= values >> np.uint64(27)
     values *= _SECOND
