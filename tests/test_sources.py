@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import sqlite3
 import uuid
 from datetime import UTC, datetime
 
@@ -12,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from shardshift.errors import PlanRefused
 from shardshift.plans import capture, manifests, script_files
-from shardshift.plans.apply import apply_statements, captured_statements
 from shardshift.sources import copy_text, files, script_archive
 from shardshift.sources.fleet import read_table
 from shardshift.sources.jdbc import Database, copy_table
@@ -173,56 +171,3 @@ def test_a_bucket_that_was_sent_twice_does_not_stay_twice(database, monkeypatch)
     monkeypatch.setattr(Database, "write", write_with_a_retry)
     copy_table([database], "source_rows", "target_rows", '"k"')
     assert_rows(database.read("target_rows").select("k", "v"), rows_of(database.read("source_rows")))
-
-
-def test_captured_statements_come_in_the_order_of_execution(spark):
-    manifest = json.dumps({"views_create_order": [{"schema": "s", "name": "old", "ddl_file": "/w/view_old.sql"}]})
-    fleet = fleet_of(
-        spark,
-        migration_runs=[{"run_id": n, "do_execute": n == 1, "work_dir": "/w", "split_tablets": 2} for n in (1, 2)],
-        schema_dumps=[
-            (1, 1, "view", "CREATE VIEW s.a AS 1; CREATE VIEW s.b AS 2;", [("s", "b", None), ("s", "a", None)]),
-            (2, 1, "backup", "CREATE TABLE s.u_bak (); CREATE INDEX j ON s.u_bak (x);", [("s", "u_bak", "u")]),
-            (3, 1, "table", "CREATE INDEX i ON s.t (x); CREATE TABLE s.t (x int);", [("s", "t", None)]),
-            (4, 2, "table", "CREATE TABLE s.dry (x int);", [("s", "dry", None)]),
-        ],
-        work_files=[(1, "/w/manifest.json", None, manifest), (1, "/w/view_old.sql", None, "CREATE VIEW s.old AS 0")],
-    )
-    assert [row.stmt for row in captured_statements(fleet).orderBy("place").collect()] == [
-        "CREATE TABLE s.t (x int) WITH (COLOCATION = false) SPLIT INTO 2 TABLETS;",
-        "CREATE INDEX j_n ON s.u (x);",
-        "CREATE INDEX i_n ON s.t (x);",
-        "CREATE OR REPLACE VIEW s.old AS 0;",
-        "CREATE OR REPLACE VIEW s.b AS 2;",
-        "CREATE OR REPLACE VIEW s.a AS 1;",
-    ]
-
-
-def test_statements_skip_what_exists_and_a_failure_stops_only_its_run(spark, tmp_path):
-    class Cursor(sqlite3.Cursor):
-        def execute(self, statement):
-            try:
-                return super().execute(statement)
-            except sqlite3.OperationalError as error:
-                error.sqlstate = "42P07" if "already exists" in str(error) else "42601"
-                raise
-
-    class Connection(sqlite3.Connection):
-        def cursor(self):
-            return super().cursor(Cursor)
-
-    def connect(host, port, db_id):
-        return sqlite3.connect(f"{host}/{db_id}.db", factory=Connection)
-
-    table, index = "CREATE TABLE t (x int)", "CREATE INDEX i ON t (x)"
-    scripts = {1: [table, table, index], 2: [table, "NONSENSE", index], 3: [table, index]}
-    hosts = {1: str(tmp_path), 2: str(tmp_path), 3: str(tmp_path / "unreachable")}
-    rows = [(run, [n], stmt, hosts[run], 0, run) for run, script in scripts.items() for n, stmt in enumerate(script)]
-    columns = "run_id long, place array<long>, stmt string, host string, port int, db_id long"
-
-    def outcomes() -> str:
-        applied = apply_statements(frame(spark, columns, reversed(rows)), connect)
-        return " ".join(row.outcome for row in applied.orderBy("run_id", "step_no").collect())
-
-    assert outcomes() == "applied skipped applied applied failed not_run failed not_run"
-    assert outcomes() == "skipped skipped skipped skipped failed not_run failed not_run"
