@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 SLOT_SECONDS = 60
 
-# A span of more slots than this, or without an end, is filed once under _ANY_SLOT instead.
-_MAX_SLOTS = 60
-_ANY_SLOT = -(2**62)
+# A minute, an hour, a week and about four years. A span is filed at the greatest width that it fills.
+_SLOT_WIDTHS = (SLOT_SECONDS, 3_600, 604_800, 200 * 604_800)
+# The width and slot of the spans without an end.
+_OPEN = 0
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -19,9 +20,9 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20, 6)").cast("double")
 
 
-def time_slot(moment: Column) -> Column:
+def time_slot(moment: Column, width: Column | int = SLOT_SECONDS) -> Column:
     """The number of the slot that a ``timestamp_ntz`` lies in; later moments never have lower numbers."""
-    return F.floor((moment - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("long") / SLOT_SECONDS)
+    return F.floor((moment - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("long") / width)
 
 
 def join_within(
@@ -29,15 +30,31 @@ def join_within(
 ) -> DataFrame:
     """Join each point to the spans of its key that contain it, both ends included; a null end is open.
 
-    Time is part of the join key, so a key that is reused by thousands of short spans costs each
-    point only the spans of its own slot, plus the few long ones. ``points`` may be a stream.
+    ``points`` may be a stream.
     """
-    first, last = time_slot(F.col(start)), time_slot(F.col(end))
-    any_slot = F.lit(_ANY_SLOT)
-    covered = F.when((last - first).between(0, _MAX_SLOTS), F.sequence(first, last)).otherwise(F.array(any_slot))
+    is_inside = F.col(at).between(F.col(start), F.coalesce(end, at))
+    return candidate_pairs(points, spans, key, at, start, end).where(is_inside)
+
+
+def candidate_pairs(
+    points: DataFrame, spans: DataFrame, key: Sequence[str], at: str, start: str, end: str
+) -> DataFrame:
+    """The pairs that ``join_within`` tests: those that share their key and a time slot.
+
+    A span of a minute or more is at least as long as its slots. So of the spans that follow each other under
+    one key, a point meets at most two per width, however many and however long they are.
+    """
+    seconds = seconds_between(F.col(start), F.col(end))
+    filled = (F.when(seconds >= width, width) for width in reversed(_SLOT_WIDTHS))
+    own_width = F.coalesce(F.when(F.col(end).isNull(), _OPEN), *filled, F.lit(SLOT_SECONDS))
+
+    def slot(moment: str) -> Column:
+        return F.when(F.col("width") == _OPEN, _OPEN).otherwise(time_slot(F.col(moment), F.col("width")))
+
+    filed = spans.where(F.col(start) <= F.coalesce(end, start)).withColumn("width", own_width)
     return (
-        points.withColumn("slot", F.explode(F.array(time_slot(F.col(at)), any_slot)))
-        .join(spans.withColumn("slot", F.explode(covered)), [*key, "slot"])
-        .where(F.col(at).between(F.col(start), F.coalesce(end, at)))
-        .drop("slot")
+        points.withColumn("width", F.explode(F.lit([*_SLOT_WIDTHS, _OPEN])))
+        .withColumn("slot", slot(at))
+        .join(filed.withColumn("slot", F.explode(F.sequence(slot(start), slot(end)))), [*key, "width", "slot"])
+        .drop("width", "slot")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shardshift.operators import constraints, progress
+from shardshift.operators import constraints, intervals, progress
 from shardshift.plans.foreign_keys import migration_groups
 from shardshift.sources.fleet import Fleet
 from tests.support import physical_plan, rows_of, settings
@@ -16,6 +16,8 @@ ROWS = 120_000
 def everything_counts_as_large(spark):
     changes = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        # As in a session that lacks the recommended settings.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.files.maxRecordsPerFile": "10000",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
@@ -48,10 +50,23 @@ def test_a_huge_group_gets_its_totals_in_several_tasks(spark):
     assert "skew=true" in physical_plan(groups)
 
 
+def one_after_the_other(spark, count: int, seconds: int):
+    """Tasks of one process, each with a poll in its last second."""
+    at = f"TIMESTAMP_NTZ '1960-01-01' + make_dt_interval(0, 0, 0, {seconds + 1} * id + {{}})"
+    spans = f"{at.format(0)} AS started_at", f"{at.format(seconds)} AS ended_at"
+    numbers = spark.range(0, count, 1, 8)
+    tasks = numbers.selectExpr("id AS task_id", "1 AS run_id", "'index' AS kind", "9 AS dst_pid", *spans)
+    return tasks, numbers.selectExpr("id", "1 AS run_id", "9 AS pid", f"{at.format(seconds)} AS polled_at")
+
+
 def test_one_process_that_runs_every_task_is_not_compared_with_every_poll(spark):
-    at = "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, 0, 2 * id + {})"
-    spans = f"{at.format(0)} AS started_at", f"{at.format(1)} AS ended_at"
-    tasks = ids(spark).selectExpr("id AS task_id", "1 AS run_id", "'index' AS kind", "9 AS dst_pid", *spans)
-    polls = ids(spark).selectExpr("id", "1 AS run_id", "9 AS pid", f"{at.format(1)} AS polled_at")
-    matched = progress.task_polls(tasks, polls, "index", ["dst"])
+    matched = progress.task_polls(*one_after_the_other(spark, ROWS, 1), "index", ["dst"])
     assert rows_of(matched.selectExpr("count(*)", "every(id = task_id)")) == [(ROWS, True)]
+
+
+@pytest.mark.parametrize("seconds", [3_599, 3_700, 5 * 3_600, 30 * 86_400])
+def test_candidate_pairs_grow_linearly_with_long_tasks(spark, seconds):
+    tasks, polls = one_after_the_other(spark, 4_000, seconds)
+    pairs = intervals.candidate_pairs(polls, tasks, ["run_id"], "polled_at", "started_at", "ended_at")
+    [(candidates, own)] = rows_of(pairs.selectExpr("count(*)", "count_if(id = task_id)"))
+    assert own == 4_000 and candidates <= 2 * own
