@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,12 @@ from shardshift.session import union_all
 from shardshift.sources.warehouse import PROFILE_PROPERTY, Table
 from shardshift.workspace import store
 
-# 2^16 registers give a standard error of 0.4% in 64 KB per column.
-_SKETCH_LOG_REGISTERS = 16
-# A histogram bound is off by at most one part in this many of the values.
+# 2^14 registers give a standard error of 0.8% in 16 KB per column.
+_SKETCH_LOG_REGISTERS = 14
+# A quantile sketch is off by at most one part in this many of the values, and so is its summary by marks.
 _QUANTILE_ACCURACY = 2_000
+# The sketches of all splits are merged in this many groups first, and only those groups meet in one task.
+_MERGE_GROUPS = 256
 
 _MOMENTS = (T.TimestampType, T.TimestampNTZType)
 _ANALYZABLE = (T.NumericType, T.StringType, T.BinaryType, T.BooleanType, T.DateType, *_MOMENTS)
@@ -74,33 +77,52 @@ def _profile_of_type(rows: DataFrame, columns: Sequence[str], kind: T.DataType)
 
 def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact ``non_null_count`` and a ``distinct_estimate``; only sketches are shuffled."""
-    hashes = rows.selectExpr(*(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in identifiers(columns)))
+    hashes = [f"nvl2({column}, xxhash64({column}), NULL)" for column in identifiers(columns)]
+    parts = _per_merge_group(rows, hashes, f"hll_sketch_agg({{0}}, {_SKETCH_LOG_REGISTERS}) AS sketch")
 
-    def entry(name: str) -> str:
-        column = identifier(name)
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({column}, {_SKETCH_LOG_REGISTERS}))"
-        return f"""struct({literal(name)} AS column_name, count({column}) AS non_null_count,
-                          least({estimate}, count({column})) AS distinct_estimate)"""
+    def entry(number: int, name: str) -> str:
+        filled = f"coalesce(sum(parts[{number}].filled), 0)"
+        estimate = f"hll_sketch_estimate(hll_union_agg(parts[{number}].sketch, true))"
+        return f"""struct({literal(name)} AS column_name, {filled} AS non_null_count,
+                          least({estimate}, {filled}) AS distinct_estimate)"""
 
-    return _one_row_each(hashes, map(entry, columns))
+    return _one_row_each(parts, starmap(entry, enumerate(columns)))
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bars: int = 100) -> DataFrame:
     """Bounds 0 to ``bars`` of an equal-height histogram of each numeric column, nulls and NaN aside.
 
-    The outer bounds are exact; the inner ones come from a mergeable quantile sketch.
+    The outer bounds are exact. For the inner ones, each merge group sums up its quantile sketch by evenly
+    spaced marks that stand for equally many values, and the marks of all groups are counted off in order.
     """
-    numbers = rows.selectExpr(*(f"nanvl(double({column}), NULL) AS {column}" for column in identifiers(columns)))
-    inner = ", ".join(f"{bound / bars!r}D" for bound in range(1, bars))
-
-    def entry(name: str) -> str:
-        column = identifier(name)
-        quantiles = f"percentile_approx({column}, array({inner}), {_QUANTILE_ACCURACY})"
-        return f"""struct({literal(name)} AS column_name, count({column}) AS value_count,
-                          concat(array(min({column})), {quantiles}, array(max({column}))) AS bounds)"""
-
-    return _one_row_each(numbers, map(entry, columns)).selectExpr(
-        "column_name", "posexplode(bounds) AS (bound_no, bound_value)", "value_count"
+    numbers = [f"nanvl(double({column}), NULL)" for column in identifiers(columns)]
+    count = _QUANTILE_ACCURACY // 2
+    middles = ", ".join(f"{(mark + 0.5) / count!r}D" for mark in range(count))
+    quantiles = f"percentile_approx({{0}}, array({middles}), {_QUANTILE_ACCURACY})"
+    parts = _per_merge_group(rows, numbers, f"min({{0}}) AS least, max({{0}}) AS greatest, {quantiles} AS marks")
+    marks = parts.selectExpr("posexplode(parts)").selectExpr("pos", "col.*").withColumn("mark", F.explode("marks"))
+
+    column = "OVER (PARTITION BY pos)"
+    counted = marks.selectExpr(
+        f"array({', '.join(map(literal, columns))})[pos] AS column_name",
+        "mark",
+        "filled",
+        "sum(filled) OVER (PARTITION BY pos ORDER BY mark ROWS UNBOUNDED PRECEDING) AS reached",
+        f"sum(filled) {column} AS total",
+        f"min(least) {column} AS least",
+        f"max(greatest) {column} AS greatest",
+    )
+    first = f"IF(reached = filled, 0, int({bars} * ((reached - filled) / total)) + 1)"
+    last = f"int({bars} * (reached / total))"
+    return (
+        counted.where(f"{first} <= {last}")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS bound_no")
+        .selectExpr(
+            "column_name",
+            "bound_no",
+            f"CASE bound_no WHEN 0 THEN least WHEN {bars} THEN greatest ELSE mark END AS bound_value",
+            f"total div {count} AS value_count",
+        )
     )
 
 
@@ -142,6 +164,14 @@ def key_skew(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     return union_all(map(measure, keys)).where("key_count > 0")
 
 
+def _per_merge_group(rows: DataFrame, values: Sequence[str], aggregates: str) -> DataFrame:
+    """At most ``_MERGE_GROUPS`` rows of ``parts``: for each value, its ``filled`` count and ``aggregates`` of {0}."""
+    names = [f"value{number}" for number in range(len(values))]
+    dealt = rows.selectExpr(f"spark_partition_id() % {_MERGE_GROUPS}", *values).toDF("merge_group", *names)
+    parts = ", ".join(f"struct(count({name}) AS filled, {aggregates.format(name)})" for name in names)
+    return dealt.groupBy("merge_group").agg(F.expr(f"array({parts}) AS parts"))
+
+
 def _one_row_each(rows: DataFrame, aggregates: Iterable[str]) -> DataFrame:
     """Compute several structs of aggregates in one pass and make a row of each."""
     return rows.selectExpr(f"array({', '.join(aggregates)}) AS entries").select(F.inline("entries"))

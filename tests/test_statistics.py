@@ -15,7 +15,7 @@ from shardshift.plans.risks import load_forecast
 from shardshift.queries import statistics
 from shardshift.queries.sql import expand_subqueries
 from shardshift.sources.fleet import Fleet
-from tests.support import assert_matches_sql, assert_rows, duck, frame, records, rows_of
+from tests.support import assert_matches_sql, assert_rows, duck, frame, physical_plan, records, rows_of
 
 LOADS = """
     SELECT task_id, date_diff('microsecond', started_at, ended_at) / 1e6 AS actual_seconds FROM run_tasks
@@ -53,6 +53,16 @@ def test_histogram_bounds_are_values_of_the_right_rank(spark, data_dir):
             assert below < up_to and below - slack <= k / 100 * len(values) <= up_to + slack
 
 
+def test_sketches_of_many_splits_are_merged_in_groups_first(spark, monkeypatch):
+    monkeypatch.setattr(operators, "_MERGE_GROUPS", 3)
+    rows = spark.range(0, 200_000, 1, 40)
+    assert operators._per_merge_group(rows, ["id"], "min({0})").count() == 3
+    estimates, bounds = operators.distinct_estimates(rows, ["id"]), operators.histograms(rows, ["id"])
+    assert all("hashpartitioning(merge_group" in physical_plan(result) for result in (estimates, bounds))
+    assert rows_of(estimates) == [("id", 200_000, pytest.approx(200_000, rel=0.02))]
+    assert [row[2] for row in sorted(rows_of(bounds))] == pytest.approx(range(0, 200_001, 2_000), abs=400)
+
+
 @pytest.mark.parametrize("size", [0, 2])
 def test_columns_without_values(spark, size):
     rows = frame(spark, "n int, text string", [(None, None)] * size)
