@@ -13,7 +13,7 @@ from shardshift.errors import ROW_COUNT_MESSAGE, RowCountMismatch
 from shardshift.functions.digests import checksum, digest
 from shardshift.functions.names import DEFAULT_SCHEMA, backup_name
 from shardshift.functions.sql import identifiers, literal
-from shardshift.operators.copying import append_by_name
+from shardshift.operators.copying import append_by_name, finish_replacement, replace_rows
 from shardshift.session import union_all
 from shardshift.sources.warehouse import Table
 from shardshift.workspace import materialize
@@ -132,20 +132,21 @@ class Repair:
 def repair(source: DataFrame, target: Table, key: Sequence[str]) -> Repair:
     """Make the stored target equal the source by deleting its wrong rows and copying only what it lacks.
 
-    A target that only lacks rows is appended to, not rewritten. An interrupted repair is finished by
-    running it again.
+    A target that only lacks rows is appended to. Otherwise it is written anew beside the old one and swapped
+    in, so it is never seen empty. An interrupted repair is finished by running it again.
     """
+    finish_replacement(target)
     action = "CASE problem WHEN 'missing' THEN 'inserted' WHEN 'extra' THEN 'deleted' ELSE 'replaced' END AS action"
     actions = materialize(key_problems(source, target.scan(), key).selectExpr(*identifiers(key), action), "repair")
     counts = dict.fromkeys(("inserted", "replaced", "deleted"), 0) | dict(actions.groupBy("action").count().collect())
 
+    fresh = source.join(actions, list(key), "semi")
     if counts["replaced"] or counts["deleted"]:
         # Parquet files cannot be edited, so deleting means writing the survivors anew.
-        survivors = materialize(target.scan().join(actions.where("action != 'inserted'"), list(key), "anti"), "kept")
-        target.truncate()
-        append_by_name(survivors, target)
-    if counts["replaced"] or counts["inserted"]:
-        append_by_name(source.join(actions, list(key), "semi"), target)
+        survivors = target.scan().join(actions.where("action != 'inserted'"), list(key), "anti")
+        replace_rows([survivors, fresh], target)
+    elif counts["inserted"]:
+        append_by_name(fresh, target)
 
     counts["kept"] = verify_row_counts(target, source, "its source") - counts["inserted"] - counts["replaced"]
     log.info("Repaired %s: %s", target, counts)

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from shardshift.errors import PlanRefused
 from shardshift.functions.buckets import DEFAULT_WORKERS, PARALLEL_COPY_ROWS, hash_bucket
-from shardshift.functions.sql import identifier, identifiers
+from shardshift.functions.sql import identifiers
 from shardshift.sources.warehouse import Table
 
 BUCKET_ROWS_PROPERTY = "shardshift.rows_per_bucket"
 
 _BUCKET, _TABLET = "__copy_bucket", "__copy_tablet"
+_DRAFT_SUFFIX, _REPLACED_SUFFIX = "_shardshift_draft", "_shardshift_replaced"
 
 
 @dataclass(frozen=True)
@@ -121,16 +122,43 @@ def record_bucket_rows(target: Table, bucket_column: str) -> dict[int, int]:
     return counts
 
 
-def _append(rows: DataFrame, target: Table) -> None:
+def replace_rows(parts: Sequence[DataFrame], target: Table) -> None:
+    """Make the rows of ``parts``, which may read the target, its only content. They are written once.
+
+    They go into a managed table of the same shape, which then takes the target's name. So readers find the
+    old rows or the new ones, never a part of them.
+    """
+    finish_replacement(target)
+    draft = target.create_like(target.sibling(target.name + _DRAFT_SUFFIX))
+    for rows in parts:
+        append_by_name(rows, draft)
+    target.rename_to(target.sibling(target.name + _REPLACED_SUFFIX))
+    finish_replacement(target)
+
+
+def finish_replacement(target: Table) -> None:
+    """Complete a ``replace_rows`` that was stopped after its first rename, or discard one that was stopped before."""
+    draft, replaced = (target.sibling(target.name + suffix) for suffix in (_DRAFT_SUFFIX, _REPLACED_SUFFIX))
+    if replaced.exists() and not target.exists():
+        draft.rename_to(target)
+    draft.drop()
+    replaced.drop()
+
+
+def arranged_for(rows: DataFrame, target: Table) -> DataFrame:
+    """``rows`` with the target's computed columns, dealt by tablet if it has any. Otherwise nothing is shuffled."""
     description = target.describe()
     if unknown := set(rows.columns) - {*target.read().columns, _BUCKET}:
         raise PlanRefused(f"{target} has no column {', '.join(sorted(unknown))}")
     rows = rows.withColumns({name: F.expr(expression) for name, expression in description.computed_columns.items()})
     if description.layout:
         rows = rows.withColumn(_TABLET, description.layout.tablet_of_row())
-    if pieces := [name for name in (_TABLET, _BUCKET) if name in rows.columns]:
+        pieces = [name for name in (*description.partition_columns, _TABLET, _BUCKET) if name in rows.columns]
         # Unlike a repartition, a rebalance splits a hot tablet over tasks and merges small ones.
-        folders = [identifier(name) for name in description.partition_columns if name in rows.columns]
-        rows = rows.hint("rebalance", *folders, *pieces).drop(*pieces)
+        rows = rows.hint("rebalance", *identifiers(pieces))
+    return rows.drop(_TABLET, _BUCKET)
+
+
+def _append(rows: DataFrame, target: Table) -> None:
     name = target.sql.replace("{", "{{").replace("}", "}}")
-    target.spark.sql(f"INSERT INTO {name} BY NAME SELECT * FROM {{rows}}", rows=rows)
+    target.spark.sql(f"INSERT INTO {name} BY NAME SELECT * FROM {{rows}}", rows=arranged_for(rows, target))

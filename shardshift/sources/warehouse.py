@@ -157,6 +157,14 @@ class Table:
         self.spark.sql(" ".join(filter(None, clauses)))
         return self
 
+    def create_like(self, other: Table, layout: Layout | None = None, marks: Mapping[str, str] | None = None) -> Table:
+        """Create ``other`` empty, with this table's shape, comment and properties, and ``marks`` as further ones."""
+        original = self.describe()
+        properties = {**original.properties, **(marks or {})}
+        properties.pop(PROFILE_PROPERTY, None)
+        partitions, comment = original.partition_columns, original.details.get("comment")
+        return other.create(self.declared_columns(), layout or original.layout, properties, partitions, comment)
+
     def attach(self, path: str) -> Table:
         """Give existing Parquet files this name. Dropping the table leaves them in place."""
         return self.create(self.spark.read.parquet(path).schema, location=full_path(self.spark, path))

@@ -13,7 +13,7 @@ from shardshift.functions.digests import checksum, digest
 from shardshift.operators import compare, copying, layout
 from shardshift.operators.copying import CopyOptions
 from shardshift.queries import copies, integrity
-from shardshift.sources.warehouse import Layout
+from shardshift.sources.warehouse import Layout, Table
 from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, records, rows_of, settings
 
 PAIRS = "k long, v string"
@@ -139,3 +139,34 @@ def test_a_target_that_only_lacks_rows_is_not_rewritten(spark, schema):
     files = set(target.read().inputFiles())
     compare.repair(frame(spark, PAIRS, [(1, "a"), (2, "b")]), target, ["k"])
     assert files < set(target.read().inputFiles())
+
+
+@pytest.mark.parametrize("renames_done", [0, 1])
+def test_a_stopped_repair_has_not_emptied_the_target_and_can_be_repeated(spark, schema, renames_done):
+    source, stale = frame(spark, PAIRS, [(1, "a"), (2, "b")]), [(1, "a"), (2, "stale")]
+    target = schema["t"].create(PAIRS, Layout(2, ("k",)))
+    copying.append_by_name(frame(spark, PAIRS, stale), target)
+    renames = iter([Table.rename_to] * renames_done)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Table, "rename_to", lambda table, other: next(renames)(table, other))
+        compare.repair(source, target, ["k"])
+    if not renames_done:
+        assert_rows(target.read(), stale)
+
+    compare.repair(source, target, ["k"])
+    assert_rows(target.read(), rows_of(source))
+    target.verify_layout(Layout(2, ("k",)))
+    assert spark.sql(f"SHOW TABLES IN {schema.name}").where("NOT isTemporary").count() == 1
+
+
+def test_only_a_target_with_a_layout_costs_a_shuffle(spark, schema, monkeypatch):
+    plans, arrange = [], copying.arranged_for
+
+    def watched(rows, target):
+        plans.append(physical_plan(arrange(rows, target)))
+        return arrange(rows, target)
+
+    monkeypatch.setattr(copying, "arranged_for", watched)
+    for target in (schema["flat"].create(PAIRS), schema["split"].create(PAIRS, Layout(2, ("k",)))):
+        copying.copy_in_buckets(spark.range(9).selectExpr("id AS k"), target, ["k"])
+    assert [plan.count("Exchange") for plan in plans] == [0, 1]
