@@ -28,6 +28,10 @@ class RowCountMismatch(MigrationError):
         self.source_rows = source_rows
 
 
+class ContentMismatch(MigrationError):
+    """A copy has as many rows as the table that it was made from, but not the same values."""
+
+
 class ConstraintViolation(MigrationError):
     """A loaded table breaks some of its constraints; ``violations`` counts the breaches of each."""
 

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StructField, StructType, VariantType
 
 from shardshift.functions.sql import identifier
 
@@ -35,12 +35,14 @@ def checksum(digests: Column) -> Column:
 
 def _parts(value: Column, kind: DataType) -> list[Column]:
     """What to hash for one value. Spark's hashes pass over nulls, so each level records its own."""
+    if isinstance(kind, VariantType):
+        return [value.isNull(), F.to_json(value)]
     if isinstance(kind, MapType):
         entry = StructType([StructField("key", kind.keyType), StructField("value", kind.valueType)])
         return _parts(F.sort_array(F.map_entries(value)), ArrayType(entry))
     if isinstance(kind, StructType):
         return [value.isNull(), *(part for field in kind for part in _parts(value[field.name], field.dataType))]
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, AtomicType):
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, AtomicType) and kind.elementType != VariantType():
         # The two texts differ exactly where the nulls are. Unlike a lambda, this keeps the stage compiled.
         return [value.isNull(), value, *(F.array_join(value.cast("array<string>"), ",", mark) for mark in "01")]
     if isinstance(kind, ArrayType):

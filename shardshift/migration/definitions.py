@@ -56,16 +56,18 @@ class TableDefinition:
         references = (key.columns for key in self.foreign_keys.values())
         return set().union(self.primary_key, self.not_null, *self.unique.values(), *references)
 
-    def violations(self, table: Table) -> dict[str, int]:
-        """The number of offending rows or key values for each constraint that the stored table breaks."""
+    def row_conditions(self) -> dict[str, str]:
+        """The NOT NULL and CHECK constraints by name, as SQL conditions that no row may make false."""
+        filled = (*self.primary_key, *self.not_null)
+        return {f"{name} not null": f"{identifier(name)} IS NOT NULL" for name in filled} | dict(self.checks)
+
+    def key_violations(self, table: Table) -> dict[str, int]:
+        """For each key of the stored table, the number of repeated values or of rows without a parent."""
         rows = table.scan()
         unique = {"primary key": self.primary_key, **self.unique}
-        filled = (*self.primary_key, *self.not_null)
-        required = {f"{name} not null": f"{identifier(name)} IS NOT NULL" for name in filled}
         offenders = {name: constraints.duplicate_keys(rows, key) for name, key in unique.items() if key}
-        offenders |= {name: rows.where(f"NOT ({check})") for name, check in {**required, **self.checks}.items()}
         for name, key in self.foreign_keys.items():
             if key.enforced:
                 parents = key.parent_of(table).scan()
                 offenders[name] = constraints.orphans(rows, key.columns, parents, key.parent_columns)
-        return {name: count for name, count in row_counts(offenders).items() if count}
+        return row_counts(offenders)

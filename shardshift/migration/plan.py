@@ -28,7 +28,7 @@ class Options:
     :param tablets: pieces of each new table; by default chosen from its row count.
     :param analyze: refresh the statistics of tables that had some.
     :param rollback: after a failure, restore the half-done table and the views.
-    :param view_schemas: schemas to search for dependent views, besides those of the tables.
+    :param view_schemas: schemas to search for dependent views, besides those of the tables; ``*`` is all.
     """
 
     copy: CopyOptions = CopyOptions()
@@ -74,6 +74,7 @@ class PlannedView:
     :param depends_on: the plan's other views that it reads, directly or not.
     :param ddl_file: its saved definition, relative to the work folder, so the folder may be moved.
     :param namespace: the schema in which its text was written, and ``settings`` those in force then.
+    :param statement: a second copy of the definition, from which a lost file is written again.
     """
 
     schema: str
@@ -82,6 +83,7 @@ class PlannedView:
     ddl_file: str
     namespace: str
     settings: Mapping[str, str]
+    statement: str = ""
 
     def __str__(self) -> str:
         return f"{self.schema}.{self.name}"
@@ -92,6 +94,7 @@ class Plan:
     """Tables in load order and views in create order.
 
     :param in_progress: a run has begun and not put everything back, so views may exist only here.
+    :param warnings: the kinds of damage that planning found in the work folder; see ``recovery``.
     """
 
     work_dir: str
@@ -100,6 +103,7 @@ class Plan:
     views_create_order: Sequence[PlannedView]
     dry_run: bool = True
     in_progress: bool = False
+    warnings: Sequence[str] = ()
 
     def save(self, spark: SparkSession) -> None:
         """Write the manifest, replacing the folder's earlier one in a single step."""
@@ -114,8 +118,8 @@ class Plan:
         try:
             text = read_text(spark, path)
             return None if text is None else cls._from_json(json.loads(text), work_dir)
-        except (ValueError, KeyError, TypeError) as error:
-            log.warning("Ignoring the unreadable manifest %s: %r", path, error)
+        except (AttributeError, KeyError, TypeError, ValueError) as error:
+            log.warning("The manifest %s cannot be read: %r", path, error)
             return None
 
     @classmethod

@@ -11,6 +11,7 @@ from shardshift.errors import PlanRefused
 from shardshift.functions.names import backup_name, table_list
 from shardshift.migration.definitions import TableDefinition
 from shardshift.migration.plan import Options, Plan, PlannedTable
+from shardshift.migration.recovery import Remains
 from shardshift.migration.states import State, TableMove, batch_state
 from shardshift.migration.views import capture_views, parents_first
 from shardshift.operators.compare import row_counts
@@ -20,6 +21,8 @@ from shardshift.sources.warehouse import Layout, Table
 ROWS_PER_TABLET = 10_000_000
 MIN_TABLETS, MAX_TABLETS = 4, 65_536
 
+ALL_SCHEMAS = "*"
+
 
 def plan_migration(
     spark: SparkSession,
@@ -45,7 +48,8 @@ def plan_migration(
     states = {name: moves[name].state() for name in order}
     batch_state(states)
 
-    earlier = _interrupted_plan(spark, work_dir, moves)
+    saved = Plan.load(spark, work_dir)
+    earlier = _interrupted_plan(saved, moves)
     remembered = {f"{table.schema}.{table.name}": table for table in (earlier.tables if earlier else ())}
     counts = row_counts({name: moves[name].source(states[name]).read() for name in order})
     planned = [
@@ -54,8 +58,12 @@ def plan_migration(
     ]
 
     schemas = sorted({move.table.schema for move in moves.values()} | {name.lower() for name in options.view_schemas})
-    views = capture_views(spark, order, schemas, work_dir, earlier.views_create_order if earlier else ())
-    plan = Plan(work_dir, options, planned, views, in_progress=earlier is not None)
+    if ALL_SCHEMAS in schemas:
+        schemas = [name for (name,) in spark.sql("SHOW SCHEMAS").collect()]
+    remains = Remains(spark, work_dir, saved, State.HALF_DONE in states.values())
+    views = capture_views(spark, order, schemas, work_dir, remains.views)
+    resumes = bool(earlier or remains.views)
+    plan = Plan(work_dir, options, planned, views, in_progress=resumes, warnings=remains.warnings)
     plan.save(spark)
     return plan
 
@@ -86,13 +94,12 @@ def _load_order(
     return parents_first({name: parents.get(name, set()) for name in moves})
 
 
-def _interrupted_plan(spark: SparkSession, work_dir: str, moves: Mapping[str, TableMove]) -> Plan | None:
-    """The plan of the run that was stopped in ``work_dir``, if any. Its manifest must not be lost."""
-    earlier = Plan.load(spark, work_dir)
+def _interrupted_plan(earlier: Plan | None, moves: Mapping[str, TableMove]) -> Plan | None:
+    """The work folder's plan if its run was stopped. That manifest must not be lost."""
     if earlier is None or not earlier.in_progress:
         return None
     if left_out := sorted({f"{table.schema}.{table.name}" for table in earlier.tables} - moves.keys()):
-        raise PlanRefused(f"{work_dir} belongs to an unfinished run that also moves {', '.join(left_out)}")
+        raise PlanRefused(f"{earlier.work_dir} belongs to an unfinished run that also moves {', '.join(left_out)}")
     return earlier
 
 
@@ -110,6 +117,9 @@ def _planned_table(
     columns = source.read().columns
     if unknown := sorted(definition.columns() - set(columns)):
         raise PlanRefused(f"{move.table} has no column {', '.join(unknown)}")
+    layout = move.layout()
+    if layout and not _is_as_requested(layout, tuple(definition.primary_key), options.tablets):
+        raise PlanRefused(f"{move.table} is hash-split already, but not as requested: {layout}")
     had_statistics = source.has_statistics() or bool(earlier and earlier.had_statistics)
     return PlannedTable(
         move.table.schema,
@@ -120,11 +130,17 @@ def _planned_table(
         data_copy_method=options.copy.method(row_count),
         had_statistics=had_statistics,
         will_analyze=had_statistics and options.analyze,
-        layout=move.layout() or _new_layout(tuple(definition.primary_key or columns[:1]), row_count, options),
+        layout=layout or _new_layout(tuple(definition.primary_key or columns[:1]), row_count, options),
         definition=definition,
     )
 
 
+def _is_as_requested(layout: Layout, key: tuple[str, ...], tablets: int | None) -> bool:
+    """A request that names no key, or no number of tablets, is met by any."""
+    has_the_key = not key or (layout.hash_columns, layout.sort_columns) == (key[:1], key)
+    return has_the_key and tablets in (None, layout.tablets)
+
+
 def _new_layout(key: tuple[str, ...], row_count: int, options: Options) -> Layout:
     power_of_two = 1 << (row_count // ROWS_PER_TABLET).bit_length()
     return Layout(options.tablets or min(max(power_of_two, MIN_TABLETS), MAX_TABLETS), key[:1], key)

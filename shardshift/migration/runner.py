@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
+import time
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
-from shardshift.errors import ConstraintViolation
 from shardshift.migration.definitions import TableDefinition
 from shardshift.migration.plan import Options, Plan, PlannedTable
 from shardshift.migration.planner import plan_migration
 from shardshift.migration.states import State, TableMove, batch_state
+from shardshift.migration.verification import verify_replacement
 from shardshift.migration.views import recreate_view, saved_definition
-from shardshift.operators.compare import verify_row_counts
 from shardshift.operators.copying import copy_rows
 from shardshift.operators.statistics import refresh_statistics
 from shardshift.sources.warehouse import Table
@@ -25,11 +26,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Step:
-    """Something that a migration has just done to a table or view."""
+    """Something that a migration has just done to a table or view, and the time since the step before."""
 
     action: str
     name: str
     detail: str = ""
+    seconds: float = 0.0
 
 
 class Migration:
@@ -43,6 +45,7 @@ class Migration:
         self.steps: list[Step] = []
         self._spark = spark
         self._on_step = on_step
+        self._last_step_at = time.monotonic()
 
     def run(self) -> None:
         """Take the views down, finish each table before starting the next, and put the views back."""
@@ -60,9 +63,19 @@ class Migration:
                     self.finalize(table)
                 self.analyze(table)
             self.end()
+        times = ", ".join(f"{phase} {seconds:.1f} s" for phase, seconds in self.elapsed().items())
+        log.info("Finished %d tables and %d views: %s", len(states), len(self.plan.views_create_order), times)
+
+    def elapsed(self) -> dict[str, float]:
+        """The seconds that this attempt has spent on each kind of step, and their ``total``."""
+        phases = Counter()
+        for step in self.steps:
+            phases[step.action] += step.seconds
+        return {**phases, "total": phases.total()}
 
     def begin(self) -> list[State]:
         """Detect the tables' states, make sure that the views can come back, and record that the run began."""
+        self._last_step_at = time.monotonic()
         states = {str(move.table): move.state() for move in map(self.move, self.plan.tables)}
         log.info("The run is %s", batch_state(states))
         for view in self.plan.views_create_order:
@@ -95,23 +108,21 @@ class Migration:
             self._done("truncate", move.table)
 
     def copy(self, table: PlannedTable) -> None:
-        """Fill the replacement from the backup. The rows are counted again, since a saved plan may be old."""
+        """Fill the replacement from the backup. A saved plan may be old, so a count of zero is checked again."""
         move = self.move(table)
         rows = move.backup.read()
+        row_count = table.row_count or rows.count()
 
         def committed(buckets: range) -> None:
             self._done("commit_buckets", move.table, f"{buckets[0]} to {buckets[-1]}")
 
-        method = copy_rows(rows, move.table, table.layout.sort_columns, rows.count(), self.plan.options.copy, committed)
+        method = copy_rows(rows, move.table, table.layout.sort_columns, row_count, self.plan.options.copy, committed)
         self._done("load", move.table, method)
 
     def finalize(self, table: PlannedTable) -> None:
-        """Check the replacement's row count, layout and constraints, and only then drop the backup."""
+        """Check the replacement's row count, layout, values and constraints, and only then drop the backup."""
         move = self.move(table)
-        row_count = verify_row_counts(move.table, move.backup.read(), f"backup {move.backup.name}")
-        move.table.verify_layout(table.layout)
-        if violations := table.definition.violations(move.table):
-            raise ConstraintViolation(str(move.table), violations)
+        row_count = verify_replacement(move, table)
         self._done("verify", move.table, f"{row_count:,} rows")
         move.drop_backup()
         self._done("drop_backup", move.table)
@@ -166,7 +177,8 @@ class Migration:
         self.plan.save(self._spark)
 
     def _done(self, action: str, subject: object, detail: str = "") -> None:
-        step = Step(action, str(subject), detail)
+        before, self._last_step_at = self._last_step_at, time.monotonic()
+        step = Step(action, str(subject), detail, self._last_step_at - before)
         self.steps.append(step)
         log.info("%-14s %s %s", step.action, step.name, step.detail)
         if self._on_step:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from enum import StrEnum
 
 from shardshift.errors import PlanRefused
-from shardshift.sources.warehouse import PROFILE_PROPERTY, Description, Layout, Table
+from shardshift.sources.warehouse import Description, Layout, Table
 
 # Marks a replacement until its backup is gone. Only a table with this mark is ever emptied or discarded.
 UNFINISHED_PROPERTY = "shardshift.unfinished_copy_of"
@@ -55,12 +55,8 @@ class TableMove:
 
     def swap_in_replacement(self, layout: Layout) -> None:
         """From ready to half done: the original becomes the backup, an empty table takes its name."""
-        original = self.table.describe()
-        properties = {**original.properties, UNFINISHED_PROPERTY: str(self.backup)}
-        properties.pop(PROFILE_PROPERTY, None)
         self.discard_shell()
-        comment = original.details.get("comment")
-        self._shell.create(self.table.declared_columns(), layout, properties, original.partition_columns, comment)
+        self.table.create_like(self._shell, layout, {UNFINISHED_PROPERTY: str(self.backup)})
         self.table.rename_to(self.backup)
         self._shell.rename_to(self.table)
 

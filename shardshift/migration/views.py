@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict
 from graphlib import CycleError, TopologicalSorter
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from shardshift.errors import MigrationError, PlanRefused
 from shardshift.functions.sql import identifier
 from shardshift.migration.plan import PlannedView
+from shardshift.session import side_by_side
 from shardshift.sources.files import read_text, write_text
 from shardshift.sources.warehouse import Table
 
@@ -20,7 +25,8 @@ log = logging.getLogger(__name__)
 
 # How an analyzed plan names each table or view of the session's catalog that it reads.
 _PLAN_READS = re.compile(r"SubqueryAlias spark_catalog\.`?(\w+)`?\.`?(\w+)`?$", re.MULTILINE)
-_SAVED_HEAD = "CREATE OR REPLACE VIEW "
+_VIEW_TEXT = "\nView Text: "
+_ENTRY_MARK, _SAVED_HEAD = "-- ", "CREATE OR REPLACE VIEW "
 
 
 def parents_first(parents: Mapping[str, Collection[str]]) -> list[str]:
@@ -44,31 +50,54 @@ def capture_views(
 ) -> list[PlannedView]:
     """Save the definition of each view in ``schemas`` that reads one of ``tables``; return them in create order.
 
-    The ``known`` views of an interrupted run come first and keep the definitions saved then.
+    The ``known`` views of an interrupted run keep the definitions saved then.
     """
     planned = {str(view): view for view in known}
-    views = {str(view): view for schema in schemas for view in _views_of(spark, schema) if str(view) not in planned}
-    reads = {name: read for name, view in views.items() if (read := _reads(view)).intersection(tables)}
-    for name in parents_first(reads):
-        view, details = views[name], views[name].describe().details
+    views = [view for view in _possible_readers(spark, tables, schemas) if str(view) not in planned]
+    reads = {view: read for view, read in zip(views, side_by_side(spark, _reads, views)) if read.intersection(tables)}
+    names = planned.keys() | set(map(str, reads))
+
+    def capture(view: Table) -> PlannedView:
+        details = view.describe().details
         [(statement,)] = spark.sql(f"SHOW CREATE TABLE {view.sql}").collect()
-        ddl_file = f"view_{name}.sql"
-        write_text(spark, f"{work_dir}/{ddl_file}", _SAVED_HEAD + statement.removeprefix("CREATE VIEW "))
-        planned[name] = PlannedView(
+        captured = PlannedView(
             view.schema,
             view.name,
-            depends_on=sorted(reads[name] & planned.keys()),
-            ddl_file=ddl_file,
+            depends_on=sorted(reads[view] & names),
+            ddl_file=f"view_{view}.sql",
             namespace=details.get("view_catalog_and_namespace", identifier(view.schema)),
             settings=details.get("view_creation_spark_configuration", {}),
+            statement=_SAVED_HEAD + statement.removeprefix("CREATE VIEW "),
         )
-    return list(planned.values())
+        save_definition(spark, captured, work_dir)
+        return captured
+
+    planned |= {str(view): view for view in side_by_side(spark, capture, reads)}
+    return [planned[name] for name in parents_first({name: set(view.depends_on) for name, view in planned.items()})]
+
+
+def save_definition(spark: SparkSession, view: PlannedView, work_dir: str) -> None:
+    """Write the view's file. A comment in its first line makes it complete even without the manifest."""
+    entry = {name: value for name, value in asdict(view).items() if name != "statement"}
+    write_text(spark, f"{work_dir}/{view.ddl_file}", f"{_ENTRY_MARK}{json.dumps(entry)}\n{view.statement}")
+
+
+def view_of_file(text: str) -> PlannedView | None:
+    """The view that ``save_definition`` wrote as this text; None if the text is damaged."""
+    entry, _, statement = text.partition("\n")
+    try:
+        view = PlannedView(**json.loads(entry.removeprefix(_ENTRY_MARK)), statement=statement)
+    except (TypeError, ValueError):
+        return None
+    return view if statement.startswith(_SAVED_HEAD) else None
 
 
 def saved_definition(spark: SparkSession, view: PlannedView, work_dir: str) -> str:
-    """The statement that recreates the view, whether or not it exists."""
-    statement = read_text(spark, f"{work_dir}/{view.ddl_file}") or ""
-    if not statement.startswith(_SAVED_HEAD):
+    """The statement in the view's file, which recreates it whether or not it exists."""
+    text = read_text(spark, f"{work_dir}/{view.ddl_file}") or ""
+    statement = text.partition("\n")[2] if text.startswith(_ENTRY_MARK) else text
+    is_cut_off = statement.strip() != view.statement.strip() and view.statement.startswith(statement)
+    if is_cut_off or not statement.startswith(_SAVED_HEAD):
         raise MigrationError(f"{work_dir}/{view.ddl_file} does not hold the definition of {view}")
     return statement
 
@@ -83,9 +112,22 @@ def recreate_view(spark: SparkSession, view: PlannedView, work_dir: str) -> None
     session.sql(saved_definition(spark, view, work_dir))
 
 
-def _views_of(spark: SparkSession, schema: str) -> list[Table]:
-    listed = spark.sql(f"SHOW VIEWS IN {identifier(schema)}").collect()
-    return [Table(spark, schema, view.viewName) for view in listed if not view.isTemporary]
+def _possible_readers(spark: SparkSession, tables: Collection[str], schemas: Iterable[str]) -> list[Table]:
+    """The views whose text names one of ``tables`` or another such view. One listing per schema gives all texts."""
+    mentioned_by = defaultdict(list)
+    for schema in schemas:
+        listed = spark.sql(f"SHOW TABLE EXTENDED IN {identifier(schema)} LIKE '*'").where("NOT isTemporary")
+        for view in listed.where(F.col("information").contains(_VIEW_TEXT)).collect():
+            for word in set(re.findall(r"\w+", view.information.partition(_VIEW_TEXT)[2].lower())):
+                mentioned_by[word].append(Table(spark, schema, view.tableName))
+
+    # A name that IDENTIFIER() puts together could be any.
+    names, found = ["identifier", *(table.rpartition(".")[2] for table in tables)], {}
+    for name in names:
+        readers = mentioned_by.pop(name, [])
+        names += [view.name.lower() for view in readers]
+        found |= {str(view): view for view in readers}
+    return list(found.values())
 
 
 def _reads(view: Table) -> set[str]:

@@ -52,6 +52,21 @@ def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return reader.load(folder).where("length > 0").select("path", "length", "content")
 
 
+def with_file_contents(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the text ``content`` of each row's file ``path`` below ``folder``; null if there is no such file.
+
+    The tasks open just those files, so a folder of any size need not be listed.
+    """
+    location = full_path(rows.sparkSession, folder)
+
+    @F.arrow_udf("string")
+    def read(paths: pa.Array) -> pa.Array:
+        store, root = open_location(location)
+        return pa.array((_get(store, f"{root}/{path}") for path in paths.to_pylist()), pa.string())
+
+    return rows.withColumn("content", read.asNondeterministic()("path"))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write or replace one small file in a single step."""
     _put(*open_location(full_path(spark, path)), text.encode())
@@ -59,11 +74,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The text of one small file; None if there is no such file."""
+    return _get(*open_location(full_path(spark, path)))
+
+
+def copy_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy one file within its file system."""
     store, name = open_location(full_path(spark, path))
-    if not store.get_file_info(name).is_file:
-        return None
-    with store.open_input_stream(name, compression=None) as file:
-        return file.read().decode()
+    store.copy_file(name, open_location(full_path(spark, new_path))[1])
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files directly in a folder; none if there is no such folder."""
+    store, name = open_location(full_path(spark, folder))
+    entries = store.get_file_info(fs.FileSelector(name, allow_not_found=True))
+    return sorted(entry.base_name for entry in entries if entry.is_file)
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
@@ -81,6 +105,13 @@ def open_location(location: str) -> tuple[fs.FileSystem, str]:
     return store, root.rstrip("/") + path
 
 
+def _get(store: fs.FileSystem, path: str) -> str | None:
+    if not store.get_file_info(path).is_file:
+        return None
+    with store.open_input_stream(path, compression=None) as file:
+        return file.read().decode(errors="replace")
+
+
 def _put(store: fs.FileSystem, path: str, content: bytes) -> None:
     folder = posixpath.dirname(path)
     store.create_dir(folder)

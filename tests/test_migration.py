@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
+import subprocess
+import sys
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -11,14 +14,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shardshift.cli import main
-from shardshift.errors import ConstraintViolation, MigrationError, PlanRefused, RowCountMismatch
-from shardshift.migration import ForeignKey, Migration, Options, Plan, State, TableDefinition, migrate
+from shardshift.errors import ConstraintViolation, ContentMismatch, MigrationError, PlanRefused, RowCountMismatch
+from shardshift.migration import ForeignKey, Migration, Options, Plan, State, TableDefinition, migrate, views
 from shardshift.migration.states import TableMove, batch_state
+from shardshift.migration.verification import summaries
 from shardshift.migration.views import parents_first
 from shardshift.operators.copying import CopyOptions, append_by_name
 from shardshift.operators.statistics import save_profile
 from shardshift.sources.warehouse import Layout, Schema, computed_columns
-from tests.support import assert_rows, frame, rows_of, settings
+from tests.support import assert_rows, frame, physical_plan, rows_of, settings
 
 OWNERS = [(1, "ann"), (2, None)]
 ITEMS = [(1, n, n, 10) for n in range(1, 6)] + [(2, 1, None, 10)]
@@ -193,6 +197,82 @@ def test_a_wrong_count_is_rolled_back(shop):
     shop.assert_whole()
 
 
+def test_a_changed_value_keeps_the_backup(shop):
+    def change_a_value(step):
+        if (step.action, step.name) == ("load", str(shop.schema["items"])):
+            shop.schema["items"].truncate()
+            changed = shop.schema["items_colocated_bak"].read().fillna({"size": 0})
+            append_by_name(changed, shop.schema["items"])
+
+    with pytest.raises(ContentMismatch):
+        shop.migrate("items", on_step=change_a_value, rollback=False)
+    assert_rows(shop.schema["items_colocated_bak"].read(), ITEMS)
+
+
+def test_all_row_constraints_share_one_scan_with_count_and_checksum(shop):
+    move = TableMove(shop.schema["items"].create_like(shop.schema["copy"]), shop.schema["items"])
+    assert physical_plan(summaries(move, [f"size != {n}" for n in range(30)])).count("FileScan") == 2
+
+
+@pytest.mark.parametrize("key, tablets", [(["id"], 2), (["v"], 16)])
+def test_a_table_that_is_split_in_another_way_is_refused(spark, schema, tmp_path, key, tablets):
+    table = schema["t"].create("id int, v int", Layout(2, ("v",), ("v",)))
+    with pytest.raises(PlanRefused, match="not as requested"):
+        migrate(spark, [str(table)], str(tmp_path), {str(table): TableDefinition(key)}, Options(tablets=tablets))
+
+
+@pytest.mark.parametrize("stop", [("drop_view", "large"), ("create_shell", "items")])
+def test_a_damaged_manifest_is_kept_and_loses_no_view(shop, stop):
+    shop.stop_after(*stop, Killed())
+    manifest = shop.work_dir / "manifest.json"
+    manifest.write_bytes(damaged := manifest.read_bytes()[:500])
+    assert shop.migrate(execute=False).plan.warnings == ["unreadable_manifest"]
+    shop.migrate()
+    shop.assert_whole()
+    assert [path.read_bytes() for path in shop.work_dir.glob("manifest.json.damaged-*")] == [damaged]
+
+
+def test_a_view_file_that_is_cut_off_is_written_again(shop):
+    shop.stop_after("create_shell", "items", Killed())
+    [saved] = shop.work_dir.glob("view_*.large.sql")
+    saved.write_text(saved.read_text().partition(" WHERE")[0])
+    assert shop.migrate().plan.warnings == ["missing_view_file"]
+    shop.assert_whole()
+
+
+def test_a_lost_folder_is_warned_of_and_the_times_are_reported(shop, tmp_path, caplog):
+    shop.stop_after("create_shell", "items", Killed())
+    shop.work_dir = tmp_path / "empty"
+    shop.migrate(execute=False)
+    assert "will not be recreated" in caplog.text
+    with caplog.at_level("INFO", "shardshift"):
+        migration = shop.migrate()
+    assert migration.plan.warnings == ["views_lost"] and "Finished 2 tables and 0 views" in caplog.text
+    assert 0 < migration.elapsed()["load"] < migration.elapsed()["total"]
+
+
+def test_views_that_never_name_a_moved_table_are_not_analyzed(shop, monkeypatch):
+    shop.spark.sql(f"CREATE VIEW {shop.schema['people'].sql} AS SELECT * FROM {shop.schema['owners'].sql}")
+    analyzed, reads = [], views._reads
+    monkeypatch.setattr(views, "_reads", lambda view: analyzed.append(view.name) or reads(view))
+    plan = shop.migrate("items", execute=False).plan
+    assert sorted(analyzed) == ["large", "sizes", "unrelated"]
+    assert [view.name for view in plan.views_create_order] == ["sizes", "large"]
+
+
+def test_a_second_process_resumes_from_storage_alone(tmp_path):
+    def attempt(name: str) -> str:
+        command = [sys.executable, "-m", "tests.two_processes", name, str(tmp_path)]
+        environment = {name: value for name, value in os.environ.items() if not name.startswith("PYSPARK_GATEWAY")}
+        environment["PYTHONPATH"] = str(Path(__file__).parents[1])
+        ended = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300)
+        assert ended.returncode == 0, ended.stderr[-2000:]
+        return ended.stdout.splitlines()[-1]
+
+    assert attempt("first") == "stopped after load"
+    assert attempt("second") == "found phase1_done, 100 rows, 10 in the view, 1 table"
+
+
 def test_every_broken_constraint_is_reported(shop):
     keys = {"sized": ForeignKey(["size"], "owners", ["owner_id"]), "own": ForeignKey(["size"], "items", ["item_id"])}
     strict = TableDefinition(["item_id"], ["size"], {"one_size": ["size"]}, {"small": "size < 4"}, keys)
