@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shardshift.operators import graph_blocks
@@ -31,6 +31,7 @@ class Graph:
 
     :param nodes: ``(scope, node, block)``.
     :param edges: distinct ``(scope, parent, node, parent_block, block)``.
+    :param scope_rows: no scope has more nodes than this.
     """
 
     nodes: DataFrame
@@ -38,6 +39,7 @@ class Graph:
     has_crossings: bool
     is_scoped: bool
     block_rows: int
+    scope_rows: int
 
     @classmethod
     def build(
@@ -54,7 +56,7 @@ class Graph:
         :param edges: ``(parent, node)`` pairs. Edges with an end outside ``nodes`` are ignored, and so
             are self references and repeats.
         :param near: columns that neighbours tend to share, coarsest first. The first gives the blocks;
-            one of more than ``block_rows`` is split by the next, and in the end by node.
+            one of more than ``block_rows`` is split by the next, then by connected component, and in the end by node.
         :param scope: a bigint column of both inputs that separates independent graphs, such as one per run.
         """
         scope_id = f"bigint({scope or 0}) AS scope"
@@ -63,18 +65,14 @@ class Graph:
         edges = edges.where("parent != node").selectExpr(scope_id, "parent", "node").distinct()
 
         for depth in range(len(near) + 1):
-            rows = materialize(union_all([placed, _between(placed, edges)]), "graph")
-            placed = rows.where("parent IS NULL").select("scope", "node", "block", "homes")
-            edges = rows.where("parent IS NOT NULL").drop("homes")
-            sizes = rows.groupBy("block").agg(
-                F.expr("count_if(parent IS NULL OR block = parent_block) AS size"),
-                F.expr("any(block != parent_block) AS is_open"),
-            )
-            largest, has_crossings = sizes.selectExpr("coalesce(max(size), 0)", "any(is_open) IS TRUE").first()
-            if largest <= block_rows or depth == len(near):
+            placed, edges, total, has_crossings = _stored(placed, edges)
+            inner = union_all([placed, edges.where("block = parent_block")])
+            sizes = inner.groupBy("block").agg(F.count("*").alias("size"))
+            if total <= block_rows or depth == len(near) or sizes.where(f"size > {block_rows}").isEmpty():
                 break
             placed = _split_large_blocks(placed, sizes, depth, block_rows)
-        return cls(placed.drop("homes"), edges, has_crossings, scope is not None, block_rows)
+        graph = cls(placed.drop("homes"), edges, has_crossings, scope is not None, block_rows, total)
+        return graph._cut_by_component() if has_crossings and depth == len(near) else graph
 
     def reversed(self) -> Graph:
         """The same graph with every edge turned around."""
@@ -99,9 +97,7 @@ class Graph:
 
         ``starts`` holds the ``(origin, node)`` pairs that are one hop away. Cycles end by themselves.
         """
-        self._require_one_graph()
-        entries = starts.join(self.nodes, "node").selectExpr("origin", "node", "block", "1 AS hops")
-        entries = tried = materialize(entries, "entries")
+        entries = tried = self._entries(starts)
         found = []
         while True:
             found.append(materialize(self._walk(entries), "reached"))
@@ -121,21 +117,35 @@ class Graph:
                 return materialize(shortest, "reached")
             tried = tried.unionByName(entries)
 
+    def reach_in_passing(self, starts: DataFrame) -> DataFrame:
+        """``reach`` for a result that is only aggregated. Just the searches that leave a block are stored."""
+        entries = self._entries(starts)
+        if not self.has_crossings:
+            return self._walk(entries)
+        exits = self.edges.where("block != parent_block").selectExpr("0L AS origin", "parent AS node").distinct()
+        leading_out = self.reversed()._walk(self._entries(exits))
+        leaving = materialize(entries.join(leading_out, "node", "semi").select("origin").distinct(), "leaving")
+        staying = self._walk(materialize(entries.join(leaving, "origin", "anti"), "entries"))
+        return staying.unionByName(self.reach(entries.join(leaving, "origin", "semi").select("origin", "node")))
+
     def levels(self) -> DataFrame:
         """``(scope, node, level)``: the longest chain of parents above each node.
 
         The level is null for a node on a cycle or below one.
         """
-        return self._ranked(with_trail=False).drop("rank")
+        return self._ranked(graph_blocks.LEVEL).drop("rank")
 
     def ranks(self) -> DataFrame:
         """``levels`` plus a ``rank`` that sorts each scope's nodes as a first-in-first-out queue would.
 
         In that queue, nodes without parents come first and every other node follows when its last
         parent leaves, ties going to the lower id. The last parent is the one of greatest rank, so the
-        rank is the level followed by the trail of last parents. No queue is needed to compute it.
+        order is that of the level followed by the trail of last parents. No queue is needed to compute it.
+
+        Trails that start at the same node lie in one component. So as long as every component fits in a block,
+        three numbers stand for a trail of any length: its level, its start, and its place in its block.
         """
-        return self._ranked(with_trail=True)
+        return self._ranked(graph_blocks.TRAIL if self.has_crossings else graph_blocks.PLACE)
 
     def components(self) -> DataFrame:
         """``(node, component)``, the least id among the nodes connected to it in either direction."""
@@ -153,6 +163,25 @@ class Graph:
         merged = local.join(_rewire_into_stars(links).toDF("component", "low"), "component", "left")
         return materialize(merged.selectExpr("node", "coalesce(low, component) AS component"), "labels")
 
+    def _cut_by_component(self) -> Graph:
+        """A cut by node parts nearly all neighbours. Give each component that fits in a block one of its own."""
+        one_id = {name: F.xxhash64("scope", name) for name in ("node", "parent")}
+        nodes = self.nodes.withColumn("node", one_id["node"])
+        edges = self.edges.withColumns(one_id)
+        labels = replace(self, nodes=nodes, edges=edges, is_scoped=False).components()
+        sizes = union_all([nodes, edges]).join(labels, "node").groupBy("component").count()
+        oversized = materialize(sizes.where(f"count > {self.block_rows}"), "oversized")
+        homes = labels.join(oversized, "component", "anti").selectExpr("node AS id", "component")
+        placed = self.nodes.withColumn("id", one_id["node"]).join(homes.dropDuplicates(["id"]), "id", "left")
+        placed = placed.selectExpr("scope", "node", "coalesce(component, block) AS block")
+        nodes, edges, _, has_crossings = _stored(placed, self.edges)
+        return replace(self, nodes=nodes, edges=edges, has_crossings=has_crossings)
+
+    def _entries(self, starts: DataFrame) -> DataFrame:
+        self._require_one_graph()
+        entries = starts.join(self.nodes, "node").selectExpr("origin", "node", "block", "1 AS hops")
+        return materialize(entries, "entries")
+
     def _walk(self, entries: DataFrame) -> DataFrame:
         """Follow inner edges from ``entries``. A block with many entries is copied into several lanes."""
         entered = entries.groupBy("block").agg(F.expr(f"ceil(count(*) / {self.block_rows}) AS lanes"))
@@ -170,8 +199,8 @@ class Graph:
         )
         return _per_block(rows, graph_blocks.walk, "origin long, node long, hops int")
 
-    def _ranked(self, with_trail: bool) -> DataFrame:
-        task = partial(graph_blocks.rank, with_trail=with_trail)
+    def _ranked(self, form: str) -> DataFrame:
+        task = partial(graph_blocks.rank, form=form)
         schema = "scope long, node long, block long, rank array<long>, settled boolean"
         nodes = self.nodes.selectExpr("*", "CAST(NULL AS array<long>) AS rank")
         edges, finished = self.edges, []
@@ -202,10 +231,19 @@ class Graph:
             raise ValueError("This operation needs a graph without scopes")
 
 
-def queue_order(ranks: DataFrame) -> DataFrame:
+def queue_order(ranks: DataFrame, scope_rows: int | None = None) -> DataFrame:
     """Number ``Graph.ranks``: ``(scope, node, level, position, total)``. A scope with a cycle has no rows."""
     cyclic = materialize(ranks.where("level IS NULL").select("scope").distinct(), "cyclic")
-    return number_rows(ranks, ["scope"], ["rank"]).join(cyclic, "scope", "anti").drop("rank")
+    return number_rows(ranks, ["scope"], ["rank"], at_most=scope_rows).join(cyclic, "scope", "anti").drop("rank")
+
+
+def _stored(placed: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, int, bool]:
+    """Store placed nodes and the edges between them. Returns both, their number, and whether any edge crosses."""
+    written = Observation()
+    facts = F.expr("count(*) AS total"), F.expr("count_if(block != parent_block) AS crossings")
+    rows = materialize(union_all([placed, _between(placed, edges)]).observe(written, *facts), "graph")
+    nodes, edges = rows.where("parent IS NULL").select(*placed.columns), rows.where("parent IS NOT NULL").drop("homes")
+    return nodes, edges, written.get["total"], written.get["crossings"] > 0
 
 
 def _between(placed: DataFrame, edges: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The most pairs of origin and edge that one search could meet, which bounds its memory.
 _SEARCH_PAIRS = 20_000_000
 
+# What a rank holds: the level alone, also the trail's start and its place among the level's trails, or the whole trail.
+LEVEL, PLACE, TRAIL = "level", "place", "trail"
+
 
 def whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by block so that no block is cut in two."""
@@ -61,7 +64,7 @@ def walk(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             hops += 1
 
 
-def rank(rows: pa.Table, with_trail: bool) -> Iterator[pa.RecordBatch]:
+def rank(rows: pa.Table, form: str) -> Iterator[pa.RecordBatch]:
     """Settle every node whose parents all settle; yields ``(scope, node, block, rank, settled)``.
 
     Level by level, settled nodes offer their ranks to their children, and a node with all its offers
@@ -79,7 +82,7 @@ def rank(rows: pa.Table, with_trail: bool) -> Iterator[pa.RecordBatch]:
     history, receivers, offers = [], np.empty(0, np.int64), np.empty(0, np.int64)
     level, last_brought = brought_level.min(), brought_level.max()
     while receivers.size or level <= last_brought:
-        width = level + 2 if with_trail else 1
+        width = {LEVEL: 1, PLACE: 3 if level >= 0 else 1, TRAIL: level + 2}[form]
         bringers = np.flatnonzero(brought_level == level)
         receivers = np.concatenate([receivers, bringers])
         offers = np.concatenate([offers.reshape(-1, width), values[starts[bringers, None] + np.arange(width)]])
@@ -89,7 +92,9 @@ def rank(rows: pa.Table, with_trail: bool) -> Iterator[pa.RecordBatch]:
 
         level += 1
         free = waiting[node] == 0
-        ranks = np.column_stack([best[free], ids[node[free]]]) if with_trail else best[free]
+        ranks = best[free] if form == LEVEL else np.column_stack([best[free], ids[node[free]]])
+        if form == PLACE:
+            ranks = np.column_stack([ranks[:, :2], np.argsort(np.lexsort(ranks.T[::-1]))])
         ranks[:, 0] = level
         history += [(node[~free], best[~free]), (node[free], ranks)]
         source, edge = _edges_out(first_edge, node[free])

@@ -14,15 +14,23 @@ WINDOW_ROWS = 1_000_000
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], window_rows: int = WINDOW_ROWS
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    window_rows: int = WINDOW_ROWS,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the group's ``total``.
 
     ``group`` must hold no nulls and ``order`` no ties. The groups are measured first, so ``rows``
     should be cheap to read. If one is too large for a window, the rows are cut into sorted ranges,
     each range is numbered on its own, and the sizes of the ranges before it are added.
+
+    :param at_most: a size that no group exceeds, if one is known. A small one spares the measuring.
     """
-    largest = rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    largest = at_most
+    if largest is None or largest > window_rows:
+        largest = rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
     whole_group = Window.partitionBy(*group)
     if largest <= window_rows:
         position, total = F.row_number().over(whole_group.orderBy(*order)), F.count("*").over(whole_group)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shardshift.functions.names import dotted_name
 from shardshift.operators.graph import Graph, queue_order
+from shardshift.operators.numbering import number_rows
 from shardshift.sources.fleet import Fleet
 from shardshift.workspace import materialize
 
@@ -86,11 +87,18 @@ class LoadOrder:
         self._graph = Graph.build(nodes, edges, near=["run_id", "schema_name"], scope="run_id")
         self.ranks = self._graph.ranks()
 
+    def numbered(self, planned: DataFrame) -> DataFrame:
+        """Add ``load_order`` and ``table_total`` to all planned tables of some runs without a cycle."""
+        ranks = self.ranks.selectExpr("scope AS run_id", "node AS rel_oid", "rank")
+        ranked = planned.join(ranks, ["run_id", "rel_oid"])
+        numbered = number_rows(ranked, ["run_id"], ["rank"], at_most=self._graph.scope_rows)
+        return numbered.withColumnsRenamed({"position": "load_order", "total": "table_total"}).drop("rank")
+
     def tables(self) -> DataFrame:
         """Each run's tables numbered from 1. A run whose keys form a cycle has no rows."""
         parent_counts = self._graph.edges.groupBy("scope", "node").count()
         return (
-            queue_order(self.ranks)
+            queue_order(self.ranks, self._graph.scope_rows)
             .join(parent_counts, ["scope", "node"], "left")
             .selectExpr(
                 "scope AS run_id",

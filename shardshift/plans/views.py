@@ -11,26 +11,10 @@ from shardshift.functions.names import dotted_name
 from shardshift.operators.graph import Graph, queue_order
 from shardshift.sources.fleet import Fleet
 
-# The kind of dependency row that says: this rewrite rule reads that relation.
-_RULE_READS_RELATION = "classid = 'pg_rewrite' AND refclassid = 'pg_class' AND deptype = 'n'"
-
 
 def reads(fleet: Fleet, relkind: str) -> DataFrame:
-    """One row per reader of this kind and relation that it reads, with the reader's name and its ``columns_used``.
-
-    The many dependency rows of a pair are folded into one before anything is joined.
-    """
-    readers = fleet.relations.where(F.col("relkind") == relkind).selectExpr(
-        "rule_oid AS objid", "rel_oid AS reader_oid", "schema_name", "rel_name"
-    )
-    return (
-        fleet.depends.where(_RULE_READS_RELATION)
-        .groupBy("objid", F.expr("refobjid AS read_oid"))
-        .agg(F.expr("count(DISTINCT IF(refobjsubid > 0, refobjsubid, NULL)) AS columns_used"))
-        .join(readers, "objid")
-        .where("reader_oid != read_oid")
-        .drop("objid")
-    )
+    """``Fleet.reads`` of the views (v) or the materialized views (m)."""
+    return fleet.reads.where(F.col("relkind") == relkind).drop("relkind")
 
 
 def view_graph(fleet: Fleet) -> Graph:
@@ -76,7 +60,7 @@ def table_view_impact(fleet: Fleet) -> DataFrame:
     """For each colocated table, how many views read it directly and through chains, and how deep these go."""
     tables = fleet.tables.where("is_colocated").selectExpr("rel_oid AS origin")
     readers = reads(fleet, "v").selectExpr("read_oid AS origin", "reader_oid AS node")
-    reached = view_graph(fleet).reach(readers.join(tables, "origin", "semi"))
+    reached = view_graph(fleet).reach_in_passing(readers.join(tables, "origin", "semi"))
     return (
         reached.unionByName(tables, allowMissingColumns=True)
         .groupBy(F.col("origin").alias("table_oid"))
@@ -143,7 +127,7 @@ class DependentViews:
 
     def create_order(self) -> DataFrame:
         """Each run's views numbered for recreation and for dropping. A run with a cycle has no rows."""
-        return self.describe(queue_order(self.ranks)).selectExpr(
+        return self.describe(queue_order(self.ranks, self._run_graph.scope_rows)).selectExpr(
             "run_id",
             "view_oid",
             "schema_name",
@@ -155,7 +139,7 @@ class DependentViews:
 
     def cycles(self) -> DataFrame:
         """The views on or above a cycle, with how many of their dependencies are stuck as well."""
-        stuck = self.ranks.where("level IS NULL").selectExpr("scope", "node AS parent")
+        stuck = self._run_graph.levels().where("level IS NULL").selectExpr("scope", "node AS parent")
         return (
             self._run_graph.edges.join(stuck, ["scope", "parent"], "semi")
             .groupBy("scope", "node")

@@ -6,6 +6,9 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shardshift.workspace import materialize
 
 SCHEMAS = {
     "cat_relations": """
@@ -19,6 +22,7 @@ SCHEMAS = {
         conkey array<int>""",
     "cat_depends": """
         objid bigint, classid string, refobjid bigint, refclassid string, refobjsubid int, deptype string""",
+    "cat_table_objects": "object_oid bigint, rel_oid bigint, kind string, object_name string",
     "migration_runs": """
         run_id bigint, db_id bigint, started_at timestamp_ntz, db_colocated boolean,
         table_args array<string>, do_execute boolean, copy_threads int, split_tablets int,
@@ -44,6 +48,9 @@ IS_COPYABLE = "(attnum > 0 AND NOT attisdropped AND coalesce(attgenerated, '') =
 # A logged task that met an error, with or without a code.
 HAS_ERROR = "(error_code IS NOT NULL OR error_text IS NOT NULL)"
 
+# The kind of dependency row that says: this rewrite rule reads that relation.
+_RULE_READS_RELATION = "classid = 'pg_rewrite' AND refclassid = 'pg_class' AND deptype = 'n'"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -95,6 +102,26 @@ class Fleet:
         """Which catalog object needs which other object or column."""
         return self._load("cat_depends")
 
+    @cached_property
+    def reads(self) -> DataFrame:
+        """One row per view or materialized view and relation that it reads, with its name and ``columns_used``.
+
+        The many dependency rows of a pair are folded into one before anything is joined, and the result is stored.
+        """
+        readers = self.relations.where("relkind IN ('v', 'm')").selectExpr(
+            "rule_oid AS objid", "rel_oid AS reader_oid", "relkind", "schema_name", "rel_name"
+        )
+        # A set holds at most one relation's columns, and it spares a distinct count's second shuffle.
+        columns_used = "bigint(size(collect_set(IF(refobjsubid > 0, refobjsubid, NULL)))) AS columns_used"
+        pairs = self.depends.where(_RULE_READS_RELATION).groupBy("objid", F.expr("refobjid AS read_oid"))
+        pairs = pairs.agg(F.expr(columns_used)).join(readers, "objid")
+        return materialize(pairs.where("reader_oid != read_oid").drop("objid"), "reads")
+
+    @cached_property
+    def table_objects(self) -> DataFrame:
+        """The triggers and row policies of the tables."""
+        return self._load("cat_table_objects")
+
     @cached_property
     def runs(self) -> DataFrame:
         """One row per requested migration, with its table arguments and options."""

@@ -75,6 +75,14 @@ def test_reach_finds_shortest_paths_through_cycles(spark, block_rows):
     assert_rows(build(spark, {0: (nodes, edges)}, block_rows).reach(pairs), expected)
 
 
+def test_a_search_that_stays_in_its_block_is_not_stored(spark):
+    graph = build(spark, {1: ([1, 2, 3], [(1, 2), (3, 4)]), 2: ([4], [])}, BLOCK_ROWS)
+    reached = graph.reach_in_passing(frame(spark, "origin long, node long", [(7, 1), (8, 3)]))
+    assert_rows(reached, [(7, 1, 1), (7, 2, 2), (8, 3, 1), (8, 4, 2)])
+    stored = [path for path in reached.inputFiles() if "/reached-" in path]
+    assert rows_of(spark.read.parquet(*stored).select("origin").distinct()) == [(8,)]
+
+
 @BLOCK_SIZES
 def test_levels_are_null_on_and_below_cycles(spark, block_rows):
     nodes, edges = random_graph(2, cycles=2)
@@ -123,6 +131,23 @@ def test_a_deep_chain_needs_no_pass_per_step(spark):
     assert rows_of(graph.reach(frame(spark, "origin long, node long", [(0, 3000)])).where("node = 1")) == [(0, 1, 3000)]
 
 
+def test_a_long_chain_is_ranked_in_linear_space(spark):
+    nodes = spark.range(20_000).selectExpr("id AS node", "0 AS district", "id + 1 AS parent")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10000"}):
+        ranks = Graph.build(nodes, nodes, near=["district"]).ranks()
+    assert rows_of(ranks.selectExpr("max(size(rank))")) == [(3,)]
+    assert rows_of(queue_order(ranks).selectExpr("count_if(position = 20000 - node)")) == [(20_000,)]
+
+
+def test_an_oversized_block_of_small_components_is_cut_between_them(spark):
+    nodes = spark.range(120).selectExpr("id div 2 AS node", "id % 2 AS run")
+    nodes = nodes.selectExpr("*", "IF(node % 6 > 0, node - 1, NULL) AS parent")
+    graph = Graph.build(nodes, nodes, near=["run"], scope="run", block_rows=25)
+    assert not graph.has_crossings
+    expected = [(run, node, 1 + node % 6 * 10 + node // 6) for run in (0, 1) for node in range(60)]
+    assert_rows(queue_order(graph.ranks()).select("scope", "node", "position"), expected)
+
+
 @pytest.mark.parametrize("starts, expected", [([], []), ([(7, 31)], [(7, 31, 1), (7, 32, 2)])])
 def test_blocks_that_no_origin_enters_are_passed_over(spark, starts, expected):
     chains = {n: ([n, n + 1, n + 2], [(n, n + 1), (n + 1, n + 2)]) for n in range(0, 200, 10)}
