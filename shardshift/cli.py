@@ -20,6 +20,7 @@ from shardshift.session import build_session
 from shardshift.sources.files import read_text
 from shardshift.sources.fleet import Fleet
 from shardshift.streaming import progress
+from shardshift.streaming.matching import TaskLog
 
 log = logging.getLogger("shardshift")
 
@@ -79,7 +80,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    tasks, polls = Fleet.read(spark, args.data).tasks, progress.read_poll_stream(spark, args.polls)
+    tasks = TaskLog(lambda: Fleet.read(spark, args.data).tasks, args.log_lag)
+    polls = progress.read_poll_stream(spark, args.polls)
     trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
     _STREAMS[args.what](tasks, polls, args.output, args.checkpoint).trigger(**trigger).start().awaitTermination()
 
@@ -105,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     move.add_argument("--execute", action="store_true", help="carry the plan out instead of only showing it")
     move.add_argument("--definitions", help="JSON file with each table's keys and constraints")
     move.add_argument("--schema", help="schema of the names that have none")
-    move.add_argument("--view-schema", action="append", default=[], help="another schema to search for views")
+    move.add_argument("--view-schema", action="append", default=[], help="a schema to search for views too, or *")
     move.add_argument("--tablets", type=int, help="pieces of each new table; by default chosen from its size")
     move.add_argument("--workers", type=int, default=DEFAULT_WORKERS, help="hash buckets of a parallel copy")
     move.add_argument("--threshold", type=int, default=PARALLEL_COPY_ROWS, help="rows from which a copy is parallel")
@@ -131,5 +133,6 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--output", required=True, help="folder of the table to keep")
     watch.add_argument("--checkpoint", required=True, help="folder from which a restart continues")
     watch.add_argument("--interval", default="10 seconds", help="time between batches")
+    watch.add_argument("--log-lag", type=float, default=TaskLog.lag_seconds, help="seconds the task log may be behind")
     watch.add_argument("--once", action="store_true", help="stop after the polls that are there now")
     return parser

@@ -9,15 +9,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shardshift.sources.files import read_text, remove_folder, write_text
 
 _INDEX_FILE = "_current.json"
 
-# Tasks that run at the same time started in the same week or two, so a batch touches little of the table.
-_WEEK = "unix_date(date(started_at)) div 7"
+# Tasks that run at the same time started in the same week or two, and a batch may hold only some of the runs.
+RUN_GROUPS = 8
+_PART = f"concat(unix_date(date(started_at)) div 7, '-', pmod(xxhash64(run_id), {RUN_GROUPS}))"
 
 # A replaced version stays this many batches, for queries that are still reading it.
 KEPT_BATCHES = 20
@@ -28,54 +28,53 @@ class LiveTable:
 
     Facts merge by ``min`` or ``max``, which ignore order and repetition. So the table itself is the
     state: nothing is ever too late, a replayed batch changes nothing, and executors hold no state
-    that could grow or be lost. A batch writes new versions of the weeks that it touches and then
+    that could grow or be lost. A batch writes new versions of the parts that it touches and then
     switches to them by replacing one small index file, so readers never see half a batch.
 
-    :param facts: a stream with ``task_id``, ``started_at`` and the columns of ``merge``.
-    :param merge: ``min`` or ``max`` for each fact.
+    :param facts: for each fact its SQL expression over a matched poll, and ``min`` or ``max``.
     :param report: SQL expressions over the merged facts; they are what ``read_live_table`` returns.
+    :param shape: any DataFrame with the columns of the batches. A table that does not exist yet is made empty.
     """
 
-    def __init__(self, facts: DataFrame, merge: Mapping[str, str], report: Sequence[str], path: str):
-        self._facts = facts.selectExpr("task_id", f"{_WEEK} AS week", *merge)
-        self._merge = merge
+    def __init__(self, facts: Mapping[str, tuple[str, str]], report: Sequence[str], path: str, shape: DataFrame):
+        self._facts = facts
         self._report = report
         self._path = path
-        self._report_schema = self._facts.selectExpr("task_id", *report).schema
+        self._report_schema = self._facts_of(shape).selectExpr("task_id", *report).schema
         self._written: set[str] = set()
         self._replaced: deque[list[str]] = deque()
+        if read_text(shape.sparkSession, f"{path}/{_INDEX_FILE}") is None:
+            self._publish(shape.sparkSession, {})
 
-    def writer(self, checkpoint: str) -> DataStreamWriter:
-        """The streaming job, ready for a trigger and ``start``. It continues from ``checkpoint``."""
-        spark = self._facts.sparkSession
-        if read_text(spark, f"{self._path}/{_INDEX_FILE}") is None:
-            self._publish(spark, {})
-        return self._facts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self._apply)
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Fold in a batch of polls with their ``task_id``, ``run_id`` and ``started_at``."""
         spark = batch.sparkSession
-        current = _read_index(spark, self._path)["weeks"]
+        current = _read_index(spark, self._path)["parts"]
         version = f"batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-        news = self._merged(batch).persist()
+        news = self._merged(self._facts_of(batch)).persist()
         try:
-            weeks = [str(week) for (week,) in news.select("week").distinct().collect()]
-            replaced = [current[week] for week in weeks if week in current]
+            parts = [part for (part,) in news.select("part").distinct().collect()]
+            replaced = [current[part] for part in parts if part in current]
             stored = spark.read.schema(news.schema).parquet(*(f"{self._path}/{folder}" for folder in replaced))
-            rows = self._merged(stored.union(news)).selectExpr("*", *self._report, "week AS part")
-            rows.write.partitionBy("part").parquet(f"{self._path}/{version}")
+            rows = self._merged(stored.union(news)).selectExpr("*", *self._report, "part AS folder")
+            rows.hint("rebalance", "folder").write.partitionBy("folder").parquet(f"{self._path}/{version}")
         finally:
             news.unpersist()
-        written = {week: f"{version}/part={week}" for week in weeks}
+        written = {part: f"{version}/folder={part}" for part in parts}
         self._publish(spark, current | written)
         self._written.update(written.values())
         self._expire(spark, replaced)
 
+    def _facts_of(self, polls: DataFrame) -> DataFrame:
+        facts = (f"{value} AS {name}" for name, (value, _) in self._facts.items())
+        return polls.selectExpr("task_id", f"{_PART} AS part", *facts)
+
     def _merged(self, facts: DataFrame) -> DataFrame:
-        folds = (F.expr(f"{function}({name}) AS {name}") for name, function in self._merge.items())
-        return facts.groupBy("task_id", "week").agg(*folds)
+        folds = (F.expr(f"{function}({name}) AS {name}") for name, (_, function) in self._facts.items())
+        return facts.groupBy("task_id", "part").agg(*folds)
 
-    def _publish(self, spark: SparkSession, weeks: Mapping[str, str]) -> None:
-        index = {"schema": self._report_schema.jsonValue(), "weeks": weeks}
+    def _publish(self, spark: SparkSession, parts: Mapping[str, str]) -> None:
+        index = {"schema": self._report_schema.jsonValue(), "parts": parts}
         write_text(spark, f"{self._path}/{_INDEX_FILE}", json.dumps(index))
 
     def _expire(self, spark: SparkSession, replaced: Sequence[str]) -> None:
@@ -90,7 +89,7 @@ class LiveTable:
 def read_live_table(spark: SparkSession, path: str) -> DataFrame:
     """The table at ``path`` as of its last finished batch."""
     index = _read_index(spark, path)
-    folders = (f"{path}/{folder}" for folder in index["weeks"].values())
+    folders = (f"{path}/{folder}" for folder in index["parts"].values())
     return spark.read.schema(StructType.fromJson(index["schema"])).parquet(*folders)
 
 

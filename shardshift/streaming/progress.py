@@ -1,4 +1,4 @@
-"""Live progress tables and failure alerts from a stream of polls and the static task log.
+"""Live progress tables and failure alerts from a stream of polls and the task log.
 
 Polls can be hours late and none may be dropped, so no job here uses a watermark. Each function
 returns a writer: give it a trigger, such as ``availableNow`` or a processing time, and start it.
@@ -6,12 +6,16 @@ returns a writer: give it a trigger, such as ``availableNow`` or a processing ti
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shardshift.operators.progress import INDEX_READING, INDEX_ROWS_DONE, INDEX_ROWS_TOTAL, POLL_STATUS, task_polls
+from shardshift.session import local_rows
 from shardshift.sources.fleet import SCHEMAS
 from shardshift.streaming.live_table import LiveTable
+from shardshift.streaming.matching import MatchedPolls, TaskLog
 
 ALERT_SCHEMA = "task_id bigint, run_id bigint, rel_oid bigint, message string"
 _ALERT_MESSAGE = "COPY failed for bucket %d (pid %s, status ERROR)"
@@ -23,58 +27,63 @@ def read_poll_stream(spark: SparkSession, folder: str, files_per_batch: int = 10
     return reader.parquet(folder)
 
 
-def follow_copies(tasks: DataFrame, polls: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+def follow_copies(log: TaskLog, polls: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Keep a live table of each copy bucket's current poll: its first SUCCESS or, until then, its latest.
 
     The writer's polls are preferred to the reader's as soon as there is one.
     """
     reading = f"struct(polled_at, coalesce(tuples_processed, 0) AS rows_done, {POLL_STATUS} AS status)"
-    facts, merge = [], {}
+    facts = {}
     for side in ("dst", "src"):
-        facts += [
-            f"IF(side = '{side}', {reading}, NULL) AS {side}_latest",
-            f"IF(side = '{side}' AND status = 'SUCCESS', {reading}, NULL) AS {side}_success",
-            f"IF(side = '{side}' AND status = 'ERROR', polled_at, NULL) AS {side}_error_at",
-        ]
-        merge |= {f"{side}_latest": "max", f"{side}_success": "min", f"{side}_error_at": "min"}
+        facts |= {
+            f"{side}_latest": (f"IF(side = '{side}', {reading}, NULL)", "max"),
+            f"{side}_success": (f"IF(side = '{side}' AND status = 'SUCCESS', {reading}, NULL)", "min"),
+            f"{side}_error_at": (f"IF(side = '{side}' AND status = 'ERROR', polled_at, NULL)", "min"),
+        }
     current = "coalesce(dst_success, dst_latest, src_success, src_latest)"
     report = (
         "IF(dst_latest IS NULL, 'src', 'dst') AS side",
         *(f"{current}.{name} AS {name}" for name in ("polled_at", "rows_done", "status")),
         f"(IF(dst_latest IS NULL, src_error_at, dst_error_at) <= {current}.polled_at) IS TRUE AS failed",
     )
-    stream = task_polls(tasks, polls, "copy", ["dst", "src"]).selectExpr("task_id", "started_at", *facts)
-    return LiveTable(stream, merge, report, path).writer(checkpoint)
+    match = partial(task_polls, kind="copy", sides=["dst", "src"])
+    table = LiveTable(facts, report, path, match(log.read(), polls))
+    return MatchedPolls(log, match, table.merge, checkpoint).writer(polls)
 
 
-def follow_index_builds(tasks: DataFrame, polls: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+def follow_index_builds(log: TaskLog, polls: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Keep a live table of each index build's latest phase and rows, with a total that never shrinks."""
-    stream = task_polls(tasks, polls, "index", ["dst"], keep=["total_rows"]).selectExpr(
-        "task_id", "started_at", "total_rows", f"{INDEX_READING} AS latest", "tuples_total AS peak_total"
-    )
+    facts = {
+        "total_rows": ("total_rows", "max"),
+        "latest": (INDEX_READING, "max"),
+        "peak_total": ("tuples_total", "max"),
+    }
     report = (
         "latest.polled_at AS polled_at",
         "latest.phase AS phase",
         f"{INDEX_ROWS_DONE} AS rows_done",
         f"{INDEX_ROWS_TOTAL} AS rows_total",
     )
-    merge = dict.fromkeys(("total_rows", "latest", "peak_total"), "max")
-    return LiveTable(stream, merge, report, path).writer(checkpoint)
+    match = partial(task_polls, kind="index", sides=["dst"], keep=["total_rows"])
+    table = LiveTable(facts, report, path, match(log.read(), polls))
+    return MatchedPolls(log, match, table.merge, checkpoint).writer(polls)
 
 
-def alert_on_copy_failures(tasks: DataFrame, polls: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+def alert_on_copy_failures(log: TaskLog, polls: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Append one alert per copy bucket, in the batch that brings its first ERROR.
 
-    The state is one id per failed bucket. The file sink logs what it commits, so a restart repeats no alert.
+    The stored alerts are the only state. A bucket that has one gets no other, so a restart repeats none.
     """
-    errors = polls.where("status = 'ERROR'").select("run_id", "pid", "polled_at")
     message = f"format_string('{_ALERT_MESSAGE}', coalesce(bucket_no, 0) + 1, coalesce(string(dst_pid), 'None'))"
-    alerts = (
-        task_polls(tasks, errors, "copy", ["dst", "src"], keep=["rel_oid", "bucket_no", "dst_pid"])
-        .selectExpr("task_id", "run_id", "rel_oid", f"{message} AS message")
-        .dropDuplicates(["task_id"])
-    )
-    return alerts.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
+
+    def append(errors: DataFrame, _batch_id: int) -> None:
+        alerts = errors.selectExpr("task_id", "run_id", "rel_oid", f"{message} AS message").distinct()
+        alerts.join(read_alerts(errors.sparkSession, path), "task_id", "anti").write.mode("append").parquet(path)
+
+    local_rows(polls.sparkSession, [], ALERT_SCHEMA).write.mode("ignore").parquet(path)
+    match = partial(task_polls, kind="copy", sides=["dst", "src"], keep=["rel_oid", "bucket_no", "dst_pid"])
+    errors = polls.where("status = 'ERROR'").select("run_id", "pid", "polled_at")
+    return MatchedPolls(log, match, append, checkpoint).writer(errors)
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from shardshift.queries.sql import expand_subqueries
 from shardshift.sources.fleet import Fleet
 from shardshift.streaming import live_table, progress
 from shardshift.streaming.live_table import LiveTable, read_live_table
+from shardshift.streaming.matching import TaskLog
 from tests.support import assert_matches_sql
 
 
@@ -28,15 +31,19 @@ class Feed:
         for quarter in quarters:
             pq.write_table(polls.slice(quarter * size, size), self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
 
-    def run(self, job, *quarters: int) -> None:
+    def run(self, job, *quarters: int, log: TaskLog | None = None) -> None:
         self.deliver(*quarters)
         polls = progress.read_poll_stream(self.spark, str(self.inbox), files_per_batch=1)
-        writer = job(Fleet.read(self.spark, self.data_dir).tasks, polls, str(self.output), str(self.checkpoint))
+        log = log or TaskLog(lambda: Fleet.read(self.spark, self.data_dir).tasks, lag_seconds=0)
+        writer = job(log, polls, str(self.output), str(self.checkpoint))
         writer.trigger(availableNow=True).start().awaitTermination()
 
     def table(self):
         return read_live_table(self.spark, str(self.output))
 
+    def parts(self) -> dict[str, str]:
+        return json.loads((self.output / "_current.json").read_text())["parts"]
+
     def assert_copy_progress(self) -> None:
         batch = "SELECT task_id, side, rows_done, status, failed FROM {{copy_progress}} WHERE side <> 'none'"
         assert_matches_sql(self.table().drop("polled_at"), self.data_dir, expand_subqueries(batch))
@@ -70,7 +77,28 @@ def test_a_job_removes_only_the_replaced_versions_that_it_wrote(feed, monkeypatc
     monkeypatch.setattr(live_table, "KEPT_BATCHES", 0)
     feed.run(progress.follow_copies, 0)
     feed.run(progress.follow_copies, 1, 2, 3)
-    assert sorted(part.parent.name[:7] for part in feed.output.glob("*/part=*")) == ["batch-0", "batch-3"]
+    stored = {str(part.relative_to(feed.output)) for part in feed.output.glob("*/folder=*")}
+    assert {folder[:7] for folder in stored - set(feed.parts().values())} == {"batch-0"}
+    feed.assert_copy_progress()
+
+
+def test_a_batch_rewrites_only_the_parts_of_its_runs(feed):
+    feed.run(progress.follow_copies, 0)
+    before, tasks = feed.parts(), Fleet.read(feed.spark, feed.data_dir).tasks
+    run_id = tasks.join(feed.table(), "task_id").first().run_id
+    polls = pq.read_table(f"{feed.data_dir}/progress_polls.parquet", filters=[("run_id", "=", run_id)])
+    pq.write_table(polls, feed.inbox / "one_run.parquet")
+    feed.run(progress.follow_copies)
+    groups = {part.split("-")[1] for part, folder in feed.parts().items() if before.get(part) != folder}
+    assert len(groups) == 1 < len({part.split("-")[1] for part in before})
+
+
+def test_tasks_that_are_logged_late_get_their_earlier_polls_even_across_a_restart(feed):
+    tasks = Fleet.read(feed.spark, feed.data_dir).tasks
+    feed.run(progress.follow_copies, 0, 1, log=TaskLog(lambda: tasks.where("task_id % 3 = 0")))
+    # The log is read once at the start and once per batch, so only the last batch finds it whole.
+    growing = iter([tasks.where("task_id % 3 < 2")] * 2 + [tasks])
+    feed.run(progress.follow_copies, 2, 3, log=TaskLog(lambda: next(growing)))
     feed.assert_copy_progress()
 
 
