@@ -53,6 +53,12 @@ def table_scripts(dumps: DataFrame) -> DataFrame:
     )
 
 
+def table_statements(dumps: DataFrame) -> DataFrame:
+    """``(run_id, schema_name, rel_name, statement)`` for each statement that a listed table owns."""
+    owned = _statements_per_object(dumps, table_owner)
+    return owned.select("run_id", "schema_name", "rel_name", F.explode("statements").alias("statement"))
+
+
 def index_builds(dumps: DataFrame) -> DataFrame:
     """The CREATE INDEX statements of each table, numbered and named for progress reports."""
     per_table = _statements_per_object(dumps, table_owner, F.filter(_statements(), ddl.creates_index))
@@ -87,11 +93,11 @@ def with_live_names(script: Column, objects: Column) -> Column:
     )
 
 
-def captured_tables(dumps: DataFrame) -> DataFrame:
+def captured_tables(dumps: DataFrame, *also: str) -> DataFrame:
     """Each table's ``create_sql`` for the new layout, and the ``post_sql`` to run after its load.
 
     ``dumps`` are exports of tables ``with_run_options``. A table that its export leaves out has the
-    ``status`` ``missing``.
+    ``status`` ``missing``. Here and below, ``also`` may name columns of the export and the object's raw ``statements``.
     """
 
     def recreated(statement: Column) -> Column:
@@ -105,10 +111,11 @@ def captured_tables(dumps: DataFrame) -> DataFrame:
         F.expr("IF(size(statements) = 0, 'missing', 'ok') AS status"),
         create_sql.alias("create_sql"),
         scripts.join_statements(F.transform(_after_load(), ddl.with_new_object_names)).alias("post_sql"),
+        *also,
     )
 
 
-def captured_backups(dumps: DataFrame) -> DataFrame:
+def captured_backups(dumps: DataFrame, *also: str) -> DataFrame:
     """The ``post_sql`` of each resuming table, rebuilt from the export of its backup.
 
     Indexes and constraints stayed with the backup when it was renamed, so their statements are
@@ -122,18 +129,19 @@ def captured_backups(dumps: DataFrame) -> DataFrame:
     entries = F.filter("objects", lambda item: item.schema_name.eqNullSafe(schema) & item.rel_name.eqNullSafe(backup))
     return (
         _statements_per_object(dumps, table_owner, whole=F.expr(_IS_PER_OBJECT))
-        .withColumns({"live_name": entries[0]["live_name"], "statements": _after_load()})
+        .withColumns({"live_name": entries[0]["live_name"], "after_load": _after_load()})
         .select(
             *_OBJECT_KEY,
             backup.alias("backup_name"),
             "live_name",
-            scripts.join_statements(F.transform("statements", retargeted)).alias("post_sql"),
-            F.size("statements").alias("statement_count"),
+            scripts.join_statements(F.transform("after_load", retargeted)).alias("post_sql"),
+            F.size("after_load").alias("statement_count"),
+            *also,
         )
     )
 
 
-def captured_views(dumps: DataFrame) -> DataFrame:
+def captured_views(dumps: DataFrame, *also: str) -> DataFrame:
     """The ``view_sql`` that defines each view. An export of a single object is kept whole, only cleaned."""
     whole_export = F.when(F.expr(_IS_PER_OBJECT), scripts.without_noise(F.col("sql_text")))
     view_sql = F.coalesce("whole_export", scripts.join_statements(F.col("statements")))
@@ -142,6 +150,7 @@ def captured_views(dumps: DataFrame) -> DataFrame:
         F.expr("rel_name AS view_name"),
         F.size("statements").alias("statement_count"),
         view_sql.alias("view_sql"),
+        *also,
     )
 
 

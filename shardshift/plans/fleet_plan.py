@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardshift.functions.buckets import copy_method
-from shardshift.functions.names import script_file_name
 from shardshift.operators.graph import Graph
 from shardshift.operators.numbering import number_rows
 from shardshift.plans.foreign_keys import LoadOrder, foreign_keys, keys_among
@@ -19,7 +18,7 @@ from shardshift.plans.requests import FAULTS, planned_tables, resolve_requests,
 from shardshift.plans.views import DependentViews, read_by_cycles, reads, view_graph
 from shardshift.session import side_by_side, union_all
 from shardshift.sources.fleet import Fleet
-from shardshift.workspace import materialize, store
+from shardshift.workspace import materialize, materialize_counted, store
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +60,7 @@ class FleetPlan:
             return graph, materialize(_obstacles(fleet, graph), "obstacles")
 
         of_runs, of_catalog = side_by_side(fleet.runs.sparkSession, call, [order_tables, search_catalog])
-        self._fleet = fleet
+        self.fleet = fleet
         self._requests, self._load_order = of_runs
         self._view_graph, obstacles = of_catalog
         self.runs = materialize(self._verdicts(obstacles), "verdicts")
@@ -70,13 +69,12 @@ class FleetPlan:
     @cached_property
     def tables(self) -> DataFrame:
         """The tables of the accepted runs, with load order, copy method and statistics decision."""
-        analyzed = self._fleet.attributes.where("stats IS NOT NULL").selectExpr(
+        analyzed = self.fleet.attributes.where("stats IS NOT NULL").selectExpr(
             "attrelid AS source_oid", "true AS analyzed"
         )
+        accepted = planned_tables(self._requests).join(self.accepted_runs.select("run_id", "no_analyze"), "run_id")
         return (
-            planned_tables(self._requests)
-            .join(self._load_order.tables(), ["run_id", "rel_oid"])
-            .join(self.accepted_runs.select("run_id", "no_analyze"), "run_id")
+            self._load_order.numbered(accepted)
             .join(materialize(analyzed.distinct(), "analyzed"), "source_oid", "left")
             .select(
                 "run_id",
@@ -101,34 +99,34 @@ class FleetPlan:
         """The views that each accepted run drops and recreates, in order.
 
         A resuming run has dropped views that only its earlier manifest remembers. Those come first,
-        and win over a view of the same name in the catalog.
+        and win over a view of the same name in the catalog. Only they have a ``ddl_path``, the file saved then.
         """
         # No level is negative, so these ranks sort before all of the catalog's.
         remembered = (
-            EarlierManifests(self.accepted_runs.where("resumes"), self._fleet.files)
+            EarlierManifests(self.accepted_runs.where("resumes"), self.fleet.files)
             .views()
             .selectExpr("*", "manifest_oid AS view_oid", "'manifest' AS origin", "array(-1L, create_order) AS rank")
         )
-        sources = run_sources(planned_tables(self._requests).join(self.accepted_runs, "run_id", "semi"))
-        dependents = DependentViews(self._fleet, sources, self._view_graph)
-        file_name = script_file_name("view", F.col("schema_name"), F.col("view_name"))
-        found = (
-            dependents.describe(dependents.ranks)
-            .join(self.runs.select("run_id", "work_dir"), "run_id")
-            .withColumns({"origin": F.lit("catalog"), "ddl_path": F.concat_ws("/", "work_dir", file_name)})
-        )
+        _, dependents = self.touched_by(self.accepted_runs)
+        found = dependents.describe(dependents.ranks).withColumn("origin", F.lit("catalog"))
         merged = (
             union_all([remembered, found])
             .groupBy("run_id", "schema_name", "view_name")
             .agg(F.expr("min(struct(rank, origin, view_oid, depends_on, ddl_path)) AS first"))
             .select("run_id", "schema_name", "view_name", "first.*")
         )
+        merged, count = materialize_counted(merged, "views")
         return (
-            number_rows(materialize(merged, "views"), ["run_id"], ["rank"])
+            number_rows(merged, ["run_id"], ["rank"], at_most=count)
             .selectExpr("*", "position AS create_order", "total + 1 - position AS drop_order")
             .drop("rank", "position", "total")
         )
 
+    def touched_by(self, runs: DataFrame) -> tuple[DataFrame, DependentViews]:
+        """The planned tables and the dependent views of some of the runs."""
+        planned = planned_tables(self._requests).join(runs, "run_id", "semi")
+        return planned, DependentViews(self.fleet, run_sources(planned), self._view_graph)
+
     def save(self, folder: str) -> DataFrame:
         """Store the plan under ``tables`` and the refused runs under ``refused``; return the stored plan."""
         self.runs.where("verdict != 'ok'").select("run_id", "verdict").write.parquet(f"{folder}/refused")
@@ -145,7 +143,7 @@ class FleetPlan:
 
     def _verdicts(self, obstacles: DataFrame) -> DataFrame:
         """A run's inbound keys are counted, not listed: all keys into its sources, less those from one of them."""
-        fleet, sources = self._fleet, run_sources(planned_tables(self._requests))
+        fleet, sources = self.fleet, run_sources(planned_tables(self._requests))
         facts = (
             self._requests.select("run_id", "list_no", "action"),
             sources.join(obstacles, "source_oid"),

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardshift.functions.names import dotted_name, script_file_name
-from shardshift.sources.files import read_files, write_files
+from shardshift.plans.script_files import CREATE_ENDING, POST_CREATE_ENDING
+from shardshift.sources.files import with_file_contents, write_files
 
 log = logging.getLogger(__name__)
 
 MANIFEST_FILE = "manifest.json"
+_ENDINGS = {"create": CREATE_ENDING, "post": POST_CREATE_ENDING, "view": ".sql"}
 
 _VIEW_ENTRY = "struct<schema: string, name: string, oid: bigint, depends_on: array<string>, ddl_file: string>"
 _TABLE_ENTRY = """struct<
-    schema: string, name: string, oid: bigint, source_oid: bigint, resuming: boolean, backup_name: string,
-    row_count: bigint, data_copy_method: string, had_statistics: boolean, will_analyze: boolean,
-    create_table_sql: string, post_create_sql: string>"""
+    schema: string, name: string, oid: bigint, relkind: string, is_colocated: boolean, source_oid: bigint,
+    resuming: boolean, backup_name: string, row_count: bigint, data_copy_method: string, had_statistics: boolean,
+    will_analyze: boolean, create_table_sql: string, post_create_sql: string>"""
 MANIFEST_SCHEMA = f"""
     run_id bigint, dry_run boolean, work_dir string, copy_threads int, analyze_if_had_stats boolean,
     tables array<{_TABLE_ENTRY}>,
@@ -90,27 +92,40 @@ def _listed_views(body: Column) -> Column:
     """The raw JSON of each entry of ``views_create_order``; null unless the body is one complete object.
 
     Spark's parser stops after the first value and keeps what it could read of a broken one. Inside an
-    envelope, a body that is cut off or followed by more text is noticed. Entries stay text, so one
-    that was edited badly does not spoil the others.
+    envelope that must end up with just its own two keys, a body that is cut off or followed by more text
+    is noticed. Entries stay text, so one that was edited badly does not spoil the others.
     """
     envelope = F.concat(F.lit('{"manifest": '), body, F.lit(', "complete": true}'))
     schema = "manifest struct<views_create_order: array<string>>, complete boolean, unparsed string"
     sound = F.filter(
         F.array(F.from_json(envelope, schema, _STRICT_JSON)), lambda parsed: parsed.complete & parsed.unparsed.isNull()
     )
-    return F.get(sound, 0)["manifest"]["views_create_order"]
+    return F.when(F.size(F.json_object_keys(envelope)) == 2, F.get(sound, 0)["manifest"]["views_create_order"])
 
 
-def manifest_documents(runs: DataFrame, tables: DataFrame, views: DataFrame) -> DataFrame:
-    """One row of ``MANIFEST_SCHEMA`` per run, from a ``FleetPlan``'s accepted runs, tables and views."""
+def run_folder(root: str) -> Column:
+    """The work folder of the row's run."""
+    return F.concat(F.lit(f"{root.rstrip('/')}/"), "run_id")
 
-    def script(ending: str) -> Column:
-        return script_file_name("table", F.col("schema_name"), F.col("rel_name"), ending)
+
+def script_name(kind: str, name: str) -> Column:
+    """The file name of a ``create``, ``post`` or ``view`` script, for the row's schema and the column ``name``."""
+    return script_file_name("view" if kind == "view" else "table", F.col("schema_name"), F.col(name), _ENDINGS[kind])
+
+
+def manifest_documents(runs: DataFrame, tables: DataFrame, views: DataFrame, root: str) -> DataFrame:
+    """One row of ``MANIFEST_SCHEMA`` per run, from a ``FleetPlan``. All its scripts are named in its own folder."""
+
+    def script(kind: str, name: str) -> Column:
+        return F.concat_ws("/", run_folder(root), script_name(kind, name))
 
     table_entry = F.struct(
         F.expr("schema_name AS schema"),
         F.expr("rel_name AS name"),
         F.expr("rel_oid AS oid"),
+        # Only ordinary tables are planned, and they resume exactly if they are no longer colocated.
+        F.expr("'r' AS relkind"),
+        F.expr("NOT resuming AS is_colocated"),
         "source_oid",
         "resuming",
         "backup_name",
@@ -118,15 +133,15 @@ def manifest_documents(runs: DataFrame, tables: DataFrame, views: DataFrame) ->
         F.expr("copy_method AS data_copy_method"),
         "had_statistics",
         "will_analyze",
-        script("_create.sql").alias("create_table_sql"),
-        script("_post_create.sql").alias("post_create_sql"),
-    )
-    view_entry = F.expr(
-        "struct(schema_name AS schema, view_name AS name, view_oid AS oid, depends_on, ddl_path AS ddl_file)"
+        F.when(~F.col("resuming"), script("create", "rel_name")).alias("create_table_sql"),
+        script("post", "rel_name").alias("post_create_sql"),
     )
+    view_entry = F.expr("struct(schema_name AS schema, view_name AS name, view_oid AS oid, depends_on)")
+    view_entry = view_entry.withField("ddl_file", script("view", "view_name"))
     return (
         runs.join(_ordered_list(tables, "load_order", table_entry, "tables"), "run_id", "left")
         .join(_ordered_list(views, "create_order", view_entry, "views"), "run_id", "left")
+        .withColumn("work_dir", run_folder(root))
         .selectExpr(
             "run_id",
             "NOT do_execute AS dry_run",
@@ -145,17 +160,20 @@ def _ordered_list(rows: DataFrame, order: str, entry: Column, name: str) -> Data
     return rows.groupBy("run_id").agg(numbered["entry"].alias(name))
 
 
-def write_manifests(documents: DataFrame, folder: str) -> None:
-    """Write each document as ``RUN_ID.json``, replacing the one that the run had before."""
+def write_manifests(documents: DataFrame, root: str) -> None:
+    """Write each document as ``RUN_ID/manifest.json``, replacing the one that the run had before."""
     text = F.to_json(F.struct(*documents.columns), {"pretty": "true", "ignoreNullFields": "false"})
-    files = documents.select(F.expr("concat(run_id, '.json') AS path"), F.concat(text, F.lit("\n")).alias("content"))
-    write_files(files, folder)
+    write_files(documents.select(_manifest_path(), F.concat(text, F.lit("\n")).alias("content")), root)
+
+
+def read_manifests(runs: DataFrame, root: str) -> DataFrame:
+    """What ``write_manifests`` wrote for these runs. A document that does not fit the schema is an error."""
+    texts = with_file_contents(runs.select(_manifest_path()), root).where("content IS NOT NULL")
+    return texts.select(F.inline(F.array(F.from_json("content", MANIFEST_SCHEMA, {"mode": "FAILFAST"}))))
 
 
-def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
-    """Read what ``write_manifests`` wrote. A document that does not fit the schema is an error."""
-    document = F.from_json(F.col("content").cast("string"), MANIFEST_SCHEMA, {"mode": "FAILFAST"})
-    return read_files(spark, folder, "*.json").select(F.inline(F.array(document)))
+def _manifest_path() -> Column:
+    return F.concat("run_id", F.lit(f"/{MANIFEST_FILE}")).alias("path")
 
 
 def summarize_manifests(documents: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardshift.functions import objects
 from shardshift.functions.ddl import NEW_OBJECT_SUFFIX
-from shardshift.functions.names import MAX_IDENTIFIER_BYTES
 from shardshift.operators.durations import DurationModel
 from shardshift.operators.graph import Graph
 from shardshift.operators.numbering import number_rows
@@ -14,24 +14,26 @@ from shardshift.plans import capture
 from shardshift.plans.fleet_plan import FleetPlan
 from shardshift.plans.requests import run_sources
 from shardshift.plans.views import DependentViews
+from shardshift.plans.work_folders import WorkFolders
 from shardshift.session import union_all
 from shardshift.sources.fleet import Fleet
 from shardshift.workspace import materialize, spread
 
 
-def conflict_queues(fleet: Fleet, planned: DataFrame) -> DataFrame:
+def conflict_queues(plan: FleetPlan) -> DataFrame:
     """Put runs that share a table or a view, directly or through other runs, in one queue, oldest first.
 
     Each run is planned as if it were alone, so runs of one queue must take turns; different queues can
-    go side by side. A queue is named after its lowest ``run_id``.
+    go side by side. A queue is named after its lowest ``run_id``. Dry and refused runs touch nothing and are left out.
     """
+    planned, dependents = plan.touched_by(plan.accepted_runs.where("do_execute"))
     tables = planned.selectExpr("run_id AS node", "explode(array(rel_oid, source_oid)) AS rel_oid")
-    touched = tables.union(DependentViews(fleet, run_sources(planned)).closure().select("run_id", "view_oid"))
+    touched = tables.union(dependents.closure().select("run_id", "view_oid"))
     # Linking each run to the first that touches a relation connects them all, without forming pairs.
     shared = touched.groupBy("rel_oid").agg(F.min("node").alias("parent"), F.max("node").alias("last"))
     links = touched.join(materialize(shared.where("parent != last"), "shared"), "rel_oid")
 
-    runs = fleet.runs.join(planned, "run_id", "semi").selectExpr("run_id AS node", "db_id", "started_at")
+    runs = plan.fleet.runs.join(planned, "run_id", "semi").selectExpr("run_id AS node", "db_id", "started_at")
     queued = Graph.build(runs, links, near=["db_id"]).components().join(runs, "node")
     return number_rows(queued, ["component"], ["started_at", "node"]).selectExpr(
         "node AS run_id", "component AS queue_id", "position AS turn", "total AS queue_runs"
@@ -61,22 +63,72 @@ def load_forecast(plan: FleetPlan, model: DurationModel, attributes: DataFrame)
     )
 
 
-def index_name_clashes(dumps: DataFrame) -> DataFrame:
-    """The indexes whose new name a backup of their run still holds in that schema.
+def index_name_clashes(fleet: Fleet) -> DataFrame:
+    """The exported indexes and key constraints whose new name is not free in their schema.
 
-    Building one is skipped as "already exists", so the index is lost without a word when the backup
-    goes. The ``reason`` is ``already_suffixed``, ``too_long`` if the database would cut the suffix off
-    again, or ``taken`` by another index.
+    Building one is skipped as "already exists", so it is lost without a word when the backup goes. Names are
+    compared as the database stores them. The ``reason`` is ``already_suffixed``, ``too_long`` if the database
+    would cut the suffix off again, or ``taken`` by another index of the run or by any relation of the catalog.
     """
-    indexes = capture.index_builds(dumps).select("run_id", "schema_name", "rel_name", "index_name")
-    indexes = materialize(indexes.distinct(), "indexes")
-    is_suffixed = f"endswith(index_name, '{NEW_OBJECT_SUFFIX}')"
-    added = f"IF({is_suffixed}, '', left('{NEW_OBJECT_SUFFIX}', {MAX_IDENTIFIER_BYTES} - octet_length(index_name)))"
-    reason = f"IF({is_suffixed}, 'already_suffixed', IF(new_name = index_name, 'too_long', 'taken')) AS reason"
+    spelling = F.col("spelling")
+    is_suffixed = spelling.rlike(rf'{NEW_OBJECT_SUFFIX}"?\z')
+    indexes = (
+        capture.table_statements(spread(fleet.dumps.where("kind != 'view'")))
+        .withColumn("spelling", F.explode(objects.index_names(F.col("statement"))))
+        .withColumns(
+            {
+                "index_name": objects.stored_name(spelling),
+                "new_name": objects.stored_name(spelling, F.when(is_suffixed, "").otherwise(NEW_OBJECT_SUFFIX)),
+                "is_suffixed": is_suffixed,
+            }
+        )
+        .groupBy("run_id", "schema_name", "rel_name", "index_name", "new_name")
+        .agg(F.expr("any(is_suffixed) AS is_suffixed"))
+    )
+    indexes = materialize(indexes.join(fleet.runs.select("run_id", "db_id"), "run_id", "left"), "indexes")
+
+    name = ["run_id", "schema_name", "new_name"]
+    relations = fleet.relations.selectExpr("db_id", "schema_name", "rel_name AS new_name")
+    in_catalog = indexes.join(relations, relations.columns, "semi").select(*name)
+    held = in_catalog.union(indexes.select("run_id", "schema_name", "index_name"))
+    reason = "IF(is_suffixed, 'already_suffixed', IF(new_name = index_name, 'too_long', 'taken')) AS reason"
+    clashing = indexes.join(held, name, "semi")
+    return clashing.selectExpr("run_id", "schema_name", "rel_name", "index_name", "new_name", reason)
+
+
+def uncaptured_objects(plan: FleetPlan) -> DataFrame:
+    """The indexes, constraints, triggers and policies of each source that none of its captured statements defines.
+
+    They stay with the backup and vanish with it. A primary key may be defined without its name.
+    """
+    folders = WorkFolders(plan)
+    tables = folders.going_ahead(folders.tables)
+    defined = F.flatten(F.transform("statements", objects.defined_objects))
+    defined = tables.select("run_id", "rel_oid", F.inline(defined)).withColumnRenamed("name", "object_name")
+    has_key = F.exists("statements", objects.declares_primary_key).alias("has_key")
     return (
-        indexes.withColumn("new_name", F.expr(f"index_name || {added}"))
-        .join(indexes.withColumnRenamed("index_name", "new_name"), ["run_id", "schema_name", "new_name"], "semi")
-        .selectExpr(*indexes.columns, "new_name", reason)
+        tables.select("run_id", "rel_oid", "source_oid", has_key)
+        .join(_table_objects(plan.fleet), "source_oid")
+        .where("(is_primary_key AND has_key) IS NOT TRUE")
+        .join(defined, defined.columns, "anti")
+        .select("run_id", "rel_oid", "kind", "object_oid", "object_name")
+    )
+
+
+def _table_objects(fleet: Fleet) -> DataFrame:
+    """``(source_oid, kind, object_oid, object_name, is_primary_key)`` for all that belongs to a table."""
+    attached = fleet.depends.where("deptype = 'a' AND classid = 'pg_class' AND refclassid = 'pg_class'")
+    attached = attached.selectExpr("objid AS object_oid", "refobjid AS source_oid").distinct()
+    indexes = fleet.relations.where("relkind = 'i'").selectExpr("rel_oid AS object_oid", "rel_name AS object_name")
+    constraints = fleet.constraints.selectExpr(
+        "conrelid AS source_oid", "con_oid AS object_oid", "conname AS object_name", "contype = 'p' AS is_primary_key"
+    )
+    return union_all(
+        [
+            attached.join(indexes, "object_oid").withColumn("kind", F.lit("index")),
+            constraints.withColumn("kind", F.lit("constraint")),
+            fleet.table_objects.withColumnRenamed("rel_oid", "source_oid"),
+        ]
     )
 
 

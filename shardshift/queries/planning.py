@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shardshift.functions.text import squeeze
 from shardshift.migration import ForeignKey, TableDefinition, migrate
-from shardshift.plans import manifests, schedule
+from shardshift.plans import manifests, schedule, work_folders
 from shardshift.plans.fleet_plan import FleetPlan
 from shardshift.plans.requests import stored_planned_tables
-from shardshift.session import side_by_side
+from shardshift.session import side_by_side, union_all
 from shardshift.sources.fleet import Fleet, table_path
 from shardshift.sources.warehouse import Schema
-from shardshift.workspace import new_folder
+from shardshift.workspace import lasting_folder, new_folder
 
 
 def _refers_to(**parents: tuple[str, str]) -> TableDefinition:
@@ -60,11 +62,27 @@ def migration_plan_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.views.select("run_id", "create_order", "drop_order", "schema_name", "view_name", "origin", "depends_on")
 
 
-def manifest_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a JSON manifest for each accepted run and summarize the documents as read back."""
-    plan, folder = FleetPlan(Fleet.read(spark, data_dir)), new_folder(spark, "manifests")
-    manifests.write_manifests(manifests.manifest_documents(plan.accepted_runs, plan.tables, plan.views), folder)
-    return manifests.summarize_manifests(manifests.read_manifests(spark, folder))
+def manifest_write(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write or replace each accepted run's ``ROOT/RUN_ID/manifest.json``, and summarize the documents as read back.
+
+    By default the root is in the shared folder, and the same for every job over ``data_dir``.
+    """
+    plan, root = FleetPlan(Fleet.read(spark, data_dir)), root or lasting_folder(spark, "work", data_dir)
+    work_folders.write_plans(plan, plan.accepted_runs, root)
+    return manifests.summarize_manifests(manifests.read_manifests(plan.accepted_runs, root))
+
+
+def prepare_work_folders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write each accepted run's manifest and scripts into one folder, and return the scripts as read back.
+
+    A run with a table that is missing from its export gets no folder, but a row of kind ``missing`` for each.
+    The root is that of ``manifest_write``.
+    """
+    folders = work_folders.WorkFolders(FleetPlan(Fleet.read(spark, data_dir)))
+    root = root or lasting_folder(spark, "work", data_dir)
+    scripts = work_folders.read_scripts(folders.write(root), root)
+    rows = union_all([scripts, folders.missing.withColumn("kind", F.lit("missing"))])
+    return rows.withColumn("script_compact", squeeze(F.col("script")))
 
 
 def manifest_read(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,11 @@ from shardshift.plans import risks
 from shardshift.plans.fleet_plan import FleetPlan
 from shardshift.plans.requests import stored_planned_tables
 from shardshift.sources.fleet import Fleet
-from shardshift.workspace import spread
 
 
 def run_conflict_queues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs that must take turns because they share tables or views."""
-    fleet = Fleet.read(spark, data_dir)
-    return risks.conflict_queues(fleet, stored_planned_tables(fleet))
+    """The executing runs that must take turns because they share tables or views."""
+    return risks.conflict_queues(FleetPlan(Fleet.read(spark, data_dir)))
 
 
 def downtime_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +25,12 @@ def downtime_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexes that a move would silently lose because their new name is not free."""
-    return risks.index_name_clashes(spread(Fleet.read(spark, data_dir).dumps.where("kind != 'view'")))
+    return risks.index_name_clashes(Fleet.read(spark, data_dir))
+
+
+def uncaptured_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indexes, constraints, triggers and policies that would vanish with a backup, as no script recreates them."""
+    return risks.uncaptured_objects(FleetPlan(Fleet.read(spark, data_dir)))
 
 
 def export_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

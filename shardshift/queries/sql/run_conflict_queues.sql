@@ -1,7 +1,8 @@
 WITH RECURSIVE touched AS MATERIALIZED (
-    SELECT run_id, unnest([rel_oid, source_oid]) AS rel_oid FROM {{_planned}}
-    UNION
-    SELECT run_id, view_oid FROM {{dependent_view_closure}}
+    FROM (SELECT run_id, unnest([rel_oid, source_oid]) AS rel_oid FROM {{_planned}}
+          UNION
+          SELECT run_id, view_oid FROM {{dependent_view_closure}})
+    SEMI JOIN (FROM {{_accepted_runs}} WHERE do_execute) USING (run_id)
 ), neighbours AS MATERIALIZED (
     SELECT DISTINCT a.run_id, b.run_id AS other FROM touched a JOIN touched b USING (rel_oid)
 ), reached AS (

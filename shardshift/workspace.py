@@ -29,6 +29,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/shardshift-{application}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, label: str, subject: str) -> str:
+    """A path in the shared folder that is the same for one ``subject``, such as an input folder, in every session."""
+    return f"{shared_folder(spark)}/shardshift-{label}/{uuid.uuid5(uuid.NAMESPACE_URL, subject).hex[:12]}"
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """``path`` with the file system and the start that Spark's own readers and writers would give it."""
     context = spark.sparkContext

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from shardshift.plans import manifests
+from shardshift.plans import work_folders
 from shardshift.plans.fleet_plan import FleetPlan
 from shardshift.plans.schedule import execution_steps
 from tests.support import assert_rows, fleet_of, rows_of
@@ -69,9 +69,10 @@ def test_a_resuming_run_without_views_is_warned_of(plan, caplog):
 
 
 def test_a_manifest_holds_what_a_later_attempt_needs(plan, tmp_path):
-    manifests.write_manifests(manifests.manifest_documents(plan.accepted_runs, plan.tables, plan.views), str(tmp_path))
-    document = json.loads((tmp_path / "2.json").read_text(encoding="utf-8"))
+    work_folders.write_plans(plan, plan.accepted_runs, str(tmp_path))
+    document = json.loads((tmp_path / "2" / "manifest.json").read_text(encoding="utf-8"))
     wanted = dict(name="events", oid=5, source_oid=6, resuming=True, row_count=9, data_copy_method="insert")
-    assert wanted.items() <= document["tables"][0].items()
-    remembered = dict(schema="public", name="recent", oid=0, depends_on=[], ddl_file="/w/v.sql")
+    assert (wanted | dict(relkind="r", is_colocated=False)).items() <= document["tables"][0].items()
+    [carried_over] = (tmp_path / "2").glob("view_*.sql")
+    remembered = dict(schema="public", name="recent", oid=0, depends_on=[], ddl_file=str(carried_over))
     assert document["views_create_order"] == document["views_drop_order"] == [remembered]

@@ -93,24 +93,6 @@ def test_index_statements(spark, data_dir):
     assert_rows(scripts.index_statements(spark, data_dir), expected)
 
 
-def test_index_name_clashes(spark, data_dir):
-    indexes = {
-        (e.run_id, *name, rules.index_label(s))
-        for e in of_kind(data_dir, *OF_TABLES)
-        for name in e.names
-        for s in owned(e, name)
-        if rules.starts(s, "CREATE INDEX>", "CREATE UNIQUE INDEX>")
-    }
-    held, expected = {(run_id, schema, name) for run_id, schema, _, name in indexes}, []
-    for run_id, schema, table, name in indexes:
-        new_name = (name.removesuffix("_n") + "_n").encode()[: max(63, len(name.encode()))].decode()
-        if (run_id, schema, new_name) in held:
-            reason = "taken" if new_name != name else "already_suffixed" if name.endswith("_n") else "too_long"
-            expected.append((run_id, schema, table, name, new_name, reason))
-    assert expected
-    assert_rows(risks.index_name_clashes(spark, data_dir), expected)
-
-
 def test_export_gaps(spark, data_dir):
     def defines(e, name) -> bool:
         return name in map(rules.view_of, e.statements) if e.kind == "view" else any(map(creates_table, owned(e, name)))

@@ -107,9 +107,10 @@ def test_writing_a_manifest_again_replaces_it_and_a_later_attempt_can_read_it(sp
     first = [{"run_id": run_id, "copy_threads": 1, "views_create_order": []} for run_id in (1, 2)]
     for documents in (first, [{"run_id": 2, "copy_threads": 8, "views_create_order": [view]}]):
         manifests.write_manifests(frame(spark, manifests.MANIFEST_SCHEMA, documents), str(tmp_path))
-    assert_rows(manifests.read_manifests(spark, str(tmp_path)).select("run_id", "copy_threads"), [(1, 1), (2, 8)])
+    runs = spark.range(1, 4).toDF("run_id")
+    assert_rows(manifests.read_manifests(runs, str(tmp_path)).select("run_id", "copy_threads"), [(1, 1), (2, 8)])
 
-    found = [(2, "/w/manifest.json", None, (tmp_path / "2.json").read_text()), (2, "/w/v.sql", None, None)]
+    found = [(2, "/w/manifest.json", None, (tmp_path / "2/manifest.json").read_text()), (2, "/w/v.sql", None, None)]
     fleet = fleet_of(spark, migration_runs=[{"run_id": 2, "work_dir": "/w"}], work_files=found)
     earlier = manifests.EarlierManifests(fleet.runs, fleet.files)
     assert rows_of(earlier.views()) == [(2, 1, 1, 'é "x"', "v", 5, [], "/w/v.sql")]
