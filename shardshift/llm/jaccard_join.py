@@ -124,6 +124,17 @@ class JaccardJoin:
         between = self._search(self._routes(alone), spanning=False).distinct()
         return between.union(self.classes.where("is_clique").select("set_key", "set_key")).toDF("set_key", "other_key")
 
+    def link_counts(self) -> DataFrame:
+        """``(id, n_links)`` per document: how many others are similar to it. Classes are counted, not expanded."""
+        members = self.members.select("id", F.coalesce("set_key", _own_key()).alias("set_key"))
+        links = materialize(self.links(), "class-links")
+        both_ways = links.union(links.where("set_key != other_key").select("other_key", "set_key"))
+        sizes = materialize(self.members.groupBy(F.col("set_key").alias("other_key")).count(), "class-sizes")
+        partners = both_ways.join(sizes, "other_key").groupBy("set_key")
+        partners = partners.agg(F.expr("sum(count) - count_if(set_key = other_key) AS n_links"))
+        counted = members.join(materialize(partners, "partners"), "set_key", "left")
+        return counted.selectExpr("id", "coalesce(n_links, 0) AS n_links")
+
     def groups(self) -> DataFrame:
         """``members`` with ``component_id``, ``component_size`` and ``kept``.
 
@@ -144,8 +155,7 @@ class JaccardJoin:
 
             linked = self._labelled(complete).where("is_clique OR component IS NOT NULL").select("set_key", "label")
             linked = materialize(linked, "linked")
-            # A row without links is its own group. Its number is a shorter key than any class has.
-            own = F.unhex(F.lpad(F.hex("row_no"), 16, "0"))
+            own = _own_key()
             members = self.members.withColumn("set_key", F.coalesce("set_key", own)).join(linked, "set_key", "left")
             members = materialize(members.withColumn("label", F.coalesce("label", own)).drop("set_key"), "grouped")
 
@@ -215,6 +225,11 @@ class _Visitor(NamedTuple):
     tokens: np.ndarray
 
 
+def _own_key() -> Column:
+    """A key for a row without links, so that such rows do not all meet under null. No class has one this short."""
+    return F.unhex(F.lpad(F.hex("row_no"), 16, "0"))
+
+
 def _largest_partner(overlap: Column, threshold: Fraction) -> Column:
     """The size of the largest set that ``overlap`` common shingles make similar to one of ``n_shingles``."""
     scaled = overlap.cast("long") * (threshold.numerator + threshold.denominator)

@@ -122,8 +122,6 @@ class _Block:
 
         reals = self.vectors.astype(float)
         self.norms = (reals**2).sum(axis=1)
-        if components.dtype.kind == "i" and self.norms.max(initial=0) >= 2.0**61:
-            raise OverflowError("Scores of these integer vectors may not fit in a bigint; pass them as doubles")
         lengths = [width]
         while lengths[-1] > 2:
             lengths.append(max(2, lengths[-1] // 4))
@@ -173,6 +171,10 @@ def _survivors(
 
 def _costs(queries: _Block, query: np.ndarray, offered: _Block, candidate: np.ndarray, by_distance: bool) -> np.ndarray:
     costs = np.empty(len(query), queries.vectors.dtype)
+    lengths = np.sqrt([queries.norms[query], offered.norms[candidate]])
+    greatest = lengths.sum(axis=0) ** 2 if by_distance else lengths.prod(axis=0)
+    if costs.dtype.kind == "i" and greatest.max(initial=0) * (1 + _ROUNDING) >= 2.0**63:
+        raise OverflowError("Scores of these integer vectors may not fit in a bigint; pass them as doubles")
     at_once = max(1, BLOCK_COMPONENTS // 8 // queries.vectors.shape[1])
     for start in range(0, len(query), at_once):
         part = slice(start, start + at_once)

@@ -84,6 +84,8 @@ def test_links_and_groups_match_brute_force(spark, threshold, length, tuning):
         members[key].append(doc)
     expanded = [(a, b) for one, other in rows_of(join.links()) for a in members[one] for b in members[other]]
     assert {(min(pair), max(pair)) for pair in expanded if pair[0] != pair[1]} == pairs
+    degrees = Counter(doc for pair in pairs for doc in pair)
+    assert_rows(join.link_counts(), [(doc, degrees[doc]) for doc in sets])
     assert_rows(join.groups().select("id", "n_shingles", "component_id"), expected_groups(sets, pairs))
 
 

@@ -59,5 +59,12 @@ def test_integer_scores_are_exact_beyond_doubles(spark):
     assert_rows(top_k(table.where("vec_id = 1"), table, k=1), [(1, 1, 3, 2**60 + 3)])
 
 
+def test_one_huge_vector_is_no_error_but_an_overflow_is(spark):
+    table = vectors(spark, [(1, [2**40]), (2, [3]), (3, [2**40])], "long")
+    assert_rows(top_k(table.where("vec_id = 1"), table.where("vec_id < 3")), [(1, 1, 2, 3 * 2**40)])
+    with pytest.raises(Exception, match="may not fit"):
+        top_k(table, table).collect()
+
+
 def test_query_matches_its_sql(spark, sample_dir):
     assert_matches_sql(queries.best_matches(spark, sample_dir), sample_dir, queries.BEST_MATCHES_SQL)
