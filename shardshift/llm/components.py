@@ -24,20 +24,30 @@ def connected_components(edges: DataFrame, block_links: int = BLOCK_LINKS) -> Da
 
     ``edges`` has two columns of one type. Repeats, loops and edges with a null end are ignored.
 
-    Each pass lets tasks contract their own block of links into stars. What spans blocks is drawn together
-    by a large-star and a small-star step (Kiveris et al., "Connected Components in MapReduce and Beyond",
-    2014), so a long chain needs few passes. The steps are salted, so no task gets all links of a hub.
+    Each pass lets tasks contract their own block of links into stars, and sets aside the nodes that are left with
+    one link. So finished components and the spokes of hubs cost no further pass. The rest is drawn together by a
+    salted large-star and small-star step (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014),
+    until what remains fits in one block. Then the nodes that were set aside take the labels of their neighbours.
     """
     ends = edges.toDF("one", "other").where("one != other")
     links = ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
+    task, set_aside = partial(contract_links, block_links=block_links), []
     while True:
         links, count = materialize_counted(links.distinct(), "links")
         blocks = max(1, ceil(count / block_links))
-        task = partial(contract_links, block_links=block_links)
         links = materialize(links.coalesce(blocks).mapInArrow(task, links.schema), "stars")
-        if blocks == 1 or _is_star_forest(links):
-            return links.union(links.select("low", "low").distinct()).toDF("node", "component")
-        links = _small_star(materialize(_large_star(links), "links"))
+        if blocks == 1:
+            break
+        roles = links.select("high").union(links.select("low").distinct())
+        inner = materialize(roles.groupBy("high").count().where("count > 1"), "inner-nodes")
+        set_aside.append(links.join(inner, "high", "anti"))
+        core = materialize(links.join(inner, "high", "semi"), "links")
+        links = _small_star(materialize(_large_star(core), "links"))
+
+    for leaves in reversed(set_aside):
+        attached = leaves.join(links.toDF("low", "root"), "low", "left").selectExpr("high", "coalesce(root, low)")
+        links = materialize(links.union(attached), "stars")
+    return links.union(links.select("low", "low").distinct()).toDF("node", "component")
 
 
 def contract_links(batches: Iterable[pa.RecordBatch], block_links: int = BLOCK_LINKS) -> Iterator[pa.RecordBatch]:
@@ -72,8 +82,3 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
     links = with_group_totals(links, ["high"], "low", lowest=(F.min, F.col("low")))
     return links.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
-
-
-def _is_star_forest(links: DataFrame) -> bool:
-    roles = links.select("high").union(links.select("low").distinct())
-    return roles.groupBy("high").count().where("count > 1").isEmpty()
