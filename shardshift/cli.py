@@ -80,7 +80,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    tasks = TaskLog(lambda: Fleet.read(spark, args.data).tasks, args.log_lag)
+    tasks = TaskLog(lambda: Fleet.read(spark, args.data).tasks, args.log_lag, args.expected_tasks)
     polls = progress.read_poll_stream(spark, args.polls)
     trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
     _STREAMS[args.what](tasks, polls, args.output, args.checkpoint).trigger(**trigger).start().awaitTermination()
@@ -134,5 +134,6 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--checkpoint", required=True, help="folder from which a restart continues")
     watch.add_argument("--interval", default="10 seconds", help="time between batches")
     watch.add_argument("--log-lag", type=float, default=TaskLog.lag_seconds, help="seconds the task log may be behind")
+    watch.add_argument("--expected-tasks", type=int, help="size that the log will reach; it sizes the table's parts")
     watch.add_argument("--once", action="store_true", help="stop after the polls that are there now")
     return parser

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,8 @@ from shardshift.sources.files import read_text, remove_folder, write_text
 
 _INDEX_FILE = "_current.json"
 
-# Tasks that run at the same time started in the same week or two, and a batch may hold only some of the runs.
-RUN_GROUPS = 8
-_PART = f"concat(unix_date(date(started_at)) div 7, '-', pmod(xxhash64(run_id), {RUN_GROUPS}))"
+# A part is a week and a group of runs: tasks that run at the same time started in the same week or two.
+_PART = "concat(unix_date(date(started_at)) div 7, '-', pmod(xxhash64(run_id), {}))"
 
 # A replaced version stays this many batches, for queries that are still reading it.
 KEPT_BATCHES = 20
@@ -33,17 +32,27 @@ class LiveTable:
 
     :param facts: for each fact its SQL expression over a matched poll, and ``min`` or ``max``.
     :param report: SQL expressions over the merged facts; they are what ``read_live_table`` returns.
-    :param shape: any DataFrame with the columns of the batches. A table that does not exist yet is made empty.
+    :param shape: any DataFrame with the columns of the batches.
+    :param run_groups: asked for the number of groups if the table does not exist yet. It is then made empty.
     """
 
-    def __init__(self, facts: Mapping[str, tuple[str, str]], report: Sequence[str], path: str, shape: DataFrame):
+    def __init__(
+        self,
+        facts: Mapping[str, tuple[str, str]],
+        report: Sequence[str],
+        path: str,
+        shape: DataFrame,
+        run_groups: Callable[[], int],
+    ):
         self._facts = facts
         self._report = report
         self._path = path
-        self._report_schema = self._facts_of(shape).selectExpr("task_id", *report).schema
         self._written: set[str] = set()
         self._replaced: deque[list[str]] = deque()
-        if read_text(shape.sparkSession, f"{path}/{_INDEX_FILE}") is None:
+        index = read_text(shape.sparkSession, f"{path}/{_INDEX_FILE}")
+        self._run_groups = json.loads(index)["run_groups"] if index else run_groups()
+        self._report_schema = self._facts_of(shape).selectExpr("task_id", *report).schema
+        if not index:
             self._publish(shape.sparkSession, {})
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,14 +76,14 @@ class LiveTable:
 
     def _facts_of(self, polls: DataFrame) -> DataFrame:
         facts = (f"{value} AS {name}" for name, (value, _) in self._facts.items())
-        return polls.selectExpr("task_id", f"{_PART} AS part", *facts)
+        return polls.selectExpr("task_id", f"{_PART.format(self._run_groups)} AS part", *facts)
 
     def _merged(self, facts: DataFrame) -> DataFrame:
         folds = (F.expr(f"{function}({name}) AS {name}") for name, (_, function) in self._facts.items())
         return facts.groupBy("task_id", "part").agg(*folds)
 
     def _publish(self, spark: SparkSession, parts: Mapping[str, str]) -> None:
-        index = {"schema": self._report_schema.jsonValue(), "parts": parts}
+        index = {"schema": self._report_schema.jsonValue(), "run_groups": self._run_groups, "parts": parts}
         write_text(spark, f"{self._path}/{_INDEX_FILE}", json.dumps(index))
 
     def _expire(self, spark: SparkSession, replaced: Sequence[str]) -> None:

@@ -14,6 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shardshift.sources.files import read_text, remove_folder, write_text
 
+TASKS_PER_GROUP = 1_000_000
+
 
 @dataclass(frozen=True)
 class TaskLog:
@@ -22,10 +24,16 @@ class TaskLog:
     :param read: returns the log as it is now. It is called for every batch.
     :param lag_seconds: how long after its first poll a task may be logged. For so long every poll is tried
         again with each batch, since it may belong to several tasks. Use 0 for a log that is complete.
+    :param expected_tasks: how large the log will get; by default as large as it is.
     """
 
     read: Callable[[], DataFrame]
     lag_seconds: float = 300
+    expected_tasks: int | None = None
+
+    def run_groups(self) -> int:
+        """Into how many groups a live table should part the runs, so that a batch of few runs rewrites little."""
+        return 1 + (self.expected_tasks or self.read().count()) // TASKS_PER_GROUP
 
 
 class MatchedPolls:

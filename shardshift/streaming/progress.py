@@ -47,7 +47,7 @@ def follow_copies(log: TaskLog, polls: DataFrame, path: str, checkpoint: str) ->
         f"(IF(dst_latest IS NULL, src_error_at, dst_error_at) <= {current}.polled_at) IS TRUE AS failed",
     )
     match = partial(task_polls, kind="copy", sides=["dst", "src"])
-    table = LiveTable(facts, report, path, match(log.read(), polls))
+    table = LiveTable(facts, report, path, match(log.read(), polls), log.run_groups)
     return MatchedPolls(log, match, table.merge, checkpoint).writer(polls)
 
 
@@ -65,7 +65,7 @@ def follow_index_builds(log: TaskLog, polls: DataFrame, path: str, checkpoint: s
         f"{INDEX_ROWS_TOTAL} AS rows_total",
     )
     match = partial(task_polls, kind="index", sides=["dst"], keep=["total_rows"])
-    table = LiveTable(facts, report, path, match(log.read(), polls))
+    table = LiveTable(facts, report, path, match(log.read(), polls), log.run_groups)
     return MatchedPolls(log, match, table.merge, checkpoint).writer(polls)
 
 

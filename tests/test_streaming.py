@@ -13,7 +13,7 @@ from shardshift.queries.sql import expand_subqueries
 from shardshift.sources.fleet import Fleet
 from shardshift.streaming import live_table, progress
 from shardshift.streaming.live_table import LiveTable, read_live_table
-from shardshift.streaming.matching import TaskLog
+from shardshift.streaming.matching import TASKS_PER_GROUP, TaskLog
 from tests.support import assert_matches_sql
 
 
@@ -83,8 +83,9 @@ def test_a_job_removes_only_the_replaced_versions_that_it_wrote(feed, monkeypatc
 
 
 def test_a_batch_rewrites_only_the_parts_of_its_runs(feed):
-    feed.run(progress.follow_copies, 0)
-    before, tasks = feed.parts(), Fleet.read(feed.spark, feed.data_dir).tasks
+    tasks = Fleet.read(feed.spark, feed.data_dir).tasks
+    feed.run(progress.follow_copies, 0, log=TaskLog(lambda: tasks, 0, expected_tasks=7 * TASKS_PER_GROUP))
+    before = feed.parts()
     run_id = tasks.join(feed.table(), "task_id").first().run_id
     polls = pq.read_table(f"{feed.data_dir}/progress_polls.parquet", filters=[("run_id", "=", run_id)])
     pq.write_table(polls, feed.inbox / "one_run.parquet")
