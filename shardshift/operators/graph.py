@@ -13,13 +13,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardshift.operators import graph_blocks
 from shardshift.operators.numbering import number_rows
 from shardshift.session import union_all
-from shardshift.workspace import materialize
+from shardshift.workspace import materialize, materialize_measured
 
 # Nodes and edges that one task holds in memory at a time.
 BLOCK_ROWS = 500_000
@@ -239,11 +239,10 @@ def queue_order(ranks: DataFrame, scope_rows: int | None = None) -> DataFrame:
 
 def _stored(placed: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, int, bool]:
     """Store placed nodes and the edges between them. Returns both, their number, and whether any edge crosses."""
-    written = Observation()
-    facts = F.expr("count(*) AS total"), F.expr("count_if(block != parent_block) AS crossings")
-    rows = materialize(union_all([placed, _between(placed, edges)]).observe(written, *facts), "graph")
+    measures = "count(*) AS total", "count_if(block != parent_block) AS crossings"
+    rows, facts = materialize_measured(union_all([placed, _between(placed, edges)]), "graph", *measures)
     nodes, edges = rows.where("parent IS NULL").select(*placed.columns), rows.where("parent IS NOT NULL").drop("homes")
-    return nodes, edges, written.get["total"], written.get["crossings"] > 0
+    return nodes, edges, facts["total"], facts["crossings"] > 0
 
 
 def _between(placed: DataFrame, edges: DataFrame) -> DataFrame:

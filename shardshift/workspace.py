@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from threading import Thread
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_EVENT_SECONDS = 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,11 +62,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, label))
 
 
+def materialize_measured(rows: DataFrame, label: str, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and named SQL aggregates of the rows, taken during the write instead of by another job."""
+    written, measures, facts = Observation(), [F.expr(aggregate) for aggregate in aggregates], {}
+    table = materialize(rows.observe(written, *measures), label)
+    # The figures come by a listener event, and a busy session may drop those.
+    waiter = Thread(target=lambda: facts.update(written.get), daemon=True)
+    waiter.start()
+    waiter.join(_EVENT_SECONDS)
+    return table, facts or table.agg(*measures).first().asDict()
+
+
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows, which is taken during the write instead of by another job."""
-    written = Observation()
-    table = materialize(rows.observe(written, F.count("*").alias("rows")), label)
-    return table, written.get["rows"]
+    """``materialize``, and the number of rows."""
+    table, facts = materialize_measured(rows, label, "count(*) AS total")
+    return table, facts["total"]
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from shardshift import workspace
 from shardshift.operators.copying import CopyOptions, copy_rows
 from shardshift.sources import copy_text
 from shardshift.sources.files import write_files
@@ -50,3 +53,9 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark, flaky_ids):
     stored = materialize(flaky_ids, "ids")
     assert_rows(stored, IDS)
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
+
+
+def test_rows_are_counted_even_if_the_event_with_their_number_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_EVENT_SECONDS", 0.1)
+    monkeypatch.setattr(workspace.Observation, "get", property(lambda _: threading.Event().wait()))
+    assert workspace.materialize_counted(spark.range(7), "counted")[1] == 7
