@@ -27,22 +27,23 @@ def source_side(terminals: Sequence[int], edges: Iterable[tuple[int, int, int]])
                 if capacity and neighbour not in came_from:
                     came_from[neighbour] = node
                     reached.append(neighbour)
-        drains = [node for node in reached if spare[node] < 0]
-        if not drains:
+        if all(spare[node] >= 0 for node in reached):
             return sorted(reached)
-        for drain in drains:
-            _push(drain, came_from, residual, spare)
-
-
-def _push(drain: int, came_from: dict[int, int | None], residual: list[dict[int, int]], spare: list[int]) -> None:
-    path, node, flow = [], drain, -spare[drain]
-    while flow and spare[node] <= 0 and (before := came_from[node]) is not None:
-        flow = min(flow, residual[before][node])
-        path.append((before, node))
-        node = before
-    flow = min(flow, max(spare[node], 0))
-    spare[node] -= flow
-    spare[drain] += flow
-    for before, after in path:
-        residual[before][after] -= flow
-        residual[after][before] += flow
+        _push([(before, node) for node, before in came_from.items() if before is not None], residual, spare)
+
+
+def _push(forest: list[tuple[int, int]], residual: list[dict[int, int]], spare: list[int]) -> None:
+    """Send all that a forest's ``(parent, child)`` edges can carry, in linear time. Parents are listed first.
+
+    What each subtree can drain is added up from the leaves, and what the roots can spare is then handed down.
+    """
+    wanted = [-capacity for capacity in spare]
+    for before, node in reversed(forest):
+        wanted[node] = min(wanted[node], residual[before][node])
+        wanted[before] += wanted[node]
+    for before, node in forest:
+        flow = min(wanted[node], max(spare[before], 0))
+        spare[before] -= flow
+        spare[node] += flow
+        residual[before][node] -= flow
+        residual[node][before] += flow

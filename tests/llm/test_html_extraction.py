@@ -78,6 +78,11 @@ def test_the_cut_is_the_cheapest_labelling():
         assert source_side(terminals, edges) == [node for node in range(7) if best[node]]
 
 
+def test_a_long_unmarked_list_of_links_is_cut_off():
+    links = "<li><a href=x>entry</a>" * 50_000
+    assert main_text(f"<div>{BODY}<ul>{links}</ul></div>") == ARTICLE
+
+
 def test_tag_soup_never_raises():
     rng = random.Random(1)
     parts = re.findall(r"<[^<>]*>|[^<]{1,9}", "".join(LAYOUTS.values()))
