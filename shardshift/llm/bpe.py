@@ -8,6 +8,7 @@ Odd rows:
 
 - A null or empty text has no tokens. Long texts and long pieces are encoded whole, a piece of n bytes in
   O(n log n). Bytes that are not UTF-8 are read as U+FFFD.
+- Letters and digits are those of Unicode 16, as in tiktoken. Later ones are split like symbols.
 - A null list decodes to no bytes. A null or unknown id decodes to U+FFFD.
 - A result depends on the text alone, so null ids and repeated rows are treated like any other.
 - An empty table gives no rows. Other columns are passed on; one named like the result is replaced.
@@ -16,6 +17,7 @@ Odd rows:
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator, Mapping
 from itertools import chain, filterfalse
 
@@ -33,6 +35,18 @@ from shardshift.llm.merge_trees import Merger
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that have become letters or digits since Unicode 16.
+_LATER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER_RANGES = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _LATER_CODE_POINTS)
+# Looking behind only after a character that is high enough keeps the search fast.
+_LATER_CHARACTER = re.compile(f"[^\\0-{chr(ord(_LATER_RANGES[0]) - 1)}](?<=[{_LATER_RANGES}])")
+
 # Memory, roughly, for the pieces whose ids a task remembers, and what an entry costs besides its text and ids.
 _MEMO_BYTES, _ENTRY_BYTES = 96 << 20, 150
 _STEP_BYTES = 1 << 20
@@ -60,7 +74,7 @@ class Encoder:
     """Encodes the texts of one task. Most pieces recur, so their ids are remembered up to a fixed size."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._merger, self._split = vocabulary.merger, regex.compile(vocabulary.pattern).findall
+        self._merger, self._pattern = vocabulary.merger, regex.compile(vocabulary.pattern)
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
 
@@ -69,7 +83,7 @@ class Encoder:
         for part in byte_slices(texts, _STEP_BYTES):
             if self._memo_bytes > _MEMO_BYTES:
                 self._memo, self._memo_bytes = {}, 0
-            pieces = [self._split(text, concurrent=False) for text in decoded(texts[part])]
+            pieces = list(map(self._split, decoded(texts[part])))
             new = list(set(filterfalse(self._memo.__contains__, chain.from_iterable(pieces))))
             merged = self._merger.encode([piece.encode() for piece in new])
             self._memo.update(zip(new, merged))
@@ -79,6 +93,12 @@ class Encoder:
             offsets = np.cumsum([0, *map(len, packed)]) // 4
             yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _LATER_CHARACTER.search(text):
+            return self._pattern.findall(text, concurrent=False)
+        as_symbols = _LATER_CHARACTER.sub("\ufffd", text)
+        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(as_symbols)]
+
 
 class Decoder:
     """Looks up the bytes of many lists of ids at once."""

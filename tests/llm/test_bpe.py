@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import random
+import sys
 from hashlib import sha256
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from shardshift.llm import bpe, queries
@@ -58,6 +61,13 @@ def test_random_texts_while_the_memo_overflows(vocabulary, expected_ids, monkeyp
     assert encode_here(vocabulary, texts) == list(map(expected_ids, texts))
 
 
+def test_every_letter_and_digit_is_split_as_by_tiktoken(vocabulary, expected_ids):
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe joins the character before it only if that is a symbol.
+    texts = ["".join(f"{character}'s" for character in some) for some in batched(characters, 500)]
+    assert encode_here(vocabulary, texts) == list(map(expected_ids, texts))
+
+
 def test_odd_rows_round_trip(spark, vocabulary, expected_ids):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "ab" * 10_000), (5, "a b " * 300_000)]
     both_ways = bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary)
