@@ -144,6 +144,8 @@ class Graph:
 
         Trails that start at the same node lie in one component. So as long as every component fits in a block,
         three numbers stand for a trail of any length: its level, its start, and its place in its block.
+        Otherwise trails are spelled out, and after every ``TRAIL_LEVELS`` levels each is replaced by its number
+        in their order. Either way a rank has a bounded width.
         """
         return self._ranked(graph_blocks.TRAIL if self.has_crossings else graph_blocks.PLACE)
 
@@ -203,7 +205,7 @@ class Graph:
         task = partial(graph_blocks.rank, form=form)
         schema = "scope long, node long, block long, rank array<long>, settled boolean"
         nodes = self.nodes.selectExpr("*", "CAST(NULL AS array<long>) AS rank")
-        edges, finished = self.edges, []
+        edges, finished, levels_before = self.edges, [], 0
         while True:
             rows = [nodes, edges.where("block = parent_block").drop("parent_block")]
             if self.has_crossings:
@@ -216,15 +218,19 @@ class Graph:
             parents = ranked.where("settled").selectExpr("scope", "node AS parent", "rank")
             edges = materialize(edges.join(parents, ["scope", "parent"], "left"), "edges")
             released = edges.where("block != parent_block AND rank IS NOT NULL")
-            if released.isEmpty():
+            pending, settled = ranked.where("NOT settled"), _with_levels(ranked.where("settled"), levels_before)
+            if not released.isEmpty():
+                offers = union_all([pending, released]).groupBy("scope", "node", "block")
+                nodes = offers.agg(F.max("rank").alias("rank"))
+            elif form == graph_blocks.TRAIL and not pending.where(f"rank[0] = {graph_blocks.TRAIL_LEVELS}").isEmpty():
+                numbered = number_rows(pending, ["scope"], ["rank", "node"], at_most=self.scope_rows)
+                nodes = numbered.selectExpr("scope", "node", "block", "array(0L, position) AS rank")
+                levels_before += graph_blocks.TRAIL_LEVELS
+            else:
                 break
-            finished.append(ranked.where("settled"))
-            pending = union_all([ranked.where("NOT settled"), released])
-            nodes = pending.groupBy("scope", "node", "block").agg(F.max("rank").alias("rank"))
+            finished.append(settled)
             edges = edges.where("rank IS NULL").drop("rank")
-        return union_all([*finished, ranked]).selectExpr(
-            "scope", "node", "IF(settled, int(rank[0]), NULL) AS level", "IF(settled, rank, NULL) AS rank"
-        )
+        return union_all([*finished, _with_levels(ranked, levels_before)])
 
     def _require_one_graph(self) -> None:
         if self.is_scoped:
@@ -237,6 +243,15 @@ def queue_order(ranks: DataFrame, scope_rows: int | None = None) -> DataFrame:
     return number_rows(ranks, ["scope"], ["rank"], at_most=scope_rows).join(cyclic, "scope", "anti").drop("rank")
 
 
+def _with_levels(ranked: DataFrame, levels_before: int) -> DataFrame:
+    """``(scope, node, level, rank)`` from a pass that counted its levels from ``levels_before``."""
+    level = f"rank[0] + {levels_before}"
+    rank = f"array_prepend(slice(rank, 2, size(rank)), {level})"
+    return ranked.selectExpr(
+        "scope", "node", f"IF(settled, int({level}), NULL) AS level", f"IF(settled, {rank}, NULL) AS rank"
+    )
+
+
 def _stored(placed: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, int, bool]:
     """Store placed nodes and the edges between them. Returns both, their number, and whether any edge crosses."""
     measures = "count(*) AS total", "count_if(block != parent_block) AS crossings"

@@ -18,8 +18,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The most pairs of origin and edge that one search could meet, which bounds its memory.
 _SEARCH_PAIRS = 20_000_000
 
-# What a rank holds: the level alone, also the trail's start and its place among the level's trails, or the whole trail.
+# What a rank holds: the level alone, also the trail's start and its place among the level's trails, or the trail.
 LEVEL, PLACE, TRAIL = "level", "place", "trail"
+# The deepest level that a trail is spelled out to. Nodes below it wait until their trails have been numbered.
+TRAIL_LEVELS = 32
 
 
 def whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -91,6 +93,8 @@ def rank(rows: pa.Table, form: str) -> Iterator[pa.RecordBatch]:
         waiting[node] -= received
 
         level += 1
+        if form == TRAIL and level > TRAIL_LEVELS:
+            waiting[node] += 1
         free = waiting[node] == 0
         ranks = best[free] if form == LEVEL else np.column_stack([best[free], ids[node[free]]])
         if form == PLACE:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import batched, pairwise
 
 import pytest
 
@@ -139,6 +140,23 @@ def test_a_long_chain_is_ranked_in_linear_space(spark):
     assert rows_of(queue_order(ranks).selectExpr("count_if(position = 20000 - node)")) == [(20_000,)]
 
 
+def test_trails_across_blocks_keep_a_bounded_width(spark, monkeypatch):
+    monkeypatch.setattr(graph_blocks, "TRAIL_LEVELS", 2)
+    draw = random.Random(7)
+    layers = list(batched(draw.sample(range(1000), 48), 6))
+    edges = [(parent, node) for above, layer in pairwise(layers) for node in layer for parent in draw.sample(above, 2)]
+    edges += [(layers[0][0], layers[6][0]), (layers[2][1], layers[7][1]), layers[6][4:], layers[6][:3:-1]]
+    districts = {node: depth // 2 for depth, layer in enumerate(layers) for node in layer}
+    nodes = frame(spark, "node long, district long", districts.items())
+    ranks = Graph.build(nodes, frame(spark, "parent long, node long", edges), near=["district"]).ranks()
+
+    levels = played_queue(parents_of(districts, edges))
+    assert_rows(ranks.select("node", "level"), [(node, levels.get(node)) for node in districts])
+    in_order = ranks.dropna().orderBy("rank").collect()
+    assert [row.node for row in in_order] == list(levels)
+    assert max(len(row.rank) for row in in_order) == 4
+
+
 def test_an_oversized_block_of_small_components_is_cut_between_them(spark):
     nodes = spark.range(120).selectExpr("id div 2 AS node", "id % 2 AS run")
     nodes = nodes.selectExpr("*", "IF(node % 6 > 0, node - 1, NULL) AS parent")
