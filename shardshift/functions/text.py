@@ -34,6 +34,11 @@ def squeeze(text: Column) -> Column:
     return F.regexp_replace(text, r"\s+", "")
 
 
+def caseless(text: Column) -> Column:
+    """``text`` in a form that is the same for all spellings that a pattern ignoring case takes as equal."""
+    return replace(F.upper(F.lower(text)), "\N{COMBINING DOT ABOVE}", "")
+
+
 def replace(text: Column, old: str, new: str) -> Column:
     """Replace each occurrence of the plain text ``old``."""
     return F.replace(text, F.lit(old), F.lit(new))

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from shardshift.functions import ddl, scripts
 from shardshift.functions.arrays import deal, once
+from shardshift.functions.names import dotted_name
 from shardshift.functions.owners import directory, table_owner, view_owner
+from shardshift.functions.text import caseless
 
 _IS_PER_OBJECT = "capture_mode <=> 'per-object'"
 _OBJECT_KEY = ("run_id", "dump_id", "object_no", "schema_name")
+_SECTION = r"(?s).{1,1000}+[^\n]*+\n?"
 
 
 def with_run_options(dumps: DataFrame, runs: DataFrame) -> DataFrame:
@@ -87,10 +90,30 @@ def defined_objects(dumps: DataFrame) -> DataFrame:
 
 
 def with_live_names(script: Column, objects: Column) -> Column:
-    """Point an export of backups at their live tables, one listed object after the other."""
-    return F.aggregate(
-        objects, script, lambda text, item: ddl.with_live_name(text, item.schema_name, item.rel_name, item.live_name)
-    )
+    """Point an export of backups at their live tables, one listed object after the other.
+
+    The script is taken in short sections of whole lines, and only a section that mentions an object is
+    rewritten for it. If a name holds a line break, the whole script is one section.
+    """
+
+    def with_spellings(item: Column) -> Column:
+        quoted, bare = F.format_string('"%s"', item.rel_name), dotted_name(item.schema_name, item.rel_name)
+        return item.withField("quoted", caseless(quoted)).withField("bare", caseless(bare))
+
+    def searchable(text: Column) -> Column:
+        return F.struct(text.alias("text"), caseless(text).alias("caseless"))
+
+    def rename(section: Column, item: Column) -> Column:
+        renamed = ddl.with_live_name(section.text, item.schema_name, item.rel_name, item.live_name)
+        is_mentioned = section.caseless.contains(item.quoted) | section.caseless.contains(item.bare)
+        return F.when(is_mentioned, once(renamed, searchable)).otherwise(section)
+
+    def rewrite(listed: Column) -> Column:
+        spans_lines = F.exists(listed, lambda item: item.bare.contains("\n"))
+        sections = F.when(spans_lines, F.array(script)).otherwise(F.regexp_extract_all(script, F.lit(_SECTION), 0))
+        return F.array_join(F.transform(sections, lambda text: F.aggregate(listed, searchable(text), rename).text), "")
+
+    return once(F.transform(objects, with_spellings), rewrite)
 
 
 def captured_tables(dumps: DataFrame, *also: str) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from functools import cache
 
+import pytest
+
+from shardshift.plans import capture
 from shardshift.queries import risks, scripts
 from shardshift.queries.sql import expand_subqueries
 from tests import script_rules as rules
-from tests.support import assert_rows, duck, physical_plan, records, rows_of
+from tests.support import assert_rows, duck, frame, physical_plan, records, rows_of
 
 OF_TABLES = ("table", "backup")
 
@@ -140,6 +143,18 @@ def test_rename_backup_references(spark, data_dir):
     assert_rows(scripts.rename_backup_references(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("odd_name", ["ΟΔΟΣ é", "two\nlines"])
+def test_renames_follow_each_other_through_a_long_export(spark, odd_name):
+    entries = [("s", odd_name, "t0"), *(("s", f"t{n}", f"t{n + 1}") for n in range(0, 40) if n % 5 < 4)]
+    entries += [(None, "t4", "never"), ("s", "t9", None), ("s", "t14", "t14")]
+    text = "".join(f'ON S.{old.upper()} x_s.{old} "s"."{old}"\n-- "{old}";\n' for _, old, _ in entries * 20)
+    schema = "text string, objects array<struct<schema_name: string, rel_name: string, live_name: string>>"
+    export = frame(spark, schema, [(text, entries)])
+    for entry in entries:
+        text = rules.point_at(text, *entry)
+    assert_rows(export.select(capture.with_live_names(export.text, export.objects)), [(text,)])
+
+
 def test_capture_table_ddl(spark, data_dir):
     expected = []
     for e in of_kind(data_dir, "table"):
