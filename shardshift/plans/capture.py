@@ -20,6 +20,8 @@ from shardshift.functions.text import caseless
 _IS_PER_OBJECT = "capture_mode <=> 'per-object'"
 _OBJECT_KEY = ("run_id", "dump_id", "object_no", "schema_name")
 _SECTION = r"(?s).{1,1000}+[^\n]*+\n?"
+# A quote with the word after it, or a dot with the words around it. A mention has all anchors of its spelling.
+_ANCHOR = r'(?iu)(?=("[a-z0-9_]*+|(?<![a-z0-9_])[a-z0-9_]*+\.[a-z0-9_]*+))'
 
 
 def with_run_options(dumps: DataFrame, runs: DataFrame) -> DataFrame:
@@ -92,28 +94,30 @@ def defined_objects(dumps: DataFrame) -> DataFrame:
 def with_live_names(script: Column, objects: Column) -> Column:
     """Point an export of backups at their live tables, one listed object after the other.
 
-    The script is taken in short sections of whole lines, and only a section that mentions an object is
-    rewritten for it. If a name holds a line break, the whole script is one section.
+    The script is taken in short sections of whole lines, and only a section that holds an object's anchor is
+    searched for it. If a name holds a line break, the whole script is one section.
     """
 
-    def with_spellings(item: Column) -> Column:
-        quoted, bare = F.format_string('"%s"', item.rel_name), dotted_name(item.schema_name, item.rel_name)
-        return item.withField("quoted", caseless(quoted)).withField("bare", caseless(bare))
+    def with_anchors(item: Column) -> Column:
+        spellings = F.array(F.format_string('"%s"', item.rel_name), dotted_name(item.schema_name, item.rel_name))
+        anchors = F.transform(spellings, lambda spelling: caseless(F.regexp_extract(spelling, _ANCHOR, 1)))
+        return item.withField("anchors", anchors)
 
     def searchable(text: Column) -> Column:
-        return F.struct(text.alias("text"), caseless(text).alias("caseless"))
+        anchors = F.array_distinct(F.regexp_extract_all(text, F.lit(_ANCHOR), 1))
+        return F.struct(text.alias("text"), F.transform(anchors, caseless).alias("anchors"))
 
     def rename(section: Column, item: Column) -> Column:
         renamed = ddl.with_live_name(section.text, item.schema_name, item.rel_name, item.live_name)
-        is_mentioned = section.caseless.contains(item.quoted) | section.caseless.contains(item.bare)
-        return F.when(is_mentioned, once(renamed, searchable)).otherwise(section)
+        quoted, bare = (F.array_contains(section.anchors, item.anchors[spelling]) for spelling in (0, 1))
+        return F.when(quoted | bare, once(renamed, searchable)).otherwise(section)
 
     def rewrite(listed: Column) -> Column:
-        spans_lines = F.exists(listed, lambda item: item.bare.contains("\n"))
+        spans_lines = F.exists(listed, lambda item: dotted_name(item.schema_name, item.rel_name).contains("\n"))
         sections = F.when(spans_lines, F.array(script)).otherwise(F.regexp_extract_all(script, F.lit(_SECTION), 0))
         return F.array_join(F.transform(sections, lambda text: F.aggregate(listed, searchable(text), rename).text), "")
 
-    return once(F.transform(objects, with_spellings), rewrite)
+    return once(F.transform(objects, with_anchors), rewrite)
 
 
 def captured_tables(dumps: DataFrame, *also: str) -> DataFrame:
