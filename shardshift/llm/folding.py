@@ -17,6 +17,8 @@ _SUBSTITUTES = str.maketrans(
 )
 
 _BEYOND_LATIN_LETTERS = re.compile(r"[^\x00-\x7fÀ-ÖØ-öø-ÿ][^\x00-\x7f]*")
+# Normalising a pile of accents takes quadratic time, so a joiner is put after every thirty (Unicode annex 15).
+_PILED_ACCENTS = re.compile(r"[^\x00-\u02ff][\W\uff9e\uff9f]{29}")
 _SIGNS = re.compile(r"[0-9@$!][0-9@$!]*")
 _ASCII_SEPARATORS = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 
@@ -28,19 +30,29 @@ def fold(text: str) -> str:
     a digit or sign is read as a letter only where it touches one.
     """
     if not text.isascii():
+        text = _PILED_ACCENTS.sub("\\g<0>\N{COMBINING GRAPHEME JOINER}", text)
         text = _BEYOND_LATIN_LETTERS.sub(_latin, unicodedata.normalize("NFC", text))
     text = _SIGNS.sub(_letters, text.lower())
     return b" ".join(text.encode().translate(_ASCII_SEPARATORS).split()).decode()
 
 
-def _latin(run: re.Match) -> str:
-    """Look-alikes as Latin letters, invisible characters and stray accents dropped, punctuation as blanks."""
-    plain = []
-    for character in unicodedata.normalize("NFKC", run[0].translate(_HOMOGLYPHS)):
+class _PlainCharacters(dict):
+    """A translation table that fills itself: invisible characters and stray accents go, punctuation is a blank."""
+
+    def __missing__(self, code: int) -> str:
+        character = chr(code)
         kind = unicodedata.category(character)
-        if kind != "Cf" and not "\u0300" <= character <= "\u036f":
-            plain.append(character if kind[0] in "LMN" else " ")
-    return "".join(plain)
+        if kind == "Cf" or "\u0300" <= character <= "\u036f":
+            return self.setdefault(code, "")
+        return self.setdefault(code, character if kind[0] in "LMN" else " ")
+
+
+_PLAIN = _PlainCharacters()
+
+
+def _latin(run: re.Match) -> str:
+    """A run of other characters with its look-alikes as Latin letters."""
+    return unicodedata.normalize("NFKC", run[0].translate(_HOMOGLYPHS)).translate(_PLAIN)
 
 
 def _letters(run: re.Match) -> str:

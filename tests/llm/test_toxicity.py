@@ -32,6 +32,10 @@ def test_folding(text, folded):
     assert fold(text) == folded
 
 
+def test_a_pile_of_accents_does_not_hide_a_word():
+    assert fold("id" + "\u0316\u0305\u0336" * 300_000 + "iot") == "idiot"
+
+
 def test_matches_exceptions_and_odd_rows(spark):
     cases = [
         (1, "You 1D10T!", 1, 1),
