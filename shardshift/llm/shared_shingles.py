@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 
 from shardshift.llm.batches import byte_slices, pack, run_starts, unpack
 from shardshift.llm.words import shingle_sets
+from shardshift.session import union_all
+from shardshift.workspace import materialize
 
 # Text that one task holds at a time. Its shingles take about ten times as much while they are counted.
 BLOCK_BYTES = 8 << 20
 
+_DOCUMENT = ["doc", "variant"]
 _NUMBERS = pa.list_(pa.int64())
 _SET = pa.struct({"n_shingles": pa.int64(), "set_key": pa.binary(), "least": _NUMBERS, "tokens": _NUMBERS})
 
@@ -37,13 +40,31 @@ def ordered_sets(texts: DataFrame, shingle_words: int, threshold: Fraction, bloc
     frequency. ``least`` holds their two least hashes. Rows with the same ``set_key`` have the same size and tokens,
     so they are equally similar to any other; within a block only the first of them carries the tokens. The last
     three are null for a row that shares too little of its set to reach ``threshold`` with anything.
+
+    No hash parts the repeats of one row. Where they would overfill a block, two of them are counted, which is
+    enough to make their shingles shared, and all get the same result.
     """
-    total = texts.agg(F.sum(F.length("text") + 64)).first()[0] or 0
-    count = max(2 * texts.sparkSession.sparkContext.defaultParallelism, ceil(total / block_bytes))
+    loads = texts.groupBy(*_DOCUMENT).agg(F.expr("sum(length(text) + 64) AS bytes"), F.expr("count(*) AS copies"))
+    overfills = F.expr(f"copies > 2 AND bytes > {block_bytes}")
+    total, any_overfills = loads.agg(F.sum("bytes"), F.bool_or(overfills)).first()
+    count = max(2 * texts.sparkSession.sparkContext.defaultParallelism, ceil((total or 0) / block_bytes))
     census = _Census(shingle_words, threshold, bucket_bits=(count - 1).bit_length())
+    if not any_overfills:
+        return _ordered_in_blocks(texts, census, count)
+
+    crowded = materialize(loads.where(overfills).select(*_DOCUMENT), "crowded")
+    repeats = texts.join(crowded, _DOCUMENT, "semi")
+    one_each = materialize(repeats.dropDuplicates(_DOCUMENT), "crowded-texts")
+    thinned = union_all([texts.join(crowded, _DOCUMENT, "anti"), one_each, one_each])
+    sets = materialize(_ordered_in_blocks(thinned, census, count), "thinned-sets")
+    theirs = sets.join(crowded, _DOCUMENT, "semi").groupBy(*_DOCUMENT, "n_shingles", "set_key", "least")
+    theirs = materialize(theirs.agg(F.max("tokens").alias("tokens")), "crowded-sets")
+    return sets.join(crowded, _DOCUMENT, "anti").unionByName(repeats.drop("text").join(theirs, _DOCUMENT))
+
 
+def _ordered_in_blocks(texts: DataFrame, census: _Census, count: int) -> DataFrame:
     def blocks():
-        return texts.withColumn("block", F.pmod(F.xxhash64("doc", "variant"), F.lit(count))).groupBy("block")
+        return texts.withColumn("block", F.pmod(F.xxhash64(*_DOCUMENT), F.lit(count))).groupBy("block")
 
     # Spark goes by a task function's parameters, and would count a method's self among them.
     def ask(block: pa.Table) -> pa.Table:

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shardshift.llm import queries
+from shardshift.llm import queries, shared_shingles
 from shardshift.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicate_groups
 from shardshift.llm.prefix_tree import PrefixTree
 from shardshift.llm.words import Words, shingle_sets
@@ -124,6 +124,24 @@ def test_a_large_group_of_near_copies_is_connected_without_probing_all_tiles(spa
     assert sum(probes) < 3 * len(rows)
 
 
+def test_rows_repeated_beyond_a_block_are_not_gathered_in_one(spark, monkeypatch):
+    rng = random.Random(4)
+    common, lonely, other = (" ".join(prose(rng, 40)) for _ in range(3))
+    cases = [(None, common, 36, 1)] * 300 + [(5, lonely, 36, 5)] * 100 + [(6, "", 0, 6)] * 100
+    cases += [(1, f"{common} more", 37, 1), (2, common, 36, 1), (3, other, 36, 3)]
+    dealt, order = [], shared_shingles._ordered_in_blocks
+
+    def counting(texts, *options):
+        dealt.append(texts.count())
+        return order(texts, *options)
+
+    monkeypatch.setattr(shared_shingles, "_ordered_in_blocks", counting)
+    groups = near_duplicate_groups(documents(spark, [case[:2] for case in cases]), block_bytes=5_000)
+    assert_rows(groups.select("doc_id", "n_shingles", "component_id"), [(case[0], *case[2:]) for case in cases])
+    assert_rows(groups.where("kept").select("doc_id", "component_size"), [(1, 302), (3, 1), (5, 100)] + [(6, 1)] * 100)
+    assert dealt == [9]
+
+
 def test_empty_table(spark):
     assert_rows(near_duplicate_groups(documents(spark, [])), [])
 
