@@ -109,7 +109,7 @@ def _with_surroundings(texts: DataFrame, wanted: DataFrame, sampling: Sampling)
     """The wanted suffixes with the words ``before`` and ``after`` their heads."""
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _without_repeats(batches):
             for part in byte_slices(batch["text"]):
                 found, lists = SparseSuffixes(batch["text"][part].to_pylist(), sampling), batch["positions"][part]
                 asked = pc.list_parent_indices(lists).to_numpy() << 32 | lists.flatten().to_numpy()
@@ -123,6 +123,16 @@ def _with_surroundings(texts: DataFrame, wanted: DataFrame, sampling: Sampling)
     return texts.join(wanted, _DOCUMENT).mapInArrow(fetch, schema)
 
 
+def _without_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document once per task. The suffixes of a row's repeats would all be dealt into the same pieces."""
+    seen = set()
+    for batch in batches:
+        documents = zip(*(batch[name].to_pylist() for name in _DOCUMENT))
+        new = {document: row for row, document in enumerate(documents) if document not in seen}
+        seen.update(new)
+        yield batch if len(new) == len(batch) else batch.take(np.fromiter(new.values(), np.int64))
+
+
 def _suffix_rows(texts: pa.RecordBatch, found: SparseSuffixes, chosen: np.ndarray | slice) -> pa.RecordBatch:
     rows = texts.select(_DOCUMENT).take(found.text[chosen])
     return rows.append_column("position", found.position[chosen]).append_column("head", found.head[chosen])

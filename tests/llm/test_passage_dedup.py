@@ -5,11 +5,11 @@ from collections import defaultdict
 
 import pytest
 
-from shardshift.llm import queries
+from shardshift.llm import passage_dedup, queries
 from shardshift.llm.passage_dedup import remove_repeated_passages
 from shardshift.llm.suffixes import Sampling, SparseSuffixes
 from tests.llm.corpus import documents, prose, words_of
-from tests.support import assert_rows, records, rows_of
+from tests.support import assert_rows, records, rows_of, settings
 
 
 def brute_force(rows, length, within_documents=False):
@@ -72,6 +72,20 @@ def test_threshold_spans_and_odd_rows(spark):
     assert_rows(result.selectExpr("doc_id", "repeated_words", "removed_words", spans, "text"), expected)
 
 
+def test_the_repeats_of_a_row_are_not_sorted_together(spark, monkeypatch):
+    fifty, compared, compare = " ".join(prose(random.Random(3), 50)), [], passage_dedup._sort_and_compare
+
+    def counting(suffixes, *options):
+        compared.append(suffixes.count())
+        return compare(suffixes, *options)
+
+    monkeypatch.setattr(passage_dedup, "_sort_and_compare", counting)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        result = remove_repeated_passages(documents(spark, [(1, fifty)] + [(None, fifty)] * 3_000))
+        assert_rows(result.select("doc_id", "removed_words"), [(1, 0)] + [(None, 50)] * 3_000)
+    assert compared[0] < 20
+
+
 def test_few_suffixes_are_kept():
     text = " ".join(prose(random.Random(2), 50_000)).encode()
     assert len(SparseSuffixes([text], Sampling(50)).head) < 50_000 / 15
