@@ -86,13 +86,13 @@ class _BlockReader(HTMLParser):
         self.elements, self.blocks = [Element("body")], []
         self._current, self._open = self.elements[0], Counter()
         self._parts, self._link_chars, self._in_link = [], 0, False
-        self._unread_tag, self._unread_depth = "", 0
+        self._unread_tag, self._open_in_unread = "", Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unread_depth:
-            self._unread_depth += tag == self._unread_tag
+        if self._unread_tag:
+            self._open_in_unread[tag] += 1
         elif tag in _UNREAD:
-            self._unread_tag, self._unread_depth = tag, 1
+            self._unread_tag, self._open_in_unread = tag, Counter([tag])
         elif tag in ("br", "hr"):
             self._parts.append(" ")
         elif tag not in _VOID and tag not in ("html", "head", "body"):
@@ -110,12 +110,16 @@ class _BlockReader(HTMLParser):
                 self._enter(tag, mark)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unread_depth:
-            self._unread_depth -= tag == self._unread_tag
+        if self._unread_tag and self._open_in_unread[tag]:
+            self._open_in_unread[tag] -= 1
+            if not self._open_in_unread[self._unread_tag]:
+                self._unread_tag = ""
             return
         if tag == "a":
             self._in_link = False
         if self._open[tag]:
+            # A button or drawing that was left open ends with the element around it.
+            self._unread_tag = ""
             self._end_block()
             while self._leave() != tag:
                 pass
@@ -123,7 +127,7 @@ class _BlockReader(HTMLParser):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
-        if not self._unread_depth:
+        if not self._unread_tag:
             self._parts.append(data)
             self._link_chars += len(data) * self._in_link
 

@@ -98,6 +98,7 @@ def _describe(html: str) -> tuple[list[Block], list[str], list[tuple]]:
     region_of = _regions(elements, blocks)
     regions = [region_of[block.element] for block in blocks]
     if "article" in regions:
+        regions = _without_side_articles(elements, blocks, regions)
         regions = ["beside" if region in ("", "content") else region for region in regions]
     elif "content" in regions:
         regions = [region or "beside" for region in regions]
@@ -143,6 +144,18 @@ def _regions(elements: list[Element], blocks: list[Block]) -> dict[Element, str]
     return regions
 
 
+def _without_side_articles(elements: list[Element], blocks: list[Block], regions: list[str]) -> list[str]:
+    """Where an article has a headline and paragraphs, later articles without a headline are comments or teasers."""
+    article_of = {None: None}
+    for number, element in enumerate(elements):
+        article_of[element] = number if element.tag == "article" else article_of[element.parent]
+    read = [block.element for block, region in zip(blocks, regions) if region == "article"]
+    headed, written = ({article_of[element] for element in read if element.tag == tag} for tag in ("h1", "p"))
+    lead = min(headed & written, default=len(elements))
+    aside = {element for element in read if article_of[element] > lead and article_of[element] not in headed}
+    return ["furniture" if block.element in aside else region for block, region in zip(blocks, regions)]
+
+
 def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
     """Seeming furniture around most of the text and the headline or article, such as a form around a whole page."""
     chars, holds_article = Counter(), set()

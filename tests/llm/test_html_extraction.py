@@ -37,6 +37,10 @@ LAYOUTS = {
         <form><p>{CHATTER}<button>Go</button></form>
         <script>let p = "</p><p>{CHATTER}";</script><style>p {{}}</style><!-- {CHATTER} --><p>{SECOND}
         <footer>{CHATTER}</footer></article>""",
+    "unnamed comments": f"<article>{BODY}<section>{f'<article><p>{CHATTER}</article>' * 9}</section></article>",
+    "unnamed teasers": f"<article>{BODY}</article><div><article><h2>Next</h2><p>{CHATTER}</article></div>",
+    "body in its own article": f"<article><h1>Flood</h1><article><p>{FIRST}<p>Yes<p>{SECOND}</article></article>",
+    "controls left open": f"<form><button>Go</form><nav><select><option>One</nav><svg><g>x</svg><div>{BODY}</div>",
     "cut off": f"<title>{CHATTER}</title></div>{BODY}<a href='/never",
 }
 
