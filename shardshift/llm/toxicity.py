@@ -11,7 +11,7 @@ Odd rows:
 - Where one match lies inside another, only the longer counts. A score of exactly 0.5 is toxic.
 - An empty table gives no rows. Other columns are passed on; those named like a result are replaced.
 - Labels with a null id or value are ignored, and of conflicting ones the toxic one holds. Without examples of
-  both kinds, nothing is learnt and the starting lexicon is returned.
+  both kinds, nothing is learnt and the starting lexicon is returned. Of texts under one id, the least is learnt from.
 """
 
 from __future__ import annotations
@@ -168,7 +168,8 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     chosen = shuffled.where("toxic").limit(toxic_places)
     chosen = chosen.union(shuffled.where("NOT toxic").limit(max_examples - toxic_places))
     # Bounded by max_examples.
-    folded = texts.join(F.broadcast(chosen), "id").mapInArrow(prepare, "toxic boolean, text string, min_hash binary")
+    sample = texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
+    folded = sample.mapInArrow(prepare, "toxic boolean, text string, min_hash binary")
     distinct = folded.groupBy("toxic", "min_hash").agg(F.min("text").alias("text")).drop("min_hash")
     return spread(materialize(distinct, "examples"))
 

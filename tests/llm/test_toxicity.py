@@ -7,10 +7,10 @@ import zlib
 
 import pytest
 
-from shardshift.llm import queries
+from shardshift.llm import queries, toxicity
 from shardshift.llm.folding import fold
 from shardshift.llm.toxicity import Lexicon, drop_toxic, fit_lexicon, score_toxicity
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose
 from tests.support import assert_rows, frame, records, rows_of
 
 LEXICON = Lexicon({"idiot": 3, "loser": 3, "trash": 3, "moron*": 3, "shut up": 1, "shut up now": 4})
@@ -71,6 +71,16 @@ def test_learns_words_and_stems_but_not_the_vocabulary_of_one_copied_text(spark)
     assert lexicon.weights.keys() == {"snarf", "zorp*"}
 
 
+def test_texts_under_one_id_are_one_example(spark):
+    rng = random.Random(1)
+    rows = [(0, " ".join(["snarf", *prose(rng, 9)])) for _ in range(200)]
+    rows += [(doc, " ".join(prose(rng, 10))) for doc in range(1, 3)]
+    labels = frame(spark, "doc_id long, toxic int", [(0, 1), (1, 0), (2, 0)])
+    texts = documents(spark, rows).selectExpr("doc_id AS id", "binary(text) AS text")
+    examples = toxicity._examples(texts, labels.selectExpr("doc_id AS id", "toxic = 1 AS toxic"), max_examples=8)
+    assert_rows(examples.select("toxic"), [(True,), (False,), (False,)])
+
+
 def test_nothing_to_learn_from(spark):
     docs, labels = documents(spark, [(1, "fine")]), frame(spark, "doc_id long, toxic int", [(1, 0)])
     assert fit_lexicon(docs, labels, LEXICON) == LEXICON
