@@ -18,7 +18,7 @@ from shardshift.llm.html_extraction import extract_main_text, fit_block_classifi
 from shardshift.llm.jaccard_join import near_duplicate_groups
 from shardshift.llm.mixing import plan_mix, word_count
 from shardshift.llm.passage_dedup import remove_repeated_passages
-from shardshift.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
+from shardshift.llm.toxicity import ENGLISH_ABUSE, Lexicon, fit_lexicon, score_toxicity
 from shardshift.llm.url_filter import filter_urls
 from shardshift.llm.vector_search import top_k
 from shardshift.operators.numbering import number_rows
@@ -69,9 +69,9 @@ def is_held_out() -> Column:
 
 
 def corpus_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    """The toxicity lexicon learnt from the labelled documents that are not held out."""
+    """The toxicity lexicon learnt from the labelled documents that are not held out, and common English abuse."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    return fit_lexicon(spread(read_table(spark, data_dir, "documents")), labels)
+    return fit_lexicon(spread(read_table(spark, data_dir, "documents")), labels, suggested=ENGLISH_ABUSE)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

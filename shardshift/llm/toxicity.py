@@ -2,7 +2,8 @@
 
 A text is folded (see ``folding``) and searched once, by an Aho-Corasick automaton, for all terms and exception
 phrases. The weights of the terms outside exceptions are added up and divided by the length of the text, and a
-logistic curve turns that density into a score. ``fit_lexicon`` learns terms, weights and curve from labels.
+logistic curve turns that density into a score. ``fit_lexicon`` learns terms, weights and curve from labels;
+``Lexicon(ENGLISH_ABUSE)`` serves for English where there are none.
 
 Odd rows:
 
@@ -11,7 +12,7 @@ Odd rows:
 - Where one match lies inside another, only the longer counts. A score of exactly 0.5 is toxic.
 - An empty table gives no rows. Other columns are passed on; those named like a result are replaced.
 - Labels with a null id or value are ignored, and of conflicting ones the toxic one holds. Without examples of
-  both kinds, nothing is learnt and the starting lexicon is returned. Of texts under one id, the least is learnt from.
+  both kinds, nothing is learnt and the given terms are returned. Of texts under one id, the least is learnt from.
 """
 
 from __future__ import annotations
@@ -34,6 +35,19 @@ from shardshift.llm.logistic import fit_logistic
 from shardshift.llm.words import shingle_sets
 from shardshift.workspace import materialize, spread
 
+# Common English abuse: words that also have a harmless sense, plain insults, and threats.
+_DISPARAGING = (
+    "clown", "creep", "disgusting", "dumb", "filth", "fool", "freak", "garbage", "jerk", "pathetic", "scum",
+    "shut up", "trash", "ugly", "vermin", "worthless",
+)
+_INSULTING = (
+    "arsehole", "asshole", "assholes", "bastard", "bastards", "bitch", "bitches", "cretin", "cretins", "dickhead",
+    "dimwit", "dumbass", "fuck off", "fuck you", "halfwit", "idiot", "idiots", "imbecile", "imbeciles", "jackass",
+    "loser", "losers", "lowlife", "moron", "morons", "piece of shit", "scumbag", "scumbags", "stupid", "wanker",
+)
+_THREATENING = ("drop dead", "hope you die", "i will kill you", "kill yourself", "you deserve to die")
+ENGLISH_ABUSE = dict.fromkeys(_DISPARAGING, 2.0) | dict.fromkeys(_INSULTING, 4.0) | dict.fromkeys(_THREATENING, 8.0)
+
 # Everyday English phrases in which a rude word means nothing rude.
 HARMLESS_PHRASES = (
     "clown fish", "dumb waiter", "garbage collection", "garbage collector", "idiot proof", "jerk chicken",
@@ -82,6 +96,7 @@ def fit_lexicon(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
+    suggested: Mapping[str, float] | None = None,
 ) -> Lexicon:
     """Extend ``start`` by the words and stems that mark the documents labelled 1, and fit its curve.
 
@@ -90,7 +105,10 @@ def fit_lexicon(
     :param max_examples: the most labelled documents to learn from, chosen by a hash of their id. A quarter
         of the places is for toxic ones.
     :param max_terms: the most terms to consider, the most telling first.
+    :param suggested: weights, such as ``ENGLISH_ABUSE``, for terms that the examples are too few to teach. Unlike
+        those of ``start`` they give way to learnt ones, and a word goes if the clean examples use it too readily.
     """
+    suggested = suggested or {}
     labels = labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("int") == 1).alias("toxic")).dropna()
     labels = materialize(labels.groupBy("id").agg(F.max("toxic").alias("toxic")), "labels")
     examples = _examples(docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text")), labels, max_examples)
@@ -99,11 +117,11 @@ def fit_lexicon(
     uses = materialize(uses.where("word != ''"), "word-uses")
     all_bad, all_good = uses.agg(F.sum("bad"), F.sum("good")).first()
     if not all_bad or not all_good:
-        return start
+        return replace(start, weights={**suggested, **start.weights})
 
     odds = all_bad / all_good
     learnt = _choose_terms(_telling_terms(uses, odds, max_terms), odds)
-    lexicon = replace(start, weights={**learnt, **start.weights})
+    lexicon = replace(start, weights={**_unrefuted(suggested, uses, odds), **learnt, **start.weights})
     return replace(lexicon, curve=_fit_curve(lexicon, examples, dict(labels.groupBy("toxic").count().collect())))
 
 
@@ -206,6 +224,15 @@ def _choose_terms(candidates: Iterable[Row], odds: float) -> dict[str, float]:
     return weights
 
 
+def _unrefuted(suggested: Mapping[str, float], uses: DataFrame, odds: float) -> dict[str, float]:
+    """``suggested`` without the words that clean examples use and toxic ones do not favour enough."""
+    if not suggested:
+        return {}
+    seen = uses.where(F.col("word").isin([fold(term) for term in suggested]))
+    harmless = {row.word for row in seen.where(F.col("bad") < _LEAST_LIFT * odds * F.col("good")).collect()}
+    return {term: weight for term, weight in suggested.items() if fold(term) not in harmless}
+
+
 def _fit_curve(lexicon: Lexicon, examples: DataFrame, labelled: Mapping[bool, int]) -> tuple[float, float]:
     """Platt scaling, with each kind of example weighted back to its share of all labels."""
     scored = examples.select("toxic", _evidence(lexicon, "text")["density"]).toArrow()

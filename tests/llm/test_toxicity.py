@@ -9,7 +9,7 @@ import pytest
 
 from shardshift.llm import queries, toxicity
 from shardshift.llm.folding import fold
-from shardshift.llm.toxicity import Lexicon, drop_toxic, fit_lexicon, score_toxicity
+from shardshift.llm.toxicity import ENGLISH_ABUSE, Lexicon, drop_toxic, fit_lexicon, score_toxicity
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows, frame, records, rows_of
 
@@ -71,6 +71,31 @@ def test_learns_words_and_stems_but_not_the_vocabulary_of_one_copied_text(spark)
     assert lexicon.weights.keys() == {"snarf", "zorp*"}
 
 
+def test_english_abuse_is_caught_without_labels(spark):
+    cases = [
+        (1, "Shut up, you w0rthless m0r0n.", 1),
+        (2, "I hope you die", 1),
+        (3, "The garbage collector emptied the trash can.", 0),
+        (4, "A clown came to the party.", 0),
+        (5, "Die Katze schläft.", 0),
+    ]
+    docs = documents(spark, [case[:2] for case in cases])
+    lexicon = fit_lexicon(docs, frame(spark, "doc_id long, toxic int", []), suggested=ENGLISH_ABUSE)
+    assert lexicon == Lexicon(ENGLISH_ABUSE)
+    assert_rows(score_toxicity(docs, lexicon).select("doc_id", "text", "predicted"), cases)
+
+
+def test_labels_overrule_suggested_terms_but_not_starting_ones(spark):
+    rng = random.Random(2)
+    calm = ["".join(rng.choices("bcdfgaeiou", k=5)) for _ in range(400)]
+    texts = [" ".join([*rng.choices(calm, k=60), "snarf" if i < 40 else "clown dolt"]) for i in range(300)]
+    labels = frame(spark, "doc_id long, toxic int", [(i, int(i < 40)) for i in range(300)])
+    suggested = {"snarf": 0.5, "Clown": 2.0, "dolt": 2.0, "unseen": 3.0}
+    lexicon = fit_lexicon(documents(spark, enumerate(texts)), labels, Lexicon({"dolt": 0.1}), suggested=suggested)
+    assert lexicon.weights.keys() == {"snarf", "dolt", "unseen"}
+    assert lexicon.weights["snarf"] > 4 and lexicon.weights["dolt"] == 0.1 and lexicon.weights["unseen"] == 3
+
+
 def test_texts_under_one_id_are_one_example(spark):
     rng = random.Random(1)
     rows = [(0, " ".join(["snarf", *prose(rng, 9)])) for _ in range(200)]
