@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from threading import Thread
 from typing import Any
 
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _EVENT_SECONDS = 20
+# The tables that this thread has written for the innermost ``materialize_step``.
+_step_tables: ContextVar[list[str]] = ContextVar("step_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,9 +43,8 @@ def lasting_folder(spark: SparkSession, label: str, subject: str) -> str:
 
 def full_path(spark: SparkSession, path: str) -> str:
     """``path`` with the file system and the start that Spark's own readers and writers would give it."""
-    context = spark.sparkContext
-    given = context._jvm.org.apache.hadoop.fs.Path(path)
-    return given.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(given).toString()
+    file_system, given = _located(spark, path)
+    return file_system.makeQualified(given).toString()
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -59,7 +62,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     An aggregate that is joined back to rows with a hot key is also written first: Spark can split
     that key over several tasks only if neither side of the join arrives already grouped by it.
     """
-    return store(rows, new_folder(rows.sparkSession, label))
+    path = new_folder(rows.sparkSession, label)
+    table = store(rows, path)
+    _step_tables.get([]).append(path)
+    return table
+
+
+def materialize_step(step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what ``step`` returns, then remove the tables that it materialized on the way.
+
+    So a chain of steps needs room for the working tables of one step at a time. ``step`` must keep none of them
+    for later use. Tables that other threads write stay, and so does everything if the step fails.
+    """
+    working_tables = []
+    outer = _step_tables.set(working_tables)
+    try:
+        rows = step()
+    finally:
+        _step_tables.reset(outer)
+    result = materialize(rows, label)
+    for path in working_tables:
+        file_system, table = _located(rows.sparkSession, path)
+        file_system.delete(table, True)
+    return result
 
 
 def materialize_measured(rows: DataFrame, label: str, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -83,3 +108,10 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. A large scan is left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def _located(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for ``path``."""
+    context = spark.sparkContext
+    given = context._jvm.org.apache.hadoop.fs.Path(path)
+    return given.getFileSystem(context._jsc.hadoopConfiguration()), given

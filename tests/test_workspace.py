@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from shardshift import workspace
 from shardshift.cli import main
 from shardshift.queries import all_queries
 from tests import awkward_fleet
-from tests.support import physical_plan
+from tests.support import assert_rows, physical_plan
 
 # The queries that report on a fixed list of tables, columns or buckets even when there are no rows.
 ROWS_WITHOUT_INPUT = {
@@ -49,6 +50,27 @@ def test_a_local_session_without_one_gets_a_temporary_folder_once(tmp_path, monk
     assert len(folders) == 2
 
 
+def is_stored(table) -> bool:
+    return all(Path.from_uri(file).exists() for file in table.inputFiles())
+
+
+def test_a_step_removes_only_the_working_tables_that_it_made(spark, tmp_path):
+    tables = {"earlier": workspace.materialize(spark.range(10), "earlier")}
+
+    def inner_step():
+        tables["inner working"] = workspace.materialize(tables["earlier"].where("id > 1"), "working")
+        return tables["inner working"]
+
+    def step():
+        tables["working"] = workspace.materialize_step(inner_step, "working")
+        tables["named"] = workspace.store(tables["working"], str(tmp_path / "named"))
+        return tables["working"].where("id < 5")
+
+    tables["result"] = workspace.materialize_step(step, "result")
+    assert {name for name, table in tables.items() if is_stored(table)} == {"earlier", "named", "result"}
+    assert_rows(tables["result"], [(2,), (3,), (4,)])
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in physical_plan(workspace.spread(spark.range(0, 1000, 1, 2 * cores)))
