@@ -10,6 +10,8 @@ text counts as empty, long texts are read whole, and an empty table gives an emp
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from shardshift.llm.jaccard_join import drop_near_duplicates
 from shardshift.llm.mixing import apply_mix
 from shardshift.llm.queries import corpus_lexicon, corpus_mix, corpus_vocabulary, read_table, with_token_digests
 from shardshift.llm.toxicity import drop_toxic
-from shardshift.workspace import materialize, spread
+from shardshift.workspace import materialize_step, spread
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,8 +73,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder and read again.
+
+    A stage's working tables are removed as soon as its result is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_step(partial(stage, spark, docs, sf_dir), name)
     return docs
