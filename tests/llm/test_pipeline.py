@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 from shardshift.llm import queries
-from shardshift.workspace import materialize
+from shardshift.workspace import materialize, new_folder
 from tests.llm.corpus import least_connected, with_clashing_columns
 from tests.llm.test_exact_dedup import brute_force
 from tests.llm.test_jaccard_join import shingles, similar_pairs
@@ -40,7 +41,11 @@ def test_each_stage_acts_on_all_that_the_last_one_kept(spark, sample_dir):
     assert_rows(tokens.select("doc_id", "round_trip"), [(doc, True) for doc, _ in mixed])
 
 
-def test_empty_tables(spark, sample_dir, tmp_path):
+def test_empty_tables_give_no_rows_and_only_the_stage_results_stay(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         queries.read_table(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    shared = Path(new_folder(spark, "unused").removeprefix("file:")).parent
+    before = set(shared.glob("*"))
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
+    left = [table.name.rpartition("-")[0] for table in set(shared.glob("*")) - before]
+    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
