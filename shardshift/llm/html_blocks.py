@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
 
@@ -31,17 +32,25 @@ _CLOSED_BY = {
 }
 
 # Tags, and words in class, id and role, by which pages commonly mark their parts.
-_FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
+_FURNITURE_TAGS = _names("aside dialog footer form menu nav")
 _COMMENT_WORDS = _names("comment commentlist comments discussion disqus replies reply respond responses")
 _FURNITURE_WORDS = _names(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent contentinfo "
-    "cookie cookies copyright dialog foot footer gdpr header login masthead menu modal nav navbar navigation "
+    "cookie cookies copyright dialog foot footer gdpr login masthead menu modal nav navbar navigation "
     "newsletter notice pager pagination popup promo recommended related search share sharing side sidebar signup "
     "social sponsor sponsored subscribe toolbar topbar widget"
 )
 _CONTENT_WORDS = _names("article content entry main post story")
-# Classes that describe a page or a post rather than name the element.
+# What is often glued to those words, as in "pagefooter" and "adbox".
+_GLUED = re.compile(
+    r"(?:bottom|global|left|main|page|right|site|top)?(.+?)"
+    r"(?:area|bar|block|box|bygoogle|container|links|list|menu|slot|unit|wrap|wrapper)?"
+)
+# Starts and ends of classes that describe a page or a post rather than name the element.
 _DESCRIPTIONS = ("category-", "has-", "no-", "tag-", "with-")
+_STATES = ("-closed", "-disabled", "-enabled", "-open")
+# A longer class or id is generated data, not a name.
+_LONGEST_NAME = 200
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -51,12 +60,22 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{20})0*(\d{1,8})\d*")
 
 @dataclass(eq=False)
 class Element:
-    """``mark`` is what the markup itself says: content, furniture, comments, hidden, or nothing."""
+    """A block-level element, which holds the page's blocks from number ``start`` up to ``stop``.
+
+    ``mark`` is what the markup itself says: content, header, furniture, comments, hidden, or nothing.
+    """
 
     tag: str
     parent: Element | None = None
     mark: str = ""
+    classes: str = ""
     depth: int = 0
+    start: int = 0
+    stop: int = 0
+    is_closed: bool = False
+
+    def holds(self, other: Element) -> bool:
+        return self.start <= other.start and other.stop <= self.stop
 
 
 @dataclass
@@ -67,6 +86,10 @@ class Block:
     element: Element
     link_share: float
 
+    @property
+    def running_chars(self) -> float:
+        return len(self.text) * (1 - self.link_share)
+
 
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The page's block-level elements, parents first, and its non-blank blocks in order.
@@ -98,13 +121,14 @@ class _BlockReader(HTMLParser):
         elif tag not in _VOID and tag not in ("html", "head", "body"):
             if tag == "a":
                 self._in_link = any(name == "href" for name, _ in attrs)
+            attributes = dict(attrs)
             # Highlighted source code has classes such as "comment" too.
-            mark = "" if self._open["pre"] else _mark(tag, dict(attrs))
+            mark = "" if self._open["pre"] else _mark(tag, attributes)
             if tag not in _INLINE:
                 self._end_block()
                 while self._current.tag == "p" or self._current.tag in _CLOSED_BY.get(tag, ()):
                     self._leave()
-                self._enter(tag, mark)
+                self._enter(tag, mark, attributes.get("class") or "")
             elif self._open[tag] or mark not in ("", "content"):
                 self._end_block()
                 self._enter(tag, mark)
@@ -121,15 +145,18 @@ class _BlockReader(HTMLParser):
             # A button or drawing that was left open ends with the element around it.
             self._unread_tag = ""
             self._end_block()
-            while self._leave() != tag:
-                pass
+            while self._current.tag != tag:
+                self._leave()
+            self._current.is_closed = True
+            self._leave()
         elif tag == "p":
             self._end_block()
 
     def handle_data(self, data: str) -> None:
         if not self._unread_tag:
             self._parts.append(data)
-            self._link_chars += len(data) * self._in_link
+            if self._in_link:
+                self._link_chars += _ink(data)
 
     def close(self) -> None:
         # A tag or comment that the end of the page cuts off is no text.
@@ -137,41 +164,62 @@ class _BlockReader(HTMLParser):
             self.rawdata = ""
         super().close()
         self._end_block()
+        while self._current:
+            self._leave()
 
-    def _enter(self, tag: str, mark: str) -> None:
-        self._current = Element(tag, self._current, mark, self._current.depth + 1)
+    def _enter(self, tag: str, mark: str, classes: str = "") -> None:
+        self._current = Element(tag, self._current, mark, classes, self._current.depth + 1, len(self.blocks))
         self.elements.append(self._current)
         self._open[tag] += 1
 
-    def _leave(self) -> str:
+    def _leave(self) -> None:
         left, self._current = self._current, self._current.parent
+        left.stop = len(self.blocks)
         self._open[left.tag] -= 1
         if left.mark or left.tag == "li":
             self._in_link = False
-        return left.tag
 
     def _end_block(self) -> None:
         if self._parts:
             raw = "".join(self._parts)
             if raw.strip():
                 text = _WHITE_SPACE.sub(" ", raw).strip(" ")
-                self.blocks.append(Block(text, self._current, self._link_chars / len(raw)))
+                self.blocks.append(Block(text, self._current, self._link_chars and self._link_chars / _ink(raw)))
             self._parts, self._link_chars = [], 0
 
 
+def _ink(text: str) -> int:
+    """The characters that are not blank, so that indentation does not make a menu look like running text."""
+    return sum(map(len, text.split()))
+
+
 def _mark(tag: str, attributes: dict[str, str | None]) -> str:
-    words = set()
+    names = [tag] if "-" in tag else []
     if attributes:
         style = attributes.get("style") or ""
         if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _HIDING_STYLE.search(style):
             return "hidden"
-        # The names of a heading, and the id of a section, usually repeat its title.
-        keys = () if tag in HEADINGS else ("class", "id", "role", "itemprop")
-        names = " ".join(attributes.get(key) or "" for key in keys).split()
-        names = " ".join(name for name in names if not name.startswith(_DESCRIPTIONS) and name.count("-") < 4)
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        # The names of a heading, a long id and a long label usually repeat a title.
+        if tag not in HEADINGS:
+            names += " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop")).split()
+            label = (attributes.get("aria-label") or "").split()
+            names += label if len(label) < 3 and tag not in _INLINE else ()
+    words = {word for name in names if len(name) <= _LONGEST_NAME for word in _name_words(name)}
     if words & _COMMENT_WORDS:
         return "comments"
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS and tag != "main":
+    if tag == "main":
+        return "content"
+    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
         return "furniture"
-    return "content" if tag in ("article", "main") or words & _CONTENT_WORDS else ""
+    if tag == "header" or "header" in words:
+        return "furniture" if "site" in words else "header"
+    return "content" if tag == "article" or words & _CONTENT_WORDS else ""
+
+
+@lru_cache(maxsize=4096)
+def _name_words(name: str) -> tuple[str, ...]:
+    """The words of a class or id in lower case, each also without what is glued to it."""
+    if name.startswith(_DESCRIPTIONS) or name.endswith(_STATES) or name.count("-") >= 4:
+        return ()
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    return *words, *(_GLUED.fullmatch(word)[1] for word in words)

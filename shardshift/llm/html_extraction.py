@@ -1,8 +1,8 @@
 """The main text of web pages, by minimum-cut labelling of their blocks.
 
-A logistic classifier gives each block the log odds of being content, from its shape and from what the markup
-around it says. Those odds are the block's capacity from the source or to the sink. Neighbouring blocks, and
-blocks that are close in the element tree, are tied by edges that cost something to cut. The minimum cut is then
+A logistic classifier gives each block the log odds of being content, from its shape and from where it stands
+(see ``html_regions``). Those odds are the block's capacity from the source or to the sink. Neighbouring blocks,
+and blocks that are close in the element tree, are tied by edges that cost something to cut. The minimum cut is then
 the best labelling of the page as a whole: a short line between paragraphs stays, and a sentence in a menu goes.
 
 Pages are independent, so extraction is a scan without a shuffle.
@@ -17,7 +17,6 @@ Odd rows:
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from math import log1p
 from operator import mul
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 from shardshift.llm.batches import decoded
 from shardshift.llm.frames import utf8
 from shardshift.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from shardshift.llm.html_regions import container, locate
 from shardshift.llm.logistic import fit_logistic
 from shardshift.llm.min_cut import source_side
 
@@ -95,83 +95,17 @@ def main_text(html: str, weights: Sequence[float] = DEFAULT_WEIGHTS) -> str:
 def _describe(html: str) -> tuple[list[Block], list[str], list[tuple]]:
     """A page's blocks, each with its key in ``_MARKUP_ODDS`` and its shape."""
     elements, blocks = read_blocks(html)
-    region_of = _regions(elements, blocks)
-    regions = [region_of[block.element] for block in blocks]
-    if "article" in regions:
-        regions = _without_side_articles(elements, blocks, regions)
-        regions = ["beside" if region in ("", "content") else region for region in regions]
-    elif "content" in regions:
-        regions = [region or "beside" for region in regions]
-
-    # The element whose children hold the most running text is likely to be the article's body.
-    running_text = Counter()
-    for block, region in zip(blocks, regions):
-        if region not in ("furniture", "beside"):
-            running_text[_container(block)] += len(block.text) * (1 - block.link_share)
-    in_body = {element for element, _ in running_text.most_common(1)}
-    for element in elements:
-        if element.parent in in_body and (element.parent.depth or element.tag != "div"):
-            in_body.add(element)
-    return blocks, regions, [_shape(block, block.element in in_body) for block in blocks]
+    regions, in_body = locate(elements, blocks)
+    return blocks, regions, list(map(_shape, blocks, in_body))
 
 
 def _shape(block: Block, in_body: bool) -> tuple:
     """A constant, the length, the share of links, and: is it a sentence, a paragraph, a heading, in the body?"""
     text, tag = block.text, block.element.tag
     is_sentence = text.rstrip("\"'”’»)").endswith((".", "!", "?", ":", "…", "。", "！", "？"))
-    return 1, log1p(len(text) / 6), block.link_share, is_sentence, tag in ("p", "pre"), tag in HEADINGS, in_body
-
-
-def _container(block: Block) -> Element:
-    element = block.element
-    return element if element.mark or element.tag in ("body", "div", "section", "td") else element.parent
-
-
-def _regions(elements: list[Element], blocks: list[Block]) -> dict[Element, str]:
-    """What the markup of each element and its ancestors says. Furniture holds for all that it contains."""
-    wrappers = _wrappers(elements, blocks)
-    regions = {None: ""}
-    for element in elements:
-        parent, outer = element.parent, regions[element.parent]
-        if element.tag == "h1" and not element.mark and regions[parent.parent] == "article" and parent.tag == "header":
-            regions[element] = "article"
-        elif outer == "furniture" or element.mark not in ("", "content") and element not in wrappers:
-            regions[element] = "furniture"
-        elif outer == "article" or element.tag == "article":
-            regions[element] = "article"
-        else:
-            regions[element] = "content" if element.mark == "content" else outer
-    return regions
-
-
-def _without_side_articles(elements: list[Element], blocks: list[Block], regions: list[str]) -> list[str]:
-    """Where an article has a headline and paragraphs, later articles without a headline are comments or teasers."""
-    article_of = {None: None}
-    for number, element in enumerate(elements):
-        article_of[element] = number if element.tag == "article" else article_of[element.parent]
-    read = [block.element for block, region in zip(blocks, regions) if region == "article"]
-    headed, written = ({article_of[element] for element in read if element.tag == tag} for tag in ("h1", "p"))
-    lead = min(headed & written, default=len(elements))
-    aside = {element for element in read if article_of[element] > lead and article_of[element] not in headed}
-    return ["furniture" if block.element in aside else region for block, region in zip(blocks, regions)]
-
-
-def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """Seeming furniture around most of the text and the headline or article, such as a form around a whole page."""
-    chars, holds_article = Counter(), set()
-    for block in blocks:
-        chars[block.element] += len(block.text) * (1 - block.link_share)
-    for element in reversed(elements):
-        chars[element.parent] += chars[element]
-        if element in holds_article or element.tag in ("h1", "article", "main"):
-            holds_article.add(element.parent)
-    return {
-        element
-        for element in holds_article - {None}
-        if element.mark == "furniture"
-        and element.tag not in ("aside", "footer", "header", "nav")
-        and 2 * chars[element] > chars[None]
-    }
+    # A headline often links to its own page.
+    link_share = 0 if tag == "h1" else block.link_share
+    return 1, log1p(len(text) / 6), link_share, is_sentence, tag in ("p", "pre"), tag in HEADINGS, in_body
 
 
 def _smoothness_edges(blocks: list[Block], regions: list[str]) -> Iterator[tuple[int, int, int]]:
@@ -183,13 +117,13 @@ def _smoothness_edges(blocks: list[Block], regions: list[str]) -> Iterator[tuple
     for number, block in enumerate(blocks):
         if regions[number] == "furniture":
             continue
-        container = _container(block)
+        box = container(block)
         if previous is not None:
-            steps = _tree_distance(_container(blocks[previous]), container)
+            steps = _tree_distance(container(blocks[previous]), box)
             yield previous, number, round(_CAPACITY_PER_ODDS * _ADJACENCY / (1 + steps))
-        if container in last_in:
-            yield last_in[container], number, round(_CAPACITY_PER_ODDS * _KINSHIP)
-        previous = last_in[container] = number
+        if box in last_in:
+            yield last_in[box], number, round(_CAPACITY_PER_ODDS * _KINSHIP)
+        previous = last_in[box] = number
 
 
 def _tree_distance(one: Element, other: Element) -> int:

@@ -17,7 +17,8 @@ from tests.support import assert_rows, frame, records
 
 FIRST = "The river rose overnight, and by morning the lower fields had become a wide brown lake."
 SECOND = "Farmers moved their animals uphill while volunteers filled sandbags beside the old mill."
-BODY = f"<h1>Flood</h1><p>{FIRST}</p><p>Yes</p><p>{SECOND}</p>"
+PARAGRAPHS = f"<p>{FIRST}</p><p>Yes</p><p>{SECOND}</p>"
+BODY = f"<h1>Flood</h1>{PARAGRAPHS}"
 ARTICLE = f"Flood {FIRST} Yes {SECOND}"
 CHATTER = "This long and friendly sentence is no part of the article, although it reads just like one."
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/news'>All the latest news</a></ul>"
@@ -42,6 +43,32 @@ LAYOUTS = {
     "body in its own article": f"<article><h1>Flood</h1><article><p>{FIRST}<p>Yes<p>{SECOND}</article></article>",
     "controls left open": f"<form><button>Go</form><nav><select><option>One</nav><svg><g>x</svg><div>{BODY}</div>",
     "cut off": f"<title>{CHATTER}</title></div>{BODY}<a href='/never",
+    "headline in a named header": f"<div class=post><div class=post-header><h1>Flood</h1></div>{PARAGRAPHS}</div>",
+    "headline deep in a header": f"<article><header><div><h1>Flood</h1></div><p>By me</header>{PARAGRAPHS}</article>",
+    "two headers": f"<div id=main><header><h1>Site</h1></header><header><h1>Flood</h1></header>{PARAGRAPHS}</div>",
+    "headline before the article": f"<main><h1>Flood</h1><article>{PARAGRAPHS}</article></main>",
+    "headline before the content": f"<div>{LINKS}</div><h1>Flood</h1><div class=entry-content>{PARAGRAPHS}</div>",
+    "linked headline": f"<div class=post><h1><a href=x>Flood</a></h1>{PARAGRAPHS}</div>",
+    "site name as h1": f"<div><h1>Site</h1><div>{LINKS}</div><div><h2>Flood</h2>{PARAGRAPHS}</div></div>",
+    "announced comments": f"<div>{BODY}</div><div><div><h3>Comments (9)</h3></div>{f'<p>{CHATTER}' * 9}</div>",
+    "announced comments inside": f"<article>{BODY}<section><h2>3 Kommentare</h2><p>{CHATTER}</section></article>",
+    "unnamed sidebar": f"<div id=content><div class=a>{BODY}</div><div class=b><h3>About</h3><p>{CHATTER}</div></div>",
+    "paragraphs as divs": f"<div><h1>Flood</h1><div>{FIRST}</div><div>Yes</div><div>{SECOND}</div></div><div>Site",
+    "divs under an h2": f"<div><h2>Flood</h2><div>{FIRST}</div><div>Yes</div><div>{SECOND}</div></div><p>{CHATTER}",
+    "two headed boxes": f"<div><div><h2>Flood</h2><p>{FIRST}</div><div><h2>Yes</h2><p>{SECOND}</div></div>",
+    "sections": f"<div><h1>Flood</h1><section><p>{FIRST}</section><section><h2>Yes</h2><p>{SECOND}</section></div>",
+    "body in two parts": f"<div class=t><h1>Flood</h1><p>{FIRST}<p>Yes</div><div class=t><p>{SECOND}</div><p>{CHATTER}",
+    "table and quotation": f"<div><h1>Flood</h1><p>{FIRST}<table><tr><td>Yes</table><blockquote><p>{SECOND}</div>",
+    "wrapper without h1": f"<div class=sidebar-left><div class=content><h2>Flood</h2>{PARAGRAPHS}</div></div>",
+    "wrapper and many comments": f"<div class=sidebar-left>{BODY}</div><div id=comments>{f'<p>{CHATTER}' * 9}</div>",
+    "state as a class": f"<article class='post comments-open'>{BODY}</article>",
+    "teaser first": f"<div><article><h2>Next</h2><p>{CHATTER}</article></div><article>{BODY}</article>",
+    "only the teaser is an article": f"<div>{BODY}</div><div><article><h3>Next</h3><p>{CHATTER}</article></div>",
+    "indented links": f"<article>{BODY}<div>{' ' * 80}<a href=a>Tweet</a>\n{' ' * 80}<a href=b>Like</a></div>",
+    "glued names": f"<div id=maincontent>{BODY}<div class=adbox>{CHATTER}</div><div id=pagefooter>{CHATTER}</div>",
+    "labels and custom tags": f"<main>{BODY}<div aria-label=Comments>{CHATTER}</div><my-ad>{CHATTER}</my-ad></main>",
+    "menu left open": f"<nav>{LINKS}<article>{BODY}</article><footer>{CHATTER}",
+    "header left open": f"<header>{LINKS}<main>{BODY}</main><footer>{CHATTER}",
 }
 
 
