@@ -43,6 +43,9 @@ def candidate_pairs(
 
     A span of a minute or more is at least as long as its slots. So of the spans that follow each other under
     one key, a point meets at most two per width, however many and however long they are.
+
+    A point is filed only at the widths at which its key has spans. That is mostly one width or none, so the
+    points are not multiplied before they are shuffled and sorted.
     """
     seconds = seconds_between(F.col(start), F.col(end))
     filled = (F.when(seconds >= width, width) for width in reversed(_SLOT_WIDTHS))
@@ -52,8 +55,10 @@ def candidate_pairs(
         return F.when(F.col("width") == _OPEN, _OPEN).otherwise(time_slot(F.col(moment), F.col("width")))
 
     filed = spans.where(F.col(start) <= F.coalesce(end, start)).withColumn("width", own_width)
+    # One row per width, not a list per key: Spark cannot split a hot key if this side arrives grouped by it.
+    widths_in_use = filed.select(*key, "width").distinct()
     return (
-        points.withColumn("width", F.explode(F.lit([*_SLOT_WIDTHS, _OPEN])))
+        points.join(widths_in_use, list(key))
         .withColumn("slot", slot(at))
         .join(filed.withColumn("slot", F.explode(F.sequence(slot(start), slot(end)))), [*key, "width", "slot"])
         .drop("width", "slot")

@@ -70,3 +70,31 @@ def test_candidate_pairs_grow_linearly_with_long_tasks(spark, seconds):
     pairs = intervals.candidate_pairs(polls, tasks, ["run_id"], "polled_at", "started_at", "ended_at")
     [(candidates, own)] = rows_of(pairs.selectExpr("count(*)", "count_if(id = task_id)"))
     assert own == 4_000 and candidates <= 2 * own
+
+
+def shuffled_rows(plan) -> list[int]:
+    """The rows that each exchange of a finished, non-adaptive plan wrote."""
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = [rows for i in range(children.size()) for rows in shuffled_rows(children.apply(i))]
+    return [written.get().value(), *below] if written.isDefined() else below
+
+
+def test_polls_are_not_multiplied_before_they_are_shuffled(spark):
+    tasks, own_polls = one_after_the_other(spark, 1_000, 1)
+    polls = own_polls.selectExpr("id", "run_id", "explode(sequence(0, 9)) AS pid", "polled_at")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        matched = progress.task_polls(tasks, polls, "index", ["dst"]).select("id", "task_id")
+        assert sorted(rows_of(matched)) == [(n, n) for n in range(1_000)]
+    assert max(shuffled_rows(matched._jdf.queryExecution().executedPlan())) <= polls.count()
+
+
+def test_a_hot_key_with_spans_of_every_length_is_split_and_meets_each_span_once(spark):
+    at = "TIMESTAMP_NTZ '2001-01-01' + make_dt_interval(0, 0, 0, {})".format
+    lengths = "explode(IF(id = 0, array(30, 90, 7200, 1000000, 200000000, NULL), array(30))) AS seconds"
+    spans = spark.range(3).selectExpr("id AS k", lengths).selectExpr("*", f"{at(0)} AS a", f"{at('seconds')} AS b")
+    points = ids(spark).selectExpr("IF(id % 3 = 0, 0, id) AS k", f"{at('id')} AS t")
+    matched = intervals.join_within(points, spans, ["k"], "t", "a", "b").groupBy("k", "seconds").count()
+    hot = {30: 11, 90: 31, 7_200: 2_401, **dict.fromkeys((1_000_000, 200_000_000, None), ROWS // 3)}
+    assert set(rows_of(matched)) == {(1, 30, 1), (2, 30, 1), *((0, *found) for found in hot.items())}
+    joins = [line for line in physical_plan(matched).partition("Initial Plan")[0].splitlines() if "Join" in line]
+    assert joins and all("skew=true" in join for join in joins)
