@@ -13,14 +13,15 @@ from shardshift.errors import ROW_COUNT_MESSAGE, RowCountMismatch
 from shardshift.functions.digests import checksum, digest
 from shardshift.functions.names import DEFAULT_SCHEMA, backup_name
 from shardshift.functions.sql import identifiers, literal
-from shardshift.operators.copying import append_by_name, finish_replacement, replace_rows
-from shardshift.session import union_all
+from shardshift.operators.copying import append_as_files, finish_replacement, replace_rows
+from shardshift.session import local_rows, union_all
 from shardshift.sources.warehouse import Table
 from shardshift.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 _DIGEST, _IN_TARGET = "__digest", "__in_target"
+_FILE, _FILE_ACTION, _KEY_ACTION = "__file", "__file_action", "__key_action"
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -123,10 +124,34 @@ def content_diff(source: DataFrame, target: DataFrame, key: Sequence[str]) -> Da
 
 @dataclass(frozen=True)
 class Repair:
-    """What ``repair`` did: the ``action`` of each key that it touched, and the number of keys per action."""
+    """What ``repair`` did: the ``action`` of each key that it touched, and the number of keys per action.
+
+    ``copied_files`` names the target's files with the inserted and replaced rows. They hold no others.
+    """
 
     actions: DataFrame
     counts: dict[str, int]
+    target: Table
+    key: Sequence[str]
+    copied_files: set[str]
+
+    def read_back(self) -> DataFrame:
+        """The target's stored rows, each with its ``action``. Use it before the target is written again.
+
+        A row's file tells whether it was kept or copied, so only the keys of the rarer kind of copy are looked
+        up. While those are few enough to broadcast, no row is shuffled, however many were copied.
+        """
+        rarer, usual = sorted(("inserted", "replaced"), key=self.counts.get)
+        keys = self.actions.where(F.col("action") == rarer).withColumnRenamed("action", _KEY_ACTION)
+        copied = [(name, usual) for name in self.copied_files]
+        files = local_rows(self.target.spark, copied, f"{_FILE} string, {_FILE_ACTION} string")
+        rows = self.target.scan()
+        return (
+            rows.withColumn(_FILE, rows.metadataColumn("_metadata")["file_name"])
+            .join(F.broadcast(files), _FILE, "left")
+            .join(materialize(keys, rarer), list(self.key), "left")
+            .select(*identifiers(rows.columns), F.coalesce(_KEY_ACTION, _FILE_ACTION, F.lit("kept")).alias("action"))
+        )
 
 
 def repair(source: DataFrame, target: Table, key: Sequence[str]) -> Repair:
@@ -141,16 +166,19 @@ def repair(source: DataFrame, target: Table, key: Sequence[str]) -> Repair:
     counts = dict.fromkeys(("inserted", "replaced", "deleted"), 0) | dict(actions.groupBy("action").count().collect())
 
     fresh = source.join(actions, list(key), "semi")
+    copied_files = set()
     if counts["replaced"] or counts["deleted"]:
+        # Stored apart from the missing keys, a few wrong ones are seen to be few, and the target is not shuffled.
+        wrong = materialize(actions.where("action != 'inserted'").select(*identifiers(key)), "wrong")
         # Parquet files cannot be edited, so deleting means writing the survivors anew.
-        survivors = target.scan().join(actions.where("action != 'inserted'"), list(key), "anti")
-        replace_rows([survivors, fresh], target)
+        survivors = target.scan().join(wrong, list(key), "anti")
+        _, copied_files = replace_rows([survivors, fresh], target)
     elif counts["inserted"]:
-        append_by_name(fresh, target)
+        copied_files = append_as_files(fresh, target)
 
     counts["kept"] = verify_row_counts(target, source, "its source") - counts["inserted"] - counts["replaced"]
     log.info("Repaired %s: %s", target, counts)
-    return Repair(actions, counts)
+    return Repair(actions, counts, target, key, copied_files)
 
 
 def _shaped_like(source: DataFrame, target: DataFrame) -> DataFrame:

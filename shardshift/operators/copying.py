@@ -86,6 +86,13 @@ def append_by_name(rows: DataFrame, target: Table) -> None:
     _append(rows, target)
 
 
+def append_as_files(rows: DataFrame, target: Table) -> set[str]:
+    """``append_by_name``, and the names of the files that it added. Nothing else may write meanwhile."""
+    before = target.file_names()
+    append_by_name(rows, target)
+    return target.file_names() - before
+
+
 def copy_in_buckets(
     rows: DataFrame,
     target: Table,
@@ -122,18 +129,18 @@ def record_bucket_rows(target: Table, bucket_column: str) -> dict[int, int]:
     return counts
 
 
-def replace_rows(parts: Sequence[DataFrame], target: Table) -> None:
+def replace_rows(parts: Sequence[DataFrame], target: Table) -> list[set[str]]:
     """Make the rows of ``parts``, which may read the target, its only content. They are written once.
 
     They go into a managed table of the same shape, which then takes the target's name. So readers find the
-    old rows or the new ones, never a part of them.
+    old rows or the new ones, never a part of them. Returns the names of the files that hold each part.
     """
     finish_replacement(target)
     draft = target.create_like(target.sibling(target.name + _DRAFT_SUFFIX))
-    for rows in parts:
-        append_by_name(rows, draft)
+    files = [append_as_files(rows, draft) for rows in parts]
     target.rename_to(target.sibling(target.name + _REPLACED_SUFFIX))
     finish_replacement(target)
+    return files
 
 
 def finish_replacement(target: Table) -> None:

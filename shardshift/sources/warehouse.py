@@ -135,6 +135,10 @@ class Table:
         reader = self.spark.read.format(description.details["provider"]).schema(rows.schema)
         return reader.load(description.details["location"])
 
+    def file_names(self) -> set[str]:
+        """The names of the table's data files, without their folders, which change when it is renamed."""
+        return {path.rpartition("/")[2] for path in self.read().inputFiles()}
+
     def create(
         self,
         columns: StructType | str,

@@ -141,6 +141,46 @@ def test_a_target_that_only_lacks_rows_is_not_rewritten(spark, schema):
     assert files < set(target.read().inputFiles())
 
 
+def test_a_repair_of_a_mostly_missing_copy_never_shuffles_the_rows_of_the_target(spark, schema, monkeypatch):
+    source = spark.range(0, 40_000, 1, 2).selectExpr("xxhash64(id) AS k", "string(id) AS v")
+    target = schema["t"].create(PAIRS)
+    copying.append_by_name(source.where("int(v) < 10000").replace("7", "stale"), target)
+    plans, arrange = [], copying.arranged_for
+
+    def watched(rows, table):
+        plans.append(physical_plan(rows))
+        return arrange(rows, table)
+
+    monkeypatch.setattr(copying, "arranged_for", watched)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        done = compare.repair(source, target, ["k"])
+        [survivors] = [plan for plan in plans if schema.name in plan]
+        assert "hashpartitioning" not in survivors
+        stored = done.read_back()
+        assert Counter(action for *_, action in rows_of(stored)) == {"kept": 9_999, "replaced": 1, "inserted": 30_000}
+        assert "hashpartitioning" not in physical_plan(stored)
+
+
+@pytest.mark.parametrize(
+    ("held", "actions", "storage"),
+    [
+        ([], "inserted inserted inserted", {}),
+        ([(1, "a"), (2, "b"), (3, None)], "kept kept kept", {}),
+        ([(1, "a"), (2, "b"), (3, None), (4, "gone")], "kept kept kept", {}),
+        ([(1, "a"), (1, "a"), (3, "")], "replaced inserted replaced", {}),
+        ([(2, "b")], "inserted kept inserted", {"partition_columns": ["v"]}),
+        ([(1, "a"), (2, "a")], "kept replaced inserted", {"partition_columns": ["v"]}),
+        ([(1, "a"), (2, "a")], "kept replaced inserted", {"layout": Layout(2, ("k",))}),
+    ],
+)
+def test_a_repaired_target_is_read_back_with_the_action_of_each_row(spark, schema, held, actions, storage):
+    wanted = [(1, "a"), (2, "b"), (3, None)]
+    target = schema["t"].create(PAIRS, **storage)
+    copying.append_by_name(frame(spark, PAIRS, held), target)
+    stored = compare.repair(frame(spark, PAIRS, wanted), target, ["k"]).read_back()
+    assert_rows(stored, [(*row, action) for row, action in zip(wanted, actions.split(), strict=True)])
+
+
 @pytest.mark.parametrize("renames_done", [0, 1])
 def test_a_stopped_repair_has_not_emptied_the_target_and_can_be_repeated(spark, schema, renames_done):
     source, stale = frame(spark, PAIRS, [(1, "a"), (2, "b")]), [(1, "a"), (2, "stale")]
